@@ -1,0 +1,11 @@
+"""The plain SQL statement of a job's result, in DuckDB's dialect, for testing the job against."""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def sql_definition(job: Callable) -> str | None:
+    """The SQL file that is named after a job and lies beside its module, if there is one."""
+    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    return path.read_text(encoding="utf-8") if path.exists() else None

@@ -1,0 +1,35 @@
+"""The shared folder for intermediate results, which outlive the loss of any executor."""
+
+import atexit
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+        own_folder = tempfile.TemporaryDirectory(prefix="curbside-", ignore_cleanup_errors=True)
+        atexit.register(own_folder.cleanup)
+        folder = own_folder.name
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession) -> str:
+    """The path of an unused folder inside the shared one."""
+    return f"{shared_folder(spark)}/curbside-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage, for a result that is read several times."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
