@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.columns import named
-from curbside.monitoring.scoring import z_score
-from curbside.operators.frames import stack
+from curbside.functions.columns import is_true, named
+from curbside.monitoring.scoring import SCORE_DECIMALS, z_score
 from curbside.operators.joins import join_summary
-from curbside.sources.scratch import materialize
+from curbside.sources.scratch import materialize, materialize_sized
+
+MAX_VALUES_IN_TASK = 100_000
 
 
 def clipped_baselines(
@@ -19,43 +22,84 @@ def clipped_baselines(
     """The mean and deviation of each series after sigma clipping.
 
     A pass removes every value further than `sensitivity` deviations from the mean of those that
-    remain, until a pass removes nothing; `rounds` counts the passes that removed something. Each
-    pass is a grouped aggregate over only the series that are still changing, so a series of any
-    size stays distributed.
-    """
-
-    def is_outlier(value: str) -> Column:
-        return F.abs(z_score(named(value), named("baseline_avg"), named("baseline_stddev"))) > sensitivity
+    remain, until a pass removes nothing; `rounds` counts the passes that removed something.
 
-    remaining = df.where(F.isnotnull(column)).select(
-        *series, named(column).cast("double").alias("value"), F.expr("bigint(NULL) AS size")
-    )
-    settled = []
-    for passes in count():
-        remaining = materialize(remaining)
-        stats = materialize(
-            remaining.groupBy(*series)
-            .agg(
-                F.expr("coalesce(max(size), count(*)) AS size"),
-                F.count("*").alias("kept_count"),
-                F.avg("value").alias("baseline_avg"),
-                F.stddev_samp("value").alias("baseline_stddev"),
-                F.min("value").alias("low"),
-                F.max("value").alias("high"),
-            )
-            .withColumn("clips", (is_outlier("low") | is_outlier("high")) & ~F.isnan("baseline_stddev"))
+    A series of up to `MAX_VALUES_IN_TASK` values takes all its passes in memory, after a single
+    shuffle. A longer one is never gathered: each of its passes is a distributed aggregate.
+    """
+    values = named(column).cast("double").alias("value")
+    points = materialize(df.select(*series, values).where("value IS NOT NULL"))
+    sizes = points.groupBy(*series).agg(F.count("*").alias("size"))
+    long_series = materialize_sized(sizes.where(named("size") > MAX_VALUES_IN_TASK))
+    if long_series.isEmpty():
+        baselines = _clip_in_tasks(points, series, sensitivity)
+    else:
+        short = join_summary(points, long_series, series, "left_anti")
+        long = materialize_sized(join_summary(points, long_series, series))
+        baselines = _clip_in_tasks(short, series, sensitivity).unionByName(
+            _clip_by_aggregates(long, series, sensitivity)
         )
-        settled.append(stats.where("NOT clips OR clips IS NULL").withColumn("rounds", F.lit(passes)))
-        changing = stats.where("clips")
-        if changing.isEmpty():
-            break
-        scored = join_summary(remaining.drop("size"), changing, series)
-        remaining = scored.where(~is_outlier("value")).select(*series, "value", "size")
-    return stack(settled).selectExpr(
+    return baselines.selectExpr(
         *series,
         "rounds",
         "kept_count",
         "size - kept_count AS excluded_count",
-        "baseline_avg",
-        "baseline_stddev",
+        "mean AS baseline_avg",
+        "stddev AS baseline_stddev",
     )
+
+
+def _clip_in_tasks(points: DataFrame, series: Sequence[str], sensitivity: float) -> DataFrame:
+    decimals = SCORE_DECIMALS
+
+    def clip(values: np.ndarray) -> tuple:
+        for passes in count():
+            if len(values) == 0:
+                return passes, 0, None, None
+            if values.min() == values.max():
+                return passes, len(values), values[0], 0.0 if len(values) > 1 else None
+            mean, stddev = values.mean(), values.std(ddof=1)
+            outliers = np.round(np.abs(values - mean) / stddev, decimals) > sensitivity
+            if not outliers.any():
+                return passes, len(values), mean, stddev
+            values = values[~outliers]
+
+    @F.pandas_udf("rounds int, kept_count bigint, mean double, stddev double")
+    def clip_each(value_lists: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([clip(values) for values in value_lists])
+
+    return (
+        points.groupBy(*series)
+        .agg(F.count("*").alias("size"), F.collect_list("value").alias("values"))
+        .select(*series, "size", clip_each("values").alias("baseline"))
+        .select(*series, "size", "baseline.*")
+    )
+
+
+def _clip_by_aggregates(points: DataFrame, series: Sequence[str], sensitivity: float) -> DataFrame:
+    """Clipping only removes extremes, so one row per series with the kept range is all the state."""
+
+    def is_outlier(value: str) -> Column:
+        score = F.abs(z_score(named(value), named("mean"), named("stddev")))
+        return is_true((score > sensitivity) & ~F.isnan(score))
+
+    def describe(rows: DataFrame, kept: Column, passes: Column) -> DataFrame:
+        value = F.when(kept, named("value"))
+        return materialize_sized(
+            rows.groupBy(*series, "size").agg(
+                F.max(passes).alias("rounds"),
+                F.count(value).alias("kept_count"),
+                F.avg(value).alias("mean"),
+                F.stddev_samp(value).alias("stddev"),
+                F.min(value).alias("low"),
+                F.max(value).alias("high"),
+            )
+        )
+
+    clips = is_outlier("low") | is_outlier("high")
+    survives = F.expr("value BETWEEN low AND high") & ~is_outlier("value")
+    state = describe(points, F.lit(True), F.lit(0))
+    while not state.where(clips).isEmpty():
+        advanced = state.withColumn("rounds", named("rounds") + clips.cast("int")).drop("size")
+        state = describe(join_summary(points, advanced, series), survives, named("rounds"))
+    return state.drop("low", "high")

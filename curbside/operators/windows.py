@@ -12,6 +12,7 @@ Results are exact wherever the cuts fall; the cuts only decide how evenly the wo
 
 import json
 import operator
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from curbside.functions.columns import ColumnLike, as_column, named
 from curbside.operators.joins import join_summary
 
-MIN_SLICE_ROWS = 2_000
-MAX_SLICES = 4_096
+MIN_SLICE_ROWS = 500
+MAX_SLICES = 16_384
+# A group is hot if it would fill a shuffle partition by itself, which is this many slices.
 _SLICES_PER_PARTITION = 4
-_POINTS_PER_SLICE = 32
+_POINTS_PER_SLICE = 16
 
 _SLICE = "_slice"
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -84,11 +86,11 @@ class SplitWindow:
         total = df.count()
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES, total // MIN_SLICE_ROWS)
-        if slices < 2:
+        if slices < _SLICES_PER_PARTITION:
             return whole
         stride = min(_POINTS_PER_SLICE, total // slices)
         points = df.sample(stride * slices / total, seed=0).select(whole._position().alias("point"))
-        return replace(whole, cuts=_cuts_in_long_runs(points, stride))
+        return replace(whole, cuts=_cuts_in_hot_groups(points, stride))
 
     def with_columns(self, df: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """Add one column for each measure, in a single shuffle of the rows."""
@@ -154,7 +156,7 @@ class SplitWindow:
     def _measure_in_slices(self, df: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         keys = [*self.partition_by, _SLICE]
         is_hot = self._group_hash().isin(*self.cuts.groups)
-        sliced = df.withColumn(_SLICE, F.when(is_hot, self._slice_number()).otherwise(0))
+        sliced = self._with_slice_number(df, is_hot)
         slices = self._ordered(self.partition_by, [_SLICE])
         carried = {name: f"_carried_{name}" for name in measures}
         summaries = (
@@ -190,30 +192,33 @@ class SplitWindow:
     def _position(self) -> Column:
         return F.struct(self._group_hash().alias("group"), self._sort_key().alias("key"))
 
-    def _slice_number(self) -> Column:
-        """The number of cuts at or before the row, by binary search."""
-        position = self._position()
-        steps = [1 << bit for bit in reversed(range(self.cuts.count.bit_length()))]
+    def _with_slice_number(self, df: DataFrame, is_hot: Column) -> DataFrame:
+        """Number a hot group's row by the cuts at or before it; any other row gets 0.
 
-        def advance(passed: Column, step: Column) -> Column:
-            cut = F.get(self.cuts.positions, passed + step - 1)
-            return F.when(cut <= position, passed + step).otherwise(passed)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
-def _cuts_in_long_runs(points: DataFrame, stride: int) -> _Cuts | None:
-    """Every stride-th sorted point, if its group also fills the whole stride before it."""
-    chosen = points.agg(F.sort_array(F.collect_list("point")).alias("points")).selectExpr(
-        f"filter(points, (point, i) -> i % {stride} = 0"
-        f" AND point.group = get(points, i - {stride}).group) AS cuts"
+        The binary search is unrolled into one projection per step, which keeps it in generated
+        code and its size logarithmic in the number of cuts.
+        """
+        passed, position = named(_SLICE), named("_position")
+        df = df.withColumns({_SLICE: F.lit(0), "_position": F.when(is_hot, self._position())})
+        for bit in reversed(range(self.cuts.count.bit_length())):
+            further = passed + (1 << bit)
+            reaches_cut = position >= F.try_element_at(self.cuts.positions, further)
+            df = df.withColumn(_SLICE, F.when(reaches_cut, further).otherwise(passed))
+        return df.drop("_position")
+
+
+def _cuts_in_hot_groups(points: DataFrame, stride: int) -> _Cuts | None:
+    """Take every stride-th of the sorted points, and keep those of the groups that have many."""
+    spaced = points.agg(F.sort_array(F.collect_list("point")).alias("points")).selectExpr(
+        f"filter(points, (point, i) -> i % {stride} = {stride // 2}) AS cuts"
     )
-    text = chosen.select(F.to_json("cuts")).first()[0]
-    groups = [cut["group"] for cut in json.loads(text)]
-    if not groups:
+    candidates = json.loads(spaced.select(F.to_json("cuts")).first()[0])
+    sizes = Counter(cut["group"] for cut in candidates)
+    hot = frozenset(group for group, size in sizes.items() if size >= _SLICES_PER_PARTITION)
+    cuts = [cut for cut in candidates if cut["group"] in hot]
+    if not cuts:
         return None
-    positions = F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
-    return _Cuts(positions, len(groups), frozenset(groups))
+    return _Cuts(F.from_json(F.lit(json.dumps(cuts)), spaced.schema["cuts"].dataType), len(cuts), hot)
 
 
 def _merge_present(merge: Callable, carried: Column, own: Column) -> Column:

@@ -33,3 +33,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, for a result that is read several times."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize_sized(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, from which Spark knows the frame's true size.
+
+    A checkpoint keeps the size that was estimated for its plan. In a loop of joins those
+    estimates multiply, until just computing them takes longer than the work.
+    """
+    folder = new_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -30,6 +30,8 @@ Progress = int | str | None
 
 _PARTITION = "table_partition"
 _UNPARTITIONED = "all"
+# With no more partitions than this, a file for each from every task is cheaper than a shuffle.
+_FEW_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,8 @@ class Table:
         """Make `rows` the contents of the listed partitions, emptying those that get none."""
         current = self._current()
         kept = {name: held for name, held in current.folders.items() if name not in partitions}
-        self._publish(self._conform(rows, current), current, kept, progress)
+        rows = self._conform(rows, current)
+        self._publish(rows, current, kept, progress, regroup=len(partitions) > _FEW_PARTITIONS)
 
     def _current(self) -> _Version:
         folder = f"{self.path}/_versions"
@@ -131,10 +134,12 @@ class Table:
         written = self.file_format.read(self.spark, [f"{self.path}/{folder}"], rows.schema)
         return written.drop(_PARTITION)
 
-    def _publish(self, rows: DataFrame, base: _Version, kept: dict, progress: Progress) -> str:
+    def _publish(
+        self, rows: DataFrame, base: _Version, kept: dict, progress: Progress, regroup: bool = True
+    ) -> str:
         number = base.number + 1
         folder = f"{number:08d}-{uuid.uuid4().hex[:12]}"
-        written = self._save(rows, folder)
+        written = self._save(rows, folder, regroup)
         version = _Version(
             number=number,
             schema=rows.schema.toNullable().jsonValue(),
@@ -145,14 +150,16 @@ class Table:
         files.publish_text(self.spark, f"{self.path}/_versions/{number:08d}.json", listing)
         return folder
 
-    def _save(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _save(self, rows: DataFrame, folder: str, regroup: bool) -> dict[str, str]:
         """Write the data files, and return the subfolder of each partition that got rows."""
         path = f"{self.path}/{folder}"
         if self.partition_by is None:
             self.file_format.writer(rows).save(path)
             return {_UNPARTITIONED: folder}
-        # A rebalance gives each partition few files, yet splits one that is too large for a task.
-        labelled = rows.withColumn(_PARTITION, self._label()).hint("rebalance", _PARTITION)
+        labelled = rows.withColumn(_PARTITION, self._label())
+        if regroup:
+            # This gives each partition few files, yet splits one that is too large for a task.
+            labelled = labelled.hint("rebalance", _PARTITION)
         self.file_format.writer(labelled).partitionBy(_PARTITION).save(path)
         return {
             unquote(name.removeprefix(f"{_PARTITION}=")): f"{folder}/{name}"

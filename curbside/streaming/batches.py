@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from curbside.sources.schemas import SCHEMAS
 from curbside.sources.tables import Table, Warehouse
 
+FILES_PER_BATCH = 1000
+
 
 def read_arrivals(
-    spark: SparkSession, folder: str, source: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, source: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, under the source's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[source]).option("maxFilesPerTrigger", files_per_batch)
