@@ -25,9 +25,9 @@ _TIME_OF_DAY = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def wall_clock(value: TimeLike) -> Column:
-    """A column, date or datetime as a `timestamp_ntz`."""
+    """A column, date or datetime as a `timestamp_ntz`. Unreadable text gives null."""
     column = as_value(value) if isinstance(value, date) else as_column(value)
-    return column.cast("timestamp_ntz")
+    return column.try_cast("timestamp_ntz")
 
 
 def period_number(unit: str, moment: TimeLike) -> Column:

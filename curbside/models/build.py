@@ -132,8 +132,8 @@ class Build:
 def _attempt(name: str, materialization: str, build: Callable[[], DataFrame]) -> Outcome:
     started = time.monotonic()
     try:
-        rows = build().count()
+        outcome = Outcome(name, materialization, "success", build().count())
     except (PySparkException, Py4JJavaError) as problem:
         log.exception("Model %s failed", name)
-        return Outcome(name, materialization, "error", None, time.monotonic() - started, str(problem))
-    return Outcome(name, materialization, "success", rows, time.monotonic() - started)
+        outcome = Outcome(name, materialization, "error", message=str(problem))
+    return outcome._replace(execution_time=time.monotonic() - started)

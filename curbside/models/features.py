@@ -15,6 +15,8 @@ from curbside.functions.arithmetic import or_zero
 from curbside.functions.columns import aliased, as_flag, named
 from curbside.functions.times import wall_clock
 from curbside.operators.frames import repeat_rows
+from curbside.operators.joins import salted_join
+from curbside.operators.skew import find_hot_keys
 from curbside.operators.windows import SplitWindow
 from curbside.sources.scratch import materialize
 
@@ -23,9 +25,9 @@ WINDOWS: Mapping[int, int] = {1: 1, 7: 7, 30: 30}
 LABEL_DELAY_DAYS = 7
 
 
-def day_number() -> Column:
-    """The calendar day of a transaction, counted from 1970."""
-    return F.expr("unix_date(date(tx_datetime))")
+def with_day(transactions: DataFrame) -> DataFrame:
+    """Add the calendar `day` of each transaction, counted from 1970."""
+    return transactions.withColumn("day", F.expr("unix_date(date(tx_datetime))"))
 
 
 def time_flags() -> dict[str, Column]:
@@ -68,14 +70,15 @@ def spending_by_moment(transactions: DataFrame, windows: Mapping[int, int] = WIN
 
     Earlier days count only payments above 0, while the current day counts all, ties included.
     """
-    dated = transactions.dropna(subset=["customer_id", "tx_datetime"]).withColumn("day", day_number())
+    dated = with_day(transactions.dropna(subset=["customer_id", "tx_datetime"]))
     customer_day = ["customer_id", "day"]
     moments = dated.groupBy(*customer_day, "tx_datetime").agg(
         F.count("*").alias("payments"), F.sum("tx_amount").alias("amount")
     )
     in_day = SplitWindow.fit(dated, customer_day, ["tx_datetime"])
+    so_far = {"count_today": "payments", "sum_today": "amount"}
     today = in_day.with_columns(
-        moments, {"count_today": in_day.running_sum("payments"), "sum_today": in_day.running_sum("amount")}
+        moments, {name: in_day.running_sum(column) for name, column in so_far.items()}
     )
     daily = dated.groupBy(*customer_day).agg(
         F.expr("count_if(tx_amount > 0) AS count"), F.sum("tx_amount").alias("sum")
@@ -109,8 +112,8 @@ def delayed_labels(
     `first_label_at` is the time of that day's own first labelled transaction.
     """
     daily = (
-        transactions.dropna(subset=[entity, "tx_datetime"])
-        .groupBy(entity, day_number().alias("day"))
+        with_day(transactions.dropna(subset=[entity, "tx_datetime"]))
+        .groupBy(entity, "day")
         .agg(
             F.count("tx_fraud").alias("labelled"),
             F.sum("tx_fraud").alias("frauds"),
@@ -132,7 +135,7 @@ def with_terminal_features(
     labelled transaction on the current day.
     """
     known = delayed_labels(transactions, "terminal_id", windows, delay_days)
-    has_past = named("day") > transactions.agg(F.min(day_number())).scalar()
+    has_past = named("day") > with_day(transactions).agg(F.min("day")).scalar()
     features = {}
     for suffix in windows:
         features[f"nb_tx_window_{suffix}"] = F.when(has_past, named(f"labelled_{suffix}"))
@@ -141,7 +144,9 @@ def with_terminal_features(
                      THEN frauds_{suffix} / labelled_{suffix}
                      WHEN terminal_id IS NOT NULL THEN 0D END"""
         )
-    joined = rows.withColumn("day", day_number()).join(known, ["terminal_id", "day"], "left")
+    terminal_day = ["terminal_id", "day"]
+    busiest = find_hot_keys(with_day(transactions), terminal_day)
+    joined = salted_join(with_day(rows), known, terminal_day, "left", hot_left=busiest)
     return joined.select(*rows.columns, *aliased(features))
 
 
@@ -158,9 +163,10 @@ def terminal_features(
 
 def distinct_transactions(customer_transactions: DataFrame) -> DataFrame:
     """Each transaction that has a time, once. Stored, since every feature group reads it."""
-    columns = ["transaction_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount", "tx_fraud"]
-    timed = customer_transactions.where("tx_datetime IS NOT NULL")
-    return materialize(timed.select(*columns).distinct())
+    timed = customer_transactions.where("tx_datetime IS NOT NULL").select(
+        "transaction_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount", "tx_fraud"
+    )
+    return materialize(timed.distinct())
 
 
 def fraud_feature_table(customer_transactions: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from curbside.functions.columns import named
 from curbside.functions.times import wall_clock
 from curbside.models.features import (
     LABEL_DELAY_DAYS,
-    day_number,
     delayed_labels,
     distinct_transactions,
     spending_by_moment,
+    with_day,
 )
 from curbside.sources.scratch import materialize
 
@@ -32,6 +32,7 @@ PREDICTORS = {
     "terminal_rate_7": "frauds_7 / (labelled_7 + 1)",
     "terminal_rate_30": "frauds_30 / (labelled_30 + 1)",
 }
+_IS_LABELLED = "tx_fraud IN (0, 1)"
 
 
 @dataclass(frozen=True)
@@ -47,12 +48,12 @@ def model_inputs(customer_transactions: DataFrame) -> DataFrame:
     transactions = distinct_transactions(customer_transactions)
     spending = spending_by_moment(transactions, {30: 30})
     terminals = delayed_labels(transactions, "terminal_id", {7: 7, 30: 30})
-    predictors = ", ".join(f"coalesce(nanvl({sql}, NULL), 0)" for sql in PREDICTORS.values())
+    known = ", ".join(f"coalesce(nanvl({sql}, NULL), 0)" for sql in PREDICTORS.values())
     return (
-        transactions.join(spending, ["customer_id", "tx_datetime"], "left")
-        .withColumn("day", day_number())
+        with_day(transactions)
+        .join(spending, ["customer_id", "tx_datetime"], "left")
         .join(terminals, ["terminal_id", "day"], "left")
-        .selectExpr("transaction_id", "tx_datetime", "tx_fraud", f"array({predictors}) AS predictors")
+        .selectExpr("transaction_id", "tx_datetime", "tx_fraud", f"array({known}) AS predictors")
     )
 
 
@@ -62,7 +63,7 @@ def train(inputs: DataFrame) -> LogisticRegressionModel:
     One blank example of each class is added as a prior, so that a period without any fraud
     still gives a finite model.
     """
-    examples = inputs.where("tx_fraud IN (0, 1)").selectExpr("double(tx_fraud) AS label", "predictors")
+    examples = inputs.where(_IS_LABELLED).selectExpr("double(tx_fraud) AS label", "predictors")
     prior = inputs.sparkSession.range(0, 2, 1, 1).selectExpr(
         "double(id)", f"array_repeat(0D, {len(PREDICTORS)})"
     )
@@ -78,7 +79,7 @@ def score(model: LogisticRegressionModel, inputs: DataFrame) -> DataFrame:
 def area_under_roc(scores: DataFrame) -> float:
     """How well the scores rank fraud above the rest, among labelled transactions."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="fraud_score", labelCol="tx_fraud")
-    return evaluator.evaluate(scores.where("tx_fraud IN (0, 1)"))
+    return evaluator.evaluate(scores.where(_IS_LABELLED))
 
 
 def train_and_score(

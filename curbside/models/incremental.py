@@ -13,6 +13,7 @@ from curbside.functions.keys import id_bucket
 from curbside.functions.times import in_range, time_add, time_trunc, wall_clock
 from curbside.models.marts import at_known_locations
 from curbside.operators.dedupe import latest_per_key
+from curbside.operators.joins import broadcast_if_small
 from curbside.sources.changes import merge_rows, upsert
 from curbside.sources.scratch import materialize
 from curbside.sources.tables import Progress, Table, Warehouse
@@ -57,6 +58,7 @@ class OrderUpdate:
 
         pairs = boxed(newest, "arrived").join(boxed(self._stored, "stored"), ORDER_KEY, "left")
         self._pairs = materialize(pairs.withColumn("current", F.greatest("arrived", "stored")))
+        self._arrived_keys = broadcast_if_small(self._pairs.select(*ORDER_KEY))
 
     def replaced(self) -> DataFrame:
         """The stored versions of the orders that arrived again."""
@@ -66,9 +68,12 @@ class OrderUpdate:
         """The version that now counts, of every order that arrived."""
         return self._pairs.select(*ORDER_KEY, "current.*")
 
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """Stored rows as they are after the update."""
+        return merge_rows(stored, self.current(), ORDER_KEY, self._arrived_keys)
+
     def commit(self, progress: Progress) -> None:
-        rows = merge_rows(self._stored, self.current(), ORDER_KEY)
-        self._table.replace_partitions(rows, self._touched, progress)
+        self._table.replace_partitions(self.applied_to(self._stored), self._touched, progress)
 
 
 class DailyLocationSales:
@@ -97,7 +102,7 @@ class DailyLocationSales:
             arrivals = arrivals.where(named("loaded_at") < wall_clock(until))
         update = OrderUpdate(self.orders, arrivals, self.VERSION)
         days = self.sales.partitions_of(_dated(arrivals.unionByName(update.replaced())))
-        known = merge_rows(self.orders.read(if_missing=arrivals.schema), update.current(), ORDER_KEY)
+        known = update.applied_to(self.orders.read(if_missing=arrivals.schema))
         self.sales.replace_partitions(_daily_totals(_on_days(known, days), pos_location), days)
         update.commit(max(until.isoformat() if until else "", read_up_to or "") or None)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.arithmetic import MONEY, or_zero, parse_money
-from curbside.operators.joins import left_join_optional
+from curbside.operators.joins import salted_join
+from curbside.operators.skew import find_hot_keys
 
 _MEMBER_DETAILS = (
     "first_name",
@@ -53,15 +54,24 @@ def orders_mart(
 
     Members are joined while there is still one row per order, and the small dimensions only
     after the lines. So the lines are shuffled once, and no dimension's text is shuffled at all.
+    Both large joins are salted, for anonymous orders, house accounts and catering orders.
     """
     headers = order_header.select(
         "order_id", "truck_id", "order_ts", "location_id", "customer_id", *_ORDER_AMOUNTS
     )
-    orders = left_join_optional(
+    orders = salted_join(
         at_known_locations(headers, pos_location.select("location_id")),
-        customer_loyalty.select("customer_id", *_MEMBER_DETAILS),
-        "customer_id",
-        spread_by="order_id",
+        customer_loyalty.selectExpr("customer_id", "customer_id AS member_id", *_MEMBER_DETAILS),
+        ["customer_id"],
+        "left",
+        hot_left=find_hot_keys(order_header, ["customer_id"]),
+    )
+    lines = salted_join(
+        order_detail,
+        orders,
+        ["order_id"],
+        hot_left=find_hot_keys(order_detail, ["order_id"]),
+        hot_right=find_hot_keys(order_header, ["order_id"]),
     )
     franchisees = franchise.selectExpr(
         "franchise_id", "first_name AS franchisee_first_name", "last_name AS franchisee_last_name"
@@ -69,8 +79,7 @@ def orders_mart(
     trucks = truck.select("truck_id", *_TRUCK_DETAILS)
     items = menu.select("menu_item_id", "truck_brand_name", "menu_type", "menu_item_name")
     return (
-        order_detail.join(orders, "order_id")
-        .join(trucks, "truck_id")
+        lines.join(trucks, "truck_id")
         .join(franchisees, "franchise_id")
         .join(items, "menu_item_id")
         .select(
@@ -85,7 +94,7 @@ def orders_mart(
             "franchisee_first_name",
             "franchisee_last_name",
             "location_id",
-            "customer_id",
+            F.expr("member_id AS customer_id"),
             *_MEMBER_DETAILS,
             "menu_item_id",
             "menu_item_name",

@@ -11,7 +11,7 @@ from curbside.functions.columns import aliased, named
 from curbside.functions.fiscal import FiscalYears
 from curbside.functions.geo import UNITS_PER_MILE, haversine_distance
 from curbside.functions.relative import Clock
-from curbside.functions.times import convert_timezone, in_range
+from curbside.functions.times import convert_timezone, in_range, period_number, period_start
 from curbside.models.marts import at_known_locations
 from curbside.operators.calendars import with_fiscal_periods
 from curbside.operators.dedupe import latest_per_key
@@ -63,22 +63,26 @@ def period_sales(
 ) -> DataFrame:
     """The orders and sales of each named period, by local date. Periods may overlap.
 
-    Orders are reduced to daily totals once, and only those are matched to the periods.
+    Every zone is a whole number of quarter hours from UTC. So orders are first reduced to totals
+    per quarter hour, and only those are converted to local dates and matched to the periods.
     """
     listed = F.array(
         *(
-            F.struct(F.lit(name).alias("period_name"), start.alias("start_date"), end.alias("end_date"))
+            F.struct(*aliased({"period_name": F.lit(name), "start_date": start, "end_date": end}))
             for name, (start, end) in periods.items()
         )
     )
     # No zone is a whole day from UTC, so this range holds every order that can count.
     first_day, last_day = F.array_min(listed["start_date"]), F.array_max(listed["end_date"])
-    daily = (
+    local_day = dates.date_of(convert_timezone(period_start("minute", "quarter_hour * 15"), zone))
+    counted = (
         order_header.where(in_range("order_ts", F.date_sub(first_day, 1), F.date_add(last_day, 2)))
-        .groupBy(dates.date_of(convert_timezone("order_ts", zone)).alias("day"))
+        .groupBy(F.floor(period_number("minute", "order_ts") / 15).alias("quarter_hour"))
         .agg(F.count("*").alias("orders"), F.sum("order_total").alias("sales"))
+        .select("orders", "sales", local_day.alias("day"))
+        .select("*", F.inline(listed))
+        .where("day BETWEEN start_date AND end_date")
     )
-    counted = daily.select("*", F.inline(listed)).where("day BETWEEN start_date AND end_date")
     every_period = order_header.sparkSession.range(0, 1, 1, 1).select(F.inline(listed))
     return (
         counted.unionByName(every_period, allowMissingColumns=True)
@@ -117,5 +121,7 @@ def fiscal_period_sales(order_header: DataFrame, truck: DataFrame, years: Fiscal
 
 
 def _sales_totals() -> list[Column]:
-    totals = {"order_count": or_zero("sum(orders)"), "total_sales": or_zero("sum(sales)").cast(MONEY)}
-    return aliased(totals)
+    return [
+        or_zero("sum(orders)").alias("order_count"),
+        or_zero("sum(sales)").cast(MONEY).alias("total_sales"),
+    ]

@@ -77,7 +77,7 @@ def _clip_in_tasks(points: DataFrame, series: Sequence[str], sensitivity: float)
 
 
 def _clip_by_aggregates(points: DataFrame, series: Sequence[str], sensitivity: float) -> DataFrame:
-    """Clipping only removes extremes, so one row per series with the kept range is all the state."""
+    """Clipping only removes extremes, so a series' state is one row with its kept range."""
 
     def is_outlier(value: str) -> Column:
         score = F.abs(z_score(named(value), named("mean"), named("stddev")))

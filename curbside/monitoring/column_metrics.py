@@ -12,7 +12,10 @@ from curbside.functions.columns import quoted
 
 _NULLS = "count_if({column} IS NULL)"
 _ZEROS = "count_if({column} IS NULL OR {column} = 0)"
-_MISSING = "count_if({column} IS NULL OR trim({column}) = '' OR lower({column}) = 'null')"
+_MISSING = (
+    "count_if({column} IS NULL OR trim({column}) = ''"
+    " OR octet_length({column}) = 4 AND lower({column}) = 'null')"
+)
 
 
 def _shares(count: str, name: str) -> dict[str, str]:

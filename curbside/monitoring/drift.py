@@ -22,8 +22,8 @@ TABLE = "full_table_name"
 
 # The type names that make up each family. Any other type is a family of its own.
 TYPE_FAMILIES = {
-    "numeric": ("int", "bigint", "smallint", "tinyint", "long", "short", "float", "double", "decimal"),
-    "timestamp": ("timestamp", "timestamp_ntz", "date"),
+    "numeric": "tinyint smallint short int bigint long float double decimal".split(),
+    "timestamp": ["date", "timestamp", "timestamp_ntz"],
 }
 
 
@@ -80,15 +80,18 @@ def table_columns(snapshots: DataFrame, which: str = "latest") -> DataFrame:
     )
 
 
-def column_changes(before: DataFrame, after: DataFrame, keys: Sequence[str] = (TABLE,)) -> DataFrame:
+def column_changes(
+    before: DataFrame, after: DataFrame, keys: Sequence[str] = (TABLE,)
+) -> DataFrame:
     """The columns that were added, removed or changed in type between two listings.
 
     A null type is unknown, and so no change.
     """
+    column = [*keys, "column_name"]
     sides = stack(
         [
-            before.selectExpr(*keys, "column_name", "false AS is_after", "data_type AS pre_data_type"),
-            after.selectExpr(*keys, "column_name", "true AS is_after", "data_type"),
+            before.selectExpr(*column, "false AS is_after", "data_type AS pre_data_type"),
+            after.selectExpr(*column, "true AS is_after", "data_type"),
         ]
     )
     change_type = F.expr(
@@ -103,7 +106,7 @@ def column_changes(before: DataFrame, after: DataFrame, keys: Sequence[str] = (T
                 ELSE ' went from ' || pre_data_type || ' to ' || data_type || '.' END"""
     )
     return (
-        sides.groupBy(*keys, "column_name")
+        sides.groupBy(*column)
         .agg(
             change_type.alias("change_type"),
             F.min("data_type").alias("data_type"),
@@ -122,12 +125,16 @@ def schema_changes(snapshots: DataFrame) -> DataFrame:
     steps = in_time.with_columns(
         rows.select(*snapshot).distinct(), {"earlier": in_time.previous("detected_at")}
     ).where("earlier IS NOT NULL")
-    before = join_summary(rows.withColumnRenamed("detected_at", "earlier"), steps, [TABLE, "earlier"])
+    as_earlier = rows.withColumnRenamed("detected_at", "earlier")
+    before = join_summary(as_earlier, steps, [TABLE, "earlier"])
     return column_changes(before, join_summary(rows, steps, snapshot), snapshot)
 
 
 def changes_from_baseline(
-    current: DataFrame, baseline: DataFrame, fail_on_added: bool = False, enforce_types: bool = False
+    current: DataFrame,
+    baseline: DataFrame,
+    fail_on_added: bool = False,
+    enforce_types: bool = False,
 ) -> DataFrame:
     """How the `table_columns` of each table depart from a baseline of the same shape.
 

@@ -23,7 +23,8 @@ def pooled_scores(history: DataFrame, since: datetime, sensitivity: float = 3) -
     order = ["bucket_start", "bucket_end", "id", "updated_at"]
     points = history.where("metric_value IS NOT NULL").select(*RESULT_KEY, *order, "metric_value")
     series = SplitWindow.fit(points, RESULT_KEY, [*nulls_last(order[0]), *order[1:]])
-    trained = series.with_columns(points.distinct(), {"stats": series.running_stats("metric_value")})
+    stats = series.running_stats("metric_value")
+    trained = series.with_columns(points.distinct(), {"stats": stats})
     score = z_score(named("metric_value"), F.expr("stats.mean"), F.expr("stats.stddev"))
     return (
         trained.where(named("bucket_end") >= wall_clock(since))
@@ -45,7 +46,7 @@ def pooled_scores(history: DataFrame, since: datetime, sensitivity: float = 3) -
 def threshold_sensitivity(
     scores: DataFrame, sensitivities: Sequence[float] = SENSITIVITIES
 ) -> DataFrame:
-    """The scores that the lowest sensitivity flags, with a flag such as `is_anomaly_2_5` for each."""
+    """The scores that any sensitivity flags, with a flag such as `is_anomaly_2_5` for each."""
     size = F.abs("anomaly_score")
     flags = {f"is_anomaly_{level:g}".replace(".", "_"): size >= level for level in sensitivities}
     return scores.where(size >= min(sensitivities)).withColumns(flags)

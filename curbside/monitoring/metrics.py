@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbside.functions.columns import named
+from curbside.functions.columns import aliased, named
 from curbside.functions.keys import generate_surrogate_key
 from curbside.functions.text import join_values
 from curbside.functions.times import (
@@ -76,7 +76,7 @@ def measure(
     for dimensions, group in by_dimensions.items():
         keys = ["_bucket", "dimension_value"]
         parts.append((group[0], column_metrics(_placed(rows, buckets, dimensions), group, keys)))
-    return stack(_as_history(values, metric, monitor, buckets, run_time) for metric, values in parts)
+    return stack(_as_history(part, metric, monitor, buckets, run_time) for metric, part in parts)
 
 
 def _table_metric(
@@ -102,7 +102,7 @@ def row_count_metric(df: DataFrame, buckets: Buckets) -> DataFrame:
 def dimension_metric(
     df: DataFrame, buckets: Buckets, dimensions: Sequence[str], earlier: DataFrame | None = None
 ) -> DataFrame:
-    """The rows in each bucket per `dimension_value`, with 0 in its gaps once a value has appeared."""
+    """The rows in each bucket per `dimension_value`, with 0 in a value's gaps once it appears."""
     marked = _placed(df, buckets, dimensions).selectExpr(
         "dimension_value", "_bucket", "true AS is_row"
     )
@@ -110,7 +110,8 @@ def dimension_metric(
         first_bucket = F.greatest(buckets.number_of("bucket_start"), F.lit(0)).alias("_bucket")
         known = earlier.where("metric_value > 0").select("dimension_value", first_bucket)
         marked = stack([marked, known])
-    counts = marked.groupBy("dimension_value", "_bucket").agg(F.count("is_row").alias("metric_value"))
+    rows = F.count("is_row").alias("metric_value")
+    counts = marked.groupBy("dimension_value", "_bucket").agg(rows)
     return fill_with_zeros(counts, ["dimension_value"], "_bucket", last=F.lit(buckets.count - 1))
 
 
@@ -132,7 +133,7 @@ def freshness_metric(df: DataFrame, buckets: Buckets) -> DataFrame:
     per_bucket = (
         _with_every_bucket(updates.withColumn("gap", named("second") - before), buckets)
         .groupBy("_bucket")
-        .agg(F.min("second").alias("first"), F.max("second").alias("last"), F.max("gap").alias("gap"))
+        .agg(*aliased({"first": "min(second)", "last": "max(second)", "gap": "max(gap)"}))
     )
     in_order = Window.orderBy("_bucket")
     last_before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -196,4 +197,5 @@ def _as_history(
             "created_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
         }
     ).to(StructType.fromDDL(HISTORY_SCHEMA))
-    return described.withColumn("id", generate_surrogate_key([*SERIES, "metric_type", "bucket_end"]))
+    identity = [*SERIES, "metric_type", "bucket_end"]
+    return described.withColumn("id", generate_surrogate_key(identity))

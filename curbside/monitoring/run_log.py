@@ -33,7 +33,8 @@ def model_run_results(runs: DataFrame) -> DataFrame:
         " AS materialization",
     )
     order = ["generated_at", "model_execution_id"]
-    models = built.where("resource_type = 'model'").withColumn("day", F.left("generated_at", F.lit(10)))
+    day = F.expr("left(generated_at, 10)")
+    models = built.where("resource_type = 'model'").withColumn("day", day)
     day_ends = models.groupBy("day").agg(
         F.min_by("invocation_id", F.struct(*order)).alias("first"),
         F.max_by("invocation_id", F.struct(*order)).alias("last"),
@@ -77,10 +78,11 @@ def alerts(runs: DataFrame, warnings: bool = True, skips: bool = False) -> DataF
 
     kind, has_node = named("resource_type"), F.isnotnull("node")
     is_check = (kind == "test") & named("test_type").isin(*TEST_TYPES)
+    is_built = kind.isin("model", "snapshot") & has_node
     check_failed = status_outside("pass", *skipped, *([] if warnings else ["warn"]))
     alert_type = (
         F.when(is_check & check_failed, named("test_type"))
-        .when(kind.isin("model", "snapshot") & has_node & status_outside("success", *skipped), "model")
+        .when(is_built & status_outside("success", *skipped), "model")
         .when((kind == "source") & has_node & status_outside("pass"), "source_freshness")
     )
     return runs.select(

@@ -26,11 +26,14 @@ from curbside.sources.tables import Warehouse
 HISTORY_TABLE = "monitor_metrics"
 
 
-def record_anomaly_results(warehouse: Warehouse, flagged: DataFrame, run_time: datetime) -> DataFrame:
-    """Add the `anomaly_results` of flagged values to the check results, and return them."""
-    results = anomaly_results(flagged)
-    as_checks = results.withColumnsRenamed({"full_table_name": "table_name", "metric_name": "check_name"})
-    return record_results(warehouse, "anomaly_detection", as_checks, run_time).toDF(*results.columns)
+def record_anomaly_results(
+    warehouse: Warehouse, results: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Add `anomaly_results` to the check results, and return them as stored."""
+    names = {"full_table_name": "table_name", "metric_name": "check_name"}
+    as_checks = results.withColumnsRenamed(names)
+    recorded = record_results(warehouse, "anomaly_detection", as_checks, run_time)
+    return recorded.toDF(*results.columns)
 
 
 @dataclass(frozen=True)
@@ -51,13 +54,16 @@ class MonitorRun:
         self._measure_and_store(df, metrics)
         return current_metrics(self._stored(metrics))
 
-    def anomalies(self, df: DataFrame, metrics: Sequence[Metric], report_if: str = "true") -> DataFrame:
+    def anomalies(
+        self, df: DataFrame, metrics: Sequence[Metric], report_if: str = "true"
+    ) -> DataFrame:
         """Measure and judge any metrics. Scored values that fail `report_if` are left out."""
         self._measure_and_store(df, metrics)
         rule = self.monitor.rule
         scores = materialize(anomaly_scores(self._stored(metrics), rule))
-        flagged = flag_anomalies(scores, rule, latest_per=()).where(report_if)
-        record_anomaly_results(self.warehouse, flagged, self.run_time)
+        latest = scores.agg(F.max("bucket_end")).first()[0]
+        flagged = flag_anomalies(scores, rule, latest).where(report_if)
+        record_anomaly_results(self.warehouse, anomaly_results(flagged, rule), self.run_time)
         return flagged
 
     def volume_anomalies(self, df: DataFrame) -> DataFrame:
@@ -119,7 +125,7 @@ class MonitorRun:
         history.append(measure(df, metrics, self.monitor, buckets, self.run_time, earlier))
 
     def _settled(self, buckets: TimeBuckets, stored: DataFrame, metric_count: int) -> int:
-        """How many leading buckets have every metric stored and are too old to be measured again."""
+        """How many leading buckets have every metric stored and are too old to measure again."""
         names = F.collect_set(F.struct("column_name", "metric_name"))
         per_bucket = stored.groupBy("bucket_start").agg(F.size(names).alias("metrics"))
         complete = {row.bucket_start for row in per_bucket.collect() if row.metrics >= metric_count}
@@ -152,5 +158,5 @@ class MonitorRun:
             # Buckets of several units start from the training period, which moves between runs.
             aligned = buckets.start_of(buckets.number_of("bucket_start"))
             stored, since = stored.where(named("bucket_start") == aligned), buckets.start
-        bucket_end = named("bucket_end")
-        return stored.where((bucket_end > wall_clock(since)) & (bucket_end <= wall_clock(buckets.end)))
+        end = named("bucket_end")
+        return stored.where((end > wall_clock(since)) & (end <= wall_clock(buckets.end)))

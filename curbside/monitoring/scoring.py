@@ -1,8 +1,8 @@
 """From measured values to scores, verdicts and one result per metric."""
 
-from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import ColumnLike, all_of, any_of, is_true, named
@@ -10,16 +10,14 @@ from curbside.functions.times import season, time_add
 from curbside.monitoring.metrics import SERIES
 from curbside.monitoring.settings import AnomalyRule
 from curbside.operators.dedupe import latest_per_key
-from curbside.operators.joins import join_summary
 from curbside.operators.windows import SplitWindow
 from curbside.quality.suite import verdict
 
 RESULT_KEY = ("full_table_name", "column_name", "metric_name")
 # Scores are judged at this precision, so that the order of summation cannot tip a verdict.
 SCORE_DECIMALS = 6
-# Metrics whose expected range may reach below 0, and those for which a low value is never wrong.
+# The metrics whose expected range may reach below 0.
 SIGNED_METRICS = ("min", "max", "average", "standard_deviation", "variance", "sum")
-SPIKE_ONLY_METRICS = ("freshness", "event_freshness")
 
 
 def current_metrics(history: DataFrame) -> DataFrame:
@@ -97,17 +95,15 @@ def _expected_range(stats: str, rule: AnomalyRule) -> tuple[Column, Column]:
 
 
 def flag_anomalies(
-    scores: DataFrame, rule: AnomalyRule = AnomalyRule(), latest_per: Sequence[str] | None = None
+    scores: DataFrame, rule: AnomalyRule = AnomalyRule(), latest: datetime | None = None
 ) -> DataFrame:
     """Add `is_anomalous`, and the range from `min_value` to `max_value` to draw around a value.
 
-    Only recent values are flagged: those within the detection period of the latest bucket of
-    their own series, or of all series that share the `latest_per` columns. An anomaly has already
-    widened its own range, so it is shown with the range of the value before it.
+    Only recent values are flagged: those within the detection period of `latest`, or else of the
+    latest bucket of their own series. An anomaly has already widened its own range, so it is
+    shown with the range of the value before it.
     """
-    if latest_per is not None:
-        scores = _with_shared_end(scores, latest_per)
-    since = time_add("day", -rule.detection_period.whole_days, "series_end")
+    since = time_add("day", -rule.detection_period.whole_days, latest or "series_end")
     is_wrong = _is_outlier(rule) & _is_large_change(rule)
     if rule.fail_on_zero:
         is_wrong |= F.expr("metric_value = 0 AND anomaly_score IS NOT NULL")
@@ -118,21 +114,15 @@ def flag_anomalies(
         return F.expr(f"if(is_anomalous, previous_{bound}_metric_value, {bound}_metric_value)")
 
     flagged = scores.withColumn("is_anomalous", is_true(is_wrong & (named("bucket_end") > since)))
-    return flagged.withColumns({"min_value": shown("min", "spike"), "max_value": shown("max", "drop")})
-
-
-def _with_shared_end(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    ends = scores.groupBy(*keys).agg(F.max("bucket_end").alias("series_end"))
-    if keys:
-        return join_summary(scores.drop("series_end"), ends, keys)
-    return scores.withColumn("series_end", ends.scalar())
+    bounds = {"min_value": shown("min", "spike"), "max_value": shown("max", "drop")}
+    return flagged.withColumns(bounds)
 
 
 def _is_outlier(rule: AnomalyRule) -> Column:
     score = named("anomaly_score")
     spike, drop = score > rule.sensitivity, score < -rule.sensitivity
     watched = {"spike": spike, "drop": drop, "both": spike | drop}[rule.direction]
-    return F.when(named("metric_type").isin(*SPIKE_ONLY_METRICS), spike).otherwise(watched)
+    return F.when(named("metric_type").isin(*rule.spike_only_metrics), spike).otherwise(watched)
 
 
 def _is_large_change(rule: AnomalyRule) -> Column:
@@ -146,14 +136,30 @@ def _is_large_change(rule: AnomalyRule) -> Column:
     return any_of([all_of(rises), all_of(falls)])
 
 
-def anomaly_results(flagged: DataFrame) -> DataFrame:
-    """One result per table, column and metric, describing its latest scored value."""
+def anomaly_results(flagged: DataFrame, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
+    """One result per table, column and metric, describing its latest scored value.
+
+    An anomaly is a failure while it is recent for the metric as a whole, so one at the end of a
+    series that has since stopped is not. Only the anomalies keep their time until that is known.
+    """
     scored_order = F.expr("if(anomaly_score IS NULL, NULL, struct(bucket_end, id))")
-    latest = F.struct("metric_value", "training_avg", "dimension", "dimension_value")
-    summary = flagged.groupBy(*RESULT_KEY).agg(
-        F.count("anomaly_score").alias("scored_points"),
-        F.count_if("is_anomalous").alias("failures"),
-        F.max_by(latest, scored_order).alias("latest"),
+    point = F.struct("metric_value", "training_avg", "dimension", "dimension_value")
+    parts = flagged.groupBy(*RESULT_KEY, F.expr("if(is_anomalous, bucket_end, NULL) AS at")).agg(
+        F.count("anomaly_score").alias("scored"),
+        F.max("bucket_end").alias("end"),
+        F.max(scored_order).alias("order"),
+        F.max_by(point, scored_order).alias("point"),
+    )
+    metric_end = F.max("end").over(Window.partitionBy(*RESULT_KEY))
+    since = time_add("day", -rule.detection_period.whole_days, metric_end)
+    summary = (
+        parts.withColumn("since", since)
+        .groupBy(*RESULT_KEY)
+        .agg(
+            F.sum("scored").alias("scored_points"),
+            F.expr("sum(if(at > since, scored, 0)) AS failures"),
+            F.max_by("point", "order").alias("latest"),
+        )
     )
     subject = F.concat_ws(
         " ",

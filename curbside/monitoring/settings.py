@@ -42,6 +42,7 @@ class AnomalyRule:
     seasonality: compare only within each 'day_of_week', 'hour_of_day' or 'hour_of_week'.
     spike_percent, drop_percent: ignore changes smaller than this share of the mean.
     fail_on_zero: a value of 0 is an anomaly whatever its score.
+    spike_only_metrics: the metric types for which a low value is never wrong.
     exclude: a condition for values to leave out. Besides the metric's columns it may use
         `metric_time_bucket` and `metric_date`.
     """
@@ -53,6 +54,7 @@ class AnomalyRule:
     spike_percent: float | None = None
     drop_percent: float | None = None
     fail_on_zero: bool = False
+    spike_only_metrics: tuple[str, ...] = ("freshness", "event_freshness")
     exclude: str | None = None
 
     def __post_init__(self):
@@ -87,11 +89,11 @@ class Monitor:
     rule: AnomalyRule = AnomalyRule()
 
     def __post_init__(self):
-        if self.rule.seasonality is None:
+        if (seasonality := self.rule.seasonality) is None:
             return
-        needed, _ = _SEASONALITIES[self.rule.seasonality]
+        needed, _ = _SEASONALITIES[seasonality]
         if self.timestamp_column is None or self.bucket != needed:
-            raise ValueError(f"{self.rule.seasonality} needs a time column and 1-{needed.unit} buckets")
+            raise ValueError(f"{seasonality} needs a time column and 1-{needed.unit} buckets")
 
     @property
     def training_days(self) -> int:

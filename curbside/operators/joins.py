@@ -1,15 +1,48 @@
-"""Join shapes that stay parallel when one key, or null, holds a large share of the rows.
-
-None of them forces a broadcast. Spark broadcasts a side once it has measured it as small, and
-otherwise shuffles both and splits the oversized partitions at run time.
-"""
+"""Joins that stay parallel when one key, or null, holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from curbside.functions.columns import all_of, named, quoted
+from curbside.operators.skew import HotKeys, shuffle_partitions
+
+MAX_BROADCAST_BYTES = 32 << 20
+_SALT = "_salt"
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
+) -> DataFrame:
+    """An equi-join that deals out the rows of hot keys, and copies their partners to each task.
+
+    Spark's own skew handling goes by compressed size, and so overlooks a key whose many rows
+    are alike. Keys that are not hot are joined as usual.
+    """
+    if how not in (("inner",) if hot_right else ("inner", "left", "left_semi", "left_anti")):
+        raise ValueError(f"a {how} join would repeat the unmatched rows of a copied side")
+    if hot_left is None and hot_right is None:
+        return left.join(right, list(keys), how)
+    in_left = hot_left.is_hot if hot_left else F.lit(False)
+    in_right = hot_right.is_hot & ~in_left if hot_right else F.lit(False)
+    left, right = _salted(left, in_left, in_right), _salted(right, in_right, in_left)
+    return left.join(right, [*keys, _SALT], how).drop(_SALT)
+
 
-from curbside.functions.columns import all_of, named
+def _salted(df: DataFrame, dealt_out: Column, copied: Column) -> DataFrame:
+    """The salt is the task's number: unlike a random one, it is the same when a task is retried."""
+    salts = shuffle_partitions(df)
+    own = F.expr(f"array(spark_partition_id() % {salts})")
+    every = F.expr(f"sequence(0, {salts - 1})")
+    chosen = F.when(dealt_out, own).when(copied, every).otherwise(F.expr("array(0)"))
+    return df.withColumn(_SALT, F.explode(chosen))
 
 
 def join_summary(
@@ -17,9 +50,9 @@ def join_summary(
 ) -> DataFrame:
     """Join rows to a frame with one row per key. Null keys match, as they do in a grouping.
 
-    Spark only splits a hot key if both sides come straight from a shuffle. A plain equality
-    would reuse the partitioning that the summary was aggregated by, and so rule that out; the
-    null-safe one does not.
+    Spark only splits a hot key at run time if both sides come straight from a shuffle. A plain
+    equality would reuse the partitioning that the summary was aggregated by, and so rule that
+    out; the null-safe one does not.
     """
     other_names = {key: f"_summary_key_{number}" for number, key in enumerate(keys)}
     same_keys = all_of(F.equal_null(named(key), other) for key, other in other_names.items())
@@ -27,14 +60,12 @@ def join_summary(
     return joined.drop(*other_names.values())
 
 
-def left_join_optional(rows: DataFrame, other: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left join on an integer key that is often null. The result's key is that of `other`.
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure a materialized frame of plain columns, and broadcast it only if it is small.
 
-    Rows without a key match nothing, so they are shuffled by `spread_by` instead of all going
-    to the partition of null.
+    Spark does not know the size of a checkpoint, and would shuffle the other side to find out.
     """
-    spread = rows.withColumns(
-        {"_has_key": named(key).isNotNull(), "_key": F.coalesce(key, F.xxhash64(spread_by))}
-    ).drop(key)
-    matches = (named("_key") == named(key)) & named("_has_key")
-    return spread.join(other, matches, "left").drop("_has_key", "_key")
+    texts = [field.name for field in keys.schema if isinstance(field.dataType, StringType)]
+    text_bytes = "".join(f" + coalesce(octet_length({quoted(name)}), 0)" for name in texts)
+    size = keys.selectExpr(f"sum({8 * (len(keys.columns) + 1)}L{text_bytes})").first()[0]
+    return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys

@@ -10,23 +10,18 @@ completes each result with a summary of the group's other slices:
 Results are exact wherever the cuts fall; the cuts only decide how evenly the work is spread.
 """
 
-import json
 import operator
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import ColumnLike, as_column, named
 from curbside.operators.joins import join_summary
+from curbside.operators.skew import HotKeys, find_hot_keys
 
-MIN_SLICE_ROWS = 500
-MAX_SLICES = 16_384
-# A group is hot if it would fill a shuffle partition by itself, which is this many slices.
-_SLICES_PER_PARTITION = 4
-_POINTS_PER_SLICE = 16
+_SLICE = 16
 
 _SLICE = "_slice"
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -37,24 +32,22 @@ _MOMENTS = "struct<size:bigint,mean:double,squares:double,low:double,high:double
 
 @dataclass(frozen=True, eq=False)
 class Measure:
-    """A window function together with the way to continue it across slices."""
+    """A window function together with the way to continue it across slices.
+
+    in_slice: the function over the rows of one slice.
+    slice_summary: the aggregate that stands for a whole slice.
+    across_slices: from the summaries of a group's slices, what to carry into each.
+    merge: the result from what was carried in and the slice's own value, if both exist.
+    finish: a last step, whether or not the group was split.
+    """
 
     in_slice: Callable[[WindowSpec], Column]
-    slice_summary: Column
+    slice_summary: Callable[[], Column]
     across_slices: Callable[[Column, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
     finish: Callable[[Column], Column] = lambda value: value
 
 
-@dataclass(frozen=True, eq=False)
-class _Cuts:
-    """Sorted positions at which a new slice starts, and the hashes of the groups they lie in."""
-
-    positions: Column
-    count: int
-    groups: frozenset[int]
-
-
 def nulls_last(*columns: ColumnLike) -> list[Column]:
     """Sort keys for a `SplitWindow` that put the nulls of each column after its values."""
     return [key for column in map(as_column, columns) for key in (column.isNull(), column)]
@@ -67,7 +60,7 @@ class SplitWindow:
     partition_by: Sequence[str]
     order_by: Sequence[ColumnLike]
     descending: bool = False
-    cuts: _Cuts | None = None
+    hot: HotKeys | None = None
 
     @classmethod
     def fit(
@@ -77,24 +70,13 @@ class SplitWindow:
         order_by: Sequence[ColumnLike],
         descending: bool = False,
     ) -> "SplitWindow":
-        """Find the hot groups of `df` and where to cut them, from a count and a bounded sample.
-
-        This runs two narrow scans. Fit on rows from before any aggregation or deduplication, so
-        that they repeat no shuffle.
-        """
-        whole = cls(partition_by, order_by, descending)
-        total = df.count()
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES, total // MIN_SLICE_ROWS)
-        if slices < _SLICES_PER_PARTITION:
-            return whole
-        stride = min(_POINTS_PER_SLICE, total // slices)
-        points = df.sample(stride * slices / total, seed=0).select(whole._position().alias("point"))
-        return replace(whole, cuts=_cuts_in_hot_groups(points, stride))
+        """A window that splits the groups which `find_hot_keys` finds to be hot in `df`."""
+        hot = find_hot_keys(df, partition_by, _sort_key(order_by))
+        return cls(partition_by, order_by, descending, hot)
 
     def with_columns(self, df: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """Add one column for each measure, in a single shuffle of the rows."""
-        if self.cuts is None:
+        if self.hot is None:
             measured = self._measure_within(df, self.partition_by, measures)
         else:
             measured = self._measure_in_slices(df, measures)
@@ -106,7 +88,7 @@ class SplitWindow:
         of_last_row = F.min_by if self.descending else F.max_by
         return Measure(
             in_slice=lambda rows: F.lag(boxed).over(rows),
-            slice_summary=of_last_row(boxed, self._sort_key()),
+            slice_summary=lambda: of_last_row(boxed, _sort_key(self.order_by)),
             across_slices=lambda summary, slices: F.lag(summary).over(slices),
             merge=lambda _, own: own,
             finish=lambda found: found["value"],
@@ -137,7 +119,7 @@ class SplitWindow:
         frame = _SO_FAR if include_row else _BEFORE
         return Measure(
             in_slice=lambda rows: _moments(value, rows.rowsBetween(*frame)),
-            slice_summary=_moments(value),
+            slice_summary=lambda: _moments(value),
             across_slices=lambda summary, slices: F.aggregate(
                 F.collect_list(summary).over(slices.rowsBetween(*_BEFORE)),
                 F.lit(None).cast(_MOMENTS),
@@ -155,14 +137,13 @@ class SplitWindow:
 
     def _measure_in_slices(self, df: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         keys = [*self.partition_by, _SLICE]
-        is_hot = self._group_hash().isin(*self.cuts.groups)
-        sliced = self._with_slice_number(df, is_hot)
+        sliced = _with_slice_number(df, self.hot)
         slices = self._ordered(self.partition_by, [_SLICE])
         carried = {name: f"_carried_{name}" for name in measures}
         summaries = (
-            sliced.where(is_hot)
+            sliced.where(self.hot.is_hot)
             .groupBy(*keys)
-            .agg(*(m.slice_summary.alias(carried[name]) for name, m in measures.items()))
+            .agg(*(m.slice_summary().alias(carried[name]) for name, m in measures.items()))
             .withColumns(
                 {
                     column: measures[name].across_slices(named(column), slices)
@@ -175,7 +156,7 @@ class SplitWindow:
             for name, column in carried.items()
         }
         own = self._measure_within(sliced, keys, measures)
-        # One row per slice of a hot group, and every hot group has a cut: under 2 * MAX_SLICES.
+        # The summaries are one row per slice of a hot group: fewer than twice the bounded cuts.
         joined = join_summary(own, F.broadcast(summaries), keys, "left")
         return joined.withColumns(merged).drop(_SLICE, *carried.values())
 
@@ -183,46 +164,29 @@ class SplitWindow:
         direction = F.desc if self.descending else F.asc
         return Window.partitionBy(*keys).orderBy(*(direction(as_column(key)) for key in order_by))
 
-    def _group_hash(self) -> Column:
-        return F.xxhash64(F.lit(0), *self.partition_by)
 
-    def _sort_key(self) -> Column:
-        return F.struct(*(as_column(key).alias(f"key{n}") for n, key in enumerate(self.order_by)))
+def _sort_key(order_by: Sequence[ColumnLike]) -> Column:
+    return F.struct(*(as_column(key).alias(f"key{number}") for number, key in enumerate(order_by)))
 
-    def _position(self) -> Column:
-        return F.struct(self._group_hash().alias("group"), self._sort_key().alias("key"))
 
-    def _with_slice_number(self, df: DataFrame, is_hot: Column) -> DataFrame:
-        """Number a hot group's row by the cuts at or before it; any other row gets 0.
+def _with_slice_number(df: DataFrame, hot: HotKeys) -> DataFrame:
+    """Number a hot group's row by the cuts at or before it; any other row gets 0.
 
-        The binary search is unrolled into one projection per step, which keeps it in generated
-        code and its size logarithmic in the number of cuts.
-        """
-        passed, position = named(_SLICE), named("_position")
-        df = df.withColumns({_SLICE: F.lit(0), "_position": F.when(is_hot, self._position())})
-        for bit in reversed(range(self.cuts.count.bit_length())):
-            further = passed + (1 << bit)
-            reaches_cut = position >= F.try_element_at(self.cuts.positions, further)
-            df = df.withColumn(_SLICE, F.when(reaches_cut, further).otherwise(passed))
-        return df.drop("_position")
-
-
-def _cuts_in_hot_groups(points: DataFrame, stride: int) -> _Cuts | None:
-    """Take every stride-th of the sorted points, and keep those of the groups that have many."""
-    spaced = points.agg(F.sort_array(F.collect_list("point")).alias("points")).selectExpr(
-        f"filter(points, (point, i) -> i % {stride} = {stride // 2}) AS cuts"
-    )
-    candidates = json.loads(spaced.select(F.to_json("cuts")).first()[0])
-    sizes = Counter(cut["group"] for cut in candidates)
-    hot = frozenset(group for group, size in sizes.items() if size >= _SLICES_PER_PARTITION)
-    cuts = [cut for cut in candidates if cut["group"] in hot]
-    if not cuts:
-        return None
-    return _Cuts(F.from_json(F.lit(json.dumps(cuts)), spaced.schema["cuts"].dataType), len(cuts), hot)
+    The binary search is unrolled into one projection per step, which keeps it in generated code
+    and its size logarithmic in the number of cuts.
+    """
+    passed, position = named(_SLICE), named("_position")
+    df = df.withColumns({_SLICE: F.lit(0), "_position": F.when(hot.is_hot, hot.position)})
+    for bit in reversed(range(hot.cut_count.bit_length())):
+        further = passed + (1 << bit)
+        reaches_cut = position >= F.try_element_at(hot.cuts, further)
+        df = df.withColumn(_SLICE, F.when(reaches_cut, further).otherwise(passed))
+    return df.drop("_position")
 
 
 def _merge_present(merge: Callable, carried: Column, own: Column) -> Column:
-    return F.when(F.isnull(carried), own).when(F.isnull(own), carried).otherwise(merge(carried, own))
+    both = merge(carried, own)
+    return F.when(F.isnull(carried), own).when(F.isnull(own), carried).otherwise(both)
 
 
 def _aggregated(
@@ -231,7 +195,7 @@ def _aggregated(
     total = aggregate(as_column(value))
     return Measure(
         in_slice=lambda rows: total.over(rows.rowsBetween(*row_frame)),
-        slice_summary=total,
+        slice_summary=lambda: total,
         across_slices=lambda each, slices: aggregate(each).over(slices.rowsBetween(*slice_frame)),
         merge=merge,
     )

@@ -26,7 +26,7 @@ def history_anomaly_scores(
     run_time: datetime = RUN_TIME,
     incident_days: Sequence[date] = (date(2022, 7, 24),),
 ) -> DataFrame:
-    """Score the last two weeks of every series with its expected range, leaving out known incidents."""
+    """Score the last two weeks of every series, leaving out the days of known incidents."""
     excluded = " OR ".join(f"metric_date = DATE '{day}'" for day in incident_days)
     until_now = _in_training(run_time) & (named("bucket_end") <= wall_clock(run_time))
     rule = AnomalyRule(exclude=excluded or None)
@@ -65,10 +65,11 @@ def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Record one anomaly verdict per table, column and metric, describing its latest value."""
-    scores = scoring.anomaly_scores(_history(spark, data_dir), where=_in_training(run_time))
-    flagged = scoring.flag_anomalies(scores, latest_per=scoring.RESULT_KEY)
-    return record_anomaly_results(Warehouse(spark, output_dir), flagged, run_time)
+    """Record one verdict per table, column and metric, failing on recent spikes and drops."""
+    rule = AnomalyRule(spike_only_metrics=())
+    scores = scoring.anomaly_scores(_history(spark, data_dir), rule, _in_training(run_time))
+    results = scoring.anomaly_results(scoring.flag_anomalies(scores, rule), rule)
+    return record_anomaly_results(Warehouse(spark, output_dir), results, run_time)
 
 
 def metrics_anomaly_score(

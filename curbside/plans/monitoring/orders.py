@@ -64,7 +64,8 @@ def incremental_metrics(
         MonitorRun(ORDERS, warehouse, run_time).collect(visible, [metric])
     history = warehouse.table(HISTORY_TABLE).read()
     return (
-        history.where((named("full_table_name") == ORDERS.table_name) & (named("metric_name") == metric.name))
+        history.where(named("full_table_name") == ORDERS.table_name)
+        .where(named("metric_name") == metric.name)
         .groupBy("bucket_start")
         .agg(
             F.max_by("metric_value", F.struct("updated_at", "created_at")).alias("metric_value"),
@@ -120,7 +121,7 @@ def event_freshness_anomalies(
 def table_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Score the volume and freshness of app orders per half day, allowing 12 hours for late rows."""
+    """Score the volume and freshness of app orders per half day, 12 hours after it ends."""
     run = _run(
         spark,
         output_dir,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from curbside.functions.dates import date_of
 from curbside.functions.times import in_range, time_add
-from curbside.operators.joins import join_summary
+from curbside.operators.joins import salted_join
+from curbside.operators.skew import find_hot_keys
 from curbside.quality import compare
 from curbside.quality.compare import Side
 from curbside.sources.catalog import read_source
@@ -61,7 +62,8 @@ def table_equality(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"))
         .where("first_load != last_load")
     )
-    loads = materialize(join_summary(orders.select(*compared, "loaded_at"), reloaded, ["order_id"]))
+    loads, hot = orders.select(*compared, "loaded_at"), find_hot_keys(orders, ["order_id"])
+    loads = materialize(salted_join(loads, reloaded, ["order_id"], hot_left=hot))
     first, last = loads.where("loaded_at = first_load"), loads.where("loaded_at = last_load")
     return compare.equality(first, last, compared, precision=1)
 

@@ -64,7 +64,8 @@ def infer_json_schema(
     column = "adapter_response"
     paths = materialize(infer_json_paths(read_source(spark, data_dir, "run_results"), column))
     if document := schema_document(paths):
-        row = literal_rows(spark, [(column, json.dumps(document))], "column_name string, schema string")
+        inferred = (column, json.dumps(document))
+        row = literal_rows(spark, [inferred], "column_name string, schema string")
         append_stamped(Warehouse(spark, output_dir), "json_schemas", row, run_time)
     return paths.drop("parent")
 

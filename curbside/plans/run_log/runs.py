@@ -38,7 +38,7 @@ def job_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert feed of failed checks, anomalies, schema changes, failed models and stale sources."""
+    """Alerts on failed checks, anomalies, schema changes, failed models and stale sources."""
     return run_log.alerts(read_source(spark, data_dir, "run_results"))
 
 
@@ -47,7 +47,9 @@ def skipped_run_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return root_causes(read_source(spark, data_dir, "run_results"))
 
 
-def column_metrics_snapshot(spark: SparkSession, data_dir: str, table: str = "run_results") -> DataFrame:
+def column_metrics_snapshot(
+    spark: SparkSession, data_dir: str, table: str = "run_results"
+) -> DataFrame:
     """Profile every column of a table with all the metrics that suit its type."""
     df = read_source(spark, data_dir, table)
     return column_metrics(df, metrics_for_columns(df, COLUMN_METRICS)).drop("metric_type")

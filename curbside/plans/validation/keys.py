@@ -1,7 +1,8 @@
-"""Checks on keys, references and the order of rows."""
+"""Checks on keys, foreign keys and the order of rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.functions.dates import date_of
 from curbside.functions.times import at_time_of_day
 from curbside.operators.frames import stack_labelled
 from curbside.quality.expectations.multi_column import ALL_MISSING, ANY_MISSING, is_kept
@@ -53,7 +54,8 @@ def overlapping_shifts(
     shifts = (
         read_source(spark, data_dir, "order_header")
         .dropna(subset=["truck_id", "order_ts"])
-        .selectExpr("truck_id", "shift_id", "date(order_ts) AS day", "shift_start_time", "shift_end_time")
+        .withColumn("day", date_of("order_ts"))
+        .select("truck_id", "shift_id", "day", "shift_start_time", "shift_end_time")
         .distinct()
         .select(
             "truck_id",

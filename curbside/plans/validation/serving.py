@@ -25,7 +25,9 @@ def implausible_serving_times(orders: DataFrame, max_wait_seconds: int) -> DataF
     )
 
 
-def custom_code_check(spark: SparkSession, data_dir: str, max_wait_seconds: int = 1200) -> DataFrame:
+def custom_code_check(
+    spark: SparkSession, data_dir: str, max_wait_seconds: int = 1200
+) -> DataFrame:
     """Served orders with an implausible serving time."""
     check = code_check(implausible_serving_times, max_wait_seconds=max_wait_seconds)
     served = check.where("order_ts IS NOT NULL AND served_ts IS NOT NULL")

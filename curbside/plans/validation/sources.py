@@ -1,6 +1,6 @@
 """The standing checks on the raw sources, with their results kept in the warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,11 @@ def source_checks(tables: Mapping[str, DataFrame], run_time: datetime) -> dict[s
         return relationships(column, tables[parent], column)
 
     return {
+        "country": [
+            *filled("country_id", "country", "iso_country"),
+            *positive("city_population"),
+            accepted_range("country_id", 1, 1000),
+        ],
         "franchise": filled("franchise_id", "first_name", "last_name", "e_mail"),
         "pos_location": [
             *filled("location_id", "location", "city", "iso_country_code", "country"),
@@ -80,11 +85,16 @@ def source_checks(tables: Mapping[str, DataFrame], run_time: datetime) -> dict[s
 
 
 def source_check_suite(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    sources: Sequence[str] = POINT_OF_SALE,
 ) -> DataFrame:
     """Run every check declared on the sources, and record one result for each."""
-    tables = {name: read_source(spark, data_dir, name) for name in POINT_OF_SALE}
-    results = check_results(tables, source_checks(tables, run_time))
+    tables = {name: read_source(spark, data_dir, name) for name in {*POINT_OF_SALE, *sources}}
+    declared = source_checks(tables, run_time)
+    results = check_results(tables, {name: declared[name] for name in sources if name in declared})
     return record_results(Warehouse(spark, output_dir), "data_test", results, run_time)
 
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from curbside.functions.arithmetic import or_zero
 from curbside.functions.columns import ColumnLike, aliased, as_column, is_not_false, named
-from curbside.operators.joins import join_summary
+from curbside.operators.joins import broadcast_if_small, join_summary
 from curbside.operators.quantiles import percentile_cont
+from curbside.sources.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -117,27 +118,36 @@ class ForeignKeyCheck(Check):
 
     parent_keys: DataFrame
 
-    def with_verdict(self, df: DataFrame, name: str) -> DataFrame:
-        """Add a column that is true for the offending rows. Repeated parents multiply nothing."""
-        children, parents = self._keyed(df)
-        found = join_summary(children, parents.withColumn(name, F.lit(False)), ["_key"], "left")
-        return found.withColumn(name, F.coalesce(name, F.isnotnull("_key"))).drop("_key")
+    def tally(self, df: DataFrame) -> DataFrame:
+        return _totals(self._orphans(df), "sum(count)", "sum(count)")
 
     def violations(self, df: DataFrame) -> DataFrame:
-        children, parents = self._keyed(self.scope(df))
-        keyed = children.where(named(self.column).isNotNull())
-        return join_summary(keyed, parents, ["_key"], "left_anti").drop("_key")
+        """Orphaned keys are normally few enough to broadcast, so that no row is shuffled."""
+        orphans = broadcast_if_small(materialize(self._orphans(df).select("_key")))
+        return self._keyed(df).join(orphans, "_key", "left_semi").drop("_key")
+
+    def with_verdict(self, batch: DataFrame, name: str) -> DataFrame:
+        """Add a column that is true for the offending rows of a batch.
+
+        A batch is normally far smaller than the parent table, so its keys filter that first.
+        """
+        keys = broadcast_if_small(materialize(self._key_counts(batch).select("_key")))
+        known = self._parents().join(keys, "_key", "left_semi").withColumn(name, F.lit(False))
+        found = join_summary(self._keyed(batch), known, ["_key"], "left")
+        return found.withColumn(name, F.coalesce(name, F.isnotnull("_key"))).drop("_key")
 
-    def tally(self, df: DataFrame) -> DataFrame:
-        """Counting needs only each key's number of rows, so no row of the table is shuffled."""
-        children, parents = self._keyed(df)
-        orphans = children.groupBy("_key").count().dropna().join(parents, "_key", "left_anti")
-        return _totals(orphans, "sum(count)", "sum(count)")
+    def _orphans(self, df: DataFrame) -> DataFrame:
+        return self._key_counts(df).join(self._parents(), "_key", "left_anti")
 
-    def _keyed(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _keyed(self, df: DataFrame) -> DataFrame:
         key = named(self.column)
-        in_scope = key if self.condition is None else F.when(self.condition, key)
-        return df.withColumn("_key", in_scope), self.parent_keys.toDF("_key").dropna().distinct()
+        return df.withColumn("_key", key if self.condition is None else F.when(self.condition, key))
+
+    def _key_counts(self, df: DataFrame) -> DataFrame:
+        return self._keyed(df).where("_key IS NOT NULL").groupBy("_key").count()
+
+    def _parents(self) -> DataFrame:
+        return self.parent_keys.toDF("_key").distinct()
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)

@@ -68,7 +68,9 @@ def prompt_check(
         judged = spread.mapInPandas(with_replies, "text string, row_count bigint, reply string")
         return judged.where(F.lower("reply").contains("false"))
 
-    return QueryCheck(name="prompt_check", column=column, find=rejected, failed_rows="sum(row_count)")
+    return QueryCheck(
+        name="prompt_check", column=column, find=rejected, failed_rows="sum(row_count)"
+    )
 
 
 def keyword_model(rejected_words: Sequence[str]) -> LanguageModel:

@@ -58,17 +58,25 @@ def expect_row_values_to_have_data_for_every_n_datepart(
     """
 
     def empty_periods(df: DataFrame) -> DataFrame:
-        moment = wall_clock(column)
-        lower = start or time_trunc("day", F.min(moment))
-        upper = end or time_trunc("day", F.max(moment))
-        bounds_from = df.sparkSession.range(1) if start and end else df
-        first, stop = bounds_from.select(*(period_number(unit, b) for b in (lower, upper))).first()
-        if first is None or stop is None:
-            first = stop = 0
-        number = period_number(unit, moment)
-        in_span = moment.between(period_start(unit, F.lit(first)), period_start(unit, F.lit(stop + interval)))
-        filled = df.where(in_span).select((number - F.pmod(number - first, interval)).alias("id"))
-        empty = df.sparkSession.range(first, stop, interval).join(filled.distinct(), "id", "anti")
-        return empty.select(period_start(unit, named("id")).alias("period_start")).where(report_if)
+        first, stop = _period_range(df, column, unit, start, end)
+        number = period_number(unit, column)
+        filled = (
+            df.where(wall_clock(column) >= period_start(unit, F.lit(first)))
+            .select((number - F.pmod(number - first, interval)).alias("id"))
+            .distinct()
+        )
+        empty = df.sparkSession.range(first, stop, interval).join(filled, "id", "left_anti")
+        return empty.select(period_start(unit, "id").alias("period_start")).where(report_if)
 
     return QueryCheck(name="", column=column, find=empty_periods)
+
+
+def _period_range(
+    df: DataFrame, column: str, unit: str, start: date | None, end: date | None
+) -> tuple[int, int]:
+    """The numbers of the first period and of the one past the last; empty without any times."""
+    lower = start or time_trunc("day", F.min(wall_clock(column)))
+    upper = end or time_trunc("day", F.max(wall_clock(column)))
+    read = df.sparkSession.range(1) if start and end else df
+    first, stop = read.select(period_number(unit, lower), period_number(unit, upper)).first()
+    return (0, 0) if first is None or stop is None else (first, stop)

@@ -1,4 +1,4 @@
-"""The everyday checks on keys, references, ranges and completeness."""
+"""The everyday checks on keys, relationships, ranges and completeness."""
 
 from collections.abc import Collection, Sequence
 from datetime import datetime

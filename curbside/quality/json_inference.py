@@ -80,7 +80,8 @@ def _count_per_batch(texts: DataFrame) -> DataFrame:
             found = Counter(value for text in batch["text"] for value in values_in(text, decoder))
             yield pd.DataFrame([(*value, times) for value, times in found.items()])
 
-    return texts.mapInPandas(count, "parent string, step string, json_type string, occurrences long")
+    schema = "parent string, step string, json_type string, occurrences bigint"
+    return texts.mapInPandas(count, schema)
 
 
 def schema_document(paths: DataFrame) -> dict | None:

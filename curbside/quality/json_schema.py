@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import all_of, any_of, is_not_false, is_true, named
+from curbside.functions.json_text import parse_whole_json
 from curbside.quality.check import QueryCheck
 
 _ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples"}
@@ -28,7 +29,7 @@ def json_schema(column: str, schema: Mapping | str) -> QueryCheck:
         if column.lower() not in map(str.lower, df.columns):
             raise ValueError(f"there is no column {column!r}")
         # The generator keeps Spark from inlining, and so repeating, the parse in every condition.
-        parsed = F.explode(F.array(_parse_whole(named(column))))
+        parsed = F.explode(F.array(parse_whole_json(named(column))))
         reason = F.when(F.isnull("_document"), "invalid_json").when(~conforms, "schema")
         judged = df.where(named(column).isNotNull()).withColumn("_document", parsed)
         return judged.withColumn("reason", reason).where("reason IS NOT NULL").drop("_document")
@@ -36,21 +37,6 @@ def json_schema(column: str, schema: Mapping | str) -> QueryCheck:
     return QueryCheck(name="json_schema", column=column, find=offenders)
 
 
-def _parse_whole(text: Column) -> Column:
-    """The text as a variant, or null unless all of it is one JSON value.
-
-    Spark's parser ignores whatever follows the first value. So the text is put in an array in
-    front of its own hash, and the parse only counts if it gets as far as that hash.
-    """
-    seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    sealed = F.filter(
-        F.array(pair.try_cast("array<variant>")),
-        lambda parts: (F.size(parts) == 2) & (F.get(parts, 1).try_cast("long") == seal),
-    )
-    return F.get(F.get(sealed, 0), 0)
-
-
 class _Value:
     """A variant seen as each JSON type. A view is null where the value has another type."""
 
@@ -67,27 +53,30 @@ class _Value:
 
     @cached_property
     def text(self) -> Column:
-        return self._scalar("STRING", "string")
+        return self._scalar("string", "STRING")
 
     @cached_property
     def number(self) -> Column:
-        return self._scalar("BIGINT|DECIMAL|DOUBLE", "double")
+        return self._scalar("double", "BIGINT", "DECIMAL", "DOUBLE")
 
     @cached_property
     def truth(self) -> Column:
-        return self._scalar("BOOLEAN", "boolean")
+        return self._scalar("boolean", "BOOLEAN")
 
-    def _scalar(self, stored_as: str, data_type: str) -> Column:
-        matches = F.schema_of_variant(self.variant).rlike(f"^({stored_as})")
-        return F.when(matches, self.variant.try_cast(data_type))
+    def _scalar(self, data_type: str, *stored_as: str) -> Column:
+        stored = F.substring_index(F.schema_of_variant(self.variant), "(", 1)
+        return F.when(stored.isin(*stored_as), self.variant.try_cast(data_type))
 
     def member(self, key: str) -> Column:
+        """A path finds a member without copying the others, but cannot spell every key."""
+        if key.isidentifier():
+            return F.try_variant_get(self.variant, f"$.{key}", "variant")
         return F.try_element_at(self.members, F.lit(key))
 
     def has_type(self, json_type: str) -> Column:
         match json_type:
             case "object":
-                return F.isnotnull(self.members)
+                return F.isnotnull(self.variant.try_cast("struct<>"))
             case "array":
                 return F.isnotnull(self.elements)
             case "string":
@@ -127,7 +116,9 @@ KEYWORDS: dict[str, Callable[..., Column]] = {
     ),
     "enum": lambda value, constants: any_of(map(value.equals, constants)),
     "const": lambda value, constant: value.equals(constant),
-    "required": lambda value, keys: all_of(F.map_contains_key(value.members, key) for key in keys),
+    "required": lambda value, keys: F.when(
+        value.has_type("object"), all_of(F.isnotnull(value.member(key)) for key in keys)
+    ),
     "properties": lambda value, schemas: all_of(
         _member_conforms(value, key, schema) for key, schema in schemas.items()
     ),

@@ -50,11 +50,14 @@ class TableConfig:
         rows = tables.get((name or "").lower())
         if rows is None:
             raise InvalidConfig(f"unknown table {name!r}")
+        date_column = date_column and date_column.lower()
         config = cls(rows, _column_list(groups), _column_list(measures), date_column)
-        needed = [*config.groups, *config.measures, *([date_column.lower()] if date_column else [])]
-        missing = sorted(set(needed) - {column.lower() for column in rows.columns})
+        types = {column.lower(): data_type for column, data_type in rows.dtypes}
+        missing = sorted({*config.groups, *config.measures, date_column} - {*types, None})
         if missing:
             raise InvalidConfig(f"{name} has no column {', '.join(missing)}")
+        if date_column and not types[date_column].startswith(("date", "timestamp", "string")):
+            raise InvalidConfig(f"{name}.{date_column} holds no dates")
         return config
 
     def numbered(self, rows: DataFrame) -> Side:

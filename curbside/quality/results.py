@@ -11,7 +11,9 @@ from curbside.sources.tables import Warehouse
 RESULTS_TABLE = "check_results"
 
 
-def append_stamped(warehouse: Warehouse, table: str, rows: DataFrame, run_time: datetime) -> DataFrame:
+def append_stamped(
+    warehouse: Warehouse, table: str, rows: DataFrame, run_time: datetime
+) -> DataFrame:
     """Append rows to a log table under their `run_time`, and return them as read back from it."""
     stamped = rows.withColumn("run_time", wall_clock(run_time))
     return warehouse.table(table).append(stamped.hint("rebalance")).select(*rows.columns)

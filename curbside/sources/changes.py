@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import named
-from curbside.operators.joins import join_summary
+from curbside.operators.joins import broadcast_if_small, join_summary
 from curbside.sources.scratch import materialize
 from curbside.sources.tables import Progress, Table
 
 
-def merge_rows(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The source's rows, and the target's rows whose key is not among them."""
-    untouched = target.join(source.select(*key), list(key), "left_anti").select(*target.columns)
+def merge_rows(
+    target: DataFrame, source: DataFrame, key: Sequence[str], source_keys: DataFrame | None = None
+) -> DataFrame:
+    """The source's rows, and the target's rows whose key is not among them.
+
+    `source_keys` replaces the source's own keys, to make the join cheaper or to delete more.
+    """
+    replaced = source.select(*key) if source_keys is None else source_keys
+    untouched = target.join(replaced, list(key), "left_anti").select(*target.columns)
     return untouched.unionByName(source, allowMissingColumns=True)
 
 
@@ -26,7 +32,8 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str], progress: Progress
     rows = materialize(rows)
     touched = table.partitions_of(rows)
     stored = table.read(touched, if_missing=rows.schema)
-    table.replace_partitions(merge_rows(stored, rows, key), touched, progress)
+    merged = merge_rows(stored, rows, key, broadcast_if_small(rows.select(*key)))
+    table.replace_partitions(merged, touched, progress)
 
 
 def accumulate(
@@ -47,11 +54,10 @@ def accumulate(
     if not table.exists():
         table.replace_partitions(summarize(partials), touched, progress)
         return
-    stored, changed = table.read(touched), partials.select(*key)
+    stored, changed = table.read(touched), broadcast_if_small(partials.select(*key))
     earlier = to_partials(stored.join(changed, list(key), "left_semi"))
     updated = summarize(earlier.unionByName(partials))
-    untouched = stored.join(changed, list(key), "left_anti")
-    table.replace_partitions(untouched.unionByName(updated), touched, progress)
+    table.replace_partitions(merge_rows(stored, updated, key, changed), touched, progress)
 
 
 def delete_and_insert(table: Table, inserted: DataFrame, deleted: DataFrame, key: str) -> None:

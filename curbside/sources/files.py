@@ -1,5 +1,7 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The greatest name with a suffix in a folder, without fetching all the others from the JVM."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, pattern = _locate(spark, f"{literal_folder}/*{suffix}")
+    in_order = file_system.globStatus(pattern)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, VariantType
 
 from curbside.concurrency import run_together
 from curbside.functions.columns import quoted
+from curbside.functions.json_text import parse_whole_json
 from curbside.operators.frames import literal_rows, stack_labelled
 from curbside.sources.catalog import POINT_OF_SALE
 from curbside.sources.formats import CSV, FileFormat
@@ -20,7 +21,7 @@ def load_csv(
 ) -> DataFrame:
     """Replace one raw table by a folder of CSV files. A malformed record leaves it as it was."""
     rows = file_format.read(warehouse.spark, [folder], SCHEMAS[source])
-    parsed = {name: F.try_parse_json(name) for name in JSON_COLUMNS.get(source, ())}
+    parsed = {name: parse_whole_json(name) for name in JSON_COLUMNS.get(source, ())}
     return warehouse.table(source).replace(rows.withColumns(parsed))
 
 

@@ -108,10 +108,10 @@ class Table:
 
     def _current(self) -> _Version:
         folder = f"{self.path}/_versions"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
+        latest = files.last_name(self.spark, folder, ".json")
+        if latest is None:
             return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
+        return _Version(**json.loads(files.read_text(self.spark, f"{folder}/{latest}")))
 
     def _paths(self, version: _Version, partitions: Collection[str] | None = None) -> list[str]:
         wanted = version.folders if partitions is None else partitions

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbside.functions.columns import aliased
 from curbside.functions.keys import id_bucket
-from curbside.models.features import WINDOWS, day_number, spending_columns
+from curbside.models.features import WINDOWS, spending_columns, with_day
 from curbside.sources.changes import accumulate
 from curbside.sources.scratch import materialize
 from curbside.sources.tables import Warehouse
@@ -51,7 +51,7 @@ def read_customer_features(warehouse: Warehouse) -> DataFrame:
 
 
 def _per_transaction(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn("day", day_number()).selectExpr(
+    return with_day(transactions).selectExpr(
         "customer_id",
         "day",
         "1 AS payments",

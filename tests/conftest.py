@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from curbside.operators import windows
+from curbside.operators import skew
 from curbside.operators.frames import literal_rows
 from curbside.session import build_session
 from curbside.sources.schemas import SCHEMAS
@@ -67,5 +67,5 @@ def source(spark) -> Callable[..., DataFrame]:
 
 @pytest.fixture
 def tiny_slices(monkeypatch) -> None:
-    """Let split windows cut groups of only a few rows."""
-    monkeypatch.setattr(windows, "MIN_SLICE_ROWS", 1)
+    """Let a key count as hot although it has only a few rows."""
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 1)

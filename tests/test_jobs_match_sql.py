@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from curbside.operators import windows
+from curbside.operators import skew
 from curbside.plans.registry import all_jobs, sql_definition
 from tests.awkward import write_awkward, write_empty
 from tests.comparison import assert_matches_sql
@@ -29,7 +29,7 @@ def comparisons(request, spark, sample_dir, tmp_path_factory):
 
     selected = [item.callspec for item in request.session.items if item.module is request.module]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
-        patch.setattr(windows, "MIN_SLICE_ROWS", 10)
+        patch.setattr(skew, "MIN_SLICE_ROWS", 10)
         yield {case.id: pool.submit(compare, **case.params) for case in selected}
         pool.shutdown(cancel_futures=True)
 

@@ -11,7 +11,8 @@ from curbside.functions.relative import Clock
 from curbside.operators import frames, reshape, series, summaries
 from curbside.operators.calendars import with_fiscal_periods
 from curbside.operators.dedupe import deduplicate, latest_per_key
-from curbside.operators.joins import join_summary, left_join_optional
+from curbside.operators.joins import join_summary, salted_join
+from curbside.operators.skew import find_hot_keys
 from tests.comparison import assert_same_rows
 
 
@@ -21,12 +22,18 @@ def test_summary_join_matches_null_keys(frame):
     assert_same_rows(join_summary(rows, totals, ["key"]), [(1, 1, 1), (None, 2, 5), (None, 3, 5)])
 
 
-def test_rows_without_a_key_never_match_by_accident(frame):
-    rows = frame("id bigint, key bigint", (1, None), (2, 5), (3, 6))
-    lookalike = rows.where("id = 1").select(F.xxhash64("id")).first()[0]
-    other = frame("key bigint, name string", (5, "five"), (lookalike, "accident"))
-    joined = left_join_optional(rows, other, "key", spread_by="id")
-    assert_same_rows(joined, [(1, None, None), (2, 5, "five"), (3, None, None)])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salted_join_gives_the_plain_result(spark, tiny_slices, how):
+    left = spark.range(0, 90, 1, 5).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key", "id AS a"
+    )
+    right = spark.range(0, 60, 1, 3).selectExpr("double(if(id % 2 = 0, 4, id)) AS key", "id AS b")
+    hot_left, hot_right = find_hot_keys(left, ["key"]), find_hot_keys(right, ["key"])
+    assert hot_left and hot_right
+    joined = salted_join(left, right, ["key"], how, hot_left, hot_right if how == "inner" else None)
+    assert_same_rows(joined, left.join(right, "key", how).collect())
+    with pytest.raises(ValueError, match="unmatched"):
+        salted_join(left, right, ["key"], "left", hot_right=hot_right)
 
 
 def test_deduplicate_keeps_rows_with_nulls(frame):
@@ -57,10 +64,11 @@ def test_unpivot_keeps_nulls(frame):
 
 
 def test_pivot(frame):
-    df = frame("size string, colour string, n int", ("S", "red", 2), ("S", "it's", 5), ("M", None, 1))
+    rows = [("S", "red", 2), ("S", "it's", 5), ("M", None, 1)]
+    df, n = frame("size string, colour string, n int", *rows), F.col("n")
     wide = df.groupBy("size").agg(
         *reshape.pivot("colour", ["red", "it's"]),
-        *reshape.pivot("n", [2], F.max, operator.ge, "from_", then_value=F.col("n"), else_value=None),
+        *reshape.pivot("n", [2], F.max, operator.ge, "from_", then_value=n, else_value=None),
     )
     assert wide.columns == ["size", "red", "it's", "from_2"]
     assert_same_rows(wide, [("S", 1, 1, 5), ("M", 0, 0, None)])

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.models import marts
+from curbside.operators import joins
 from curbside.operators.dedupe import latest_per_key
-from curbside.operators.joins import join_summary
+from curbside.operators.skew import find_hot_keys
 from curbside.plans.run_log.contents import json_schema_check
 from curbside.plans.sales import derived_columns
 from curbside.plans.validation import rows
@@ -32,11 +33,34 @@ def test_a_hot_key_is_split_in_a_summary_join(spark, plan_of):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     df = session.range(0, 100_000, 1, 8).selectExpr("if(id % 4 > 0, 0, id) AS key", "hash(id) AS v")
-    joined = join_summary(df, df.groupBy("key").agg(F.max("v").alias("top")), ["key"], "left")
+    joined = joins.join_summary(df, df.groupBy("key").agg(F.max("v")), ["key"], "left")
     assert len(joined.collect()) == 100_000
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_group_of_copies_is_dealt_out_in_a_salted_join(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    copies = session.range(0, 40_000, 1, 8).selectExpr("if(id % 10 > 0, 0, id) AS id")
+    hot = find_hot_keys(copies, ["id"])
+    joined = joins.salted_join(copies, session.range(40_000), ["id"], hot_left=hot)
+    per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40_000 and max(per_task) < 20_000
+
+
+def test_only_a_measured_small_frame_is_broadcast(spark, plan_of, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+
+    def is_broadcast(key_length: int) -> bool:
+        keys = session.range(10).selectExpr(f"repeat(string(id), {key_length}) AS key")
+        return "Broadcast" in plan_of(keys.join(joins.broadcast_if_small(keys), "key"))
+
+    assert is_broadcast(5) and not is_broadcast(500)
+
+
 def test_deduplication_limits_each_key_before_the_shuffle(spark, tiny_dir, plan_of):
     orders = read_source(spark, tiny_dir, "order_header")
     plan = plan_of(latest_per_key(orders, ["order_id"], ["loaded_at"]))

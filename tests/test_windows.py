@@ -27,7 +27,7 @@ def test_measures_carry_across_slices(frame, tiny_slices, keys, descending):
     rows = skewed_rows()
     df = frame("key string, position int, value double", *rows)
     window = SplitWindow.fit(df, keys, ["position"], descending)
-    assert window.cuts.count >= 8
+    assert window.hot.cut_count >= 8
     measured = window.with_columns(
         df,
         {
@@ -81,10 +81,11 @@ def test_nulls_can_sort_last(frame, tiny_slices):
 
 def test_only_hot_groups_are_cut(spark):
     even = spark.range(60_000).selectExpr("id % 1000 AS key", "id")
-    assert SplitWindow.fit(even, ["key"], ["id"]).cuts is None
+    assert SplitWindow.fit(even, ["key"], ["id"]).hot is None
     skewed = even.selectExpr("if(id % 3 = 0, -1, key) AS key", "id")
-    cuts = SplitWindow.fit(skewed, ["key"], ["id"]).cuts
-    assert len(cuts.groups) == 1 and cuts.count >= 8
+    hot = SplitWindow.fit(skewed, ["key"], ["id"]).hot
+    assert hot.cut_count >= 8
+    assert_same_rows(skewed.where(hot.is_hot).select("key").distinct(), [(-1,)])
 
 
 def test_exact_quantiles_match_numpy(frame, tiny_slices):
