@@ -18,7 +18,7 @@ from curbside.operators.frames import repeat_rows
 from curbside.operators.joins import salted_join
 from curbside.operators.skew import find_hot_keys
 from curbside.operators.windows import SplitWindow
-from curbside.sources.scratch import materialize
+from curbside.scratch import materialize
 
 WINDOWS: Mapping[int, int] = {1: 1, 7: 7, 30: 30}
 # Fraud is reported late, so a transaction may only see labels from before this many days.

@@ -8,7 +8,6 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from curbside.functions.columns import named
 from curbside.functions.times import wall_clock
@@ -19,18 +18,16 @@ from curbside.models.features import (
     spending_by_moment,
     with_day,
 )
-from curbside.sources.scratch import materialize
+from curbside.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # What the model sees, each 0 where it is unknown. The three kinds of fraud show as a large
 # amount, as an amount that is large for the cardholder, and as earlier fraud at the terminal.
 PREDICTORS = {
-    "log_amount": "ln(1 + tx_amount)",
     "log_amount_over_100": "ln(greatest(tx_amount / 100, 1))",
     "log_ratio_to_usual": "ln(greatest(try_divide(tx_amount, cust_avg_amount_30), 1))",
-    "terminal_rate_7": "frauds_7 / (labelled_7 + 1)",
-    "terminal_rate_30": "frauds_30 / (labelled_30 + 1)",
+    "terminal_fraud_rate": "frauds_7 / (labelled_7 + 1)",
 }
 _IS_LABELLED = "tx_fraud IN (0, 1)"
 
@@ -47,7 +44,7 @@ def model_inputs(customer_transactions: DataFrame) -> DataFrame:
     """Each transaction with `predictors` that use nothing later than it and no recent label."""
     transactions = distinct_transactions(customer_transactions)
     spending = spending_by_moment(transactions, {30: 30})
-    terminals = delayed_labels(transactions, "terminal_id", {7: 7, 30: 30})
+    terminals = delayed_labels(transactions, "terminal_id", {7: 7})
     known = ", ".join(f"coalesce(nanvl({sql}, NULL), 0)" for sql in PREDICTORS.values())
     return (
         with_day(transactions)
@@ -67,7 +64,7 @@ def train(inputs: DataFrame) -> LogisticRegressionModel:
     prior = inputs.sparkSession.range(0, 2, 1, 1).selectExpr(
         "double(id)", f"array_repeat(0D, {len(PREDICTORS)})"
     )
-    return LogisticRegression(regParam=0.001, tol=1e-4).fit(_vectorized(examples.union(prior)))
+    return LogisticRegression(regParam=0.01, tol=1e-4).fit(_vectorized(examples.union(prior)))
 
 
 def score(model: LogisticRegressionModel, inputs: DataFrame) -> DataFrame:

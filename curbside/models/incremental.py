@@ -14,8 +14,8 @@ from curbside.functions.times import in_range, time_add, time_trunc, wall_clock
 from curbside.models.marts import at_known_locations
 from curbside.operators.dedupe import latest_per_key
 from curbside.operators.joins import broadcast_if_small
+from curbside.scratch import materialize
 from curbside.sources.changes import merge_rows, upsert
-from curbside.sources.scratch import materialize
 from curbside.sources.tables import Progress, Table, Warehouse
 
 ORDER_KEY = ["order_id"]
@@ -73,6 +73,7 @@ class OrderUpdate:
         return merge_rows(stored, self.current(), ORDER_KEY, self._arrived_keys)
 
     def commit(self, progress: Progress) -> None:
+        """Store the current versions, together with how far the input has been read."""
         self._table.replace_partitions(self.applied_to(self._stored), self._touched, progress)
 
 
@@ -82,7 +83,9 @@ class DailyLocationSales:
     VERSION = ("loaded_at", "order_total", "order_ts", "location_id")
 
     def __init__(self, warehouse: Warehouse):
-        self.sales = warehouse.table("daily_location_sales", partition_by=named("order_date"))
+        self.sales = warehouse.table(
+            "daily_location_sales", partition_by=named("order_date"), small_partitions=True
+        )
         self.orders = order_table(warehouse, "daily_location_sales_orders")
 
     def refresh(

@@ -11,10 +11,17 @@ from curbside.functions.columns import aliased, named
 from curbside.functions.fiscal import FiscalYears
 from curbside.functions.geo import UNITS_PER_MILE, haversine_distance
 from curbside.functions.relative import Clock
-from curbside.functions.times import convert_timezone, in_range, period_number, period_start
+from curbside.functions.times import (
+    convert_timezone,
+    in_range,
+    period_number,
+    period_start,
+    time_trunc,
+)
 from curbside.models.marts import at_known_locations
 from curbside.operators.calendars import with_fiscal_periods
 from curbside.operators.dedupe import latest_per_key
+from curbside.operators.series import base_dates
 from curbside.operators.windows import SplitWindow
 
 
@@ -58,30 +65,44 @@ def named_periods(clock: Clock) -> dict[str, tuple[Column, Column]]:
     return periods
 
 
+def _local_totals(orders: DataFrame, zone: str, first_day: Column, last_day: Column) -> DataFrame:
+    """`orders` and `sales` per quarter hour of `local_time`, for at least the given local days.
+
+    Every zone is a whole number of quarter hours, and less than a day, from UTC. So the orders
+    are filtered and summed in UTC, and only the totals are converted.
+    """
+    local_time = convert_timezone(period_start("minute", "quarter_hour * 15"), zone)
+    return (
+        orders.where(in_range("order_ts", F.date_sub(first_day, 1), F.date_add(last_day, 2)))
+        .groupBy(F.floor(period_number("minute", "order_ts") / 15).alias("quarter_hour"))
+        .agg(F.count("*").alias("orders"), F.sum("order_total").alias("sales"))
+        .select(local_time.alias("local_time"), "orders", "sales")
+    )
+
+
+def hourly_sales(order_header: DataFrame, clock: Clock, days_back: int) -> DataFrame:
+    """The orders and sales of every local hour from some days ago through today, 0 if idle."""
+    totals = _local_totals(order_header, clock.zone, clock.n_days_ago(days_back), clock.today())
+    hourly = totals.withColumn("date_hour", time_trunc("hour", "local_time"))
+    hours = base_dates(order_header.sparkSession, clock, 24 * days_back, "hour")
+    return hours.join(hourly, "date_hour", "left").groupBy("date_hour").agg(*_sales_totals())
+
+
 def period_sales(
     order_header: DataFrame, periods: Mapping[str, tuple[Column, Column]], zone: str
 ) -> DataFrame:
-    """The orders and sales of each named period, by local date. Periods may overlap.
-
-    Every zone is a whole number of quarter hours from UTC. So orders are first reduced to totals
-    per quarter hour, and only those are converted to local dates and matched to the periods.
-    """
+    """The orders and sales of each named period, by local date. Periods may overlap."""
     listed = F.array(
         *(
             F.struct(*aliased({"period_name": F.lit(name), "start_date": start, "end_date": end}))
             for name, (start, end) in periods.items()
         )
     )
-    # No zone is a whole day from UTC, so this range holds every order that can count.
     first_day, last_day = F.array_min(listed["start_date"]), F.array_max(listed["end_date"])
-    local_day = dates.date_of(convert_timezone(period_start("minute", "quarter_hour * 15"), zone))
     counted = (
-        order_header.where(in_range("order_ts", F.date_sub(first_day, 1), F.date_add(last_day, 2)))
-        .groupBy(F.floor(period_number("minute", "order_ts") / 15).alias("quarter_hour"))
-        .agg(F.count("*").alias("orders"), F.sum("order_total").alias("sales"))
-        .select("orders", "sales", local_day.alias("day"))
+        _local_totals(order_header, zone, first_day, last_day)
         .select("*", F.inline(listed))
-        .where("day BETWEEN start_date AND end_date")
+        .where("date(local_time) BETWEEN start_date AND end_date")
     )
     every_period = order_header.sparkSession.range(0, 1, 1, 1).select(F.inline(listed))
     return (

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import is_true, named
-from curbside.monitoring.scoring import SCORE_DECIMALS, z_score
+from curbside.functions.scores import SCORE_DECIMALS, z_score
 from curbside.operators.joins import join_summary
-from curbside.sources.scratch import materialize, materialize_sized
+from curbside.scratch import materialize, materialize_sized
 
 MAX_VALUES_IN_TASK = 100_000
 
@@ -80,7 +80,7 @@ def _clip_by_aggregates(points: DataFrame, series: Sequence[str], sensitivity: f
     """Clipping only removes extremes, so a series' state is one row with its kept range."""
 
     def is_outlier(value: str) -> Column:
-        score = F.abs(z_score(named(value), named("mean"), named("stddev")))
+        score = F.abs(z_score(value, "mean", "stddev"))
         return is_true((score > sensitivity) & ~F.isnan(score))
 
     def describe(rows: DataFrame, kept: Column, passes: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from curbside.functions.columns import named
 from curbside.functions.keys import generate_surrogate_key
 from curbside.functions.times import wall_clock
 from curbside.operators.frames import literal_rows, stack
-from curbside.operators.joins import join_summary
+from curbside.operators.joins import as_lookup, join_summary
 from curbside.operators.windows import SplitWindow
 from curbside.sources.tables import Table
 
@@ -67,7 +67,7 @@ def snapshot_rows(snapshots: DataFrame, which: str = "latest") -> DataFrame:
     """The rows of each table's 'earliest' or 'latest' snapshot, as they stand."""
     choose = {"earliest": F.min, "latest": F.max}[which]
     keyed = snapshots.withColumn("_table", F.upper(TABLE))
-    chosen = keyed.groupBy("_table").agg(choose("detected_at").alias("detected_at"))
+    chosen = as_lookup(keyed.groupBy("_table").agg(choose("detected_at").alias("detected_at")))
     return join_summary(keyed, chosen, ["_table", "detected_at"], "left_semi").drop("_table")
 
 
@@ -122,9 +122,10 @@ def schema_changes(snapshots: DataFrame) -> DataFrame:
     rows = _normalized(snapshots)
     snapshot = [TABLE, "detected_at"]
     in_time = SplitWindow.fit(rows, [TABLE], ["detected_at"])
-    steps = in_time.with_columns(
+    linked = in_time.with_columns(
         rows.select(*snapshot).distinct(), {"earlier": in_time.previous("detected_at")}
-    ).where("earlier IS NOT NULL")
+    )
+    steps = as_lookup(linked.where("earlier IS NOT NULL"))
     as_earlier = rows.withColumnRenamed("detected_at", "earlier")
     before = join_summary(as_earlier, steps, [TABLE, "earlier"])
     return column_changes(before, join_summary(rows, steps, snapshot), snapshot)

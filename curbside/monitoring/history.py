@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import is_true, named
+from curbside.functions.scores import z_score
 from curbside.functions.times import wall_clock
-from curbside.monitoring.scoring import RESULT_KEY, z_score
+from curbside.monitoring.scoring import RESULT_KEY
 from curbside.operators.windows import SplitWindow, nulls_last
 
 SENSITIVITIES = (1.5, 2, 2.5, 3, 3.5, 4, 4.5)
@@ -25,7 +26,7 @@ def pooled_scores(history: DataFrame, since: datetime, sensitivity: float = 3) -
     series = SplitWindow.fit(points, RESULT_KEY, [*nulls_last(order[0]), *order[1:]])
     stats = series.running_stats("metric_value")
     trained = series.with_columns(points.distinct(), {"stats": stats})
-    score = z_score(named("metric_value"), F.expr("stats.mean"), F.expr("stats.stddev"))
+    score = z_score("metric_value", "stats.mean", "stats.stddev")
     return (
         trained.where(named("bucket_end") >= wall_clock(since))
         .select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.frames import stack
-from curbside.sources.scratch import materialize
+from curbside.scratch import materialize
 
 FAILED_STATUSES = ("error", "runtime error")
 # Levels found so far are merged once there are this many, which keeps each step's plan small.

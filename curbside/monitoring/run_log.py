@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.columns import named
 from curbside.functions.times import parse_timestamp, periods_between
-from curbside.operators.joins import join_summary
+from curbside.operators.joins import as_lookup, join_summary
 from curbside.operators.windows import SplitWindow
 
 BUILT_NODES = ("model", "lookup", "snapshot")
@@ -41,7 +41,7 @@ def model_run_results(runs: DataFrame) -> DataFrame:
     )
     backwards = SplitWindow.fit(models, ["unique_id"], order, descending=True)
     numbered = backwards.with_columns(models, {"index": backwards.row_number()})
-    ranked = join_summary(numbered, day_ends, ["day"]).selectExpr(
+    ranked = join_summary(numbered, as_lookup(day_ends), ["day"]).selectExpr(
         *built.columns,
         "index AS model_invocation_reverse_index",
         "invocation_id = first AS is_the_first_invocation_of_the_day",

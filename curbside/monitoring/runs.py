@@ -20,7 +20,7 @@ from curbside.monitoring.scoring import (
 )
 from curbside.monitoring.settings import Monitor
 from curbside.quality.results import record_results
-from curbside.sources.scratch import materialize
+from curbside.scratch import materialize
 from curbside.sources.tables import Warehouse
 
 HISTORY_TABLE = "monitor_metrics"

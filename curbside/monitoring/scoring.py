@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import ColumnLike, all_of, any_of, is_true, named
+from curbside.functions.scores import z_score
 from curbside.functions.times import season, time_add
 from curbside.monitoring.metrics import SERIES
 from curbside.monitoring.settings import AnomalyRule
@@ -14,8 +15,6 @@ from curbside.operators.windows import SplitWindow
 from curbside.quality.suite import verdict
 
 RESULT_KEY = ("full_table_name", "column_name", "metric_name")
-# Scores are judged at this precision, so that the order of summation cannot tip a verdict.
-SCORE_DECIMALS = 6
 # The metrics whose expected range may reach below 0.
 SIGNED_METRICS = ("min", "max", "average", "standard_deviation", "variance", "sum")
 
@@ -25,12 +24,6 @@ def current_metrics(history: DataFrame) -> DataFrame:
     return latest_per_key(history, ["id"], ["updated_at", "created_at"])
 
 
-def z_score(value: Column, mean: Column, stddev: Column) -> Column:
-    """Standard deviations from the mean: 0 without any spread, null without a deviation."""
-    distance = F.round(F.try_divide(value - mean, stddev), SCORE_DECIMALS)
-    return F.when(stddev == 0, 0.0).otherwise(distance)
-
-
 def anomaly_scores(
     history: DataFrame, rule: AnomalyRule = AnomalyRule(), where: ColumnLike = "true"
 ) -> DataFrame:
@@ -64,7 +57,7 @@ def anomaly_scores(
             "training_set_size": F.expr("_stats.size"),
             "training_avg": mean,
             "training_stddev": stddev,
-            "anomaly_score": z_score(named("metric_value"), mean, stddev),
+            "anomaly_score": z_score("metric_value", mean, stddev),
             "min_metric_value": low,
             "max_metric_value": high,
             "previous_min_metric_value": previous_low,

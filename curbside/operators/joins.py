@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from curbside.functions.columns import all_of, named, quoted
 from curbside.operators.skew import HotKeys, shuffle_partitions
+from curbside.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 _SALT = "_salt"
@@ -69,3 +70,8 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     text_bytes = "".join(f" + coalesce(octet_length({quoted(name)}), 0)" for name in texts)
     size = keys.selectExpr(f"sum({8 * (len(keys.columns) + 1)}L{text_bytes})").first()[0]
     return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
+
+
+def as_lookup(summary: DataFrame) -> DataFrame:
+    """Compute a summary ahead of its join, so that the rows are not shuffled if it is small."""
+    return broadcast_if_small(materialize(summary))

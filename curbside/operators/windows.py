@@ -7,7 +7,8 @@ completes each result with a summary of the group's other slices:
     window = SplitWindow.fit(payments, ["terminal_id"], ["paid_at", "payment_id"])
     window.with_columns(payments, {"paid_so_far": window.running_sum("amount")})
 
-Results are exact wherever the cuts fall; the cuts only decide how evenly the work is spread.
+Results are exact wherever the cuts fall; the cuts only decide how evenly the work is spread. Rows
+that tie in the order stay in one slice, so count or drop copies first.
 """
 
 import operator
@@ -38,6 +39,7 @@ class Measure:
     slice_summary: the aggregate that stands for a whole slice.
     across_slices: from the summaries of a group's slices, what to carry into each.
     merge: the result from what was carried in and the slice's own value, if both exist.
+    prepare: a step over the summaries for what `across_slices` cannot do in one window.
     finish: a last step, whether or not the group was split.
     """
 
@@ -45,6 +47,7 @@ class Measure:
     slice_summary: Callable[[], Column]
     across_slices: Callable[[Column, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
+    prepare: Callable[[Column, WindowSpec], Column] = lambda summary, _: summary
     finish: Callable[[Column], Column] = lambda value: value
 
 
@@ -120,12 +123,9 @@ class SplitWindow:
         return Measure(
             in_slice=lambda rows: _moments(value, rows.rowsBetween(*frame)),
             slice_summary=lambda: _moments(value),
-            across_slices=lambda summary, slices: F.aggregate(
-                F.collect_list(summary).over(slices.rowsBetween(*_BEFORE)),
-                F.lit(None).cast(_MOMENTS),
-                lambda earlier, later: _merge_present(_merge_moments, earlier, later),
-            ),
+            across_slices=_moments_before,
             merge=_merge_moments,
+            prepare=_with_anchor,
             finish=_stats,
         )
 
@@ -140,16 +140,16 @@ class SplitWindow:
         sliced = _with_slice_number(df, self.hot)
         slices = self._ordered(self.partition_by, [_SLICE])
         carried = {name: f"_carried_{name}" for name in measures}
+
+        def over_slices(step: Callable[[Measure], Callable]) -> dict[str, Column]:
+            return {to: step(measures[name])(named(to), slices) for name, to in carried.items()}
+
         summaries = (
             sliced.where(self.hot.is_hot)
             .groupBy(*keys)
             .agg(*(m.slice_summary().alias(carried[name]) for name, m in measures.items()))
-            .withColumns(
-                {
-                    column: measures[name].across_slices(named(column), slices)
-                    for name, column in carried.items()
-                }
-            )
+            .withColumns(over_slices(lambda measure: measure.prepare))
+            .withColumns(over_slices(lambda measure: measure.across_slices))
         )
         merged = {
             name: _merge_present(measures[name].merge, named(column), named(name))
@@ -210,6 +210,29 @@ def _moments(value: Column, frame: WindowSpec | None = None) -> Column:
     return F.when(size > 0, F.struct(size, mean, variance * size, low, high).cast(_MOMENTS))
 
 
+def _with_anchor(moments: Column, slices: WindowSpec) -> Column:
+    """Add the group's first mean. Distances from it can be squared without losing digits."""
+    return moments.withField("anchor", F.first(moments["mean"], ignorenulls=True).over(slices))
+
+
+def _moments_before(moments: Column, slices: WindowSpec) -> Column:
+    """The moments of all earlier slices together."""
+    earlier = slices.rowsBetween(*_BEFORE)
+    weight, offset = moments["size"], moments["mean"] - moments["anchor"]
+    size, offsets, squares = (
+        F.sum(term).over(earlier)
+        for term in (weight, weight * offset, moments["squares"] + weight * offset * offset)
+    )
+    together = F.struct(
+        size,
+        F.max(moments["anchor"]).over(earlier) + offsets / size,
+        squares - offsets * offsets / size,
+        F.min(moments["low"]).over(earlier),
+        F.max(moments["high"]).over(earlier),
+    )
+    return F.when(size > 0, together.cast(_MOMENTS))
+
+
 def _merge_moments(first: Column, second: Column) -> Column:
     """The moments of two sets of values together (Chan, Golub and LeVeque, 1979)."""
     size = first["size"] + second["size"]

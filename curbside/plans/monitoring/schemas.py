@@ -12,7 +12,7 @@ from curbside.plans.defaults import RUN_TIME
 from curbside.quality.expectations import shape
 from curbside.quality.results import record_results
 from curbside.quality.suite import group_verdicts, under_names
-from curbside.sources.catalog import read_source
+from curbside.sources.catalog import POINT_OF_SALE, read_source, source_path
 from curbside.sources.tables import Warehouse
 
 # The family of column types that a stored metric can only have been measured on.
@@ -22,6 +22,16 @@ METRICS_BY_NEEDED_TYPE = {
 }
 
 
+def snapshot_source_schemas(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Add the columns that the source files have now to a history, and list its changes."""
+    history = Warehouse(spark, output_dir).table("source_column_snapshots")
+    live = {name: spark.read.parquet(source_path(data_dir, name)) for name in POINT_OF_SALE}
+    drift.record_snapshot(history, live, run_time)
+    return drift.schema_changes(history.read())
+
+
 def schema_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

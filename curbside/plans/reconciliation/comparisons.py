@@ -11,8 +11,8 @@ from curbside.operators.joins import salted_join
 from curbside.operators.skew import find_hot_keys
 from curbside.quality import compare
 from curbside.quality.compare import Side
+from curbside.scratch import materialize
 from curbside.sources.catalog import read_source
-from curbside.sources.scratch import materialize
 
 
 def compare_group_counts(spark: SparkSession, data_dir: str, factor: float = 1) -> DataFrame:

@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.models.build import TABLE_MODELS
-from curbside.operators.frames import stack_labelled
 from curbside.quality.compare import Side
-from curbside.quality.reconcile import reconcile_counts, reconcile_sums
+from curbside.quality.reconcile import TablePair, reconcile_counts, reconcile_sums
 from curbside.quality.reconcile_configs import active_reconciliations, run_reconciliations
 from curbside.sources.catalog import read_source
 
@@ -41,14 +40,15 @@ def reconcile_row_counts(
     payments = read_source(spark, data_dir, "customer_transactions")
     lines = read_source(spark, data_dir, "order_detail")
     sold = "order_ts"
-    differences = {
-        "sold_vs_loaded": reconcile_counts(orders, orders, sold, "loaded_at", start, end),
-        "sold_vs_loaded_day": reconcile_counts(orders, orders, sold, "loaded_at", start),
-        "orders_vs_payments": reconcile_counts(orders, payments, sold, "tx_datetime", start, end),
-        "orders_vs_lines": reconcile_counts(orders, lines),
-        "orders_vs_staged": reconcile_counts(orders, orders, sold, start=start, end=end),
-    }
-    return stack_labelled(differences, "comparison")
+    return reconcile_counts(
+        {
+            "sold_vs_loaded": TablePair(orders, orders, sold, "loaded_at", start, end),
+            "sold_vs_loaded_day": TablePair(orders, orders, sold, "loaded_at", start),
+            "orders_vs_payments": TablePair(orders, payments, sold, "tx_datetime", start, end),
+            "orders_vs_lines": TablePair(orders, lines),
+            "orders_vs_staged": TablePair(orders, orders, sold, start=start, end=end),
+        }
+    )
 
 
 def reconcile_mart_aggregates(

@@ -13,8 +13,8 @@ from curbside.quality.custom import LanguageModel, keyword_model, prompt_check
 from curbside.quality.json_inference import infer_json_paths, schema_document
 from curbside.quality.json_schema import json_schema
 from curbside.quality.results import append_stamped
+from curbside.scratch import materialize
 from curbside.sources.catalog import read_source
-from curbside.sources.scratch import materialize
 from curbside.sources.tables import Warehouse
 
 ERROR_CODE = "E[0-9]{4}"

@@ -66,7 +66,7 @@ def export_run_log(
 ) -> DataFrame:
     """Export each node's latest log row as CSV if it is in the range, and read the files back."""
     export = dump_table(
-        read_source(spark, data_dir, "run_results").select(*EXPORTED_COLUMNS, "resource_type"),
+        read_source(spark, data_dir, "run_results"),
         Warehouse(spark, output_dir).path("run_log_export"),
         "created_at",
         until,
@@ -75,6 +75,7 @@ def export_run_log(
         latest_per=["unique_id"],
         latest_by=["generated_at", "model_execution_id"],
         where="resource_type != 'source'",
-        deprecated=["resource_type", *deprecated],
+        columns=EXPORTED_COLUMNS,
+        deprecated=deprecated,
     )
     return export.read()

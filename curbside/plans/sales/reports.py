@@ -13,7 +13,7 @@ from curbside.functions.relative import Clock
 from curbside.functions.times import DEFAULT_ZONE
 from curbside.models import reports
 from curbside.operators.frames import stack_labelled
-from curbside.operators.quantiles import median, percentile_cont
+from curbside.operators.quantiles import median, percentile_cont, with_percentile
 from curbside.operators.reshape import pivot
 from curbside.operators.summaries import approx_distinct_rollup, top_values
 from curbside.plans.defaults import FISCAL_YEARS, RUN_TIME
@@ -61,6 +61,15 @@ def order_total_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_truck.withColumn("overall_median", median(orders, "order_total").scalar())
 
 
+def unusually_large_orders(spark: SparkSession, data_dir: str, quantile: float = 0.99) -> DataFrame:
+    """The orders above an exact quantile of their own truck's totals, to review for miskeying."""
+    orders = read_source(spark, data_dir, "order_header").select(
+        "order_id", "truck_id", "order_ts", "order_total"
+    )
+    limited = with_percentile(orders, "order_total", quantile, "truck_limit", ["truck_id"])
+    return limited.where("double(order_total) > truck_limit")
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct members and orders per truck and month, per truck, and in total."""
     orders = (
@@ -87,6 +96,14 @@ def relative_period_sales(
     return reports.period_sales(read_source(spark, data_dir, "order_header"), periods, zone)
 
 
+def recent_hourly_sales(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Orders and sales in every local hour of today and the week before, idle hours included."""
+    orders = read_source(spark, data_dir, "order_header")
+    return reports.hourly_sales(orders, Clock(run_time, zone), days_back=7)
+
+
 def fiscal_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's sales per fiscal period, with the change from the period before."""
     orders = read_source(spark, data_dir, "order_header")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.dates import date_of
+from curbside.functions.scores import SCORE_DECIMALS
 from curbside.operators.frames import stack_labelled
 from curbside.plans.defaults import RUN_TIME
 from curbside.quality import generic
@@ -138,6 +139,6 @@ def moving_stdev_outliers(
         "truck_id",
         date_of("period_start").alias("order_date"),
         F.expr("total AS total_sales"),
-        *(F.round(figure, outliers.SCORE_DECIMALS).alias(name) for figure, name in figures.items()),
+        *(F.round(figure, SCORE_DECIMALS).alias(name) for figure, name in figures.items()),
         "sigma",
     )

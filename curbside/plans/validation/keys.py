@@ -8,8 +8,8 @@ from curbside.operators.frames import stack_labelled
 from curbside.quality.expectations.multi_column import ALL_MISSING, ANY_MISSING, is_kept
 from curbside.quality.generic import relationships_where, unique_combination_of_columns
 from curbside.quality.ordering import monotonic_values, mutually_exclusive_ranges, sequential_values
+from curbside.scratch import materialize
 from curbside.sources.catalog import read_source
-from curbside.sources.scratch import materialize
 
 
 def orphan_loyalty_orders(spark: SparkSession, data_dir: str) -> DataFrame:

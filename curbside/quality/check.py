@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from curbside.functions.arithmetic import or_zero
 from curbside.functions.columns import ColumnLike, aliased, as_column, is_not_false, named
-from curbside.operators.joins import broadcast_if_small, join_summary
+from curbside.operators.joins import as_lookup, join_summary
 from curbside.operators.quantiles import percentile_cont
-from curbside.sources.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -123,7 +122,7 @@ class ForeignKeyCheck(Check):
 
     def violations(self, df: DataFrame) -> DataFrame:
         """Orphaned keys are normally few enough to broadcast, so that no row is shuffled."""
-        orphans = broadcast_if_small(materialize(self._orphans(df).select("_key")))
+        orphans = as_lookup(self._orphans(df).select("_key"))
         return self._keyed(df).join(orphans, "_key", "left_semi").drop("_key")
 
     def with_verdict(self, batch: DataFrame, name: str) -> DataFrame:
@@ -131,7 +130,7 @@ class ForeignKeyCheck(Check):
 
         A batch is normally far smaller than the parent table, so its keys filter that first.
         """
-        keys = broadcast_if_small(materialize(self._key_counts(batch).select("_key")))
+        keys = as_lookup(self._key_counts(batch).select("_key"))
         known = self._parents().join(keys, "_key", "left_semi").withColumn(name, F.lit(False))
         found = join_summary(self._keyed(batch), known, ["_key"], "left")
         return found.withColumn(name, F.coalesce(name, F.isnotnull("_key"))).drop("_key")

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from curbside.functions.arithmetic import log_natural, or_zero
 from curbside.functions.columns import named
+from curbside.functions.scores import z_score
 from curbside.functions.times import in_range, time_add, time_trunc
 from curbside.quality.check import QueryCheck
 from curbside.quality.expectations.naming import expectation
 
-# Scores are judged at this precision, so that the order of summation cannot tip a verdict.
-SCORE_DECIMALS = 6
-
 
 @expectation
 def expect_column_values_to_be_within_n_stdevs(
@@ -83,5 +81,4 @@ def expect_column_values_to_be_within_n_moving_stdevs(
 
 
 def _with_sigma(df: DataFrame, value: str) -> DataFrame:
-    sigma = f"round(try_divide(double({value}) - average, stddev), {SCORE_DECIMALS})"
-    return df.withColumn("sigma", F.expr(sigma))
+    return df.withColumn("sigma", z_score(value, "average", "stddev"))

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.columns import ColumnLike, is_true, named
+from curbside.functions.columns import ColumnLike, is_true
 from curbside.functions.times import (
     period_number,
     period_start,

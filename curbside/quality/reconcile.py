@@ -1,6 +1,7 @@
 """Proving that a target table carries the same counts and sums as its source."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,42 +9,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from curbside.functions.arithmetic import MONEY, exceeds_share, or_zero, parse_money, safe_cast
-from curbside.functions.columns import any_of, as_flag, named
+from curbside.functions.columns import aliased, any_of, as_flag, named
 from curbside.functions.times import date_filter
+from curbside.operators.frames import stack
+from curbside.operators.reshape import pivot
 from curbside.quality.compare import Side, side_by_side
 
 
-def in_same_dates(
-    source: DataFrame,
-    target: DataFrame,
-    date_column: str | None,
-    target_date_column: str | None,
-    start: date | None,
-    end: date | None,
-) -> tuple[DataFrame, DataFrame]:
-    """Both tables under one `date_filter`; the target's date column defaults to the source's."""
-    if date_column is None:
-        return source, target
-    return (
-        source.where(date_filter(named(date_column), start, end)),
-        target.where(date_filter(named(target_date_column or date_column), start, end)),
-    )
+@dataclass(frozen=True, eq=False)
+class TablePair:
+    """A source and its target under one `date_filter`.
 
+    Without a date column nothing is filtered. The target's date column defaults to the source's.
+    """
 
-def reconcile_counts(
-    source: DataFrame,
-    target: DataFrame,
-    date_column: str | None = None,
-    target_date_column: str | None = None,
-    start: date | None = None,
-    end: date | None = None,
-) -> DataFrame:
-    """One row with `source_count` and `target_count` if they differ, and none if they agree."""
-    source, target = in_same_dates(source, target, date_column, target_date_column, start, end)
-    both = source.selectExpr("true AS is_source").union(target.selectExpr("false"))
-    return both.selectExpr(
-        "count_if(is_source) AS source_count", "count_if(NOT is_source) AS target_count"
-    ).where("source_count != target_count")
+    source: DataFrame
+    target: DataFrame
+    date_column: str | None = None
+    target_date_column: str | None = None
+    start: date | None = None
+    end: date | None = None
+
+    def sides(self) -> dict[str, tuple[DataFrame, Column]]:
+        """The 'source' and the 'target', each with the condition on its rows."""
+
+        def in_dates(column: str | None) -> Column:
+            if self.date_column is None:
+                return F.lit(True)
+            return date_filter(named(column or self.date_column), self.start, self.end)
+
+        return {
+            "source": (self.source, in_dates(self.date_column)),
+            "target": (self.target, in_dates(self.target_date_column)),
+        }
+
+
+def reconcile_counts(pairs: Mapping[str, TablePair]) -> DataFrame:
+    """Each named `comparison` whose `source_count` and `target_count` differ.
+
+    A frame is scanned once, however many of the pairs it takes part in.
+    """
+    counts: dict[DataFrame, list[Column]] = {}
+    for name, pair in pairs.items():
+        for side, (df, condition) in pair.sides().items():
+            count = {"comparison": F.lit(name), "side": F.lit(side), "rows": F.count_if(condition)}
+            counts.setdefault(df, []).append(F.struct(*aliased(count)))
+    return (
+        stack(df.agg(F.array(*wanted).alias("counts")) for df, wanted in counts.items())
+        .select(F.inline("counts"))
+        .groupBy("comparison")
+        .agg(*pivot("side", ["source", "target"], suffix="_count", then_value=named("rows")))
+        .where("source_count != target_count")
+    )
 
 
 def reconcile_sums(

@@ -15,7 +15,7 @@ from curbside.functions.columns import named
 from curbside.functions.text import join_values
 from curbside.operators.frames import literal_rows, stack
 from curbside.quality.compare import Side
-from curbside.quality.reconcile import in_same_dates, reconcile_sums
+from curbside.quality.reconcile import TablePair, reconcile_sums
 
 log = logging.getLogger(__name__)
 
@@ -97,9 +97,10 @@ class Reconciliation:
     def mismatches(self, start: date | None, end: date | None) -> DataFrame:
         """One row per group and measure that is out of tolerance."""
         source, target = self.source, self.target
-        source_rows, target_rows = in_same_dates(
+        dated = TablePair(
             source.rows, target.rows, source.date_column, target.date_column, start, end
         )
+        source_rows, target_rows = (df.where(in_dates) for df, in_dates in dated.sides().values())
         ours, theirs = source.numbered(source_rows), target.numbered(target_rows)
         names = {f"m{number}": measure for number, measure in enumerate(source.measures)}
         per_measure = (

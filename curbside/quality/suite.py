@@ -17,7 +17,7 @@ from curbside.quality.check import (
     observe,
     value_counts,
 )
-from curbside.sources.scratch import materialize
+from curbside.scratch import materialize
 
 
 def verdict(failures: Column) -> Column:

@@ -20,9 +20,14 @@ STAGING_VIEWS = {
 POINT_OF_SALE = tuple(source for source in STAGING_VIEWS if source != "country")
 
 
+def source_path(data_dir: str, name: str) -> str:
+    """Where a source table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a source table under its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(source_path(data_dir, name))
 
 
 def staging_view(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.columns import named
 from curbside.operators.joins import broadcast_if_small, join_summary
-from curbside.sources.scratch import materialize
+from curbside.scratch import materialize
 from curbside.sources.tables import Progress, Table
 
 
@@ -72,7 +72,7 @@ def sync_by_hash(table: Table, listing: DataFrame, row_hash: str) -> DataFrame:
 
     Returns each stored and inserted row with an `action`: 'kept', 'deleted' or 'inserted'.
     """
-    stored = table.read()
+    stored, listing = table.read(), materialize(listing)
 
     def hashes(rows: DataFrame) -> DataFrame:
         return rows.select(row_hash).dropna().distinct()

@@ -23,6 +23,7 @@ def dump_table(
     latest_per: Sequence[str] = (),
     latest_by: Sequence[str] = (),
     where: ColumnLike = "true",
+    columns: Sequence[str] = ("*",),
     deprecated: Sequence[str] = (),
 ) -> Table:
     """Export the rows after `since`, up to `until`, as CSV files with a header.
@@ -36,5 +37,5 @@ def dump_table(
     moment, start = wall_clock(time_column), since or until - timedelta(days=days_back)
     chosen = df.where((moment > wall_clock(start)) & (moment <= wall_clock(until))).where(where)
     export = Table(df.sparkSession, output_dir, file_format=CSV_WITH_HEADER)
-    export.replace(chosen.select(*star(chosen, deprecated)))
+    export.replace(chosen.select(*star(chosen.select(*columns), deprecated)))
     return export

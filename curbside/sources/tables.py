@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.operators.frames import literal_rows
+from curbside.scratch import new_folder
 from curbside.sources import files
 from curbside.sources.formats import PARQUET, FileFormat
-from curbside.sources.scratch import new_folder
 
 Progress = int | str | None
 
@@ -47,7 +47,8 @@ class Table:
     """A table stored under `path`.
 
     `partition_by` is an expression with a bounded number of values, such as a day or an id
-    bucket. It lets a change read and rewrite only the partitions that it touches.
+    bucket. It lets a change read and rewrite only the partitions that it touches. With
+    `small_partitions`, each is known to fit one task, and they are written side by side.
 
     Each write can record `progress`, such as a batch id or a high-water mark. It is published
     together with the rows, so a restarted job can tell exactly what has been applied.
@@ -56,9 +57,11 @@ class Table:
     spark: SparkSession
     path: str
     partition_by: Column | None = None
+    small_partitions: bool = False
     file_format: FileFormat = PARQUET
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return self._current().number > 0
 
     def progress(self) -> Progress:
@@ -157,7 +160,9 @@ class Table:
             self.file_format.writer(rows).save(path)
             return {_UNPARTITIONED: folder}
         labelled = rows.withColumn(_PARTITION, self._label())
-        if regroup:
+        if self.small_partitions:
+            labelled = labelled.repartition(self.spark.sparkContext.defaultParallelism, _PARTITION)
+        elif regroup:
             # This gives each partition few files, yet splits one that is too large for a task.
             labelled = labelled.hint("rebalance", _PARTITION)
         self.file_format.writer(labelled).partitionBy(_PARTITION).save(path)
@@ -176,7 +181,9 @@ class Warehouse:
         self.folder = folder or new_folder(spark)
 
     def path(self, name: str) -> str:
+        """Where something of this name lies in the warehouse."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, partition_by: Column | None = None) -> Table:
-        return Table(self.spark, self.path(name), partition_by)
+    def table(self, name: str, **layout) -> Table:
+        """The named table, written or not. `layout` takes the options of `Table`."""
+        return Table(self.spark, self.path(name), **layout)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curbside.quality.check import ForeignKeyCheck, RowCheck
 from curbside.quality.generic import is_positive_amount, not_null, relationships
 from curbside.quality.suite import with_failed_checks
-from curbside.sources.scratch import materialize
+from curbside.scratch import materialize
 from curbside.sources.tables import Warehouse
 from curbside.streaming.batches import has_batch, start_batches
 

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from curbside.functions.columns import aliased
 from curbside.functions.keys import id_bucket
 from curbside.models.features import WINDOWS, spending_columns, with_day
+from curbside.scratch import materialize
 from curbside.sources.changes import accumulate
-from curbside.sources.scratch import materialize
 from curbside.sources.tables import Warehouse
 from curbside.streaming.batches import has_batch, start_batches
 

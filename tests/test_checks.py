@@ -138,7 +138,8 @@ def test_value_set_checks(table):
 
 
 def test_suite_counts_failures_and_failed_rows(table, frame):
-    parents = frame("key double, active boolean", (1.0, True), (1.0, True), (5.0, False), (0.5, True))
+    keys = [(1.0, True), (1.0, True), (5.0, False), (0.5, True)]
+    parents = frame("key double, active boolean", *keys)
     expected = [
         (generic.not_null("id"), 0, 0),
         (generic.unique("a"), 1, 2),
@@ -247,7 +248,8 @@ def test_table_shapes(frame):
         (shape.expect_column_values_to_be_of_type("id", "INT"), {"short"}),
     ]
     checks = [check.named(f"c{number}") for number, (check, _) in enumerate(failed_by)]
-    tables = suite.group_verdicts(shape.shape_listing(columns), checks, ["full_table_name"]).collect()
+    listing = shape.shape_listing(columns)
+    tables = suite.group_verdicts(listing, checks, ["full_table_name"]).collect()
     for number, (check, names) in enumerate(failed_by):
         assert {row[0] for row in tables if not row[f"c{number}"].passed} == names, check.name
 

@@ -87,7 +87,7 @@ def test_fraud_scores_beat_the_amount_on_held_out_transactions(spark, sample_dir
     assert reported.area_under_roc == pytest.approx(achieved, abs=0.01)
 
 
-def test_a_failed_build_keeps_the_old_table_and_is_completed_later(tiny_dir, warehouse, monkeypatch):
+def test_a_failed_build_keeps_the_old_table_until_resumed(tiny_dir, warehouse, monkeypatch):
     name = "customer_loyalty_metrics"
     with connect(tiny_dir) as connection:
         sql = {view: f"FROM {table}" for view, table in build.VIEW_MODELS.items()}
@@ -101,8 +101,9 @@ def test_a_failed_build_keeps_the_old_table_and_is_completed_later(tiny_dir, war
 
     with monkeypatch.context() as patch:
         patch.setitem(build.TABLE_MODELS, name, replace(build.TABLE_MODELS[name], define=failing))
-        statuses = dict(today.run([name, "transaction_features"]).select("model", "status").collect())
-    assert (statuses[name], statuses["transaction_features"], len(statuses)) == ("error", "success", 4)
+        tables = today.run([name, "transaction_features"]).where("materialization = 'table'")
+    statuses = dict(tables.select("model", "status").collect())
+    assert statuses == {name: "error", "transaction_features": "success"}
     assert warehouse.table(name).read().count() == counts[name]
 
     finished = warehouse.table("transaction_features").folders()

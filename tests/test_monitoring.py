@@ -12,7 +12,7 @@ from curbside.monitoring.buckets import TimeBuckets
 from curbside.monitoring.column_metrics import Metric, column_metrics, metrics_for_columns
 from curbside.monitoring.lineage import root_causes
 from curbside.monitoring.runs import HISTORY_TABLE, MonitorRun
-from curbside.monitoring.scoring import anomaly_scores, flag_anomalies
+from curbside.monitoring.scoring import anomaly_results, anomaly_scores, flag_anomalies
 from curbside.monitoring.settings import AnomalyRule, Monitor, Period
 from curbside.quality.results import RESULTS_TABLE
 from tests.comparison import assert_same_rows
@@ -71,6 +71,27 @@ def test_an_anomaly_is_shown_with_the_range_before_it(history):
     assert (anomaly.min_value, anomaly.max_value) == pytest.approx((101, before.max_value))
 
 
+def test_results_count_only_anomalies_that_are_recent_for_the_whole_metric(source):
+    def series(name: str, metric: str, last_value: int, ended: int) -> list[tuple]:
+        values = enumerate(reversed([*STEADY, last_value]), start=ended)
+        return [(f"{name}{age}", name, metric, metric, x, days_ago(age)) for age, x in values]
+
+    history = source(
+        "metric_history",
+        "id dimension_value metric_name metric_type metric_value bucket_end",
+        *series("live", "row_count", 500, ended=0),
+        *series("stopped", "row_count", 500, ended=5),
+        *series("quick", "freshness", 1, ended=0),
+    )
+
+    def failures(rule: AnomalyRule) -> dict[str, int]:
+        results = anomaly_results(flag_anomalies(anomaly_scores(history, rule), rule), rule)
+        return dict(results.select("metric_name", "failures").collect())
+
+    assert failures(AnomalyRule()) == {"row_count": 1, "freshness": 0}
+    assert failures(AnomalyRule(spike_only_metrics=())) == {"row_count": 1, "freshness": 1}
+
+
 def test_an_outage_is_found_and_recorded(frame, warehouse):
     events = frame("at timestamp_ntz", *(days_ago(age + 0.5) for age in range(1, 30)))
     flagged = MonitorRun(EVENTS, warehouse, NOW).table_anomalies(events).where("is_anomalous")
@@ -199,7 +220,8 @@ def test_live_tables_are_snapshotted_and_compared(frame, warehouse):
 
 
 def test_a_baseline_may_be_required_to_have_types(frame):
-    columns = frame("full_table_name string, column_name string, data_type string", ("T", "A", None))
+    schema = "full_table_name string, column_name string, data_type string"
+    columns = frame(schema, ("T", "A", None))
     with pytest.raises(ValueError, match="T.A"):
         drift.changes_from_baseline(columns, columns, enforce_types=True)
 

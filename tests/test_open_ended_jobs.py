@@ -1,4 +1,4 @@
-"""The jobs whose result no single SQL statement fixes, against brute force or their error bounds."""
+"""The jobs whose result no SQL statement fixes, against brute force or their error bounds."""
 
 import json
 import math
@@ -6,7 +6,6 @@ from collections import Counter
 
 import pytest
 
-from curbside.cli import build_parser, main
 from curbside.plans.monitoring.orders import collect_metrics
 from curbside.plans.payments.audits import approx_amount_quantiles, audit_sample
 from curbside.plans.reconciliation.source_to_target import reconcile_from_configs
@@ -159,13 +158,3 @@ def test_problem_messages_are_rejected(spark, sample_dir, query):
         f" WHERE regexp_matches(message, '{problems}', 'i') GROUP BY 1"
     )
     assert_same_rows(contents.prompt_text_validation(spark, sample_dir), expected)
-
-
-def test_command_line_takes_a_jobs_own_options(spark, tiny_dir, warehouse, capsys):
-    options = build_parser().parse_args(["build_all_models", "in", "--select", "a", "b", "--resume"])
-    assert (options.select, options.resume, options.output_dir) == (["a", "b"], True, None)
-    much_later = ["source_freshness", tiny_dir, "--run-time", "2030-01-01"]
-    saved = ["--save", warehouse.path("ages"), "--fail-if", "status = 'error'"]
-    assert main(much_later + saved) == 1
-    assert "order_header" in capsys.readouterr().out
-    assert warehouse.table("ages").read().count() == 4

@@ -7,12 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from curbside.scratch import new_folder, shared_folder
 from curbside.sources import changes, files
 from curbside.sources.catalog import relations_by_pattern, relations_by_prefix
 from curbside.sources.export import dump_table
 from curbside.sources.formats import CSV
 from curbside.sources.raw_zone import load_csv, load_raw_zone
-from curbside.sources.scratch import new_folder, shared_folder
 from tests.comparison import assert_same_rows
 
 AWKWARD_TEXTS = [None, "", " ", " a ", '"', '""', "a\\", "\\N", "a,b", "a\r\nb", "\n", "#x", "😀"]
@@ -79,8 +79,9 @@ def test_a_second_sync_changes_nothing(frame, warehouse):
     table.replace(frame(schema, ("a", "old spelling"), ("b", "gone"), (None, "no hash")))
     listing = frame(schema, ("a", "new spelling"), ("c", "added"))
     actions = changes.sync_by_hash(table, listing, "hash").select("hash", "action")
-    assert_same_rows(actions, [("a", "kept"), ("b", "deleted"), (None, "deleted"), ("c", "inserted")])
-    assert {row.action for row in changes.sync_by_hash(table, listing, "hash").collect()} == {"kept"}
+    expected = {"a": "kept", "b": "deleted", None: "deleted", "c": "inserted"}
+    assert_same_rows(actions, expected.items())
+    assert changes.sync_by_hash(table, listing, "hash").where("action != 'kept'").isEmpty()
     assert_same_rows(table.read(), [("a", "old spelling"), ("c", "added")])
 
 
@@ -147,7 +148,8 @@ def test_tables_are_found_by_pattern(spark):
     session.sql("CREATE SCHEMA IF NOT EXISTS shard_1")
     session.sql("CREATE OR REPLACE VIEW shard_1.find_c AS SELECT 1 AS id")
     assert list(relations_by_prefix(session, "FIND", exclude="%tmp")) == ["find_a", "find_b"]
-    assert list(relations_by_pattern(session, "find%", schema_pattern="SHARD%")) == ["shard_1.find_c"]
+    in_shards = relations_by_pattern(session, "find%", schema_pattern="SHARD%")
+    assert list(in_shards) == ["shard_1.find_c"]
 
 
 def test_scratch_space_is_the_shared_folder(spark):

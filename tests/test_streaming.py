@@ -40,7 +40,7 @@ def test_raw_load_keeps_repeats_and_skips_loaded_files(spark, warehouse, inbox,
     assert_same_rows(run(), [(may(1).date(), 2, 1, 2, None)])
 
 
-def test_every_line_is_clean_or_quarantined_once(spark, warehouse, inbox, deliver, source, tmp_path):
+def test_each_line_lands_in_one_table_once(spark, warehouse, inbox, deliver, source, tmp_path):
     headers = source("order_header", "order_id", (1,), (1,))
     headers.write.parquet(str(tmp_path / "order_header.parquet"))
     deliver(
