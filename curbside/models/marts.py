@@ -66,8 +66,9 @@ def orders_mart(
         "left",
         hot_left=find_hot_keys(order_header, ["customer_id"]),
     )
+    # Compressed, either fact table can look small enough to broadcast. Neither should be.
     lines = salted_join(
-        order_detail,
+        order_detail.hint("merge"),
         orders,
         ["order_id"],
         hot_left=find_hot_keys(order_detail, ["order_id"]),

@@ -17,6 +17,11 @@ from curbside.quality.suite import verdict
 RESULT_KEY = ("full_table_name", "column_name", "metric_name")
 # The metrics whose expected range may reach below 0.
 SIGNED_METRICS = ("min", "max", "average", "standard_deviation", "variance", "sum")
+# Floating-point sums of the same data differ in their last digits, which must not count as spread.
+_IS_ONLY_NOISE = (
+    "metric_type IN ('average', 'standard_deviation', 'variance', 'sum')"
+    " AND _stats.stddev < 1e-12 * abs(_stats.mean)"
+)
 
 
 def current_metrics(history: DataFrame) -> DataFrame:
@@ -49,7 +54,7 @@ def anomaly_scores(
             "series_end": series.group_max("bucket_end"),
         },
     )
-    mean, stddev = F.expr("_stats.mean"), F.expr("_stats.stddev")
+    mean, stddev = F.expr("_stats.mean"), F.expr(f"if({_IS_ONLY_NOISE}, 0, _stats.stddev)")
     low, high = _expected_range("_stats", rule)
     previous_low, previous_high = _expected_range("_stats_before", rule)
     return trained.withColumns(

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from curbside.functions.columns import named
+from curbside.functions.columns import as_flag, named
 
 MIN_SLICE_ROWS = 500
 MAX_SLICES = 16_384
@@ -24,14 +25,30 @@ _POINTS_PER_SLICE = 16
 class HotKeys:
     """The hot keys of a frame, and the cuts that divide their rows into even slices.
 
-    `is_hot` and `position` are expressions on a row. `cuts` is a constant, sorted array of
-    `cut_count` positions, at most `MAX_SLICES`.
+    `is_hot` and `position` are expressions on a row. `cuts` holds up to about `MAX_SLICES`
+    sorted positions, as the JSON values of an array of `cuts_type`.
     """
 
     is_hot: Column
     position: Column
-    cuts: Column
-    cut_count: int
+    cuts: list[dict]
+    cuts_type: ArrayType
+
+    def with_slice_number(self, df: DataFrame, name: str) -> DataFrame:
+        """Number a hot key's row by the cuts at or before it; any other row gets 0.
+
+        This is a binary search that finds one bit of the number per projection. Unrolled like
+        this it stays in generated code, and each cut appears in the plan once.
+        """
+        number, position = named(name), named("_position")
+        df = df.withColumns({name: F.lit(0), "_position": F.when(self.is_hot, self.position)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = json.dumps(self.cuts[(1 << bit) - 1 :: 2 << bit])
+            midpoint = F.get(F.from_json(F.lit(midpoints), self.cuts_type), number)
+            df = df.withColumn(name, number * 2 + as_flag(position >= midpoint))
+        # Without a generator here, Spark would trace a join on the number back through all the
+        # steps, at a cost that doubles with each.
+        return df.drop("_position").withColumn(name, F.explode(F.array(number)))
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -63,14 +80,10 @@ def find_hot_keys(
         .agg(F.sort_array(F.collect_list(position)).alias("points"))
         .selectExpr(f"filter(points, (point, i) -> i % {stride} = {stride // 2}) AS cuts")
     )
-    candidates = json.loads(spaced.select(F.to_json("cuts")).first()[0])[:MAX_SLICES]
+    candidates = json.loads(spaced.select(F.to_json("cuts")).first()[0])
     sizes = Counter(cut["group"] for cut in candidates)
     cuts = [cut for cut in candidates if sizes[cut["group"]] >= _SLICES_PER_PARTITION]
     if not cuts:
         return None
-    return HotKeys(
-        is_hot=group.isin(*{cut["group"] for cut in cuts}),
-        position=position,
-        cuts=F.from_json(F.lit(json.dumps(cuts)), spaced.schema["cuts"].dataType),
-        cut_count=len(cuts),
-    )
+    is_hot = group.isin(*{cut["group"] for cut in cuts})
+    return HotKeys(is_hot, position, cuts, spaced.schema["cuts"].dataType)

@@ -137,7 +137,7 @@ class SplitWindow:
 
     def _measure_in_slices(self, df: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         keys = [*self.partition_by, _SLICE]
-        sliced = _with_slice_number(df, self.hot)
+        sliced = self.hot.with_slice_number(df, _SLICE)
         slices = self._ordered(self.partition_by, [_SLICE])
         carried = {name: f"_carried_{name}" for name in measures}
 
@@ -169,21 +169,6 @@ def _sort_key(order_by: Sequence[ColumnLike]) -> Column:
     return F.struct(*(as_column(key).alias(f"key{number}") for number, key in enumerate(order_by)))
 
 
-def _with_slice_number(df: DataFrame, hot: HotKeys) -> DataFrame:
-    """Number a hot group's row by the cuts at or before it; any other row gets 0.
-
-    The binary search is unrolled into one projection per step, which keeps it in generated code
-    and its size logarithmic in the number of cuts.
-    """
-    passed, position = named(_SLICE), named("_position")
-    df = df.withColumns({_SLICE: F.lit(0), "_position": F.when(hot.is_hot, hot.position)})
-    for bit in reversed(range(hot.cut_count.bit_length())):
-        further = passed + (1 << bit)
-        reaches_cut = position >= F.try_element_at(hot.cuts, further)
-        df = df.withColumn(_SLICE, F.when(reaches_cut, further).otherwise(passed))
-    return df.drop("_position")
-
-
 def _merge_present(merge: Callable, carried: Column, own: Column) -> Column:
     both = merge(carried, own)
     return F.when(F.isnull(carried), own).when(F.isnull(own), carried).otherwise(both)

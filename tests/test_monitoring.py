@@ -119,6 +119,13 @@ def test_a_later_run_measures_only_what_it_must(frame, warehouse, settings, meas
     assert sorted(row.metric_value for row in current.collect()) == [0] * 13 + [1]
 
 
+def test_a_constant_column_scores_zero_whatever_its_row_counts(frame, warehouse):
+    rows = [(days_ago(age + 0.5), 0.1) for age in range(14) for _ in range(3 if age == 0 else 2)]
+    events = frame("at timestamp_ntz, rate double", *rows)
+    scored = MonitorRun(EVENTS, warehouse, NOW).column_anomalies(events, "rate", ["average"])
+    assert {row.anomaly_score for row in scored.collect()} == {None, 0}
+
+
 def test_a_vanished_dimension_value_counts_as_zero(frame, warehouse):
     events = frame("at timestamp_ntz, kind string", (days_ago(5), "gone"), (days_ago(1), None))
     metrics = [Metric("row_count", dimensions=("kind",))]

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import time
 from itertools import groupby
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.operators.quantiles import median, percentile_cont, with_percentile
+from curbside.operators.skew import MAX_SLICES
 from curbside.operators.windows import SplitWindow, nulls_last
 from tests.comparison import assert_same_rows
 
@@ -27,7 +29,7 @@ def test_measures_carry_across_slices(frame, tiny_slices, keys, descending):
     rows = skewed_rows()
     df = frame("key string, position int, value double", *rows)
     window = SplitWindow.fit(df, keys, ["position"], descending)
-    assert window.hot.cut_count >= 8
+    assert len(window.hot.cuts) >= 8
     measured = window.with_columns(
         df,
         {
@@ -84,10 +86,23 @@ def test_only_hot_groups_are_cut(spark):
     assert SplitWindow.fit(even, ["key"], ["id"]).hot is None
     skewed = even.selectExpr("if(id % 3 = 0, -1, key) AS key", "id")
     hot = SplitWindow.fit(skewed, ["key"], ["id"]).hot
-    assert hot.cut_count >= 8
+    assert len(hot.cuts) >= 8
     assert_same_rows(skewed.where(hot.is_hot).select("key").distinct(), [(-1,)])
 
 
+def test_thousands_of_cuts_are_planned_promptly(spark, tiny_slices, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    df = session.range(300_000)
+    window = SplitWindow.fit(df, [], ["id"])
+    assert len(window.hot.cuts) == pytest.approx(MAX_SLICES, rel=0.02)
+    started = time.monotonic()
+    window.with_columns(df, {"before": window.previous("id")}).where("before > 0").explain()
+    assert "Window" in capsys.readouterr().out and time.monotonic() - started < 60
+    sizes = window.hot.with_slice_number(df, "slice").toPandas()["slice"].value_counts()
+    assert len(sizes) > 16_000 and sizes.max() < 1000
+
+
 def test_exact_quantiles_match_numpy(frame, tiny_slices):
     draw = random.Random(2)
     groups = {"hot": [draw.randint(-5, 40) for _ in range(301)], None: [3, 3, 9, 10], "one": [7]}
