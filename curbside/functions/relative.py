@@ -23,9 +23,11 @@ class Clock:
     zone: str = DEFAULT_ZONE
 
     def now(self) -> Column:
+        """The run time on a clock in the zone."""
         return convert_timezone(self.run_time, self.zone)
 
     def today(self) -> Column:
+        """The date of the run in the zone."""
         return dates.date_of(self.now())
 
     def periods_since(self, moment: TimeLike, unit: str = "day") -> Column:
@@ -37,12 +39,15 @@ class Clock:
         return F.date_add(self.today() if day is None else dates.date_of(day), count)
 
     def n_days_ago(self, count: int, day: ColumnLike | None = None) -> Column:
+        """The date so many days before `day`, or before today."""
         return self.n_days_away(-count, day)
 
     def yesterday(self) -> Column:
+        """The day before today."""
         return self.n_days_ago(1)
 
     def tomorrow(self) -> Column:
+        """The day after today."""
         return self.n_days_away(1)
 
     def n_weeks_away(self, count: int) -> Column:
@@ -50,12 +55,15 @@ class Clock:
         return dates.iso_week_start(self.n_days_away(7 * count))
 
     def n_weeks_ago(self, count: int) -> Column:
+        """The first day of the week so many weeks before this one."""
         return self.n_weeks_away(-count)
 
     def last_week(self) -> Column:
+        """The first day of last week."""
         return self.n_weeks_ago(1)
 
     def next_week(self) -> Column:
+        """The first day of next week."""
         return self.n_weeks_away(1)
 
     def n_months_away(self, count: int) -> Column:
@@ -63,22 +71,29 @@ class Clock:
         return F.add_months(dates.first_day_of("month", self.today()), count)
 
     def n_months_ago(self, count: int) -> Column:
+        """The first day of the month so many months before this one."""
         return self.n_months_away(-count)
 
     def last_month(self) -> Column:
+        """The first day of last month."""
         return self.n_months_ago(1)
 
     def next_month(self) -> Column:
+        """The first day of next month."""
         return self.n_months_away(1)
 
     def last_month_name(self, short: bool = True) -> Column:
+        """The English name of last month."""
         return dates.month_name(self.last_month(), short)
 
     def next_month_name(self, short: bool = True) -> Column:
+        """The English name of next month."""
         return dates.month_name(self.next_month(), short)
 
     def last_month_number(self) -> Column:
+        """The number of last month, 1 to 12."""
         return F.month(self.last_month())
 
     def next_month_number(self) -> Column:
+        """The number of next month, 1 to 12."""
         return F.month(self.next_month())

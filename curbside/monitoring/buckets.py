@@ -32,6 +32,7 @@ class TimeBuckets:
 
     @property
     def end(self) -> datetime:
+        """The end of the last bucket."""
         return self.boundary(self.count)
 
     def boundary(self, number: int) -> datetime:
@@ -54,6 +55,7 @@ class TimeBuckets:
         return replace(self, start=self.boundary(buckets), count=self.count - buckets)
 
     def holds_row(self) -> Column:
+        """Whether a row lies in any bucket, as a condition that reaches the scan."""
         return in_range(self.column, self.start, self.end)
 
     def number_of(self, moment: TimeLike | None = None) -> Column:
@@ -62,9 +64,11 @@ class TimeBuckets:
         return F.floor(periods_between(self.size.unit, self.start, moment) / self.size.count)
 
     def start_of(self, number: Column) -> Column:
+        """The start of the bucket whose number is in a column."""
         return time_add(self.size.unit, number * self.size.count, self.start)
 
     def end_of(self, number: Column) -> Column:
+        """The end of the bucket whose number is in a column."""
         return self.start_of(number + 1)
 
 

@@ -97,5 +97,6 @@ class Monitor:
 
     @property
     def training_days(self) -> int:
+        """The training period in days, stretched for a weekly seasonality."""
         _, stretch = _SEASONALITIES.get(self.rule.seasonality, (None, 1))
         return self.training_period.whole_days * stretch

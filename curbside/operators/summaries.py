@@ -21,7 +21,10 @@ def column_values(df: DataFrame, column: str, score: ColumnLike = "count(*)") ->
 
 
 def top_values(df: DataFrame, column: str, top: int, score: ColumnLike = "count(*)") -> DataFrame:
-    """The `top` values of a column by an aggregate, with a `value_rank` from 1."""
+    """The `top` values of a column by an aggregate, with a `value_rank` from 1.
+
+    Each task keeps only its own best, so no more than `top` rows are ever ranked together.
+    """
     leaders = column_values(df, column, score).limit(top)
     rank = F.row_number().over(Window.orderBy(*_best_first()))
     return leaders.select(rank.alias("value_rank"), "column_value", "score")

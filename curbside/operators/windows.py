@@ -22,8 +22,6 @@ from curbside.functions.columns import ColumnLike, as_column, named
 from curbside.operators.joins import join_summary
 from curbside.operators.skew import HotKeys, find_hot_keys
 
-_SLICE = 16
-
 _SLICE = "_slice"
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)

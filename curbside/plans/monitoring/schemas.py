@@ -1,4 +1,4 @@
-"""Schema drift and shape contracts for every inspected table."""
+"""Schema drift and shape rules for every inspected table."""
 
 from datetime import datetime
 

@@ -45,6 +45,10 @@ class Check(ABC):
         added = as_column(condition)
         return replace(self, condition=added if self.condition is None else self.condition & added)
 
+    def counting(self, failures: str) -> Self:
+        """The same check with another aggregate as its failures, such as 'sum(diff_count)'."""
+        return replace(self, failures=failures, failed_rows=failures)
+
     def scope(self, df: DataFrame) -> DataFrame:
         """The rows that the check looks at."""
         return df if self.condition is None else df.where(self.condition)
@@ -93,6 +97,7 @@ class GroupCheck(Check):
         return replace(self, group_by=group_by)
 
     def passes(self, observed: Column) -> Column:
+        """The verdict on an observed figure; never null."""
         return is_not_false(self.accepts(observed))
 
     def violations(self, df: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Comparing two tables by their rows, their value counts or their aggregates per group."""
+"""Comparing two tables by their rows, their value counts or their aggregates per group.
+
+To run a comparison in a suite, wrap it as a check:
+
+    code_check(lambda df: equal_rowcount(Side(df), Side(other))).counting("sum(diff_count)")
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -7,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType
 
-from curbside.functions.arithmetic import exceeds_share, or_zero, safe_divide, safe_subtract
+from curbside.functions.arithmetic import exceeds_share, safe_divide, safe_subtract
 from curbside.functions.columns import ColumnLike, aliased, as_column, is_true, named
 from curbside.operators.reshape import columns_except
 
@@ -162,7 +167,7 @@ def cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str) ->
     return (
         both.groupBy(named(column))
         .agg(F.count_if("_in_a").alias("a"), F.count_if(~named("_in_a")).alias("b"))
-        .where(or_zero("a") != or_zero("b"))
+        .where("a != b")
         .unpivot([named(column)], ["a", "b"], "side", "num_rows")
         .where("num_rows > 0")
         .select("side", named(column), "num_rows")

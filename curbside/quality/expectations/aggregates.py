@@ -27,11 +27,13 @@ def grouped_expression_between(
 def expect_table_row_count_to_be_between(
     min_value=None, max_value=None, strictly: bool = False
 ) -> GroupCheck:
+    """The number of rows lies within the bounds."""
     return _between(None, F.count("*"), min_value, max_value, strictly)
 
 
 @expectation
 def expect_table_row_count_to_equal(value: int) -> GroupCheck:
+    """There are exactly so many rows."""
     return each_group(None, F.count("*"), lambda rows: rows == value)
 
 
@@ -39,6 +41,7 @@ def expect_table_row_count_to_equal(value: int) -> GroupCheck:
 def expect_column_min_to_be_between(
     column: str, min_value=None, max_value=None, strictly: bool = False
 ) -> GroupCheck:
+    """The least value lies within the bounds."""
     return _between(column, F.min(column), min_value, max_value, strictly)
 
 
@@ -46,6 +49,7 @@ def expect_column_min_to_be_between(
 def expect_column_max_to_be_between(
     column: str, min_value=None, max_value=None, strictly: bool = False
 ) -> GroupCheck:
+    """The greatest value lies within the bounds."""
     return _between(column, F.max(column), min_value, max_value, strictly)
 
 
@@ -53,6 +57,7 @@ def expect_column_max_to_be_between(
 def expect_column_mean_to_be_between(
     column: str, min_value=None, max_value=None, strictly: bool = False
 ) -> GroupCheck:
+    """The mean of the non-null values lies within the bounds."""
     # A decimal factor makes integers sum without overflow, and leaves money exact until divided.
     mean = safe_divide(F.sum(as_column(column) * F.expr("1BD")), F.count(column))
     return _between(column, mean, min_value, max_value, strictly)
@@ -62,6 +67,7 @@ def expect_column_mean_to_be_between(
 def expect_column_sum_to_be_between(
     column: str, min_value=None, max_value=None, strictly: bool = False
 ) -> GroupCheck:
+    """The sum lies within the bounds; a sum of nothing is null, and passes."""
     return _between(column, F.sum(column), min_value, max_value, strictly)
 
 
@@ -77,6 +83,7 @@ def expect_column_stdev_to_be_between(
 def expect_column_median_to_be_between(
     column: str, min_value=None, max_value=None, strictly: bool = False
 ) -> GroupCheck:
+    """The exact median lies within the bounds."""
     return _between(column, Quantile(column, 0.5), min_value, max_value, strictly)
 
 
@@ -84,21 +91,25 @@ def expect_column_median_to_be_between(
 def expect_column_quantile_values_to_be_between(
     column: str, quantile: float, min_value=None, max_value=None, strictly: bool = False
 ) -> GroupCheck:
+    """An exact, linearly interpolated quantile lies within the bounds."""
     return _between(column, Quantile(column, quantile), min_value, max_value, strictly)
 
 
 @expectation
 def expect_column_distinct_count_to_equal(column: str, value: int) -> GroupCheck:
+    """There are exactly so many distinct non-null values."""
     return each_group(column, F.count_distinct(column), lambda count: count == value)
 
 
 @expectation
 def expect_column_distinct_count_to_be_greater_than(column: str, value: int) -> GroupCheck:
+    """There are more than so many distinct non-null values."""
     return each_group(column, F.count_distinct(column), lambda count: count > value)
 
 
 @expectation
 def expect_column_distinct_count_to_be_less_than(column: str, value: int) -> GroupCheck:
+    """There are fewer than so many distinct non-null values."""
     return each_group(column, F.count_distinct(column), lambda count: count < value)
 
 
@@ -106,6 +117,7 @@ def expect_column_distinct_count_to_be_less_than(column: str, value: int) -> Gro
 def expect_column_unique_value_count_to_be_between(
     column: str, min_value=None, max_value=None, strictly: bool = False
 ) -> GroupCheck:
+    """The number of distinct non-null values lies within the bounds."""
     return _between(column, F.count_distinct(column), min_value, max_value, strictly)
 
 

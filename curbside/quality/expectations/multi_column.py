@@ -28,12 +28,14 @@ def is_kept(columns: Sequence[str], ignore_row_if: str) -> Column:
 def expect_column_pair_values_a_to_be_greater_than_b(
     column_a: str, column_b: str, or_equal: bool = False
 ) -> RowCheck:
+    """In every row with both values, the first is greater."""
     greater = operator.ge if or_equal else operator.gt
     return each_row(column_a, greater(as_column(column_a), as_column(column_b)))
 
 
 @expectation
 def expect_column_pair_values_to_be_equal(column_a: str, column_b: str) -> RowCheck:
+    """In every row with both values, they are equal."""
     return each_row(column_a, as_column(column_a) == as_column(column_b))
 
 
@@ -61,6 +63,7 @@ def expect_multicolumn_sum_to_equal(
 def expect_compound_columns_to_be_unique(
     columns: Sequence[str], ignore_row_if: str = ALL_MISSING
 ) -> QueryCheck:
+    """No combination repeats among the rows that are not skipped for their nulls."""
     return unique_combination_of_columns(columns).where(is_kept(columns, ignore_row_if))
 
 

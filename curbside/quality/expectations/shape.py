@@ -40,37 +40,44 @@ def expect_column_to_exist(column: str, column_index: int | None = None) -> Grou
 
 @expectation
 def expect_table_columns_to_contain_set(columns: Collection[str]) -> GroupCheck:
+    """All of these columns are there."""
     return _count_is(_is_among(columns), len(_upper(columns)))
 
 
 @expectation
 def expect_table_columns_to_not_contain_set(columns: Collection[str]) -> GroupCheck:
+    """None of these columns is there."""
     return _count_is(_is_among(columns), 0)
 
 
 @expectation
 def expect_table_columns_to_match_set(columns: Collection[str]) -> GroupCheck:
+    """Exactly these columns are there, in any order."""
     return _all_and_only(_is_among(columns), len(_upper(columns)))
 
 
 @expectation
 def expect_table_columns_to_match_ordered_list(columns: Sequence[str]) -> GroupCheck:
+    """Exactly these columns are there, in this order."""
     expected = F.try_element_at(F.lit([name.upper() for name in columns]), "position")
     return _all_and_only(named("column_name") == expected, len(columns))
 
 
 @expectation
 def expect_table_column_count_to_equal(value: int) -> GroupCheck:
+    """There are exactly so many columns."""
     return _count_is(F.isnotnull("position"), value)
 
 
 @expectation
 def expect_table_column_count_to_be_between(min_value=None, max_value=None) -> GroupCheck:
+    """The number of columns lies within the bounds, inclusive."""
     return each_group(None, F.count("position"), lambda count: within(count, min_value, max_value))
 
 
 @expectation
 def expect_table_column_count_to_equal_other_table() -> GroupCheck:
+    """Both listings have equally many columns."""
     surplus = F.count("position") - F.count("other_position")
     return each_group(None, surplus, lambda columns: columns == 0)
 
@@ -92,6 +99,7 @@ def expect_column_values_to_be_in_type_list(column: str, types: Collection[str])
 
 @expectation
 def expect_column_values_to_be_of_type(column: str, data_type: str) -> GroupCheck:
+    """The column's declared type is this one. A missing column or an unknown type passes."""
     return expect_column_values_to_be_in_type_list(column, [data_type])
 
 

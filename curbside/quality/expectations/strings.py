@@ -22,21 +22,25 @@ _MATCH_ON = {"any": any_of, "all": all_of}
 def expect_column_value_lengths_to_be_between(
     column: str, min_value=None, max_value=None, strictly: bool = False
 ) -> RowCheck:
+    """Every text's number of code points lies within the bounds."""
     return each_row(column, within(F.length(as_column(column)), min_value, max_value, strictly))
 
 
 @expectation
 def expect_column_value_lengths_to_equal(column: str, value: int) -> RowCheck:
+    """Every text has exactly so many code points."""
     return each_row(column, F.length(as_column(column)) == value)
 
 
 @expectation
 def expect_column_values_to_match_like_pattern(column: str, pattern: str) -> RowCheck:
+    """Every text matches a LIKE pattern as a whole."""
     return each_row(column, _like(column, pattern))
 
 
 @expectation
 def expect_column_values_to_not_match_like_pattern(column: str, pattern: str) -> RowCheck:
+    """No text matches a LIKE pattern as a whole."""
     return each_row(column, ~_like(column, pattern))
 
 
@@ -44,6 +48,7 @@ def expect_column_values_to_not_match_like_pattern(column: str, pattern: str) ->
 def expect_column_values_to_match_like_pattern_list(
     column: str, patterns: Sequence[str], match_on: str = "any"
 ) -> RowCheck:
+    """Every text matches any, or all, of the LIKE patterns."""
     return _combined(column, match_on, (_like(column, pattern) for pattern in patterns))
 
 
@@ -51,16 +56,19 @@ def expect_column_values_to_match_like_pattern_list(
 def expect_column_values_to_not_match_like_pattern_list(
     column: str, patterns: Sequence[str], match_on: str = "any"
 ) -> RowCheck:
+    """Every text avoids any, or all, of the LIKE patterns."""
     return _combined(column, match_on, (~_like(column, pattern) for pattern in patterns))
 
 
 @expectation
 def expect_column_values_to_match_regex(column: str, regex: str, flags: str = "") -> RowCheck:
+    """Every text holds a match of the regular expression."""
     return each_row(column, _matches(column, regex, flags))
 
 
 @expectation
 def expect_column_values_to_not_match_regex(column: str, regex: str, flags: str = "") -> RowCheck:
+    """No text holds a match of the regular expression."""
     return each_row(column, ~_matches(column, regex, flags))
 
 
@@ -68,6 +76,7 @@ def expect_column_values_to_not_match_regex(column: str, regex: str, flags: str
 def expect_column_values_to_match_regex_list(
     column: str, regexes: Sequence[str], match_on: str = "any", flags: str = ""
 ) -> RowCheck:
+    """Every text matches any, or all, of the regular expressions."""
     return _combined(column, match_on, (_matches(column, regex, flags) for regex in regexes))
 
 
@@ -75,6 +84,7 @@ def expect_column_values_to_match_regex_list(
 def expect_column_values_to_not_match_regex_list(
     column: str, regexes: Sequence[str], match_on: str = "any", flags: str = ""
 ) -> RowCheck:
+    """Every text avoids any, or all, of the regular expressions."""
     return _combined(column, match_on, (~_matches(column, regex, flags) for regex in regexes))
 
 

@@ -19,11 +19,13 @@ def expression_between(
 
 @expectation
 def expect_column_values_to_be_null(column: str) -> RowCheck:
+    """The column has no value in any row."""
     return each_row(column, as_column(column).isNull())
 
 
 @expectation
 def expect_column_values_to_not_be_null(column: str) -> RowCheck:
+    """The column has a value in every row."""
     return generic.not_null(column)
 
 
@@ -31,6 +33,7 @@ def expect_column_values_to_not_be_null(column: str) -> RowCheck:
 def expect_column_values_to_be_between(
     column: str, min_value=None, max_value=None, strictly: bool = False
 ) -> RowCheck:
+    """Every value lies within the bounds."""
     return generic.accepted_range(column, min_value, max_value, inclusive=not strictly)
 
 
@@ -42,11 +45,13 @@ def expect_column_values_to_be_in_set(column: str, value_set: Collection) -> Row
 
 @expectation
 def expect_column_values_to_not_be_in_set(column: str, value_set: Collection) -> RowCheck:
+    """No value is in the set."""
     return each_row(column, ~as_column(column).isin(*value_set))
 
 
 @expectation
 def expect_column_values_to_be_unique(column: str) -> QueryCheck:
+    """No non-null value repeats."""
     return generic.unique(column)
 
 
@@ -58,6 +63,7 @@ def expect_column_values_to_be_increasing(
     step=None,
     group_by: Sequence[str] = (),
 ) -> QueryCheck:
+    """Values rise in the order of `sort_column`; see `monotonic_values`."""
     return monotonic_values(column, sort_column, True, strictly, step, group_by)
 
 
@@ -69,4 +75,5 @@ def expect_column_values_to_be_decreasing(
     step=None,
     group_by: Sequence[str] = (),
 ) -> QueryCheck:
+    """Values fall in the order of `sort_column`; see `monotonic_values`."""
     return monotonic_values(column, sort_column, False, strictly, step, group_by)

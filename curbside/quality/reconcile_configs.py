@@ -47,6 +47,7 @@ class TableConfig:
         measures: str | None,
         date_column: str | None,
     ) -> "TableConfig":
+        """Resolve names, ignoring case, or raise `InvalidConfig`."""
         rows = tables.get((name or "").lower())
         if rows is None:
             raise InvalidConfig(f"unknown table {name!r}")
@@ -79,6 +80,7 @@ class Reconciliation:
 
     @classmethod
     def parse(cls, row: Row, tables: Mapping[str, DataFrame]) -> "Reconciliation":
+        """Check a row against the tables that it may name, or raise `InvalidConfig`."""
         source_date = row.date_column or None
         target_date = source_date and (row.tgt_date_column or source_date)
         source = TableConfig.parse(

@@ -48,6 +48,7 @@ def accumulate(
 
     `summarize` turns partials into table rows, and `to_partials` turns table rows back. Only the
     keys that have new partials are summarized again; one that then has no row is deleted.
+    Keys must not be null.
     """
     partials = materialize(partials)
     touched = table.partitions_of(partials)

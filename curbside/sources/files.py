@@ -1,6 +1,7 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -40,7 +41,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. It is an error if the file exists."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, True)
     try:
         stream.write(bytearray(text.encode()))

@@ -15,9 +15,11 @@ class FileFormat:
     read_options: dict = field(default_factory=dict)
 
     def read(self, spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
+        """Read files or folders under a known schema."""
         return spark.read.format(self.name).options(**self.read_options).schema(schema).load(paths)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of these rows that only lacks its path."""
         return rows.write.format(self.name).options(**self.write_options)
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from curbside.plans.members.profiles import localized_sign_up_dates
 from curbside.plans.monitoring.orders import collect_metrics
 from curbside.plans.payments.audits import approx_amount_quantiles, audit_sample
 from curbside.plans.reconciliation.source_to_target import reconcile_from_configs
@@ -133,6 +134,15 @@ def test_audit_sample_is_even_and_repeatable(spark, sample_dir, query):
         assert abs(drawn[month] - 0.05 * size) <= 5 * math.sqrt(0.0475 * size) + 1
 
 
+def test_every_member_gets_names_in_a_supported_language(spark, sample_dir, query):
+    rows = localized_sign_up_dates(spark, sample_dir).collect()
+    assert [(len(rows),)] == query("SELECT count(*) FROM customer_loyalty")
+    for _, day, language, day_name, month_name in rows:
+        assert (day_name is None) == (month_name is None) == (day is None or language is None)
+        if day and language == "en":
+            assert f"{day_name} {month_name}" == f"{day:%A %B}"
+
+
 def test_inferred_paths_of_the_run_log(spark, sample_dir, query):
     found = contents.infer_json_schema(spark, sample_dir).groupBy("path").sum("occurrences")
     expected = query(

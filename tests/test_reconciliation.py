@@ -6,6 +6,7 @@ import pytest
 
 from curbside.quality import compare
 from curbside.quality.compare import Side
+from curbside.quality.custom import code_check
 from curbside.quality.reconcile import reconcile_sums
 from curbside.quality.reconcile_configs import active_reconciliations, run_reconciliations
 from tests.comparison import assert_same_rows
@@ -31,6 +32,11 @@ def test_row_counts_by_group(sides):
     assert_same_rows(compare.fewer_rows_than(*sides), fewer)
 
 
+def test_a_comparison_tallies_as_a_check(sides):
+    check = code_check(lambda df: compare.fewer_rows_than(Side(df, ["key"]), sides[1]))
+    assert_same_rows(check.counting("sum(row_count_delta)").tally(sides[0].rows), [(2, 2)])
+
+
 def test_whole_tables_compare_without_groups(sides):
     a, b = (Side(side.rows) for side in sides)
     assert compare.expect_table_row_count_to_equal_other_table(a, b, factor=1.25).isEmpty()
