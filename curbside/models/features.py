@@ -72,10 +72,11 @@ def spending_by_moment(transactions: DataFrame, windows: Mapping[int, int] = WIN
     """
     dated = with_day(transactions.dropna(subset=["customer_id", "tx_datetime"]))
     customer_day = ["customer_id", "day"]
+    in_day = SplitWindow.fit(dated, customer_day, ["tx_datetime"])
+    dated = in_day.gathered(dated)
     moments = dated.groupBy(*customer_day, "tx_datetime").agg(
         F.count("*").alias("payments"), F.sum("tx_amount").alias("amount")
     )
-    in_day = SplitWindow.fit(dated, customer_day, ["tx_datetime"])
     so_far = {"count_today": "payments", "sum_today": "amount"}
     today = in_day.with_columns(
         moments, {name: in_day.running_sum(column) for name, column in so_far.items()}

@@ -33,7 +33,7 @@ def truck_travel(order_header: DataFrame, pos_location: DataFrame) -> DataFrame:
     places = pos_location.select("location_id", "latitude", "longitude").dropna()
     sales = order_header.select("truck_id", "order_ts", "location_id").dropna()
     route = SplitWindow.fit(sales, ["truck_id"], ["order_ts", "double(location_id)"])
-    stops = at_known_locations(sales.distinct(), places)
+    stops = at_known_locations(route.gathered(sales).distinct(), places)
     legs = route.with_columns(stops, {"origin": route.previous(F.struct(*places.columns))})
     distance = haversine_distance("origin.latitude", "origin.longitude", "latitude", "longitude")
     has_moved = F.expr("origin.location_id != location_id")

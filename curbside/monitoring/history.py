@@ -25,7 +25,7 @@ def pooled_scores(history: DataFrame, since: datetime, sensitivity: float = 3) -
     points = history.where("metric_value IS NOT NULL").select(*RESULT_KEY, *order, "metric_value")
     series = SplitWindow.fit(points, RESULT_KEY, [*nulls_last(order[0]), *order[1:]])
     stats = series.running_stats("metric_value")
-    trained = series.with_columns(points.distinct(), {"stats": stats})
+    trained = series.with_columns(series.gathered(points).distinct(), {"stats": stats})
     score = z_score("metric_value", "stats.mean", "stats.stddev")
     return (
         trained.where(named("bucket_end") >= wall_clock(since))

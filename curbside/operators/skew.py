@@ -86,4 +86,5 @@ def find_hot_keys(
     if not cuts:
         return None
     is_hot = group.isin(*{cut["group"] for cut in cuts})
-    return HotKeys(is_hot, position, cuts, spaced.schema["cuts"].dataType)
+    cuts_type = spaced.schema["cuts"].dataType.toNullable()
+    return HotKeys(is_hot, position.cast(cuts_type.elementType), cuts, cuts_type)

@@ -75,6 +75,15 @@ class SplitWindow:
         hot = find_hot_keys(df, partition_by, _sort_key(order_by))
         return cls(partition_by, order_by, descending, hot)
 
+    def gathered(self, df: DataFrame) -> DataFrame:
+        """Prepare rows for counting or dropping copies ahead of the window.
+
+        Without a hot group they are shuffled by group at once, and both steps share that shuffle.
+        With one they are left alone, so that its copies are combined before they are shuffled.
+        """
+        is_even = self.hot is None and self.partition_by
+        return df.repartition(*self.partition_by) if is_even else df
+
     def with_columns(self, df: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """Add one column for each measure, in a single shuffle of the rows."""
         if self.hot is None:

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from curbside.functions.arithmetic import or_zero
 from curbside.functions.columns import ColumnLike, aliased, as_column, is_not_false, named
-from curbside.operators.joins import as_lookup, join_summary
+from curbside.operators.joins import as_lookup, broadcast_if_small, join_summary
 from curbside.operators.quantiles import percentile_cont
+from curbside.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -131,14 +132,14 @@ class ForeignKeyCheck(Check):
         return self._keyed(df).join(orphans, "_key", "left_semi").drop("_key")
 
     def with_verdict(self, batch: DataFrame, name: str) -> DataFrame:
-        """Add a column that is true for the offending rows of a batch.
+        """Add a column that is true for the offending rows of a batch, and null for the others.
 
         A batch is normally far smaller than the parent table, so its keys filter that first.
         """
-        keys = as_lookup(self._key_counts(batch).select("_key"))
-        known = self._parents().join(keys, "_key", "left_semi").withColumn(name, F.lit(False))
-        found = join_summary(self._keyed(batch), known, ["_key"], "left")
-        return found.withColumn(name, F.coalesce(name, F.isnotnull("_key"))).drop("_key")
+        keys = materialize(self._key_counts(batch).select("_key"))
+        known = self._parents().join(broadcast_if_small(keys), "_key", "left_semi")
+        orphans = as_lookup(keys.join(known, "_key", "left_anti").withColumn(name, F.lit(True)))
+        return self._keyed(batch).join(orphans, "_key", "left").drop("_key")
 
     def _orphans(self, df: DataFrame) -> DataFrame:
         return self._key_counts(df).join(self._parents(), "_key", "left_anti")

@@ -53,19 +53,21 @@ class _Value:
 
     @cached_property
     def text(self) -> Column:
-        return self._scalar("string", "STRING")
+        return F.when(self._initial == '"', self.variant.cast("string"))
 
     @cached_property
     def number(self) -> Column:
-        return self._scalar("double", "BIGINT", "DECIMAL", "DOUBLE")
+        return F.when(self._initial.isin(*"-0123456789"), self.written.try_cast("double"))
 
     @cached_property
-    def truth(self) -> Column:
-        return self._scalar("boolean", "BOOLEAN")
+    def written(self) -> Column:
+        """The value as JSON in one canonical layout."""
+        return F.to_json(self.variant)
 
-    def _scalar(self, data_type: str, *stored_as: str) -> Column:
-        stored = F.substring_index(F.schema_of_variant(self.variant), "(", 1)
-        return F.when(stored.isin(*stored_as), self.variant.try_cast(data_type))
+    @cached_property
+    def _initial(self) -> Column:
+        """The first character tells the type, far more cheaply than asking for a schema."""
+        return F.substring(self.written, 1, 1)
 
     def member(self, key: str) -> Column:
         """A path finds a member without copying the others, but cannot spell every key."""
@@ -86,22 +88,15 @@ class _Value:
             case "integer":
                 return is_true(self.number == F.rint(self.number))
             case "boolean":
-                return F.isnotnull(self.truth)
+                return self._initial.isin("t", "f")
             case "null":
                 return F.is_variant_null(self.variant)
         raise ValueError(f"unknown JSON type {json_type!r}")
 
     def equals(self, constant) -> Column:
-        match constant:
-            case None:
-                return self.has_type("null")
-            case bool():
-                return is_true(self.truth == constant)
-            case str():
-                return is_true(self.text == constant)
-            case int() | float():
-                return is_true(self.number == float(constant))
-        return F.to_json(self.variant) == F.to_json(F.parse_json(F.lit(json.dumps(constant))))
+        if isinstance(constant, int | float) and not isinstance(constant, bool):
+            return is_true(self.number == float(constant))
+        return self.written == F.to_json(F.parse_json(F.lit(json.dumps(constant))))
 
 
 def _member_conforms(value: _Value, key: str, schema: Mapping | bool) -> Column:

@@ -31,7 +31,8 @@ def sequential_values(
     def breaks(df: DataFrame) -> DataFrame:
         values = df.where(F.isnotnull(column)).select(*group_by, named(column).alias("_value"))
         window = SplitWindow.fit(values, group_by, ["_value"])
-        distinct = values.groupBy(*group_by, "_value").agg(F.count("*").alias("_copies"))
+        copies = F.count("*").alias("_copies")
+        distinct = window.gathered(values).groupBy(*group_by, "_value").agg(copies)
         linked = window.with_columns(distinct, {"_before": window.previous("_value")})
         if unit is None:
             is_gap = F.expr(f"_before IS NOT NULL AND NOT try_add(_before, {interval}) <=> _value")
@@ -103,7 +104,7 @@ def monotonic_values(
 
     def turns(df: DataFrame) -> DataFrame:
         window = SplitWindow.fit(df, group_by, [*nulls_last(sort_column or column), column])
-        rows = df.distinct() if ignore_copies else df
+        rows = window.gathered(df).distinct() if ignore_copies else df
         linked = window.with_columns(rows, {"previous_value": window.previous(column)})
         before, after = named("previous_value"), named(column)
         lesser, greater = (before, after) if increasing else (after, before)

@@ -104,8 +104,11 @@ def with_failed_checks(df: DataFrame, checks: Sequence[RowCheck | ForeignKeyChec
             by_name.setdefault(check.name, []).append(named(f"_orphan_{position}"))
         else:
             by_name.setdefault(check.name, []).append(check.fails())
-    broken = (F.when(any_of(by_name[name]), name) for name in sorted(by_name))
-    return df.select(*map(named, columns), F.array_compact(F.array(*broken)).alias("failed_checks"))
+    broken = (
+        F.when(any_of(by_name[name]), F.lit([name])).otherwise(F.array())
+        for name in sorted(by_name)
+    )
+    return df.select(*map(named, columns), F.concat(*broken).alias("failed_checks"))
 
 
 def group_verdicts(

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from curbside.quality.check import ForeignKeyCheck, RowCheck
 from curbside.quality.generic import is_positive_amount, not_null, relationships
 from curbside.quality.suite import with_failed_checks
-from curbside.scratch import materialize
 from curbside.sources.tables import Warehouse
 from curbside.streaming.batches import has_batch, start_batches
 
@@ -35,7 +34,7 @@ def start_line_checks(
     clean, quarantine = warehouse.table(CLEAN_TABLE), warehouse.table(QUARANTINE_TABLE)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(with_failed_checks(batch, checks))
+        checked = with_failed_checks(batch, checks)
         if not has_batch(clean, batch_id):
             clean.append(checked.where("size(failed_checks) = 0").drop("failed_checks"), batch_id)
         if not has_batch(quarantine, batch_id):
