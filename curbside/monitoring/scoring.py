@@ -167,10 +167,10 @@ def anomaly_results(flagged: DataFrame, rule: AnomalyRule = AnomalyRule()) -> Da
     )
     description = F.when(F.isnull("latest"), "Too few values so far to judge.").otherwise(
         F.format_string(
-            "Latest %s: %.3f, against an average of %.3f.",
+            "Latest %s: %s, against an average of %s.",
             subject,
-            "latest.metric_value",
-            "latest.training_avg",
+            _to_three_decimals("latest.metric_value"),
+            _to_three_decimals("latest.training_avg"),
         )
     )
     return summary.select(
@@ -182,3 +182,8 @@ def anomaly_results(flagged: DataFrame, rule: AnomalyRule = AnomalyRule()) -> Da
         F.expr("latest.training_avg AS latest_average"),
         description.alias("description"),
     )
+
+
+def _to_three_decimals(value: str) -> Column:
+    """Going through a decimal keeps floating-point noise from changing the wording between runs."""
+    return F.round(F.expr(value).try_cast("decimal(38,7)"), 3)

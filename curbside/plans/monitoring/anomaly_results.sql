@@ -30,5 +30,13 @@ WITH latest AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (point), if(failures > 0, 'fail', 'pass') AS status,
-       point.metric_value AS latest_value, point.training_avg AS latest_average
+       point.metric_value AS latest_value, point.training_avg AS latest_average,
+       coalesce(
+           'Latest ' || concat_ws(
+               ' ', metric_name, 'of ' || column_name,
+               'where ' || point.dimension || ' is ' || point.dimension_value
+           ) || ': ' || round(latest_value::DECIMAL(38, 7), 3)
+             || ', against an average of ' || round(latest_average::DECIMAL(38, 7), 3) || '.',
+           'Too few values so far to judge.'
+       ) AS description
 FROM summary

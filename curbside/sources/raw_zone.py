@@ -61,15 +61,15 @@ def account_for(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = literal_rows(
         cells.sparkSession,
         [
-            (name, position, column.name, column.dataType.typeName())
+            (name, position, column.name.lower(), column.dataType.typeName())
             for name, df in tables.items()
             for position, column in enumerate(df.schema)
         ],
         "table_name string, position int, column_name string, type string",
     )
     return columns.join(counted, ["table_name", "position"], "left").selectExpr(
-        "lower(table_name) AS table_name",
-        "lower(column_name) AS column_name",
+        "table_name",
+        "column_name",
         "coalesce(total, 0) AS row_count",
         "coalesce(filled, 0) AS filled_count",
         f"if(type = '{VariantType.typeName()}', NULL, coalesce(different, 0)) AS distinct_count",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from curbside.concurrency import run_together
 from curbside.quality.check import ForeignKeyCheck, RowCheck
 from curbside.quality.generic import is_positive_amount, not_null, relationships
 from curbside.quality.suite import with_failed_checks
@@ -35,9 +36,11 @@ def start_line_checks(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         checked = with_failed_checks(batch, checks)
-        if not has_batch(clean, batch_id):
-            clean.append(checked.where("size(failed_checks) = 0").drop("failed_checks"), batch_id)
-        if not has_batch(quarantine, batch_id):
-            quarantine.append(checked.where("size(failed_checks) > 0"), batch_id)
+        routes = {
+            clean: checked.where("size(failed_checks) = 0").drop("failed_checks"),
+            quarantine: checked.where("size(failed_checks) > 0"),
+        }
+        pending = [table for table in routes if not has_batch(table, batch_id)]
+        run_together(warehouse.spark, lambda table: table.append(routes[table], batch_id), pending)
 
     return start_batches(lines, warehouse, "order_line_checks", route, every)

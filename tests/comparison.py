@@ -26,11 +26,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the rows that the SQL gives, in all the columns that the SQL states."""
+    """The result has the columns and the rows that the SQL gives."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.columns[: len(expected.columns)] == expected.columns
-        assert_same_rows(result.select(*expected.columns).collect(), expected.fetchall())
+        assert result.columns == expected.columns
+        assert_same_rows(result, expected.fetchall())
 
 
 def assert_same_rows(actual: Iterable | DataFrame, expected: Iterable) -> None:
