@@ -23,7 +23,8 @@ WITH measured AS (
            avg(metric_value) OVER so_far AS training_avg,
            count(*) OVER so_far AS training_set_size,
            CASE WHEN count(*) OVER so_far = 1 THEN NULL
-                WHEN min(metric_value) OVER so_far = max(metric_value) OVER so_far THEN 0
+                -- Equal figures can differ in their last digits once computed as doubles.
+                WHEN stddev_samp(metric_value) OVER so_far <= 1e-12 * abs(training_avg) THEN 0
                 ELSE stddev_samp(metric_value) OVER so_far END AS training_stddev,
            CASE WHEN training_stddev = 0 THEN 0
                 ELSE round((metric_value - training_avg) / training_stddev, 6) END AS anomaly_score

@@ -2,7 +2,8 @@ WITH latest AS (
     SELECT * FROM metric_history
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1
 ), points AS (
-    SELECT *, max(bucket_end) OVER (PARTITION BY full_table_name, column_name, metric_name) AS newest
+    SELECT *, max(bucket_end) OVER (PARTITION BY full_table_name, column_name, metric_name)
+               AS newest
     FROM latest WHERE metric_value IS NOT NULL AND bucket_end > '2022-07-18'
 ), scored AS (
     SELECT *,
@@ -20,8 +21,7 @@ WITH latest AS (
         ORDER BY bucket_end, id
         ROWS UNBOUNDED PRECEDING
     )
-)
-, summary AS (
+), summary AS (
     SELECT full_table_name, column_name, metric_name, count(anomaly_score) AS scored_points,
            count(*) FILTER (abs(anomaly_score) > 3 AND bucket_end > newest - INTERVAL 2 DAY)
                AS failures,

@@ -1,7 +1,8 @@
 WITH points AS (
     SELECT bucket_start,
            coalesce(max(date_diff('second', order_ts, loaded_at)), 86400)::DOUBLE AS metric_value
-    FROM range(TIMESTAMP '2022-07-18', TIMESTAMP '2022-08-01', INTERVAL 1 DAY) AS days (bucket_start)
+    FROM range(TIMESTAMP '2022-07-18', TIMESTAMP '2022-08-01', INTERVAL 1 DAY)
+        AS days (bucket_start)
     LEFT JOIN order_header ON loaded_at::DATE = bucket_start
     GROUP BY 1
 ), scored AS (

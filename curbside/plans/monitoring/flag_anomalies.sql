@@ -19,8 +19,7 @@ WITH latest AS (
         ORDER BY bucket_end, id
         ROWS UNBOUNDED PRECEDING
     )
-)
-, ranged AS (
+), ranged AS (
     SELECT *,
            if(anomaly_score IS NULL, NULL,
               greatest(least(training_avg - 3 * training_stddev, 0.8 * training_avg), 0)) AS low,

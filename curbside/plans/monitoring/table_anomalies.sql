@@ -13,7 +13,8 @@ WITH buckets AS (
     UNION ALL
     SELECT 'freshness', bucket_start,
            greatest(
-               max(gap) FILTER (moment >= bucket_start), date_diff('second', max(moment), bucket_end)
+               max(gap) FILTER (moment >= bucket_start),
+               date_diff('second', max(moment), bucket_end)
            )
     FROM buckets JOIN updates ON moment < bucket_end
     GROUP BY bucket_start, bucket_end

@@ -1,6 +1,7 @@
 WITH ranges AS (
     SELECT DISTINCT truck_id, shift_id,
-           try_strptime(order_ts::DATE || ' ' || shift_start_time, '%Y-%m-%d %H:%M:%S') AS lower_bound,
+           try_strptime(order_ts::DATE || ' ' || shift_start_time, '%Y-%m-%d %H:%M:%S')
+               AS lower_bound,
            try_strptime(order_ts::DATE || ' ' || shift_end_time, '%Y-%m-%d %H:%M:%S') AS upper_bound
     FROM order_header
     WHERE truck_id IS NOT NULL AND order_ts IS NOT NULL

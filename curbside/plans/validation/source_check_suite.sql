@@ -69,6 +69,7 @@ WITH row_checks AS (
     UNION ALL
     SELECT table_name, label, len(sizes), coalesce(list_sum(sizes), 0) FROM repeats
 )
-SELECT table_name, split_part(label, ' ', 1) AS column_name, split_part(label, ' ', 2) AS check_name,
+SELECT table_name, split_part(label, ' ', 1) AS column_name, split_part(label, ' ', 2)
+           AS check_name,
        failures, failed_rows::BIGINT AS failed_row_count, if(failures = 0, 'pass', 'fail') AS status
 FROM results

@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT *, tx_datetime::DATE - DATE '1970-01-01' AS day, coalesce(tx_amount > 0, false)::INT AS paid
+    SELECT *, tx_datetime::DATE - DATE '1970-01-01' AS day, coalesce(tx_amount > 0, false)::INT
+               AS paid
     FROM customer_transactions
     WHERE customer_id IS NOT NULL AND tx_datetime IS NOT NULL
 )

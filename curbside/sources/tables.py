@@ -8,7 +8,8 @@ JSON file, written last, names the subfolders that now make up the table:
     orders/00000002-<id>/part-*.parquet
 
 A job that stops before that file appears has changed nothing. Nothing is ever deleted, so a
-reader of an older version is not disturbed. A table has one writer at a time.
+reader of an older version is not disturbed. A table is meant for one writer at a time. Appends
+may overlap while they write their files, so that several jobs can share a log table.
 """
 
 import json
@@ -27,6 +28,8 @@ from curbside.sources import files
 from curbside.sources.formats import PARQUET, FileFormat
 
 Progress = int | str | None
+# The subfolders that hold the rows of each partition.
+_Folders = dict[str, list[str]]
 
 _PARTITION = "table_partition"
 _UNPARTITIONED = "all"
@@ -38,9 +41,15 @@ _FEW_PARTITIONS = 4
 class _Version:
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: _Folders = field(default_factory=dict)
     progress: Progress = None
 
+    def widened_by(self, other: StructType) -> StructType:
+        """The stored columns with their types, followed by those that only `other` has."""
+        stored = StructType.fromJson(self.schema).fields if self.schema else []
+        known = {column.name.lower() for column in stored}
+        return StructType(stored + [column for column in other if column.name.lower() not in known])
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -70,7 +79,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows. All others may be cleared by retention."""
-        return self._paths(self._current())
+        return self._paths(self._current().folders)
 
     def read(
         self, partitions: Collection[str] | None = None, if_missing: StructType | str | None = None
@@ -80,10 +89,9 @@ class Table:
         schema = StructType.fromJson(version.schema) if version.number else if_missing
         if schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        paths = self._paths(version, partitions)
-        if not paths:
-            return literal_rows(self.spark, [], schema).limit(0)
-        return self.file_format.read(self.spark, paths, schema)
+        wanted = version.folders.keys() if partitions is None else set(partitions)
+        folders = {name: held for name, held in version.folders.items() if name in wanted}
+        return self._read(folders, schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong to."""
@@ -93,21 +101,30 @@ class Table:
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> DataFrame:
         """Make `rows` the whole table, and return it. They may derive from the table itself."""
-        return self._write(rows, self._current(), {}, progress)
+        current = self._current()
+        written = self._save(rows, current)
+        self._publish(current, rows.schema, written, progress)
+        return self._read(written, rows.schema)
 
     def append(self, rows: DataFrame, progress: Progress = None) -> DataFrame:
         """Add rows by column name, and return them as stored. Old rows are null in new columns."""
+        before = self._current()
+        rows = rows.to(before.widened_by(rows.schema))
+        written = self._save(rows, before)
         current = self._current()
-        return self._write(self._conform(rows, current), current, current.folders, progress)
+        folders = _together(current.folders, written)
+        self._publish(current, current.widened_by(rows.schema), folders, progress)
+        return self._read(written, rows.schema)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], progress: Progress = None
     ) -> None:
         """Make `rows` the contents of the listed partitions, emptying those that get none."""
         current = self._current()
+        rows = rows.to(current.widened_by(rows.schema))
+        written = self._save(rows, current, regroup=len(partitions) > _FEW_PARTITIONS)
         kept = {name: held for name, held in current.folders.items() if name not in partitions}
-        rows = self._conform(rows, current)
-        self._publish(rows, current, kept, progress, regroup=len(partitions) > _FEW_PARTITIONS)
+        self._publish(current, rows.schema, _together(kept, written), progress)
 
     def _current(self) -> _Version:
         folder = f"{self.path}/_versions"
@@ -116,49 +133,24 @@ class Table:
             return _Version()
         return _Version(**json.loads(files.read_text(self.spark, f"{folder}/{latest}")))
 
-    def _paths(self, version: _Version, partitions: Collection[str] | None = None) -> list[str]:
-        wanted = version.folders if partitions is None else partitions
-        return [f"{self.path}/{held}" for name in wanted for held in version.folders.get(name, [])]
+    def _paths(self, folders: _Folders) -> list[str]:
+        return [f"{self.path}/{folder}" for held in folders.values() for folder in held]
+
+    def _read(self, folders: _Folders, schema: StructType | str) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], schema).limit(0)
+        return self.file_format.read(self.spark, self._paths(folders), schema)
 
     def _label(self) -> Column:
         return F.coalesce(F.nullif(self.partition_by.cast("string"), F.lit("")), F.lit("null"))
 
-    def _conform(self, rows: DataFrame, current: _Version) -> DataFrame:
-        """Give rows the stored columns and types, followed by the columns that they add."""
-        if not current.number:
-            return rows
-        stored = StructType.fromJson(current.schema)
-        known = {name.lower() for name in stored.names}
-        added = [column for column in rows.schema if column.name.lower() not in known]
-        return rows.to(StructType(stored.fields + added))
-
-    def _write(self, rows: DataFrame, base: _Version, kept: dict, progress: Progress) -> DataFrame:
-        folder = self._publish(rows, base, kept, progress)
-        written = self.file_format.read(self.spark, [f"{self.path}/{folder}"], rows.schema)
-        return written.drop(_PARTITION)
-
-    def _publish(
-        self, rows: DataFrame, base: _Version, kept: dict, progress: Progress, regroup: bool = True
-    ) -> str:
-        number = base.number + 1
-        folder = f"{number:08d}-{uuid.uuid4().hex[:12]}"
-        written = self._save(rows, folder, regroup)
-        version = _Version(
-            number=number,
-            schema=rows.schema.toNullable().jsonValue(),
-            folders=kept | {name: [*kept.get(name, []), new] for name, new in written.items()},
-            progress=base.progress if progress is None else progress,
-        )
-        listing = json.dumps(asdict(version))
-        files.publish_text(self.spark, f"{self.path}/_versions/{number:08d}.json", listing)
-        return folder
-
-    def _save(self, rows: DataFrame, folder: str, regroup: bool) -> dict[str, str]:
-        """Write the data files, and return the subfolder of each partition that got rows."""
+    def _save(self, rows: DataFrame, base: _Version, regroup: bool = True) -> _Folders:
+        """Write the data files to a new subfolder, where no reader finds them yet."""
+        folder = f"{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.path}/{folder}"
         if self.partition_by is None:
             self.file_format.writer(rows).save(path)
-            return {_UNPARTITIONED: folder}
+            return {_UNPARTITIONED: [folder]}
         labelled = rows.withColumn(_PARTITION, self._label())
         if self.small_partitions:
             labelled = labelled.repartition(self.spark.sparkContext.defaultParallelism, _PARTITION)
@@ -167,11 +159,23 @@ class Table:
             labelled = labelled.hint("rebalance", _PARTITION)
         self.file_format.writer(labelled).partitionBy(_PARTITION).save(path)
         return {
-            unquote(name.removeprefix(f"{_PARTITION}=")): f"{folder}/{name}"
+            unquote(name.removeprefix(f"{_PARTITION}=")): [f"{folder}/{name}"]
             for name in files.list_names(self.spark, path)
             if name.startswith(_PARTITION)
         }
 
+    def _publish(
+        self, base: _Version, schema: StructType, folders: _Folders, progress: Progress
+    ) -> None:
+        progress = base.progress if progress is None else progress
+        version = _Version(base.number + 1, schema.toNullable().jsonValue(), folders, progress)
+        path = f"{self.path}/_versions/{version.number:08d}.json"
+        files.publish_text(self.spark, path, json.dumps(asdict(version)))
+
+
+def _together(first: _Folders, second: _Folders) -> _Folders:
+    return {name: first.get(name, []) + second.get(name, []) for name in first | second}
+
 
 class Warehouse:
     """A folder of named tables. Without a folder it is a new one in the shared scratch space."""

@@ -11,7 +11,7 @@ from curbside.scratch import new_folder, shared_folder
 from curbside.sources import changes, files
 from curbside.sources.catalog import relations_by_pattern, relations_by_prefix
 from curbside.sources.export import dump_table
-from curbside.sources.formats import CSV
+from curbside.sources.formats import CSV, FileFormat
 from curbside.sources.raw_zone import load_csv, load_raw_zone
 from tests.comparison import assert_same_rows
 
@@ -52,6 +52,19 @@ def test_append_matches_columns_by_name_and_adds_new_ones(frame, warehouse):
     assert_same_rows(table.read(), [(1, "a", None), (2, None, "b")])
 
 
+def test_an_append_keeps_one_that_finished_meanwhile(frame, warehouse, monkeypatch):
+    table, writer = warehouse.table("log"), FileFormat.writer
+
+    def writer_after_another_append(file_format, rows):
+        monkeypatch.undo()
+        table.append(frame("theirs int", 1))
+        return writer(file_format, rows)
+
+    monkeypatch.setattr(FileFormat, "writer", writer_after_another_append)
+    table.append(frame("ours int", 2))
+    assert_same_rows(table.read().select("theirs", "ours"), [(1, None), (None, 2)])
+
+
 def test_upsert_rewrites_only_the_touched_partitions(frame, warehouse):
     schema = "region string, id int, value string"
     table = warehouse.table("keyed", partition_by=F.col("region"))
