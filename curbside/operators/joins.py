@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from curbside.functions.columns import all_of, named, quoted
 from curbside.operators.skew import HotKeys, shuffle_partitions
@@ -62,16 +62,25 @@ def join_summary(
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Measure a materialized frame of plain columns, and broadcast it only if it is small.
+    """Measure a materialized frame without arrays or maps, and broadcast it only if it is small.
 
     Spark does not know the size of a checkpoint, and would shuffle the other side to find out.
     """
-    texts = [field.name for field in keys.schema if isinstance(field.dataType, StringType)]
-    text_bytes = "".join(f" + coalesce(octet_length({quoted(name)}), 0)" for name in texts)
-    size = keys.selectExpr(f"sum({8 * (len(keys.columns) + 1)}L{text_bytes})").first()[0]
+    size = keys.selectExpr(f"sum({_row_bytes(keys.schema)})").first()[0]
     return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
 
 
+def _row_bytes(schema: StructType, parent: str = "") -> str:
+    sizes = [f"{8 * (len(schema) + 1)}L"]
+    for field in schema:
+        name = parent + quoted(field.name)
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(field.dataType, StructType):
+            sizes.append(_row_bytes(field.dataType, f"{name}."))
+    return " + ".join(sizes)
+
+
 def as_lookup(summary: DataFrame) -> DataFrame:
     """Compute a summary ahead of its join, so that the rows are not shuffled if it is small."""
     return broadcast_if_small(materialize(summary))

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
+# Small row groups keep a writer's memory low and let many tasks share the reading.
+_SCRATCH_PARQUET = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,5 +44,5 @@ def materialize_sized(df: DataFrame) -> DataFrame:
     estimates multiply, until just computing them takes longer than the work.
     """
     folder = new_folder(df.sparkSession)
-    df.write.parquet(folder)
+    df.write.options(**_SCRATCH_PARQUET).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
