@@ -1,18 +1,63 @@
-"""Reading JSON text as variant values."""
+"""Reading JSON text, whatever its depth, its repeated keys or the length of its numbers."""
 
-from pyspark.sql import Column
+import json
+import re
+import sys
+from decimal import ROUND_05UP, Context, Decimal
+
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import ColumnLike, as_column
+from curbside.workers import ship_library
+
+# A variant nests no deeper than Spark's parser goes. What lies deeper is kept as its JSON text.
+VARIANT_DEPTH = 500
+# Numbers that a variant might hold as a double, and so round to a whole number or to infinity.
+_FRAGILE_NUMBER = r"[0-9.]{17}|[0-9][eE][-+]?[0-9]{3,}\s*([,\]}]|\z)"
+_SPACE = re.compile(r"[ \t\n\r]*")
+_CLOSERS = {list: "]", dict: "}"}
+
+
+class Numeral(str):
+    """A JSON number as it was written."""
+
+
+def _refuse(word: str):
+    raise ValueError(f"{word} is not JSON")
+
+
+_DECODER = json.JSONDecoder(parse_int=Numeral, parse_float=Numeral, parse_constant=_refuse)
 
 
 def parse_whole_json(text: ColumnLike) -> Column:
-    """The text as a variant, or null unless all of it is one JSON value without repeated keys.
+    """The text as a variant, or null unless all of it is one JSON value.
 
-    Spark's parser ignores whatever follows the first value. So the text is put in an array in
-    front of its own hash, and the parse only counts if that hash is the second element.
+    Of repeated keys the last counts. Spark's parser rejects those, and deep nesting and long
+    numbers too. So only the texts that it cannot take are read in Python, and written anew for it.
     """
+    ship_library(SparkSession.active())
     text = as_column(text)
+    direct = F.when(~text.rlike(_FRAGILE_NUMBER), _parse_sealed(text))
+    rewrite = F.arrow_udf(_rewrite_each, "string")
+    return F.coalesce(direct, F.try_parse_json(rewrite(F.when(F.isnull(direct), text))))
+
+
+def decode(text: str):
+    """The value of a text, with each number as a `Numeral`. A malformed text is a ValueError."""
+    try:
+        return _DECODER.decode(text)
+    except RecursionError:
+        return _decode_with_stack(text)
+
+
+def _parse_sealed(text: Column) -> Column:
+    """Spark's parser ignores whatever follows the first value.
+
+    So the text is put in an array in front of its own hash, and the parse only counts if that
+    hash is the second element.
+    """
     seal = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
@@ -21,3 +66,84 @@ def parse_whole_json(text: ColumnLike) -> Column:
         return F.when(is_sealed, F.try_variant_get(parsed, "$[0]", "variant"))
 
     return F.get(F.transform(F.array(pair), value_if_sealed), 0)
+
+
+def _decode_with_stack(text: str):
+    def after(mark: str, at: int) -> int:
+        at = _SPACE.match(text, at).end()
+        if not text.startswith(mark, at):
+            raise ValueError(f"expected {mark!r} at {at}")
+        return _SPACE.match(text, at + len(mark)).end()
+
+    document = []
+    unclosed, at = [document], after("", 0)
+    while True:
+        parent = unclosed[-1]
+        if isinstance(parent, dict):
+            key, at = _DECODER.raw_decode(text, at)
+            if type(key) is not str:
+                raise ValueError(f"expected a key before {at}")
+            at = after(":", at)
+        opens = text.startswith(("[", "{"), at)
+        if opens:
+            value, at = [] if text[at] == "[" else {}, at + 1
+            unclosed.append(value)
+        else:
+            value, at = _DECODER.raw_decode(text, at)
+        if isinstance(parent, dict):
+            parent[key] = value
+        else:
+            parent.append(value)
+        at = after("", at)
+        while unclosed[-1] is not document and text.startswith(_CLOSERS[type(unclosed[-1])], at):
+            unclosed.pop()
+            at, opens = after("", at + 1), False
+        if unclosed[-1] is document:
+            if at < len(text):
+                raise ValueError(f"more follows the value at {at}")
+            return document[0]
+        at = at if opens else after(",", at)
+
+
+def _rewrite_each(texts: pa.Array) -> pa.Array:
+    return pa.array([text and _rewritten(text) for text in texts.to_pylist()], pa.string())
+
+
+def _rewritten(text: str) -> str | None:
+    try:
+        return _written(decode(text), VARIANT_DEPTH)
+    except ValueError:
+        return None
+
+
+def _written(document, max_depth: int | None = None) -> str:
+    parts, pending = [], [("", document, 0)]
+    while pending:
+        lead, value, depth = pending.pop()
+        parts.append(lead)
+        if depth is None:
+            continue
+        if isinstance(value, Numeral):
+            parts.append(value if max_depth is None else _storable(value))
+        elif type(value) not in _CLOSERS:
+            parts.append(json.dumps(value))
+        elif depth == max_depth:
+            parts.append(json.dumps(_written(value)))
+        else:
+            is_list = isinstance(value, list)
+            labels = [""] * len(value) if is_list else [f"{json.dumps(key)}:" for key in value]
+            members = list(enumerate(zip(labels, value if is_list else value.values(), strict=True)))
+            parts.append("[" if is_list else "{")
+            pending.append((_CLOSERS[type(value)], None, None))
+            for position, (label, member) in reversed(members):
+                pending.append((f",{label}" if position else label, member, depth + 1))
+    return "".join(parts)
+
+
+def _storable(numeral: Numeral) -> str:
+    """A number in the 38 digits of a variant, rounded so that a fraction stays a fraction."""
+    context = Context(prec=38, rounding=ROUND_05UP, Emin=0, traps=[])
+    number = context.create_decimal(numeral)
+    if number.copy_abs() < Decimal("1e38"):
+        return format(number, "f")
+    return repr(max(-sys.float_info.max, min(float(number), sys.float_info.max)))

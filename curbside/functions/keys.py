@@ -1,4 +1,4 @@
-"""Keys, buckets and random draws derived from the values of a row."""
+"""Keys and random draws derived from the values of a row."""
 
 from collections.abc import Sequence
 
@@ -18,14 +18,6 @@ def generate_surrogate_key(fields: Sequence[ColumnLike], null_as: str = "_null_"
     return F.md5(join_values(fields, separator="-", null_as=null_as))
 
 
-def id_bucket(key: ColumnLike, run_length: int = 1 << 24, buckets: int = 1024) -> Column:
-    """One of a fixed number of storage buckets, keeping runs of consecutive ids together.
-
-    Where ids rise with time, a batch of new rows therefore touches only a few buckets.
-    """
-    return F.pmod(F.floor(as_column(key) / run_length), F.lit(buckets))
-
-
 def uniform_draw(keys: Sequence[ColumnLike], seed: int) -> Column:
     """A random number in [0, 1) that depends only on the keys and the seed.
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from curbside.functions.columns import ColumnLike, as_column
 
+# Put in front of each match. Unicode reserves these code points so that no text holds them.
+_MATCH_MARK = "\ufdd0\uffff\ufdef"
+
 
 def with_flags(pattern: str, flags: str) -> str:
     """Apply flags to a pattern: i ignores case, m anchors at lines, s lets '.' match breaks."""
@@ -26,10 +29,10 @@ def regexp_instr(
     if position < 1 or occurrence < 1:
         raise ValueError("position and occurrence count from 1")
     rest = F.substr(as_column(text), F.lit(position))
-    match = with_flags(pattern, flags)
-    lead_in = rf"\A(?>[\s\S]*?{match}){{{occurrence - 1}}}[\s\S]*?(?={match})"
-    start = F.length(F.regexp_extract(rest, lead_in, 0)) + position
-    return F.when(rest.rlike(lead_in), start).when(rest.isNotNull(), 0)
+    marked = F.regexp_replace(rest, with_flags(pattern, flags), f"{_MATCH_MARK}$0")
+    lead_in = F.substring_index(marked, _MATCH_MARK, occurrence)
+    start = F.length(lead_in) - (occurrence - 1) * len(_MATCH_MARK) + position
+    return F.when(lead_in != marked, start).when(rest.isNotNull(), 0)
 
 
 def contains(text: ColumnLike, search: str, case_sensitive: bool = False) -> Column:

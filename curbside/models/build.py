@@ -14,14 +14,12 @@ from pyspark.sql import DataFrame
 from curbside.concurrency import run_together
 from curbside.models import features, marts
 from curbside.operators.frames import literal_rows
-from curbside.quality.results import append_stamped
+from curbside.quality.results import RUN_LOG_TABLE, append_stamped
 from curbside.sources.catalog import POINT_OF_SALE, STAGING_VIEWS, read_source, staging_view
 from curbside.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
-RUN_LOG_TABLE = "model_runs"
-
 
 @dataclass(frozen=True)
 class Model:
@@ -95,11 +93,17 @@ class Build:
             arguments.append(self.run_time)
         return target.replace(model.define(*arguments), progress=self.run_time.isoformat())
 
-    def run(self, select: Collection[str] | None = None, resume: bool = False) -> DataFrame:
+    def run(
+        self,
+        select: Collection[str] | None = None,
+        resume: bool = False,
+        held_back: Collection[str] = (),
+    ) -> DataFrame:
         """Build the selected models and the views they read; log and return one row for each.
 
         A model that fails keeps its previous table and does not stop the others, but tables that
-        read a failed view are skipped. Running again completes the build.
+        read a failed view are skipped. So is every model that reads a source in `held_back`.
+        Running again completes the build.
         """
         wanted = set(select or [*VIEW_MODELS, *TABLE_MODELS])
         if unknown := wanted - {*VIEW_MODELS, *TABLE_MODELS}:
@@ -109,27 +113,29 @@ class Build:
         views = [name for name, source in VIEW_MODELS.items() if name in wanted or source in read]
 
         def build_view(name: str) -> Outcome:
-            return _attempt(name, "view", lambda: self._source(VIEW_MODELS[name]))
+            if VIEW_MODELS[name] in held_back:
+                return Outcome(name, "view", "skipped")
+            return attempt(name, "view", lambda: self._source(VIEW_MODELS[name]))
 
         spark = self.warehouse.spark
         outcomes = run_together(spark, build_view, views)
         broken = {VIEW_MODELS[view.model] for view in outcomes if view.status != "success"}
 
         def build_table(name: str) -> Outcome:
-            if broken.intersection(TABLE_MODELS[name].sources):
+            if broken.union(held_back).intersection(TABLE_MODELS[name].sources):
                 return Outcome(name, "table", "skipped")
-            return _attempt(name, "table", lambda: self.table(name, resume))
+            return attempt(name, "table", lambda: self.table(name, resume))
 
         outcomes += run_together(spark, build_table, tables)
-        report = literal_rows(spark, outcomes, _OUTCOME_SCHEMA)
-        return append_stamped(self.warehouse, RUN_LOG_TABLE, report, self.run_time)
+        return log_outcomes(self.warehouse, outcomes, self.run_time)
 
     def _source(self, name: str) -> DataFrame:
         read = staging_view if name in STAGING_VIEWS else read_source
         return read(self.warehouse.spark, self.data_dir, name)
 
 
-def _attempt(name: str, materialization: str, build: Callable[[], DataFrame]) -> Outcome:
+def attempt(name: str, materialization: str, build: Callable[[], DataFrame]) -> Outcome:
+    """Build one model and count its rows, turning an error of Spark's into the outcome."""
     started = time.monotonic()
     try:
         outcome = Outcome(name, materialization, "success", build().count())
@@ -137,3 +143,9 @@ def _attempt(name: str, materialization: str, build: Callable[[], DataFrame]) ->
         log.exception("Model %s failed", name)
         outcome = Outcome(name, materialization, "error", message=str(problem))
     return outcome._replace(execution_time=time.monotonic() - started)
+
+
+def log_outcomes(warehouse: Warehouse, outcomes: Sequence[Outcome], run_time: datetime) -> DataFrame:
+    """Append outcomes to the run log, and return them as stored."""
+    report = literal_rows(warehouse.spark, outcomes, _OUTCOME_SCHEMA)
+    return append_stamped(warehouse, RUN_LOG_TABLE, report, run_time)

@@ -5,7 +5,7 @@ totals, of which even the busiest cardholder or terminal has one per day, so no
 all the transactions of a key. `windows` maps the suffix of a feature to its number of days.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +23,8 @@ from curbside.scratch import materialize
 WINDOWS: Mapping[int, int] = {1: 1, 7: 7, 30: 30}
 # Fraud is reported late, so a transaction may only see labels from before this many days.
 LABEL_DELAY_DAYS = 7
+_CUSTOMER_DAY = ["customer_id", "day"]
+_PAYMENT_TOTALS = {"payments": "1", "positive": "if(tx_amount > 0, 1, 0)", "amount": "tx_amount"}
 
 
 def with_day(transactions: DataFrame) -> DataFrame:
@@ -65,43 +67,60 @@ def spending_columns(suffix: int, count: Column, total: Column) -> dict[str, Col
     }
 
 
-def spending_by_moment(transactions: DataFrame, windows: Mapping[int, int] = WINDOWS) -> DataFrame:
-    """A cardholder's spending features as of each distinct time, with its number of `payments`.
+def with_spending(transactions: DataFrame, windows: Mapping[int, int] = WINDOWS) -> DataFrame:
+    """Add the cardholder's spending as of each transaction; null without a cardholder or time.
 
     Earlier days count only payments above 0, while the current day counts all, ties included.
     """
-    dated = with_day(transactions.dropna(subset=["customer_id", "tx_datetime"]))
-    customer_day = ["customer_id", "day"]
-    in_day = SplitWindow.fit(dated, customer_day, ["tx_datetime"])
-    dated = in_day.gathered(dated)
-    moments = dated.groupBy(*customer_day, "tx_datetime").agg(
-        F.count("*").alias("payments"), F.sum("tx_amount").alias("amount")
-    )
-    so_far = {"count_today": "payments", "sum_today": "amount"}
-    today = in_day.with_columns(
-        moments, {name: in_day.running_sum(column) for name, column in so_far.items()}
-    )
-    daily = dated.groupBy(*customer_day).agg(
-        F.expr("count_if(tx_amount > 0) AS count"), F.sum("tx_amount").alias("sum")
-    )
-    earlier = _trailing_sums(daily, "customer_id", ["count", "sum"], windows, skip_days=0)
-    features = {}
-    for suffix in windows:
-        count, total = F.expr(f"count_{suffix} + count_today"), F.expr(f"sum_{suffix} + sum_today")
-        features |= spending_columns(suffix, count, total)
-    joined = today.join(earlier, customer_day)
-    return joined.select("customer_id", "tx_datetime", "payments", *aliased(features))
+    is_placed = F.expr("customer_id IS NOT NULL AND tx_datetime IS NOT NULL")
+    payments = _as_payments(transactions.where(is_placed))
+    in_day = SplitWindow.fit(payments, _CUSTOMER_DAY, ["tx_datetime"])
+    featured = _with_spending(in_day.gathered(payments), in_day, windows, transactions.columns)
+    return featured.unionByName(transactions.where(~is_placed), allowMissingColumns=True)
 
 
 def customer_features(
     customer_transactions: DataFrame, windows: Mapping[int, int] = WINDOWS
 ) -> DataFrame:
-    """Count, total and average of the cardholder's spending as of each transaction."""
-    moments = spending_by_moment(customer_transactions, windows)
-    per_transaction = repeat_rows(moments, "payments").drop("payments")
+    """Count, total and average of the cardholder's spending as of each transaction.
+
+    Transactions at the same moment have the same features, so each moment is computed once.
+    """
+    payments = _as_payments(customer_transactions.dropna(subset=["customer_id", "tx_datetime"]))
+    in_day = SplitWindow.fit(payments, _CUSTOMER_DAY, ["tx_datetime"])
+    totals = (F.sum(name).alias(name) for name in _PAYMENT_TOTALS)
+    moments = in_day.gathered(payments).groupBy(*_CUSTOMER_DAY, "tx_datetime").agg(*totals)
+    featured = _with_spending(moments, in_day, windows, ["customer_id", "tx_datetime", "payments"])
+    per_transaction = repeat_rows(featured, "payments").drop("payments")
     return per_transaction.withColumnRenamed("tx_datetime", "event_timestamp")
 
 
+def _as_payments(transactions: DataFrame) -> DataFrame:
+    totals = {name: F.expr(sql) for name, sql in _PAYMENT_TOTALS.items()}
+    return with_day(transactions).withColumns(totals)
+
+
+def _with_spending(
+    payments: DataFrame, in_day: SplitWindow, windows: Mapping[int, int], carried: Sequence[str]
+) -> DataFrame:
+    """A cardholder's day that the window had to split stays split in the join after it."""
+    so_far = {
+        "count_today": in_day.running_sum_with_ties("payments"),
+        "sum_today": in_day.running_sum_with_ties("amount"),
+    }
+    daily = payments.groupBy(*_CUSTOMER_DAY).agg(
+        F.sum("positive").alias("count"), F.sum("amount").alias("sum")
+    )
+    earlier = _trailing_sums(daily, "customer_id", ["count", "sum"], windows, skip_days=0)
+    features = {}
+    for suffix in windows:
+        count, total = F.expr(f"count_{suffix} + count_today"), F.expr(f"sum_{suffix} + sum_today")
+        features |= spending_columns(suffix, count, total)
+    today = in_day.with_columns(payments, so_far)
+    joined = salted_join(today, earlier, _CUSTOMER_DAY, hot_left=in_day.hot)
+    return joined.select(*carried, *aliased(features))
+
+
 def delayed_labels(
     transactions: DataFrame,
     entity: str,
@@ -124,6 +143,19 @@ def delayed_labels(
     return _trailing_sums(daily, entity, ["labelled", "frauds"], windows, delay_days)
 
 
+def with_terminal_labels(
+    rows: DataFrame,
+    transactions: DataFrame,
+    windows: Mapping[int, int] = WINDOWS,
+    delay_days: int = LABEL_DELAY_DAYS,
+) -> DataFrame:
+    """Add the `delayed_labels` of each row's terminal and day, splitting the busiest of those."""
+    known = delayed_labels(transactions, "terminal_id", windows, delay_days)
+    terminal_day = ["terminal_id", "day"]
+    busiest = find_hot_keys(with_day(transactions), terminal_day)
+    return salted_join(with_day(rows), known, terminal_day, "left", hot_left=busiest)
+
+
 def with_terminal_features(
     rows: DataFrame,
     transactions: DataFrame,
@@ -135,7 +167,6 @@ def with_terminal_features(
     The volume is unknown on the table's very first day. The rate is 0 until the terminal has a
     labelled transaction on the current day.
     """
-    known = delayed_labels(transactions, "terminal_id", windows, delay_days)
     has_past = named("day") > with_day(transactions).agg(F.min("day")).scalar()
     features = {}
     for suffix in windows:
@@ -145,9 +176,7 @@ def with_terminal_features(
                      THEN frauds_{suffix} / labelled_{suffix}
                      WHEN terminal_id IS NOT NULL THEN 0D END"""
         )
-    terminal_day = ["terminal_id", "day"]
-    busiest = find_hot_keys(with_day(transactions), terminal_day)
-    joined = salted_join(with_day(rows), known, terminal_day, "left", hot_left=busiest)
+    joined = with_terminal_labels(rows, transactions, windows, delay_days)
     return joined.select(*rows.columns, *aliased(features))
 
 
@@ -173,9 +202,7 @@ def distinct_transactions(customer_transactions: DataFrame) -> DataFrame:
 def fraud_feature_table(customer_transactions: DataFrame) -> DataFrame:
     """One labelled row per transaction with its time, cardholder and terminal features."""
     transactions = distinct_transactions(customer_transactions)
-    spending = spending_by_moment(transactions)
-    with_spending = transactions.join(spending, ["customer_id", "tx_datetime"], "left")
-    return with_terminal_features(with_spending, transactions).select(
+    return with_terminal_features(with_spending(transactions), transactions).select(
         "transaction_id",
         F.expr("tx_datetime AS event_timestamp"),
         "tx_amount",

@@ -13,10 +13,9 @@ from curbside.functions.columns import named
 from curbside.functions.times import wall_clock
 from curbside.models.features import (
     LABEL_DELAY_DAYS,
-    delayed_labels,
     distinct_transactions,
-    spending_by_moment,
-    with_day,
+    with_spending,
+    with_terminal_labels,
 )
 from curbside.scratch import materialize
 
@@ -43,14 +42,10 @@ class FraudScores:
 def model_inputs(customer_transactions: DataFrame) -> DataFrame:
     """Each transaction with `predictors` that use nothing later than it and no recent label."""
     transactions = distinct_transactions(customer_transactions)
-    spending = spending_by_moment(transactions, {30: 30})
-    terminals = delayed_labels(transactions, "terminal_id", {7: 7})
+    featured = with_terminal_labels(with_spending(transactions, {30: 30}), transactions, {7: 7})
     known = ", ".join(f"coalesce(nanvl({sql}, NULL), 0)" for sql in PREDICTORS.values())
-    return (
-        with_day(transactions)
-        .join(spending, ["customer_id", "tx_datetime"], "left")
-        .join(terminals, ["terminal_id", "day"], "left")
-        .selectExpr("transaction_id", "tx_datetime", "tx_fraud", f"array({known}) AS predictors")
+    return featured.selectExpr(
+        "transaction_id", "tx_datetime", "tx_fraud", f"array({known}) AS predictors"
     )
 
 

@@ -3,78 +3,71 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.arithmetic import or_zero
 from curbside.functions.columns import named
 from curbside.functions.dates import date_of
-from curbside.functions.keys import id_bucket
 from curbside.functions.times import in_range, time_add, time_trunc, wall_clock
 from curbside.models.marts import at_known_locations
 from curbside.operators.dedupe import latest_per_key
-from curbside.operators.joins import broadcast_if_small
+from curbside.operators.joins import BatchKeys
 from curbside.scratch import materialize
-from curbside.sources.changes import merge_rows, upsert
-from curbside.sources.tables import Progress, Table, Warehouse
+from curbside.sources.changes import merge_rows
+from curbside.sources.keyed import KeyedTable
+from curbside.sources.tables import Progress, Warehouse
 
 ORDER_KEY = ["order_id"]
 
 
-def order_table(warehouse: Warehouse, name: str) -> Table:
-    """A table with one row per order, partitioned so that recent orders lie together."""
-    return warehouse.table(name, partition_by=id_bucket("order_id"))
+def order_table(warehouse: Warehouse, name: str) -> KeyedTable:
+    """A table with one current row per order."""
+    return KeyedTable(warehouse.table(name), ORDER_KEY)
 
 
-def merge_monthly_loads(target: Table, orders: DataFrame, version: Sequence[str]) -> DataFrame:
+def merge_monthly_loads(target: KeyedTable, orders: DataFrame, version: Sequence[str]) -> DataFrame:
     """Upsert orders one month of `loaded_at` at a time, oldest first, and return the target.
 
     A restart goes on from the last month that was merged, which may have grown since.
     """
-    if merged_up_to := target.progress():
+    if merged_up_to := target.log.progress():
         orders = orders.where(named("loaded_at") >= wall_clock(F.lit(merged_up_to)))
     months = orders.select(time_trunc("month", "loaded_at")).distinct().collect()
     for (month,) in sorted(months):
         load = orders.where(in_range("loaded_at", month, time_add("month", 1, month)))
-        upsert(target, latest_per_key(load, ORDER_KEY, version), ORDER_KEY, month.isoformat())
+        target.upsert(latest_per_key(load, ORDER_KEY, version), month.isoformat())
     return target.read(if_missing=orders.schema)
 
 
 class OrderUpdate:
     """What newly arrived versions of orders do to a table of current versions.
 
-    Orders are ranked by the `version` columns, so it does not matter in which order, or how
-    often, versions arrive. Nothing is written until `commit`.
+    `replaced` holds the stored versions of the orders that arrived again, and `current` the
+    version that now counts of every order that arrived. Orders are ranked by the `version`
+    columns, so it does not matter in which order, or how often, versions arrive. Nothing is
+    written until `commit`.
     """
 
-    def __init__(self, table: Table, arrivals: DataFrame, version: Sequence[str]):
+    def __init__(self, table: KeyedTable, arrivals: DataFrame, version: Sequence[str]):
         self._table = table
-        self._touched = table.partitions_of(arrivals)
-        self._stored = table.read(self._touched, if_missing=arrivals.schema)
-        newest = latest_per_key(arrivals, ORDER_KEY, version)
-
-        def boxed(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(*ORDER_KEY, F.struct(*version).alias(name))
-
-        pairs = boxed(newest, "arrived").join(boxed(self._stored, "stored"), ORDER_KEY, "left")
-        self._pairs = materialize(pairs.withColumn("current", F.greatest("arrived", "stored")))
-        self._arrived_keys = broadcast_if_small(self._pairs.select(*ORDER_KEY))
-
-    def replaced(self) -> DataFrame:
-        """The stored versions of the orders that arrived again."""
-        return self._pairs.where("stored IS NOT NULL").select(*ORDER_KEY, "stored.*")
-
-    def current(self) -> DataFrame:
-        """The version that now counts, of every order that arrived."""
-        return self._pairs.select(*ORDER_KEY, "current.*")
-
-    def applied_to(self, stored: DataFrame) -> DataFrame:
-        """Stored rows as they are after the update."""
-        return merge_rows(stored, self.current(), ORDER_KEY, self._arrived_keys)
+        self.current = newest = materialize(latest_per_key(arrivals, ORDER_KEY, version))
+        self.replaced = newest.limit(0)
+        if table.log.exists():
+            self._arrived = BatchKeys.of(newest, ORDER_KEY)
+            self.replaced = materialize(table.lookup(self._arrived))
+            self.current = latest_per_key(newest.unionByName(self.replaced), ORDER_KEY, version)
+
+    def orders_where(self, condition: Column) -> DataFrame:
+        """The orders that meet a condition once the update is applied."""
+        arrived = self.current.where(condition)
+        if not self._table.log.exists():
+            return arrived
+        return merge_rows(self._table.where(condition), arrived, ORDER_KEY, self._arrived.keys)
 
     def commit(self, progress: Progress) -> None:
         """Store the current versions, together with how far the input has been read."""
-        self._table.replace_partitions(self.applied_to(self._stored), self._touched, progress)
+        self._table.upsert(self.current, progress)
 
 
 class DailyLocationSales:
@@ -94,33 +87,32 @@ class DailyLocationSales:
         """Take in the rows loaded since the last refresh, and before `until` if that is given.
 
         Only the days that those rows, or the versions they replace, fall on are rewritten. The
-        high-water mark moves last, so a refresh that stopped midway is simply done again.
+        high-water mark is the latest load that was really read. It moves last, so a refresh that
+        stopped midway is simply done again.
         """
         arrivals = order_header.select(*ORDER_KEY, *self.VERSION)
-        if read_up_to := self.orders.progress():
+        if read_up_to := self.orders.log.progress():
             arrivals = arrivals.where(named("loaded_at") >= wall_clock(F.lit(read_up_to)))
-        if until is None:
-            until = arrivals.agg(F.max("loaded_at")).first()[0]
-        else:
+        if until is not None:
             arrivals = arrivals.where(named("loaded_at") < wall_clock(until))
         update = OrderUpdate(self.orders, arrivals, self.VERSION)
-        days = self.sales.partitions_of(_dated(arrivals.unionByName(update.replaced())))
-        known = update.applied_to(self.orders.read(if_missing=arrivals.schema))
-        self.sales.replace_partitions(_daily_totals(_on_days(known, days), pos_location), days)
-        update.commit(max(until.isoformat() if until else "", read_up_to or "") or None)
-
-
-def _dated(orders: DataFrame) -> DataFrame:
-    return orders.where("order_ts IS NOT NULL").withColumn("order_date", date_of("order_ts"))
-
-
-def _on_days(orders: DataFrame, days: Sequence[str]) -> DataFrame:
-    """The orders of the listed dates. The range around them lets the scan skip older files."""
+        touched = update.current.unionByName(update.replaced)
+        dates = F.collect_set(date_of("order_ts").cast("string"))
+        latest_load, days = touched.agg(F.max("loaded_at"), dates).first()
+        if latest_load is None and self.sales.exists():
+            return
+        orders = update.orders_where(_on_days(days)).withColumn("order_date", date_of("order_ts"))
+        self.sales.replace_partitions(_daily_totals(orders, pos_location), days)
+        update.commit(latest_load and latest_load.isoformat())
+
+
+def _on_days(days: Sequence[str]) -> Column:
+    """Whether an order is of the listed dates. The range around them lets a scan skip files."""
     if not days:
-        return _dated(orders).limit(0)
+        return F.lit(False)
     span = in_range("order_ts", F.lit(min(days)), time_add("day", 1, F.lit(max(days))))
     listed = ", ".join(f"DATE '{day}'" for day in days)
-    return _dated(orders.where(span)).where(f"order_date IN ({listed})")
+    return span & F.expr(f"date(order_ts) IN ({listed})")
 
 
 def _daily_totals(orders: DataFrame, pos_location: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The three point-of-sale marts.
+"""The point-of-sale marts.
 
 They show the sources as delivered: nothing is deduplicated, so a repeated key multiplies rows.
 The checks and reconciliations are there to find such repeats.
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.arithmetic import MONEY, or_zero, parse_money
 from curbside.operators.joins import salted_join
-from curbside.operators.skew import find_hot_keys
+from curbside.operators.skew import find_each_hot_keys, find_hot_keys
 
 _MEMBER_DETAILS = (
     "first_name",
@@ -56,6 +56,7 @@ def orders_mart(
     after the lines. So the lines are shuffled once, and no dimension's text is shuffled at all.
     Both large joins are salted, for anonymous orders, house accounts and catering orders.
     """
+    hot_members, hot_orders = find_each_hot_keys(order_header, [["customer_id"], ["order_id"]])
     headers = order_header.select(
         "order_id", "truck_id", "order_ts", "location_id", "customer_id", *_ORDER_AMOUNTS
     )
@@ -64,7 +65,7 @@ def orders_mart(
         customer_loyalty.selectExpr("customer_id", "customer_id AS member_id", *_MEMBER_DETAILS),
         ["customer_id"],
         "left",
-        hot_left=find_hot_keys(order_header, ["customer_id"]),
+        hot_left=hot_members,
     )
     # Compressed, either fact table can look small enough to broadcast. Neither should be.
     lines = salted_join(
@@ -72,7 +73,7 @@ def orders_mart(
         orders,
         ["order_id"],
         hot_left=find_hot_keys(order_detail, ["order_id"]),
-        hot_right=find_hot_keys(order_header, ["order_id"]),
+        hot_right=hot_orders,
     )
     franchisees = franchise.selectExpr(
         "franchise_id", "first_name AS franchisee_first_name", "last_name AS franchisee_last_name"
@@ -152,3 +153,11 @@ def sales_metrics_by_location(
             F.expr("city || ' (Trucks: ' || truck_count || ')' AS location_description"),
         )
     )
+
+
+def orders_with_numeric_tax(order_header: DataFrame) -> DataFrame:
+    """The orders with their tax as a number. Any tax that is no number fails the whole build."""
+    text, tax = F.col("order_tax_amount"), parse_money("order_tax_amount")
+    refusal = F.raise_error(F.format_string("the tax '%s' is no number", text))
+    strict = F.when(text.isNotNull() & tax.isNull(), refusal).otherwise(tax)
+    return order_header.withColumn("order_tax_amount", strict)

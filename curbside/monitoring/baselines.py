@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,9 @@ def clipped_baselines(
     remain, until a pass removes nothing; `rounds` counts the passes that removed something.
 
     A series of up to `MAX_VALUES_IN_TASK` values takes all its passes in memory, after a single
-    shuffle. A longer one is never gathered: each of its passes is a distributed aggregate.
+    shuffle. A longer one is never gathered: each of its passes is a distributed aggregate. Both give
+    the same result. An infinity or NaN among other values makes the deviation NaN, and then
+    nothing is removed.
     """
     values = named(column).cast("double").alias("value")
     points = materialize(df.select(*series, values).where("value IS NOT NULL"))
@@ -50,23 +52,27 @@ def clipped_baselines(
 
 
 def _clip_in_tasks(points: DataFrame, series: Sequence[str], sensitivity: float) -> DataFrame:
-    decimals = SCORE_DECIMALS
+    scale = 10**SCORE_DECIMALS
 
     def clip(values: np.ndarray) -> tuple:
         for passes in count():
             if len(values) == 0:
                 return passes, 0, None, None
-            if values.min() == values.max():
+            if values.min() == values.max() or np.isnan(values).all():
                 return passes, len(values), values[0], 0.0 if len(values) > 1 else None
-            mean, stddev = values.mean(), values.std(ddof=1)
-            outliers = np.round(np.abs(values - mean) / stddev, decimals) > sensitivity
+            with np.errstate(all="ignore"):
+                mean, stddev = values.mean(), values.std(ddof=1)
+                scores = np.floor(np.abs(values - mean) / stddev * scale + 0.5) / scale
+            outliers = (scores > sensitivity) & (stddev > 0)
             if not outliers.any():
                 return passes, len(values), mean, stddev
             values = values[~outliers]
 
-    @F.pandas_udf("rounds int, kept_count bigint, mean double, stddev double")
-    def clip_each(value_lists: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([clip(values) for values in value_lists])
+    # Arrow, unlike pandas, keeps NaN and null apart.
+    @F.arrow_udf("rounds int, kept_count bigint, mean double, stddev double")
+    def clip_each(value_lists: pa.Array) -> pa.Array:
+        fields = {"rounds": "int32", "kept_count": "int64", "mean": "double", "stddev": "double"}
+        return pa.array([clip(each.values.to_numpy()) for each in value_lists], pa.struct(fields))
 
     return (
         points.groupBy(*series)
@@ -102,4 +108,8 @@ def _clip_by_aggregates(points: DataFrame, series: Sequence[str], sensitivity: f
     while not state.where(clips).isEmpty():
         advanced = state.withColumn("rounds", named("rounds") + clips.cast("int")).drop("size")
         state = describe(join_summary(points, advanced, series), survives, named("rounds"))
-    return state.drop("low", "high")
+    if_all_equal = {
+        "mean": F.expr("if(low = high, low, mean)"),
+        "stddev": F.expr("if(low = high AND kept_count > 1, 0, stddev)"),
+    }
+    return state.withColumns(if_all_equal).drop("low", "high")

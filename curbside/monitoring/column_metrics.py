@@ -4,7 +4,7 @@ import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
@@ -12,6 +12,11 @@ from curbside.functions.columns import quoted
 
 _NULLS = "count_if({column} IS NULL)"
 _ZEROS = "count_if({column} IS NULL OR {column} = 0)"
+# Rounding errors differ from bucket to bucket, and a series would score them as spread. So whole
+# numbers and decimals are summed exactly, and the average of equal values is that value.
+_SUM = "coalesce(double(try_sum({column})), sum(double({column})))"
+_AVERAGE = f"try_divide({_SUM}, count({{column}}))"
+_IS_CONSTANT = "min(double({column})) = max(double({column}))"
 _MISSING = (
     "count_if({column} IS NULL OR trim({column}) = ''"
     " OR octet_length({column}) = 4 AND lower({column}) = 'null')"
@@ -35,8 +40,8 @@ _AGGREGATES: dict[type[DataType], dict[str, str]] = {
     NumericType: {
         "min": "min(double({column}))",
         "max": "max(double({column}))",
-        "average": "avg(double({column}))",
-        "sum": "sum(double({column}))",
+        "average": f"if({_IS_CONSTANT}, min(double({{column}})), {_AVERAGE})",
+        "sum": _SUM,
         "standard_deviation": "stddev_samp({column})",
         "variance": "var_samp({column})",
         **_shares(_ZEROS, "zero"),
@@ -84,6 +89,13 @@ class Metric:
         object.__setattr__(self, "name", self.name or self.type)
         object.__setattr__(self, "dimensions", tuple(self.dimensions))
 
+    @property
+    def aggregate(self) -> str:
+        """The SQL of a column metric, or of the row count."""
+        if self.type == "row_count":
+            return "count(*)"
+        return COLUMN_METRICS[self.type].format(column=quoted(self.column))
+
 
 def metrics_for_columns(
     df: DataFrame,
@@ -116,15 +128,16 @@ def column_metrics(
     df: DataFrame, metrics: Sequence[Metric], group_by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and metric that has a value, all from one aggregate."""
-    values = ", ".join(
-        f"double({COLUMN_METRICS[metric.type].format(column=quoted(metric.column))})"
-        for metric in metrics
-    )
+    values = ", ".join(f"double({metric.aggregate})" for metric in metrics)
     labels = {
         "column_name": [metric.column for metric in metrics],
         "metric_name": [metric.name for metric in metrics],
         "metric_type": [metric.type for metric in metrics],
     }
+
+    def label(of_each_metric: list[str | None]) -> Column:
+        return F.get(F.lit(of_each_metric), "_metric").cast("string")
+
     return (
         df.groupBy(*group_by)
         .agg(F.expr(f"array({values}) AS _values"))
@@ -132,7 +145,7 @@ def column_metrics(
         .where("metric_value IS NOT NULL")
         .select(
             *group_by,
-            *(F.get(F.lit(each), "_metric").alias(name) for name, each in labels.items()),
+            *(label(each).alias(name) for name, each in labels.items()),
             "metric_value",
         )
     )

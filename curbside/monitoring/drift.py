@@ -7,7 +7,7 @@ upper case and types in lower case, and a column listed twice counts once.
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import named
@@ -20,10 +20,10 @@ from curbside.sources.tables import Table
 
 TABLE = "full_table_name"
 
-# The type names that make up each family. Any other type is a family of its own.
+# The listed types that meet a need for each family. Any other needed type must be listed as it is.
 TYPE_FAMILIES = {
     "numeric": "tinyint smallint short int bigint long float double decimal".split(),
-    "timestamp": ["date", "timestamp", "timestamp_ntz"],
+    "temporal": ["date", "timestamp", "timestamp_ntz"],
 }
 
 
@@ -148,11 +148,9 @@ def changes_from_baseline(
     return changes if fail_on_added else changes.where("change_type != 'column_added'")
 
 
-def type_family(data_type: Column) -> Column:
-    """The family of a type, such as 'numeric' for 'decimal(38,4)'."""
-    bare = F.substring_index(data_type, "(", 1)
-    families = (F.when(bare.isin(*names), family) for family, names in TYPE_FAMILIES.items())
-    return F.coalesce(*families, bare)
+def without_parameters(columns: DataFrame) -> DataFrame:
+    """The `table_columns` with bare types, such as 'decimal' for 'decimal(38,4)'."""
+    return columns.withColumn("data_type", F.substring_index("data_type", "(", 1))
 
 
 def unmet_needs(columns: DataFrame, needs: DataFrame) -> DataFrame:
@@ -160,10 +158,15 @@ def unmet_needs(columns: DataFrame, needs: DataFrame) -> DataFrame:
 
     A need has a table, a `column_name`, and a `needed_type` that is a type, a family or null. The
     result adds the listed `data_type` and an `error`. Tables without a listing are not judged.
+    Types are compared as listed; pass the columns `without_parameters` to ignore sizes.
     """
     listed = columns.selectExpr(TABLE, "column_name", "data_type", "true AS _is_listed")
     checkable = join_summary(needs, columns.select(TABLE).distinct(), [TABLE], "left_semi")
-    is_other_type = type_family(named("data_type")) != type_family(named("needed_type"))
+    outside_families = (
+        F.when(named("needed_type") == family, ~named("data_type").isin(*types))
+        for family, types in TYPE_FAMILIES.items()
+    )
+    is_other_type = F.coalesce(*outside_families, F.expr("data_type != needed_type"))
     error = F.when(F.isnull("_is_listed"), "missing").when(is_other_type, "wrong_type")
     return (
         join_summary(checkable, listed, [TABLE, "column_name"], "left")

@@ -65,22 +65,23 @@ def measure(
     vanished altogether still be counted, as 0.
     """
     rows = df.where(monitor.where) if monitor.where else df
-    parts, by_dimensions = [], {}
+    is_whole, parts, by_dimensions = isinstance(buckets, WholeTable), [], {}
     for metric in metrics:
-        if metric.column:
+        if metric.column or (is_whole and metric.type == "row_count" and not metric.dimensions):
             by_dimensions.setdefault(metric.dimensions, []).append(metric)
         else:
-            values = _table_metric(rows, metric, buckets, earlier)
+            values = _table_metric(rows, metric, monitor, buckets, earlier)
             labels = {"metric_name": F.lit(metric.name), "metric_type": F.lit(metric.type)}
             parts.append((metric, values.withColumns(labels)))
     for dimensions, group in by_dimensions.items():
-        keys = ["_bucket", "dimension_value"]
+        # Without keys, the aggregate also has a row for an empty table.
+        keys = [] if is_whole and not dimensions else ["_bucket", "dimension_value"]
         parts.append((group[0], column_metrics(_placed(rows, buckets, dimensions), group, keys)))
     return stack(_as_history(part, metric, monitor, buckets, run_time) for metric, part in parts)
 
 
 def _table_metric(
-    rows: DataFrame, metric: Metric, buckets: Buckets, earlier: DataFrame | None
+    rows: DataFrame, metric: Metric, monitor: Monitor, buckets: Buckets, earlier: DataFrame | None
 ) -> DataFrame:
     if metric.type == "freshness":
         return freshness_metric(rows, buckets)
@@ -88,7 +89,7 @@ def _table_metric(
         return event_freshness_metric(rows, buckets, metric.event_time)
     if metric.dimensions:
         own = None if earlier is None else earlier.where(named("metric_name") == metric.name)
-        return dimension_metric(rows, buckets, metric.dimensions, own)
+        return dimension_metric(rows, buckets, metric.dimensions, own, monitor.zeros_for == "seen")
     return row_count_metric(rows, buckets)
 
 
@@ -100,19 +101,32 @@ def row_count_metric(df: DataFrame, buckets: Buckets) -> DataFrame:
 
 
 def dimension_metric(
-    df: DataFrame, buckets: Buckets, dimensions: Sequence[str], earlier: DataFrame | None = None
+    df: DataFrame,
+    buckets: Buckets,
+    dimensions: Sequence[str],
+    earlier: DataFrame | None = None,
+    fill_new_values: bool = True,
 ) -> DataFrame:
-    """The rows in each bucket per `dimension_value`, with 0 in a value's gaps once it appears."""
+    """The rows in each bucket per `dimension_value`, with 0 in a value's gaps once it appears.
+
+    Without `fill_new_values`, only an appearance in the `earlier` measurements counts for that.
+    """
     marked = _placed(df, buckets, dimensions).selectExpr(
         "dimension_value", "_bucket", "true AS is_row"
     )
+    last = F.lit(buckets.count - 1)
     if earlier is not None:
-        first_bucket = F.greatest(buckets.number_of("bucket_start"), F.lit(0)).alias("_bucket")
-        known = earlier.where("metric_value > 0").select("dimension_value", first_bucket)
-        marked = stack([marked, known])
+        first = F.greatest(F.min(buckets.number_of("bucket_start")), F.lit(0)).alias("first")
+        known = earlier.where("metric_value > 0").groupBy("dimension_value").agg(first)
+        expected = known.where(named("first") <= last).select(
+            "dimension_value", F.explode(F.sequence("first", last)).alias("_bucket")
+        )
+        marked = stack([marked, expected])
     rows = F.count("is_row").alias("metric_value")
     counts = marked.groupBy("dimension_value", "_bucket").agg(rows)
-    return fill_with_zeros(counts, ["dimension_value"], "_bucket", last=F.lit(buckets.count - 1))
+    if not fill_new_values:
+        return counts
+    return fill_with_zeros(counts, ["dimension_value"], "_bucket", last=last)
 
 
 def freshness_metric(df: DataFrame, buckets: Buckets) -> DataFrame:

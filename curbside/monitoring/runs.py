@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import any_of, named
@@ -21,11 +21,29 @@ from curbside.monitoring.scoring import (
 from curbside.monitoring.settings import Monitor
 from curbside.quality.results import record_results
 from curbside.scratch import materialize
-from curbside.sources.tables import Warehouse
+from curbside.sources.tables import Table, Warehouse
 
 HISTORY_TABLE = "monitor_metrics"
 
 
+def history_table(warehouse: Warehouse) -> Table:
+    """The measurements of all monitors, partitioned so that each reads only its own table's."""
+    return warehouse.table(HISTORY_TABLE, partition_by=named("full_table_name"))
+
+
+def is_own_series(monitor: Monitor, metrics: Sequence[Metric]) -> Column:
+    """Whether a row of the history is one of these metrics, as this monitor measures them."""
+    wanted = {}
+    for metric in metrics:
+        label = f"{metric.column or ''}/{metric.name}"
+        wanted.setdefault(metric_properties(monitor, metric), []).append(label)
+    own_label = F.expr("concat(coalesce(column_name, ''), '/', metric_name)")
+    return (named("full_table_name") == monitor.table_name) & any_of(
+        (named("metric_properties") == properties) & own_label.isin(labels)
+        for properties, labels in wanted.items()
+    )
+
+
 def record_anomaly_results(
     warehouse: Warehouse, results: DataFrame, run_time: datetime
 ) -> DataFrame:
@@ -62,7 +80,7 @@ class MonitorRun:
         rule = self.monitor.rule
         scores = materialize(anomaly_scores(self._stored(metrics), rule))
         latest = scores.agg(F.max("bucket_end")).first()[0]
-        flagged = flag_anomalies(scores, rule, latest).where(report_if)
+        flagged = flag_anomalies(scores, rule, latest or self.run_time).where(report_if)
         record_anomaly_results(self.warehouse, anomaly_results(flagged, rule), self.run_time)
         return flagged
 
@@ -116,12 +134,14 @@ class MonitorRun:
     def _measure_and_store(self, df: DataFrame, metrics: Sequence[Metric]) -> None:
         if not metrics:
             raise ValueError("there is no metric to measure")
-        history = self.warehouse.table(HISTORY_TABLE)
+        history = history_table(self.warehouse)
         buckets, earlier = self._buckets(), None
         if history.exists():
             earlier = self._stored(metrics)
             if self.monitor.incremental and isinstance(buckets, TimeBuckets):
                 buckets = buckets.skipping(self._settled(buckets, earlier, len(metrics)))
+            if self.monitor.zeros_for == "stored":
+                earlier = self._series(metrics).where(named("updated_at") < wall_clock(self.run_time))
         history.append(measure(df, metrics, self.monitor, buckets, self.run_time, earlier))
 
     def _settled(self, buckets: TimeBuckets, stored: DataFrame, metric_count: int) -> int:
@@ -137,22 +157,18 @@ class MonitorRun:
     def _buckets(self) -> Buckets:
         return training_buckets(self.monitor, self.run_time)
 
-    def _stored(self, metrics: Sequence[Metric]) -> DataFrame:
-        """Every stored computation of these metrics' series within the training period."""
-        monitor, buckets = self.monitor, self._buckets()
-        wanted = {}
-        for metric in metrics:
-            label = f"{metric.column or ''}/{metric.name}"
-            wanted.setdefault(metric_properties(monitor, metric), []).append(label)
-        own_label = F.expr("concat(coalesce(column_name, ''), '/', metric_name)")
-        own_series = any_of(
-            (named("metric_properties") == properties) & own_label.isin(labels)
-            for properties, labels in wanted.items()
-        )
-        stored = self.warehouse.table(HISTORY_TABLE).read(if_missing=HISTORY_SCHEMA)
-        stored = stored.where((named("full_table_name") == monitor.table_name) & own_series)
+    def _series(self, metrics: Sequence[Metric]) -> DataFrame:
+        """Every computation of these metrics that was stored by this run or an earlier one."""
+        monitor, computed_at = self.monitor, named("updated_at")
+        stored = history_table(self.warehouse).read([monitor.table_name], HISTORY_SCHEMA)
         if monitor.rebuilt_at:
-            stored = stored.where(named("updated_at") > wall_clock(monitor.rebuilt_at))
+            stored = stored.where(computed_at > wall_clock(monitor.rebuilt_at))
+        so_far = stored.where(computed_at <= wall_clock(self.run_time))
+        return so_far.where(is_own_series(monitor, metrics))
+
+    def _stored(self, metrics: Sequence[Metric]) -> DataFrame:
+        """Those of them that lie within the training period."""
+        monitor, buckets, stored = self.monitor, self._buckets(), self._series(metrics)
         since = datetime.combine(buckets.end - timedelta(days=monitor.training_days), time())
         if isinstance(buckets, TimeBuckets):
             # Buckets of several units start from the training period, which moves between runs.

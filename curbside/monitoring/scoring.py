@@ -1,27 +1,20 @@
 """From measured values to scores, verdicts and one result per metric."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import ColumnLike, all_of, any_of, is_true, named
 from curbside.functions.scores import z_score
-from curbside.functions.times import season, time_add
+from curbside.functions.times import SECONDS_PER_UNIT, TimeLike, season, time_add, to_unixtimestamp
 from curbside.monitoring.metrics import SERIES
-from curbside.monitoring.settings import AnomalyRule
+from curbside.monitoring.settings import AnomalyRule, Period
 from curbside.operators.dedupe import latest_per_key
-from curbside.operators.windows import SplitWindow
+from curbside.operators.windows import SplitWindow, frame_stats
 from curbside.quality.suite import verdict
 
 RESULT_KEY = ("full_table_name", "column_name", "metric_name")
 # The metrics whose expected range may reach below 0.
 SIGNED_METRICS = ("min", "max", "average", "standard_deviation", "variance", "sum")
-# Floating-point sums of the same data differ in their last digits, which must not count as spread.
-_IS_ONLY_NOISE = (
-    "metric_type IN ('average', 'standard_deviation', 'variance', 'sum')"
-    " AND _stats.stddev < 1e-12 * abs(_stats.mean)"
-)
 
 
 def current_metrics(history: DataFrame) -> DataFrame:
@@ -54,7 +47,29 @@ def anomaly_scores(
             "series_end": series.group_max("bucket_end"),
         },
     )
-    mean, stddev = F.expr("_stats.mean"), F.expr(f"if({_IS_ONLY_NOISE}, 0, _stats.stddev)")
+    return _scored(trained, rule)
+
+
+def trailing_scores(
+    history: DataFrame, training_period: Period, rule: AnomalyRule = AnomalyRule()
+) -> DataFrame:
+    """Like `anomaly_scores`, but each value trains only on the period that ends with it.
+
+    This is for series with one value per run, which are short enough for a plain window.
+    """
+    in_order = Window.partitionBy(*SERIES).orderBy(to_unixtimestamp("bucket_end"))
+    reach = training_period.whole_days * SECONDS_PER_UNIT["day"] - 1
+    points = _without_excluded(current_metrics(history).where("metric_value IS NOT NULL"), rule)
+    training = {
+        "_stats": frame_stats("metric_value", in_order.rangeBetween(-reach, 0)),
+        "_stats_before": frame_stats("metric_value", in_order.rangeBetween(-reach, -1)),
+        "previous_value": F.lag("metric_value").over(in_order),
+    }
+    return _scored(points.withColumns(training), rule)
+
+
+def _scored(trained: DataFrame, rule: AnomalyRule) -> DataFrame:
+    mean, stddev = F.expr("_stats.mean"), F.expr("_stats.stddev")
     low, high = _expected_range("_stats", rule)
     previous_low, previous_high = _expected_range("_stats_before", rule)
     return trained.withColumns(
@@ -93,15 +108,15 @@ def _expected_range(stats: str, rule: AnomalyRule) -> tuple[Column, Column]:
 
 
 def flag_anomalies(
-    scores: DataFrame, rule: AnomalyRule = AnomalyRule(), latest: datetime | None = None
+    scores: DataFrame, rule: AnomalyRule = AnomalyRule(), latest: TimeLike = "series_end"
 ) -> DataFrame:
     """Add `is_anomalous`, and the range from `min_value` to `max_value` to draw around a value.
 
-    Only recent values are flagged: those within the detection period of `latest`, or else of the
+    Only recent values are flagged: those within the detection period of `latest`, by default the
     latest bucket of their own series. An anomaly has already widened its own range, so it is
     shown with the range of the value before it.
     """
-    since = time_add("day", -rule.detection_period.whole_days, latest or "series_end")
+    since = time_add("day", -rule.detection_period.whole_days, latest)
     is_wrong = _is_outlier(rule) & _is_large_change(rule)
     if rule.fail_on_zero:
         is_wrong |= F.expr("metric_value = 0 AND anomaly_score IS NOT NULL")

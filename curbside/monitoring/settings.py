@@ -74,6 +74,8 @@ class Monitor:
     detection_delay: how long to wait for late rows before a bucket is measured.
     incremental: measure only missing and recent buckets. Turn it off if old rows can change.
     rebuilt_at: when the table was last rebuilt in full; earlier measurements are ignored.
+    zeros_for: which dimension values count as 0 in a bucket without rows: those 'seen' within the
+        training period, this run included, or those 'stored' by any earlier run, however old.
 
     Changing the timestamp column, the bucket or the condition starts new series.
     """
@@ -87,8 +89,11 @@ class Monitor:
     incremental: bool = True
     rebuilt_at: datetime | None = None
     rule: AnomalyRule = AnomalyRule()
+    zeros_for: str = "seen"
 
     def __post_init__(self):
+        if self.zeros_for not in ("seen", "stored"):
+            raise ValueError(f"zeros_for must be 'seen' or 'stored', not {self.zeros_for!r}")
         if (seasonality := self.rule.seasonality) is None:
             return
         needed, _ = _SEASONALITIES[seasonality]

@@ -1,12 +1,13 @@
 """Joins that stay parallel when one key, or null, holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
-from curbside.functions.columns import all_of, named, quoted
+from curbside.functions.columns import all_of, as_value, named, quoted
 from curbside.operators.skew import HotKeys, shuffle_partitions
 from curbside.scratch import materialize
 
@@ -84,3 +85,25 @@ def _row_bytes(schema: StructType, parent: str = "") -> str:
 def as_lookup(summary: DataFrame) -> DataFrame:
     """Compute a summary ahead of its join, so that the rows are not shuffled if it is small."""
     return broadcast_if_small(materialize(summary))
+
+
+@dataclass(frozen=True, eq=False)
+class BatchKeys:
+    """The keys of a batch, for picking their rows out of a far larger table."""
+
+    keys: DataFrame
+    in_range: Column
+
+    @classmethod
+    def of(cls, batch: DataFrame, key: Sequence[str]) -> "BatchKeys":
+        """Measure the keys of a materialized batch, and the range of their first column."""
+        keys, first = batch.select(*key), named(key[0])
+        size = F.expr(f"sum({_row_bytes(keys.schema)})")
+        size, low, high = keys.agg(size, F.min(first), F.max(first)).first()
+        keys = F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
+        return cls(keys, first.between(as_value(low), as_value(high)))
+
+    def restrict(self, table: DataFrame) -> DataFrame:
+        """The table's rows with these keys. Their range reaches the scan."""
+        found = table.where(self.in_range).join(self.keys, self.keys.columns, "left_semi")
+        return found.select(*map(named, table.columns))

@@ -64,27 +64,42 @@ def find_hot_keys(
     That is two scans of the key columns. Pass rows from before any join or aggregation, so that
     the scans repeat no shuffle.
     """
+    return find_each_hot_keys(df, [keys], sort_key)[0]
+
+
+def find_each_hot_keys(
+    df: DataFrame, groupings: Sequence[Sequence[str]], sort_key: Column | None = None
+) -> list[HotKeys | None]:
+    """The same for several groupings of one frame, from the same two scans."""
     total = df.count()
     wanted = shuffle_partitions(df) * _SLICES_PER_PARTITION
     slices = min(wanted, MAX_SLICES, total // MIN_SLICE_ROWS)
     if slices < _SLICES_PER_PARTITION:
-        return None
+        return [None] * len(groupings)
     stride = min(_POINTS_PER_SLICE, total // slices)
-    # The cast makes a key hash alike in another frame that stores it under another type.
-    typed = (named(key.name).try_cast(key.dataType) for key in df.select(*map(named, keys)).schema)
-    group = F.xxhash64(F.lit(0), *typed)
     within_group = F.lit(0) if sort_key is None else sort_key
-    position = F.struct(group.alias("group"), within_group.alias("key"))
-    spaced = (
-        df.sample(stride * slices / total, seed=0)
-        .agg(F.sort_array(F.collect_list(position)).alias("points"))
-        .selectExpr(f"filter(points, (point, i) -> i % {stride} = {stride // 2}) AS cuts")
+    groups = [_group_hash(df, keys) for keys in groupings]
+    positions = [F.struct(group.alias("group"), within_group.alias("key")) for group in groups]
+    points = (F.sort_array(F.collect_list(position)) for position in positions)
+    spaced = df.sample(stride * slices / total, seed=0).agg(
+        F.array(*(F.filter(each, lambda _, i: i % stride == stride // 2) for each in points))
+        .alias("cuts")
     )
-    candidates = json.loads(spaced.select(F.to_json("cuts")).first()[0])
-    sizes = Counter(cut["group"] for cut in candidates)
-    cuts = [cut for cut in candidates if sizes[cut["group"]] >= _SLICES_PER_PARTITION]
-    if not cuts:
-        return None
-    is_hot = group.isin(*{cut["group"] for cut in cuts})
-    cuts_type = spaced.schema["cuts"].dataType.toNullable()
-    return HotKeys(is_hot, position.cast(cuts_type.elementType), cuts, cuts_type)
+    cuts_type = spaced.schema["cuts"].dataType.elementType.toNullable()
+
+    def hot_keys(group: Column, position: Column, candidates: list[dict]) -> HotKeys | None:
+        sizes = Counter(cut["group"] for cut in candidates)
+        cuts = [cut for cut in candidates if sizes[cut["group"]] >= _SLICES_PER_PARTITION]
+        if not cuts:
+            return None
+        is_hot = group.isin(*{cut["group"] for cut in cuts})
+        return HotKeys(is_hot, position.cast(cuts_type.elementType), cuts, cuts_type)
+
+    sampled = json.loads(spaced.select(F.to_json("cuts")).first()[0])
+    return list(map(hot_keys, groups, positions, sampled))
+
+
+def _group_hash(df: DataFrame, keys: Sequence[str]) -> Column:
+    # The cast makes a key hash alike in another frame that stores it under another type.
+    typed = (named(key.name).try_cast(key.dataType) for key in df.select(*map(named, keys)).schema)
+    return F.xxhash64(F.lit(0), *typed)

@@ -13,7 +13,7 @@ that tie in the order stay in one slice, so count or drop copies first.
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -108,6 +108,13 @@ class SplitWindow:
         """The sum up to and including the row; null until there is a value."""
         return _aggregated(F.sum, operator.add, value, _SO_FAR, _BEFORE)
 
+    def running_sum_with_ties(self, value: ColumnLike) -> Measure:
+        """The sum up to and including the row, and all rows that tie with it in the order."""
+        total = F.sum(as_column(value))
+        return replace(
+            self.running_sum(value), in_slice=lambda rows: total.over(rows.rangeBetween(*_SO_FAR))
+        )
+
     def row_number(self) -> Measure:
         """The row's position in its group, from 1, as a bigint."""
         return self.running_sum(F.lit(1))
@@ -172,6 +179,11 @@ class SplitWindow:
         return Window.partitionBy(*keys).orderBy(*(direction(as_column(key)) for key in order_by))
 
 
+def frame_stats(value: ColumnLike, frame: WindowSpec) -> Column:
+    """The struct of `SplitWindow.running_stats` over any frame of a plain window."""
+    return _stats(_moments(as_column(value).cast("double"), frame))
+
+
 def _sort_key(order_by: Sequence[ColumnLike]) -> Column:
     return F.struct(*(as_column(key).alias(f"key{number}") for number, key in enumerate(order_by)))
 

@@ -23,8 +23,10 @@ WITH latest AS (
     )
 ), summary AS (
     SELECT full_table_name, column_name, metric_name, count(anomaly_score) AS scored_points,
-           count(*) FILTER (abs(anomaly_score) > 3 AND bucket_end > newest - INTERVAL 2 DAY)
-               AS failures,
+           count(*) FILTER (
+               bucket_end > newest - INTERVAL 2 DAY AND (anomaly_score > 3 OR anomaly_score < -3
+                   AND metric_name NOT IN ('freshness', 'event_freshness'))
+           ) AS failures,
            last(scored ORDER BY bucket_end, id) FILTER (anomaly_score IS NOT NULL) AS point
     FROM scored
     GROUP BY ALL

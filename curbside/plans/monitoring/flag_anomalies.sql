@@ -29,14 +29,14 @@ WITH latest AS (
 )
 SELECT id, full_table_name, dimension_value, bucket_end, metric_value, anomaly_score,
        anomaly_score IS NOT NULL
-           AND bucket_end > max(bucket_end) OVER series - INTERVAL 2 DAY
+           AND bucket_end > max(bucket_end) OVER monitor - INTERVAL 2 DAY
            AND (metric_value = 0 OR abs(anomaly_score) > 3
                 AND (metric_value > 1.2 * training_avg OR metric_value < 0.8 * training_avg))
            AS is_anomalous,
        if(is_anomalous, lag(low) OVER (series ORDER BY bucket_end, id), low) AS min_value,
        if(is_anomalous, lag(high) OVER (series ORDER BY bucket_end, id), high) AS max_value
 FROM ranged
-WINDOW series AS (
+WINDOW monitor AS (PARTITION BY full_table_name, metric_properties), series AS (
     PARTITION BY full_table_name, column_name, metric_name, dimension, dimension_value,
                  metric_properties
 )

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbside.functions.columns import named
 from curbside.functions.times import wall_clock
@@ -12,7 +13,9 @@ from curbside.monitoring.baselines import clipped_baselines
 from curbside.monitoring.metrics import SERIES
 from curbside.monitoring.runs import record_anomaly_results
 from curbside.monitoring.settings import AnomalyRule
+from curbside.operators.joins import as_lookup, join_summary
 from curbside.plans.defaults import RUN_TIME
+from curbside.scratch import materialize
 from curbside.sources.catalog import read_source
 from curbside.sources.tables import Warehouse
 
@@ -46,10 +49,15 @@ def history_anomaly_scores(
 
 
 def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every stored row count, ignoring changes under 20% and always failing on zero."""
+    """Judge every stored row count, ignoring changes under 20% and always failing on zero.
+
+    Only the last two days of each monitor count, so a series that has stopped raises nothing.
+    """
     rule = AnomalyRule(spike_percent=20, drop_percent=20, fail_on_zero=True)
     scores = scoring.anomaly_scores(_history(spark, data_dir), rule, "metric_type = 'row_count'")
-    return scoring.flag_anomalies(scores, rule).select(
+    scores, monitor = materialize(scores), ["full_table_name", "metric_properties"]
+    ends = as_lookup(scores.groupBy(*monitor).agg(F.max("bucket_end").alias("monitor_end")))
+    return scoring.flag_anomalies(join_summary(scores, ends, monitor), rule, "monitor_end").select(
         "id",
         "full_table_name",
         "dimension_value",
@@ -65,9 +73,13 @@ def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Record one verdict per table, column and metric, failing on recent spikes and drops."""
-    rule = AnomalyRule(spike_only_metrics=())
-    scores = scoring.anomaly_scores(_history(spark, data_dir), rule, _in_training(run_time))
+    """Record one verdict per table, column and metric, failing on recent spikes and drops.
+
+    A metric named as one of freshness fails on spikes only, whatever type it was stored under.
+    """
+    rule = AnomalyRule()
+    stored = _history(spark, data_dir).withColumn("metric_type", named("metric_name"))
+    scores = scoring.anomaly_scores(stored, rule, _in_training(run_time))
     results = scoring.anomaly_results(scoring.flag_anomalies(scores, rule), rule)
     return record_anomaly_results(Warehouse(spark, output_dir), results, run_time)
 

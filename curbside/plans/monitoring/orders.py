@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from curbside.functions.columns import named
 from curbside.functions.times import wall_clock
 from curbside.monitoring.column_metrics import Metric
-from curbside.monitoring.runs import HISTORY_TABLE, MonitorRun
+from curbside.monitoring.runs import MonitorRun, history_table
 from curbside.monitoring.settings import AnomalyRule, Monitor, Period
 from curbside.plans.defaults import RUN_TIME
 from curbside.sources.catalog import read_source
 from curbside.sources.tables import Warehouse
 
 ORDERS = Monitor("order_header", timestamp_column="order_ts")
-_VERDICT = ("metric_value", "training_avg", "anomaly_score", "is_anomalous")
+SCORE_COLUMNS = ("metric_value", "training_avg", "anomaly_score", "is_anomalous")
 
 
 def collect_metrics(
@@ -60,11 +60,10 @@ def incremental_metrics(
     orders, metric = _orders(spark, data_dir), Metric("row_count", name="orders_loaded")
     warehouse = Warehouse(spark, output_dir)
     for run_time in run_times:
-        visible = orders.where(named("loaded_at") < wall_clock(run_time))
-        MonitorRun(ORDERS, warehouse, run_time).collect(visible, [metric])
-    history = warehouse.table(HISTORY_TABLE).read()
+        MonitorRun(ORDERS, warehouse, run_time).collect(loaded_before(orders, run_time), [metric])
     return (
-        history.where(named("full_table_name") == ORDERS.table_name)
+        history_table(warehouse)
+        .read([ORDERS.table_name])
         .where(named("metric_name") == metric.name)
         .groupBy("bucket_start")
         .agg(
@@ -98,7 +97,7 @@ def seasonal_volume_anomalies(
     weekly = AnomalyRule(seasonality="hour_of_week")
     run = _run(spark, output_dir, run_time, bucket=Period(1, "hour"), rule=weekly)
     scored = run.volume_anomalies(_orders(spark, data_dir))
-    return scored.select("bucket_start", "bucket_end", "bucket_seasonality", *_VERDICT)
+    return scored.select("bucket_start", "bucket_end", "bucket_seasonality", *SCORE_COLUMNS)
 
 
 def freshness_anomalies(
@@ -106,7 +105,7 @@ def freshness_anomalies(
 ) -> DataFrame:
     """Score each day's longest stretch without an order."""
     scored = _run(spark, output_dir, run_time).freshness_anomalies(_orders(spark, data_dir))
-    return scored.select("bucket_start", *_VERDICT)
+    return scored.select("bucket_start", *SCORE_COLUMNS)
 
 
 def event_freshness_anomalies(
@@ -115,7 +114,7 @@ def event_freshness_anomalies(
     """Score each day's longest delay between a sale and its load."""
     run = _run(spark, output_dir, run_time, timestamp_column="loaded_at")
     scored = run.event_freshness_anomalies(_orders(spark, data_dir), event_time="order_ts")
-    return scored.select("bucket_start", *_VERDICT)
+    return scored.select("bucket_start", *SCORE_COLUMNS)
 
 
 def table_anomalies(
@@ -131,7 +130,7 @@ def table_anomalies(
         detection_delay=timedelta(hours=12),
     )
     scored = run.table_anomalies(_orders(spark, data_dir))
-    return scored.select("metric_name", "bucket_start", *_VERDICT)
+    return scored.select("metric_name", "bucket_start", *SCORE_COLUMNS)
 
 
 def column_anomalies(
@@ -141,7 +140,7 @@ def column_anomalies(
     scored = _run(spark, output_dir, run_time).column_anomalies(
         _orders(spark, data_dir), "order_total", dimensions=["order_currency"]
     )
-    return scored.select("dimension_value", "metric_name", "bucket_start", *_VERDICT)
+    return scored.select("dimension_value", "metric_name", "bucket_start", *SCORE_COLUMNS)
 
 
 def all_columns_anomalies(
@@ -154,7 +153,7 @@ def all_columns_anomalies(
         exclude_prefix="shift",
         exclude_regexp=".*_id$",
     )
-    return scored.select("column_name", "metric_name", "bucket_start", *_VERDICT)
+    return scored.select("column_name", "metric_name", "bucket_start", *SCORE_COLUMNS)
 
 
 def dimension_anomalies(
@@ -164,7 +163,12 @@ def dimension_anomalies(
     scored = _run(spark, output_dir, run_time).dimension_anomalies(
         _orders(spark, data_dir), ["order_currency", "order_channel"]
     )
-    return scored.select("dimension_value", "bucket_start", *_VERDICT)
+    return scored.select("dimension_value", "bucket_start", *SCORE_COLUMNS)
+
+
+def loaded_before(orders: DataFrame, run_time: datetime) -> DataFrame:
+    """The orders that a run at an earlier time would have seen."""
+    return orders.where(named("loaded_at") < wall_clock(run_time))
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,23 @@
 """Searching and checking the free text and JSON in the run log."""
 
-import json
 from datetime import datetime
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.functions import text
 from curbside.functions.columns import aliased
-from curbside.operators.frames import literal_rows
 from curbside.plans.defaults import RUN_TIME
 from curbside.quality.custom import LanguageModel, keyword_model, prompt_check
-from curbside.quality.json_inference import infer_json_paths, schema_document
+from curbside.quality.json_inference import infer_json_nodes, path_report, schema_document
 from curbside.quality.json_schema import json_schema
-from curbside.quality.results import append_stamped
 from curbside.scratch import materialize
 from curbside.sources.catalog import read_source
+from curbside.sources.formats import TEXT
 from curbside.sources.tables import Warehouse
 
 ERROR_CODE = "E[0-9]{4}"
+NO_PROBLEM = "The log message reports no problem."
 PROBLEM_WORDS = ("error", "fail", "timeout", "bad rows", "caused by")
 RESPONSE_SCHEMA = {
     "type": "object",
@@ -59,26 +59,31 @@ def infer_json_schema(
 ) -> DataFrame:
     """Every path and type in the adapter responses, and which members are always there.
 
-    If all responses are well-formed, their merged JSON Schema is added to `json_schemas`.
+    If all responses are well-formed, their merged JSON Schema replaces the text files of the
+    table `adapter_response_schema`.
     """
-    column = "adapter_response"
-    paths = materialize(infer_json_paths(read_source(spark, data_dir, "run_results"), column))
-    if document := schema_document(paths):
-        inferred = (column, json.dumps(document))
-        row = literal_rows(spark, [inferred], "column_name string, schema string")
-        append_stamped(Warehouse(spark, output_dir), "json_schemas", row, run_time)
-    return paths.drop("parent")
+    responses = read_source(spark, data_dir, "run_results")
+    nodes = materialize(infer_json_nodes(responses, "adapter_response"))
+    if (document := schema_document(nodes)) is not None:
+        table = Warehouse(spark, output_dir).table("adapter_response_schema", file_format=TEXT)
+        table.replace(document, progress=run_time.isoformat())
+    return path_report(nodes)
 
 
 def prompt_text_validation(
     spark: SparkSession,
     data_dir: str,
-    expectation: str = "The log message reports no problem.",
-    model: LanguageModel | None = None,
+    expectation: str = NO_PROBLEM,
+    model: str | LanguageModel | None = None,
 ) -> DataFrame:
     """Log messages that a language model judges to break an expectation in plain words.
 
-    No model ships with the library. Without one, a keyword search for problems stands in.
+    `model` is a function, or its name such as 'my_package.models:judge'. None ships with the
+    library. Without one, a keyword search stands in, which can only tell whether a message reports
+    a problem; any other expectation is refused.
     """
-    check = prompt_check("message", expectation, model or keyword_model(PROBLEM_WORDS))
+    if model is None and expectation != NO_PROBLEM:
+        raise ValueError("give a model to judge an expectation of your own")
+    judge = resolve_name(model) if isinstance(model, str) else model
+    check = prompt_check("message", expectation, judge or keyword_model(PROBLEM_WORDS))
     return check.violations(read_source(spark, data_dir, "run_results"))

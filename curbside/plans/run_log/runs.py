@@ -65,7 +65,7 @@ def export_run_log(
     deprecated: Sequence[str] = (),
 ) -> DataFrame:
     """Export each node's latest log row as CSV if it is in the range, and read the files back."""
-    export = dump_table(
+    return dump_table(
         read_source(spark, data_dir, "run_results"),
         Warehouse(spark, output_dir).path("run_log_export"),
         "created_at",
@@ -78,4 +78,3 @@ def export_run_log(
         columns=EXPORTED_COLUMNS,
         deprecated=deprecated,
     )
-    return export.read()

@@ -12,7 +12,7 @@ from curbside.plans.defaults import RUN_TIME
 from curbside.quality import generic
 from curbside.quality.check import GroupCheck
 from curbside.quality.expectations import aggregates, outliers, timeliness
-from curbside.quality.suite import group_verdicts, under_names
+from curbside.quality.suite import failing_groups, group_verdicts, under_names
 from curbside.sources.catalog import read_source
 
 
@@ -66,6 +66,41 @@ def aggregate_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def grouped_expression_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and shifts whose rows together break a condition, or vary too little or too much."""
+    holds = aggregates.grouped_expression_is_true
+    distinct = aggregates.expect_column_unique_value_count_to_be_between
+    conditions = {
+        "lines_numbered": (
+            "order_detail",
+            holds("min(line_number) = 1 AND max(line_number) = count(*)").per("order_id"),
+        ),
+        "shift_on_one_day": (
+            "order_header",
+            holds("date(min(order_ts)) = date(max(order_ts))").per("shift_id"),
+        ),
+    }
+    distinct_counts = {
+        "distinct_items": (
+            "order_detail",
+            distinct("menu_item_id", 1, 6).where("quantity > 0").per("order_id"),
+        ),
+        "distinct_locations": (
+            "order_header",
+            distinct("location_id", 0, 2, strictly=True).per("shift_id"),
+        ),
+    }
+    failures = {
+        name: failing_groups(read_source(spark, data_dir, table), check).selectExpr(
+            f"{check.group_by[0]} AS group_id",
+            "row_count",
+            f"bigint({'observed' if name in distinct_counts else 'NULL'}) AS distinct_count",
+        )
+        for name, (table, check) in (conditions | distinct_counts).items()
+    }
+    return stack_labelled(failures, "check_name")
+
+
 def stale_trucks(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Whether each truck, and the whole table, has an order in the last three days.
 

@@ -19,7 +19,7 @@ from curbside.quality.generic import (
     relationships,
     unique,
 )
-from curbside.quality.results import append_stamped, record_results
+from curbside.quality.results import FRESHNESS_TABLE, append_stamped, record_results
 from curbside.quality.suite import check_results, sample_failures, under_names
 from curbside.sources.catalog import POINT_OF_SALE, read_source
 from curbside.sources.tables import Warehouse
@@ -102,19 +102,26 @@ def source_freshness(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Record the age of each source's newest row: a warning after 3 hours, an error after 12."""
+    tables = {source: read_source(spark, data_dir, source) for source in TIME_COLUMNS}
+    return record_freshness(Warehouse(spark, output_dir), tables, run_time)
+
+
+def record_freshness(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], run_time: datetime
+) -> DataFrame:
+    """Judge some sources by their newest row that is not in the future, and store the results."""
     ages = {
         source: freshness.source_freshness(
-            read_source(spark, data_dir, source),
-            column,
+            rows,
+            TIME_COLUMNS[source],
             run_time,
             warn_after=timedelta(hours=3),
             error_after=timedelta(hours=12),
-            where=named(column) <= wall_clock(run_time),
+            where=named(TIME_COLUMNS[source]) <= wall_clock(run_time),
         )
-        for source, column in TIME_COLUMNS.items()
+        for source, rows in tables.items()
     }
-    results = stack_labelled(ages, "source_table")
-    return append_stamped(Warehouse(spark, output_dir), "freshness_results", results, run_time)
+    return append_stamped(warehouse, FRESHNESS_TABLE, stack_labelled(ages, "source_table"), run_time)
 
 
 def failed_row_samples(

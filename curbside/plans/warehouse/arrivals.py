@@ -68,7 +68,7 @@ def follow_order_volume(
     warehouse = Warehouse(spark, output_dir)
     orders = read_arrivals(spark, inbox, "order_header", files_per_batch)
     volume.start_volume_metrics(orders, warehouse, every).awaitTermination()
-    return warehouse.table(volume.METRICS_TABLE).read()
+    return volume.read_volume_metrics(warehouse)
 
 
 def follow_card_spending(

@@ -6,9 +6,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.models.build import Build
+from curbside.operators.frames import stack
 from curbside.plans.defaults import RUN_TIME
+from curbside.plans.validation.sources import source_checks
+from curbside.quality.check import Limits
+from curbside.quality.results import record_results
+from curbside.quality.suite import check_results
+from curbside.sources.catalog import POINT_OF_SALE, read_source
 from curbside.sources.tables import Warehouse
 
+# How many failures the checks of each source may have. The large sales tables are never clean, and
+# only warn.
+GATES = {
+    "franchise": Limits(warn_above=2, error_above=0),
+    "pos_location": Limits(warn_above=2, error_above=100),
+    "menu": Limits(warn_above=2, error_above=100),
+    "truck": Limits(warn_above=2, error_above=100),
+    "order_header": Limits(warn_above=2, error_above=100, severity="warn"),
+    "order_detail": Limits(warn_above=2, error_above=100, severity="warn"),
+}
+
 
 def orders_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every order line with its order, truck, menu item, franchisee, location and member."""
@@ -62,6 +79,33 @@ def build_all_models(
     return _build(spark, data_dir, output_dir, run_time).run(select, resume).drop("message")
 
 
+def gated_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Check the sources, build the models that no failed check holds back, and report on both.
+
+    A warning holds nothing back. A skipped model keeps its earlier table.
+    """
+    build = _build(spark, data_dir, output_dir, run_time)
+    tables = {name: read_source(spark, data_dir, name) for name in POINT_OF_SALE}
+    declared = source_checks(tables, run_time)
+    gates = {
+        source: [check.tolerating(limits) for check in declared[source]]
+        for source, limits in GATES.items()
+    }
+    checks = record_results(build.warehouse, "data_test", check_results(tables, gates), run_time)
+    failed = {row.table_name for row in checks.where("status = 'fail'").collect()}
+    check_node = "concat_ws('.', table_name, column_name, check_name) AS node"
+    return stack(
+        [
+            checks.selectExpr(check_node, "'check' AS node_type", "status", "failures"),
+            build.run(held_back=failed).selectExpr(
+                "model AS node", "'model' AS node_type", "status", "row_count"
+            ),
+        ]
+    )
+
+
 def _build(
     spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime = RUN_TIME
 ) -> Build:

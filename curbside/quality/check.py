@@ -5,6 +5,9 @@ A check is declared without data, and applied later:
     not_null("order_total").where("order_channel = 'app'").violations(orders)
 
 Because the kind of each check is known, a suite can answer many of them from one scan.
+
+Wherever a check takes a column, text is its name, as in `F.col`. Only conditions and arguments
+called `expression` are read as SQL.
 """
 
 from abc import ABC, abstractmethod
@@ -18,9 +21,34 @@ from pyspark.sql import functions as F
 
 from curbside.functions.arithmetic import or_zero
 from curbside.functions.columns import ColumnLike, aliased, as_column, is_not_false, named
-from curbside.operators.joins import as_lookup, broadcast_if_small, join_summary
+from curbside.operators.joins import BatchKeys, as_lookup, broadcast_if_small, join_summary
 from curbside.operators.quantiles import percentile_cont
-from curbside.scratch import materialize
+from curbside.scratch import materialize, materialize_sized
+from curbside.sources.keyed import sorted_by
+
+
+@dataclass(frozen=True)
+class Limits:
+    """How many failures a check may have before it warns, and before it fails.
+
+    With the `severity` 'warn' it warns where it would otherwise fail.
+    """
+
+    warn_above: int = 0
+    error_above: int = 0
+    severity: str = "error"
+
+    def __post_init__(self):
+        if self.severity not in ("warn", "error"):
+            raise ValueError(f"severity must be 'warn' or 'error', not {self.severity!r}")
+
+    def status(self, failures: Column) -> Column:
+        """'pass', 'warn' or 'fail'."""
+        return (
+            F.when(failures > self.error_above, "fail" if self.severity == "error" else "warn")
+            .when(failures > self.warn_above, "warn")
+            .otherwise("pass")
+        )
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -36,6 +64,15 @@ class Check(ABC):
     condition: Column | None = None
     failures: str = "count(*)"
     failed_rows: str = "count(*)"
+    limits: Limits = Limits()
+
+    def tolerating(self, limits: Limits) -> Self:
+        """The same check under other limits. By default a single failure fails it."""
+        return replace(self, limits=limits)
+
+    def for_batches(self) -> Self:
+        """The same check, prepared for being applied to many batches."""
+        return self
 
     def named(self, name: str) -> Self:
         """The same check under another name."""
@@ -62,6 +99,10 @@ class Check(ABC):
         """One row with the check's `failures` and `failed_row_count`."""
         return _totals(self.violations(df), self.failures, self.failed_rows)
 
+    def bound_to(self, df: DataFrame) -> Self:
+        """The same check for only this table, with what its tally and violations share computed."""
+        return self
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class RowCheck(Check):
@@ -122,13 +163,24 @@ class ForeignKeyCheck(Check):
     """Every non-null value of the column occurs among `parent_keys`, a frame of one column."""
 
     parent_keys: DataFrame
+    known_orphans: DataFrame | None = None
+
+    def for_batches(self) -> Self:
+        """Store the parent keys sorted, so that each batch reads only the range of its own."""
+        stored = materialize_sized(sorted_by(self.parent_keys.toDF("_key"), ["_key"]))
+        return replace(self, parent_keys=stored)
+
+    def bound_to(self, df: DataFrame) -> Self:
+        return replace(self, known_orphans=materialize(self._orphans(df)))
 
     def tally(self, df: DataFrame) -> DataFrame:
-        return _totals(self._orphans(df), "sum(count)", "sum(count)")
+        orphans = self._orphans(df) if self.known_orphans is None else self.known_orphans
+        return _totals(orphans, "sum(count)", "sum(count)")
 
     def violations(self, df: DataFrame) -> DataFrame:
         """Orphaned keys are normally few enough to broadcast, so that no row is shuffled."""
-        orphans = as_lookup(self._orphans(df).select("_key"))
+        bound = self.bound_to(df) if self.known_orphans is None else self
+        orphans = broadcast_if_small(bound.known_orphans.select("_key"))
         return self._keyed(df).join(orphans, "_key", "left_semi").drop("_key")
 
     def with_verdict(self, batch: DataFrame, name: str) -> DataFrame:
@@ -137,7 +189,7 @@ class ForeignKeyCheck(Check):
         A batch is normally far smaller than the parent table, so its keys filter that first.
         """
         keys = materialize(self._key_counts(batch).select("_key"))
-        known = self._parents().join(broadcast_if_small(keys), "_key", "left_semi")
+        known = BatchKeys.of(keys, ["_key"]).restrict(self._parents())
         orphans = as_lookup(keys.join(known, "_key", "left_anti").withColumn(name, F.lit(True)))
         return self._keyed(batch).join(orphans, "_key", "left").drop("_key")
 
@@ -145,7 +197,7 @@ class ForeignKeyCheck(Check):
         return self._key_counts(df).join(self._parents(), "_key", "left_anti")
 
     def _keyed(self, df: DataFrame) -> DataFrame:
-        key = named(self.column)
+        key = F.col(self.column)
         return df.withColumn("_key", key if self.condition is None else F.when(self.condition, key))
 
     def _key_counts(self, df: DataFrame) -> DataFrame:
@@ -167,7 +219,7 @@ class QueryCheck(Check):
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Each distinct `value` of a column, null included, with its `row_count`."""
-    return df.groupBy(as_column(column).alias("value")).agg(F.count("*").alias("row_count"))
+    return df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("row_count"))
 
 
 def observe(

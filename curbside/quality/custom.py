@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.columns import as_column
 from curbside.quality.check import QueryCheck
 
 LanguageModel = Callable[[Sequence[str]], Sequence[str]]
@@ -44,7 +43,8 @@ def prompt_check(
 
     `model` takes a batch of prompts and returns one reply for each; it runs on the executors.
     Calls are the cost, so each distinct text is judged once, whole. A violation is a `text`
-    with its `row_count` and the model's `reply`, which is one that says false.
+    with its `row_count`, the model's `reply` and a `reason`: 'rejected' if the reply starts with
+    the word false, and 'unreadable' if it starts with neither that nor true.
     """
     lead_in = PROMPT.format(context=context and f"{context}\n", expectation=expectation)
     lead_in += TEXT_MARKER
@@ -58,7 +58,7 @@ def prompt_check(
 
     def rejected(df: DataFrame) -> DataFrame:
         texts = (
-            df.select(as_column(column).cast("string").alias("text"))
+            df.select(F.col(column).cast("string").alias("text"))
             .dropna()
             .groupBy("text")
             .agg(F.count("*").alias("row_count"))
@@ -66,7 +66,9 @@ def prompt_check(
         # Spark sizes partitions by bytes, which would leave these small but slow rows to few tasks.
         spread = texts.repartition(df.sparkSession.sparkContext.defaultParallelism, "text")
         judged = spread.mapInPandas(with_replies, "text string, row_count bigint, reply string")
-        return judged.where(F.lower("reply").contains("false"))
+        answer = F.regexp_extract(F.lower("reply"), r"\A\W*(true|false)\b", 1)
+        reason = F.when(answer == "false", "rejected").otherwise("unreadable")
+        return judged.where(~answer.eqNullSafe("true")).withColumn("reason", reason)
 
     return QueryCheck(
         name="prompt_check", column=column, find=rejected, failed_rows="sum(row_count)"

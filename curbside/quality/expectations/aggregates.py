@@ -59,7 +59,7 @@ def expect_column_mean_to_be_between(
 ) -> GroupCheck:
     """The mean of the non-null values lies within the bounds."""
     # A decimal factor makes integers sum without overflow, and leaves money exact until divided.
-    mean = safe_divide(F.sum(as_column(column) * F.expr("1BD")), F.count(column))
+    mean = safe_divide(F.sum(F.col(column) * F.expr("1BD")), F.count(column))
     return _between(column, mean, min_value, max_value, strictly)
 
 

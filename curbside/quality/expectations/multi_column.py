@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbside.functions.columns import ColumnLike, all_of, any_of, as_column, as_value
+from curbside.functions.columns import ColumnLike, all_of, any_of, as_value
 from curbside.quality.check import GroupCheck, QueryCheck, RowCheck
 from curbside.quality.expectations.naming import each_group, each_row, expectation
 from curbside.quality.generic import unique_combination_of_columns
@@ -21,7 +21,7 @@ def is_kept(columns: Sequence[str], ignore_row_if: str) -> Column:
     combiners = {ALL_MISSING: any_of, ANY_MISSING: all_of}
     if ignore_row_if not in combiners:
         raise ValueError(f"ignore_row_if must be one of {list(combiners)}, not {ignore_row_if!r}")
-    return combiners[ignore_row_if](as_column(column).isNotNull() for column in columns)
+    return combiners[ignore_row_if](F.col(column).isNotNull() for column in columns)
 
 
 @expectation
@@ -30,13 +30,13 @@ def expect_column_pair_values_a_to_be_greater_than_b(
 ) -> RowCheck:
     """In every row with both values, the first is greater."""
     greater = operator.ge if or_equal else operator.gt
-    return each_row(column_a, greater(as_column(column_a), as_column(column_b)))
+    return each_row(column_a, greater(F.col(column_a), F.col(column_b)))
 
 
 @expectation
 def expect_column_pair_values_to_be_equal(column_a: str, column_b: str) -> RowCheck:
     """In every row with both values, they are equal."""
-    return each_row(column_a, as_column(column_a) == as_column(column_b))
+    return each_row(column_a, F.col(column_a) == F.col(column_b))
 
 
 @expectation
@@ -44,7 +44,7 @@ def expect_column_pair_values_to_be_in_set(
     column_a: str, column_b: str, value_pairs: Iterable[tuple]
 ) -> RowCheck:
     """Some listed pair agrees with the row's non-null values."""
-    a, b = as_column(column_a), as_column(column_b)
+    a, b = F.col(column_a), F.col(column_b)
     listed = ((a == as_value(first)) & (b == as_value(second)) for first, second in value_pairs)
     return each_row(None, any_of(listed))
 
@@ -54,8 +54,8 @@ def expect_multicolumn_sum_to_equal(
     columns: Sequence[ColumnLike], sum_total: float | str
 ) -> GroupCheck:
     """The totals of the columns add up to a number, or to the total of another column."""
-    expected = F.sum(as_column(sum_total)) if isinstance(sum_total, str) else F.lit(sum_total)
-    total = reduce(operator.add, (F.sum(as_column(column)) for column in columns))
+    expected = F.sum(sum_total) if isinstance(sum_total, str) else F.lit(sum_total)
+    total = reduce(operator.add, (F.sum(column) for column in columns))
     return each_group(None, total - expected, lambda difference: difference == 0)
 
 
@@ -72,6 +72,6 @@ def expect_select_column_values_to_be_unique_within_record(
     columns: Sequence[str], ignore_row_if: str = ALL_MISSING
 ) -> RowCheck:
     """The values in a row all differ as text. A null in a row that is not skipped fails."""
-    texts = F.array(*(as_column(column).cast("string") for column in columns))
+    texts = F.array(*(F.col(column).cast("string") for column in columns))
     all_differ = F.size(F.array_distinct(F.array_compact(texts))) == len(columns)
     return each_row(None, all_differ).where(is_kept(columns, ignore_row_if))

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.columns import all_of, any_of, as_column, within
+from curbside.functions.columns import all_of, any_of, within
 from curbside.functions.text import with_flags
 from curbside.operators.reshape import unpivot
 from curbside.quality.check import QueryCheck, RowCheck
@@ -23,13 +23,13 @@ def expect_column_value_lengths_to_be_between(
     column: str, min_value=None, max_value=None, strictly: bool = False
 ) -> RowCheck:
     """Every text's number of code points lies within the bounds."""
-    return each_row(column, within(F.length(as_column(column)), min_value, max_value, strictly))
+    return each_row(column, within(F.length(column), min_value, max_value, strictly))
 
 
 @expectation
 def expect_column_value_lengths_to_equal(column: str, value: int) -> RowCheck:
     """Every text has exactly so many code points."""
-    return each_row(column, F.length(as_column(column)) == value)
+    return each_row(column, F.length(column) == value)
 
 
 @expectation
@@ -120,11 +120,11 @@ def mixed_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _like(column: str, pattern: str) -> Column:
-    return as_column(column).like(pattern)
+    return F.col(column).like(pattern)
 
 
 def _matches(column: str, regex: str, flags: str) -> Column:
-    return as_column(column).rlike(with_flags(regex, flags))
+    return F.col(column).rlike(with_flags(regex, flags))
 
 
 def _combined(column: str, match_on: str, conditions: Iterable[Column]) -> RowCheck:

@@ -38,7 +38,7 @@ def expect_grouped_row_values_to_have_recent_data(
 
 
 def _latest_until(column: str, as_of: datetime) -> Column:
-    moment = wall_clock(column)
+    moment = wall_clock(F.col(column))
     return F.max(F.when(moment <= wall_clock(as_of), moment))
 
 
@@ -59,9 +59,9 @@ def expect_row_values_to_have_data_for_every_n_datepart(
 
     def empty_periods(df: DataFrame) -> DataFrame:
         first, stop = _period_range(df, column, unit, start, end)
-        number = period_number(unit, column)
+        number = period_number(unit, F.col(column))
         filled = (
-            df.where(wall_clock(column) >= period_start(unit, F.lit(first)))
+            df.where(wall_clock(F.col(column)) >= period_start(unit, F.lit(first)))
             .select((number - F.pmod(number - first, interval)).alias("id"))
             .distinct()
         )
@@ -75,8 +75,8 @@ def _period_range(
     df: DataFrame, column: str, unit: str, start: date | None, end: date | None
 ) -> tuple[int, int]:
     """The numbers of the first period and of the one past the last; empty without any times."""
-    lower = start or time_trunc("day", F.min(wall_clock(column)))
-    upper = end or time_trunc("day", F.max(wall_clock(column)))
+    lower = start or time_trunc("day", F.min(wall_clock(F.col(column))))
+    upper = end or time_trunc("day", F.max(wall_clock(F.col(column))))
     read = df.sparkSession.range(1) if start and end else df
     first, stop = read.select(period_number(unit, lower), period_number(unit, upper)).first()
     return (0, 0) if first is None or stop is None else (first, stop)

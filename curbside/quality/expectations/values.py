@@ -2,6 +2,8 @@
 
 from collections.abc import Collection, Sequence
 
+from pyspark.sql import functions as F
+
 from curbside.functions.columns import ColumnLike, as_column, is_true, within
 from curbside.quality import generic
 from curbside.quality.check import QueryCheck, RowCheck
@@ -20,7 +22,7 @@ def expression_between(
 @expectation
 def expect_column_values_to_be_null(column: str) -> RowCheck:
     """The column has no value in any row."""
-    return each_row(column, as_column(column).isNull())
+    return each_row(column, F.col(column).isNull())
 
 
 @expectation
@@ -40,13 +42,13 @@ def expect_column_values_to_be_between(
 @expectation
 def expect_column_values_to_be_in_set(column: str, value_set: Collection) -> RowCheck:
     """Every value is in the set. Null is not, so it fails."""
-    return each_row(column, is_true(as_column(column).isin(*value_set)))
+    return each_row(column, is_true(F.col(column).isin(*value_set)))
 
 
 @expectation
 def expect_column_values_to_not_be_in_set(column: str, value_set: Collection) -> RowCheck:
     """No value is in the set."""
-    return each_row(column, ~as_column(column).isin(*value_set))
+    return each_row(column, ~F.col(column).isin(*value_set))
 
 
 @expectation

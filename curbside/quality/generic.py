@@ -7,37 +7,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.arithmetic import safe_cast, safe_divide
-from curbside.functions.columns import ColumnLike, as_column, named, within
+from curbside.functions.columns import ColumnLike, as_column, named, quoted, within
 from curbside.functions.times import time_add, time_trunc, wall_clock
 from curbside.quality.check import ForeignKeyCheck, GroupCheck, QueryCheck, RowCheck, ValueSetCheck
 
 
 def not_null(column: str) -> RowCheck:
     """No value is null."""
-    return RowCheck(name="not_null", column=column, holds=F.isnotnull(as_column(column)))
+    return RowCheck(name="not_null", column=column, holds=F.isnotnull(column))
 
 
 def is_positive_amount(column: str) -> RowCheck:
     """Every value is above 0. Numbers stored as text are read as numbers."""
-    return RowCheck(name="is_positive_amount", column=column, holds=safe_cast(column, "double") > 0)
+    holds = safe_cast(F.col(column), "double") > 0
+    return RowCheck(name="is_positive_amount", column=column, holds=holds)
 
 
 def accepted_range(column: str, min_value=None, max_value=None, inclusive: bool = True) -> RowCheck:
     """Every value lies within the bounds."""
-    holds = within(as_column(column), min_value, max_value, strictly=not inclusive)
+    holds = within(F.col(column), min_value, max_value, strictly=not inclusive)
     return RowCheck(name="accepted_range", column=column, holds=holds)
 
 
 def expression_is_true(expression: ColumnLike, column: str | None = None) -> RowCheck:
     """A condition holds in every row. With `column`, text such as '> 0' completes its name."""
     if column and isinstance(expression, str):
-        expression = f"{column} {expression}"
+        expression = f"{'.'.join(map(quoted, column.split('.')))} {expression}"
     return RowCheck(name="expression_is_true", column=column, holds=as_column(expression))
 
 
 def not_empty_string(column: str, trim_whitespace: bool = True) -> RowCheck:
     """No text is empty, by default not even after its outer spaces are removed."""
-    text = F.trim(as_column(column)) if trim_whitespace else as_column(column)
+    text = F.trim(column) if trim_whitespace else F.col(column)
     return RowCheck(name="not_empty_string", column=column, holds=text != "")
 
 
@@ -95,14 +96,14 @@ def at_least_one(column: str) -> GroupCheck:
     return GroupCheck(
         name="at_least_one",
         column=column,
-        observed=F.count(as_column(column)),
+        observed=F.count(column),
         accepts=lambda filled: filled > 0,
     )
 
 
 def not_constant(column: str) -> GroupCheck:
     """The non-null values, if there are any, are not all equal."""
-    value = as_column(column)
+    value = F.col(column)
     return GroupCheck(
         name="not_constant",
         column=column,
@@ -116,7 +117,7 @@ def not_null_proportion(column: str, at_least: float, at_most: float = 1.0) -> G
     return GroupCheck(
         name="not_null_proportion",
         column=column,
-        observed=safe_divide(F.count(as_column(column)), F.count("*")),
+        observed=safe_divide(F.count(column), F.count("*")),
         accepts=lambda share: within(share, at_least, at_most),
     )
 
@@ -125,7 +126,7 @@ def recency(
     column: str, unit: str, count: int, as_of: datetime, ignore_time_component: bool = False
 ) -> GroupCheck:
     """The latest time is at most `count` units before `as_of`. A table without times passes."""
-    latest, threshold = F.max(wall_clock(column)), time_add(unit, -count, as_of)
+    latest, threshold = F.max(wall_clock(F.col(column))), time_add(unit, -count, as_of)
     if ignore_time_component:
         latest, threshold = time_trunc("day", latest), time_trunc("day", threshold)
     return GroupCheck(

@@ -3,108 +3,138 @@
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import named
+from curbside.functions.json_text import Numeral, decode
 from curbside.operators.joins import join_summary
+from curbside.workers import ship_library
 
 INVALID = "invalid"
-MAX_DOCUMENT_PATHS = 100_000
+_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+_DIALECT = "https://json-schema.org/draft/2020-12/schema"
+# Sorts before anything in a step, so that places sort in the order of a walk through the tree.
+_BELOW = "\x01"
+_ROWS_PER_BATCH = 1000
 
 
 def infer_json_paths(df: DataFrame, column: str) -> DataFrame:
     """One row per `path` and `json_type` found at any depth, with its `occurrences`.
 
-    Paths read like '$.stats.cached' and '$.warnings[]'; `parent` is the path one step up. A
-    member is `required` if every object at its parent path has it. Malformed texts are counted
-    under the type 'invalid', and null and empty ones are skipped.
+    Paths read like '$.stats.cached' and '$.warnings[]', with a lone surrogate in a key written as
+    its escape. A member is `required` if every object at its parent path has it. Malformed texts
+    are counted under the type 'invalid', and null and empty ones are skipped.
     """
+    return path_report(infer_json_nodes(df, column))
+
+
+def infer_json_nodes(df: DataFrame, column: str) -> DataFrame:
+    """The same per place in the tree, given by `parent` and `step`, as keys may hold dots."""
     texts = df.select(named(column).alias("text")).where("text != ''")
     counts = (
         _count_per_batch(texts)
-        .groupBy("parent", "step", "json_type")
+        .groupBy("parent", "step", "path", "json_type")
         .agg(F.sum("occurrences").alias("occurrences"))
-        .withColumn("path", F.concat("parent", "step"))
     )
     # Summing under a condition, rather than filtering, lets both sides share the scan above.
-    objects = counts.groupBy(named("path").alias("parent")).agg(
+    objects = counts.groupBy(_place("parent", "step").alias("parent")).agg(
         F.expr("sum(occurrences) FILTER (WHERE json_type = 'object') AS objects")
     )
     of_any_type = F.sum("occurrences").over(Window.partitionBy("parent", "step"))
-    required = F.when(named("step").startswith("."), of_any_type == named("objects"))
-    return (
-        join_summary(counts, objects, ["parent"], "left")
-        .withColumn("required", required)
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.bool_and("required").alias("required"),
-            F.min("parent").alias("parent"),
-        )
+    required = F.when(named("step").startswith('"'), of_any_type == named("objects"))
+    with_objects = join_summary(counts, objects, ["parent"], "left")
+    return with_objects.withColumn("required", required).drop("objects")
+
+
+def path_report(nodes: DataFrame) -> DataFrame:
+    """The result of `infer_json_paths`, from that of `infer_json_nodes`."""
+    return nodes.groupBy("path", "json_type").agg(
+        F.sum("occurrences").alias("occurrences"), F.bool_and("required").alias("required")
     )
 
 
+def schema_document(nodes: DataFrame) -> DataFrame | None:
+    """The JSON Schema that the nodes describe, as sorted lines of text; none if any was malformed.
+
+    Each node gives the lines that open and close it, and one sort nests them. So the document can
+    be of any size: written as text, its files in name order make it up.
+    """
+    if not nodes.where(named("json_type") == INVALID).isEmpty():
+        return None
+    if nodes.isEmpty():
+        return nodes.sparkSession.range(1).select(F.lit(f'{{"$schema":"{_DIALECT}"}}').alias("line"))
+    typed = nodes.groupBy("parent", "step", "required").agg(
+        F.to_json(F.sort_array(F.collect_set("json_type"))).alias("types")
+    )
+    firsts = typed.groupBy("parent").agg(
+        F.expr("min(step) FILTER (WHERE required IS NOT NULL) AS first_member"),
+        F.expr("min(step) FILTER (WHERE required) AS first_required"),
+    )
+    opening = f"""CASE WHEN step = '$' THEN '{{"$schema":"{_DIALECT}",'
+                       WHEN step = '[]' THEN ',"items":{{'
+                       ELSE if(step = first_member, ',"properties":{{', ',') || step || ':{{' END"""
+    # The text of each line, by its place below the parent. Members start with a quote, so sort first.
+    lines = {
+        "step": f"""{opening} || '"type":' || types""",
+        "'1'": "if(step = first_member, '}', NULL)",
+        "'2' || step": """if(required, if(step = first_required, ',"required":[', ',') || step, NULL)""",
+        "'3'": "if(step = first_required, ']', NULL)",
+        f"step || '{_BELOW}~'": "'}'",
+    }
+    placed = (
+        F.struct(_place("parent", place).alias("place"), F.expr(line).alias("line"))
+        for place, line in lines.items()
+    )
+    fragments = join_summary(typed, firsts, ["parent"]).select(F.inline(F.array(*placed)))
+    return fragments.where("line IS NOT NULL").orderBy("place").select("line")
+
+
+def _place(parent: str, step: str) -> Column:
+    return F.concat(F.expr(parent), F.lit(_BELOW), F.expr(step))
+
+
 def _count_per_batch(texts: DataFrame) -> DataFrame:
-    """Walk the documents in Python, emitting only each batch's count per path and type.
+    """Walk the documents in Python, emitting only each batch's count per place and type.
 
     Spark's variant type cannot do this: it does not keep whether 3 was written as 3.0, and has
     no way to descend to an unknown depth in one pass.
     """
-    invalid = INVALID
-    types = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
-    types |= {int: "integer", float: "number"}
-
-    def refuse(word: str):
-        raise ValueError(f"{word} is not JSON")
-
-    def values_in(text: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, str, str]]:
-        try:
-            pending = [("", "$", decoder.decode(text))]
-        except (ValueError, RecursionError):
-            yield "", "$", invalid
-            return
-        while pending:
-            parent, step, value = pending.pop()
-            yield parent, step, types[type(value)]
-            if isinstance(value, dict):
-                pending.extend((parent + step, f".{key}", member) for key, member in value.items())
-            elif isinstance(value, list):
-                pending.extend((parent + step, "[]", element) for element in value)
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        decoder = json.JSONDecoder(parse_constant=refuse)
         for batch in batches:
-            found = Counter(value for text in batch["text"] for value in values_in(text, decoder))
-            yield pd.DataFrame([(*value, times) for value, times in found.items()])
+            found = Counter(value for text in batch["text"] for value in _values_in(text))
+            rows = ((*value, times) for value, times in found.items())
+            while some := list(islice(rows, _ROWS_PER_BATCH)):
+                yield pd.DataFrame(some)
 
-    schema = "parent string, step string, json_type string, occurrences bigint"
+    ship_library(texts.sparkSession)
+    schema = "parent string, step string, path string, json_type string, occurrences bigint"
     return texts.mapInPandas(count, schema)
 
 
-def schema_document(paths: DataFrame) -> dict | None:
-    """The JSON Schema that the inferred paths describe; none if any text was malformed."""
-    rows = paths.orderBy("path", "json_type").take(MAX_DOCUMENT_PATHS + 1)
-    if any(row.json_type == INVALID for row in rows):
-        return None
-    if len(rows) > MAX_DOCUMENT_PATHS:
-        raise ValueError("there are too many paths for one document; some keys are probably data")
-    nodes: dict[str, dict] = {}
-    for row in rows:
-        if row.path not in nodes:
-            nodes[row.path] = {"type": []}
-            _attach(nodes, row.parent, row.path, row.required)
-        nodes[row.path]["type"].append(row.json_type)
-    return {"$schema": "https://json-schema.org/draft/2020-12/schema", **nodes.get("$", {})}
-
-
-def _attach(nodes: dict[str, dict], parent: str, path: str, required: bool | None) -> None:
-    step = path.removeprefix(parent)
-    if step == "[]":
-        nodes[parent]["items"] = nodes[path]
-    elif step.startswith("."):
-        nodes[parent].setdefault("properties", {})[step[1:]] = nodes[path]
-        if required:
-            nodes[parent].setdefault("required", []).append(step[1:])
+def _values_in(text: str) -> Iterator[tuple[str, str, str, str]]:
+    try:
+        pending = [("", "$", "$", decode(text))]
+    except ValueError:
+        yield "", "$", "$", INVALID
+        return
+    while pending:
+        parent, step, path, value = pending.pop()
+        yield parent, step, path, _json_type(value)
+        place = parent + _BELOW + step
+        if isinstance(value, dict):
+            for key, member in value.items():
+                name = key.encode(errors="backslashreplace").decode()
+                pending.append((place, json.dumps(key), f"{path}.{name}", member))
+        elif isinstance(value, list):
+            pending.extend((place, "[]", f"{path}[]", element) for element in value)
+
+
+def _json_type(value) -> str:
+    if isinstance(value, Numeral):
+        return "integer" if value.lstrip("-").isdigit() else "number"
+    return _TYPES[type(value)]

@@ -86,7 +86,8 @@ class _Value:
             case "number":
                 return F.isnotnull(self.number)
             case "integer":
-                return is_true(self.number == F.rint(self.number))
+                has_fraction = self.written.rlike(r"\.[0-9]*[1-9][0-9]*\z")
+                return is_true((self.number == F.rint(self.number)) & ~has_fraction)
             case "boolean":
                 return self._initial.isin("t", "f")
             case "null":

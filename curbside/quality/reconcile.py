@@ -47,15 +47,25 @@ class TablePair:
 def reconcile_counts(pairs: Mapping[str, TablePair]) -> DataFrame:
     """Each named `comparison` whose `source_count` and `target_count` differ.
 
-    A frame is scanned once, however many of the pairs it takes part in.
+    The dated counts of a frame share one scan, of only the rows within any of their dates. Its
+    total is counted apart, which reads no column.
     """
-    counts: dict[DataFrame, list[Column]] = {}
+    wanted: dict[tuple[DataFrame, bool], dict[tuple[str, str], Column]] = {}
     for name, pair in pairs.items():
+        is_dated = pair.date_column is not None and pair.start is not None
         for side, (df, condition) in pair.sides().items():
-            count = {"comparison": F.lit(name), "side": F.lit(side), "rows": F.count_if(condition)}
-            counts.setdefault(df, []).append(F.struct(*aliased(count)))
+            wanted.setdefault((df, is_dated), {})[name, side] = condition
+
+    def counted(df: DataFrame, conditions: Mapping[tuple[str, str], Column]) -> DataFrame:
+        counts = (
+            {"comparison": F.lit(name), "side": F.lit(side), "rows": F.count_if(condition)}
+            for (name, side), condition in conditions.items()
+        )
+        each = F.array(*(F.struct(*aliased(count)) for count in counts))
+        return df.where(any_of(conditions.values())).agg(each.alias("counts"))
+
     return (
-        stack(df.agg(F.array(*wanted).alias("counts")) for df, wanted in counts.items())
+        stack(counted(df, conditions) for (df, _), conditions in wanted.items())
         .select(F.inline("counts"))
         .groupBy("comparison")
         .agg(*pivot("side", ["source", "target"], suffix="_count", then_value=named("rows")))

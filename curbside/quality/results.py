@@ -1,26 +1,30 @@
-"""The table in which every kind of check records its results."""
-
-from datetime import datetime
+"""The tables in which checks, monitors and builds record their results."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.times import wall_clock
+from curbside.functions.times import TimeLike, wall_clock
 from curbside.sources.tables import Warehouse
 
 RESULTS_TABLE = "check_results"
+FRESHNESS_TABLE = "freshness_results"
+RUN_LOG_TABLE = "model_runs"
 
 
 def append_stamped(
-    warehouse: Warehouse, table: str, rows: DataFrame, run_time: datetime
+    warehouse: Warehouse, table: str, rows: DataFrame, run_time: TimeLike
 ) -> DataFrame:
-    """Append rows to a log table under their `run_time`, and return them as read back from it."""
-    stamped = rows.withColumn("run_time", wall_clock(run_time))
-    return warehouse.table(table).append(stamped.hint("rebalance")).select(*rows.columns)
+    """Append rows to a log table under their `run_time`, and return them as read back from it.
+
+    Their `entry_number` rises with the appends, and so tells a repeated run from its first try.
+    """
+    log = warehouse.table(table)
+    stamp = {"run_time": wall_clock(run_time), "entry_number": F.lit(log.version()).cast("long")}
+    return log.append(rows.withColumns(stamp).hint("rebalance")).select(*rows.columns)
 
 
 def record_results(
-    warehouse: Warehouse, check_type: str, results: DataFrame, run_time: datetime
+    warehouse: Warehouse, check_type: str, results: DataFrame, run_time: TimeLike
 ) -> DataFrame:
     """Append results with at least `table_name`, `column_name`, `check_name` and `status`.
 

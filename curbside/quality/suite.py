@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.columns import aliased, any_of, as_column, named
+from curbside.functions.columns import aliased, any_of, named
 from curbside.operators.frames import stack, stack_labelled
 from curbside.quality.check import (
     Check,
@@ -28,10 +28,12 @@ def verdict(failures: Column) -> Column:
 def check_results(
     tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]
 ) -> DataFrame:
-    """One row per check of each named table, with its failures, failed rows and status."""
+    """One row per check of each named table, with its failures, failed rows and status.
+
+    The status is 'pass', 'warn' or 'fail', by the check's own `Limits`.
+    """
     tallies = {name: _tallies(tables[name], declared) for name, declared in checks.items()}
-    results = stack_labelled(tallies, "table_name").drop("position")
-    return results.withColumn("status", verdict(named("failures")))
+    return stack_labelled(tallies, "table_name").drop("position")
 
 
 def _tallies(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -48,9 +50,11 @@ def _tallies(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
         if isinstance(check, RowCheck):
             failed = F.count_if(check.fails())
             counts = aliased({"failures": failed, "failed_row_count": failed})
-            row_tallies.append(F.struct(*identity, *counts))
+            status = check.limits.status(failed).alias("status")
+            row_tallies.append(F.struct(*identity, *counts, status))
         else:
-            parts.append(check.tally(df).select(*identity, "*"))
+            status = check.limits.status(named("failures")).alias("status")
+            parts.append(check.tally(df).select(*identity, "*", status))
     if row_tallies:
         parts.append(df.agg(F.array(*row_tallies).alias("each")).select(F.inline("each")))
     return stack(parts)
@@ -62,6 +66,7 @@ def sample_failures(df: DataFrame, checks: Sequence[Check], sample_size: int = 5
     The counts come first, so a check that passes is not searched again, and the search for a
     failed one stops as soon as it has its sample.
     """
+    checks = [check.bound_to(df) for check in checks]
     counts = {row.position: row.failed_row_count for row in _tallies(df, checks).collect()}
 
     def sample(position: int, check: Check) -> DataFrame:
@@ -86,7 +91,9 @@ def broken_expectations(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     outcomes = (
         F.struct(
             F.lit(check.name).alias("check_name"),
-            as_column(check.column or "NULL").cast("string").alias("checked_value"),
+            (F.col(check.column) if check.column else F.lit(None))
+            .cast("string")
+            .alias("checked_value"),
             check.fails().alias("_fails"),
         )
         for check in checks
@@ -136,6 +143,12 @@ def group_verdicts(
     return figures.withColumns({check.name: judged(check) for check in checks})
 
 
+def failing_groups(df: DataFrame, check: GroupCheck) -> DataFrame:
+    """The groups that break a check, with what was `observed` and the checked `row_count`."""
+    figures = {"observed": check.observed, "row_count": F.count("*")}
+    return observe(check.scope(df), figures, check.group_by).where(~check.passes(named("observed")))
+
+
 def offending_values(df: DataFrame, checks: Sequence[ValueSetCheck]) -> DataFrame:
     """The violations of several checks on one column, by `check_name`, from one count of it."""
     _require_distinct_names(checks)

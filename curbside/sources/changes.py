@@ -1,6 +1,6 @@
 """Changing the rows of a stored table: upserts, deletes and syncs, each in one atomic write."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str], progress: Progress
     """Replace stored rows by the new rows with their key, and insert the other new rows.
 
     `rows` has one row per key. The table's partitions must follow from the key, and only those
-    that get new rows are read and rewritten.
+    that get new rows are read and rewritten. For small or frequent changes, use a `KeyedTable`.
     """
     rows = materialize(rows)
     touched = table.partitions_of(rows)
@@ -36,31 +36,6 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str], progress: Progress
     table.replace_partitions(merged, touched, progress)
 
 
-def accumulate(
-    table: Table,
-    partials: DataFrame,
-    key: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
-    to_partials: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    progress: Progress = None,
-) -> None:
-    """Fold partial aggregates into a table of running aggregates.
-
-    `summarize` turns partials into table rows, and `to_partials` turns table rows back. Only the
-    keys that have new partials are summarized again; one that then has no row is deleted.
-    Keys must not be null.
-    """
-    partials = materialize(partials)
-    touched = table.partitions_of(partials)
-    if not table.exists():
-        table.replace_partitions(summarize(partials), touched, progress)
-        return
-    stored, changed = table.read(touched), broadcast_if_small(partials.select(*key))
-    earlier = to_partials(stored.join(changed, list(key), "left_semi"))
-    updated = summarize(earlier.unionByName(partials))
-    table.replace_partitions(merge_rows(stored, updated, key, changed), touched, progress)
-
-
 def delete_and_insert(table: Table, inserted: DataFrame, deleted: DataFrame, key: str) -> None:
     """Delete the stored rows whose key is null or occurs in `deleted`, then add `inserted`."""
     keyed = table.read().where(named(key).isNotNull())

@@ -1,5 +1,6 @@
 """Exporting a time range of a log table as CSV."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -9,8 +10,10 @@ from curbside.functions.columns import ColumnLike
 from curbside.functions.times import wall_clock
 from curbside.operators.dedupe import latest_per_key
 from curbside.operators.reshape import star
+from curbside.sources import files
 from curbside.sources.formats import CSV_WITH_HEADER
-from curbside.sources.tables import Table
+
+_MARKER = "_EXPORT"
 
 
 def dump_table(
@@ -25,17 +28,31 @@ def dump_table(
     where: ColumnLike = "true",
     columns: Sequence[str] = ("*",),
     deprecated: Sequence[str] = (),
-) -> Table:
-    """Export the rows after `since`, up to `until`, as CSV files with a header.
+) -> DataFrame:
+    """Export the rows after `since`, up to `until`, as CSV with a header, and read them back.
 
     Without `since` the range is the last `days_back` days. With `latest_per`, each key is first
-    reduced to its latest row, so a key whose latest row is filtered away is absent. The export
-    replaces an earlier one at once; `folders()` of the returned table says where its files are.
+    reduced to its latest row, so a key whose latest row is filtered away is absent.
+
+    The files are written beside `output_dir` and then swapped in, so it holds one whole export.
+    An earlier export is kept beside it, in a folder whose name starts with an underscore.
     """
     if latest_per:
         df = latest_per_key(df, latest_per, latest_by or [time_column])
     moment, start = wall_clock(time_column), since or until - timedelta(days=days_back)
     chosen = df.where((moment > wall_clock(start)) & (moment <= wall_clock(until))).where(where)
-    export = Table(df.sparkSession, output_dir, file_format=CSV_WITH_HEADER)
-    export.replace(chosen.select(*star(chosen.select(*columns), deprecated)))
-    return export
+    rows = chosen.select(*star(chosen.select(*columns), deprecated))
+    _swap_in(rows, output_dir.rstrip("/"))
+    return CSV_WITH_HEADER.read(df.sparkSession, [output_dir], rows.schema)
+
+
+def _swap_in(rows: DataFrame, folder: str) -> None:
+    spark, (parent, slash, name) = rows.sparkSession, folder.rpartition("/")
+    if (held := files.list_names(spark, folder)) and _MARKER not in held:
+        raise FileExistsError(f"{folder} holds something other than an export")
+    beside = f"{parent}{slash}_{name}-{uuid.uuid4().hex[:12]}"
+    CSV_WITH_HEADER.writer(rows).save(f"{beside}-draft")
+    files.publish_text(spark, f"{beside}-draft/{_MARKER}", "")
+    if files.exists(spark, folder):
+        files.rename(spark, folder, f"{beside}-earlier")
+    files.rename(spark, f"{beside}-draft", folder)

@@ -1,7 +1,7 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
-import re
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -26,12 +26,46 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
-    """The greatest name with a suffix in a folder, without fetching all the others from the JVM."""
-    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    file_system, pattern = _locate(spark, f"{literal_folder}/*{suffix}")
-    in_order = file_system.globStatus(pattern)
-    return in_order[-1].getPath().getName() if in_order else None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def count_numbered(spark: SparkSession, folder: str, name: str) -> int:
+    """How many files there are in a series numbered from 1, such as '{:08d}.json'.
+
+    The last is found by doubling and halving, so that a long series is never listed.
+    """
+    file_system, location = _locate(spark, folder)
+
+    def is_missing(number: int) -> bool:
+        return not file_system.exists(location.suffix("/" + name.format(number)))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all the files in a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not yet taken."""
+    file_system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise FileExistsError(f"{new_path} was written by another job")
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has written in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -46,5 +46,6 @@ def csv_format(header: bool = False, line_end: str = "\n") -> FileFormat:
 
 
 PARQUET = FileFormat("parquet")
+TEXT = FileFormat("text")
 CSV = csv_format()
 CSV_WITH_HEADER = csv_format(header=True)

@@ -7,14 +7,16 @@ JSON file, written last, names the subfolders that now make up the table:
     orders/00000001-<id>/part-*.parquet
     orders/00000002-<id>/part-*.parquet
 
-A job that stops before that file appears has changed nothing. Nothing is ever deleted, so a
-reader of an older version is not disturbed. A table is meant for one writer at a time. Appends
-may overlap while they write their files, so that several jobs can share a log table.
+A job that stops before that file appears has changed nothing. Appends merge small subfolders now
+and then, so neither that file nor a read grows with their number. A table is meant for one writer
+at a time. Appends may overlap, so that several jobs can share a log table.
 """
 
 import json
+import threading
 import uuid
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -35,6 +37,11 @@ _PARTITION = "table_partition"
 _UNPARTITIONED = "all"
 # With no more partitions than this, a file for each from every task is cheaper than a shuffle.
 _FEW_PARTITIONS = 4
+# A partition with this many subfolders has its newest ones merged.
+MAX_FOLDERS = 16
+_VERSION_FILE = "{:08d}.json"
+# By table path: the threads of one job publish in turn.
+_publishing = defaultdict(threading.Lock)
 
 
 @dataclass(frozen=True)
@@ -61,6 +68,9 @@ class Table:
 
     Each write can record `progress`, such as a batch id or a high-water mark. It is published
     together with the rows, so a restarted job can tell exactly what has been applied.
+
+    With `keep_versions`, a subfolder that this very object wrote is deleted once it has been out
+    of use for so many versions. Nothing else is ever deleted.
     """
 
     spark: SparkSession
@@ -68,10 +78,16 @@ class Table:
     partition_by: Column | None = None
     small_partitions: bool = False
     file_format: FileFormat = PARQUET
+    keep_versions: int | None = None
+    _last_use: dict[str, int] = field(default_factory=dict, init=False, repr=False)
+
+    def version(self) -> int:
+        """How many writes have been completed."""
+        return files.count_numbered(self.spark, f"{self.path}/_versions", _VERSION_FILE)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._current().number > 0
+        return files.exists(self.spark, self._version_path(1))
 
     def progress(self) -> Progress:
         """The latest progress recorded with a write."""
@@ -103,17 +119,27 @@ class Table:
         """Make `rows` the whole table, and return it. They may derive from the table itself."""
         current = self._current()
         written = self._save(rows, current)
-        self._publish(current, rows.schema, written, progress)
+        self._publish(current, rows.schema, {}, written, progress)
         return self._read(written, rows.schema)
 
-    def append(self, rows: DataFrame, progress: Progress = None) -> DataFrame:
-        """Add rows by column name, and return them as stored. Old rows are null in new columns."""
-        before = self._current()
+    def append(
+        self,
+        rows: DataFrame,
+        progress: Progress = None,
+        compacted: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+    ) -> DataFrame:
+        """Add rows by column name, and return them as stored. Old rows are null in new columns.
+
+        `compacted` lays out the rows of earlier appends, when it is time to merge some.
+        """
+        with _publishing[self.path]:
+            before = self._compact(self._current(), compacted)
         rows = rows.to(before.widened_by(rows.schema))
         written = self._save(rows, before)
-        current = self._current()
-        folders = _together(current.folders, written)
-        self._publish(current, current.widened_by(rows.schema), folders, progress)
+        with _publishing[self.path]:
+            current = self._current()
+            schema = current.widened_by(rows.schema)
+            self._publish(current, schema, current.folders, written, progress)
         return self._read(written, rows.schema)
 
     def replace_partitions(
@@ -124,14 +150,40 @@ class Table:
         rows = rows.to(current.widened_by(rows.schema))
         written = self._save(rows, current, regroup=len(partitions) > _FEW_PARTITIONS)
         kept = {name: held for name, held in current.folders.items() if name not in partitions}
-        self._publish(current, rows.schema, _together(kept, written), progress)
+        self._publish(current, rows.schema, kept, written, progress)
+
+    def _compact(self, current: _Version, compacted: Callable[[DataFrame], DataFrame]) -> _Version:
+        merged = {
+            name: self._worth_merging(held)
+            for name, held in current.folders.items()
+            if len(held) >= MAX_FOLDERS
+        }
+        if not merged:
+            return current
+        schema = StructType.fromJson(current.schema)
+        written = self._save(compacted(self._read(merged, schema)), current)
+        kept = {
+            name: [folder for folder in held if folder not in merged.get(name, ())]
+            for name, held in current.folders.items()
+        }
+        return self._publish(current, schema, kept, written, None)
+
+    def _worth_merging(self, held: list[str]) -> list[str]:
+        """The newest subfolders, back to one that outweighs all after it together.
+
+        So a row is rewritten about once for each doubling of the rows that follow it.
+        """
+        sizes = [files.folder_bytes(self.spark, f"{self.path}/{folder}") for folder in held]
+        outweighed = (at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :]))
+        return held[next(outweighed, -2) :]
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{_VERSION_FILE.format(number)}"
 
     def _current(self) -> _Version:
-        folder = f"{self.path}/_versions"
-        latest = files.last_name(self.spark, folder, ".json")
-        if latest is None:
+        if not (number := self.version()):
             return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, f"{folder}/{latest}")))
+        return _Version(**json.loads(files.read_text(self.spark, self._version_path(number))))
 
     def _paths(self, folders: _Folders) -> list[str]:
         return [f"{self.path}/{folder}" for held in folders.values() for folder in held]
@@ -165,16 +217,25 @@ class Table:
         }
 
     def _publish(
-        self, base: _Version, schema: StructType, folders: _Folders, progress: Progress
-    ) -> None:
+        self, base: _Version, schema: StructType, kept: _Folders, new: _Folders, progress: Progress
+    ) -> _Version:
         progress = base.progress if progress is None else progress
+        folders = {name: kept.get(name, []) + new.get(name, []) for name in kept | new}
         version = _Version(base.number + 1, schema.toNullable().jsonValue(), folders, progress)
-        path = f"{self.path}/_versions/{version.number:08d}.json"
-        files.publish_text(self.spark, path, json.dumps(asdict(version)))
-
-
-def _together(first: _Folders, second: _Folders) -> _Folders:
-    return {name: first.get(name, []) + second.get(name, []) for name in first | second}
+        text = json.dumps(asdict(version))
+        files.publish_text(self.spark, self._version_path(version.number), text)
+        if self.keep_versions:
+            self._expire(version, new)
+        return version
+
+    def _expire(self, version: _Version, new: _Folders) -> None:
+        in_use = set(self._paths(version.folders))
+        for path in [*self._last_use, *self._paths(new)]:
+            if path in in_use:
+                self._last_use[path] = version.number
+            elif version.number - self._last_use[path] >= self.keep_versions:
+                files.delete_folder(self.spark, path)
+                del self._last_use[path]
 
 
 class Warehouse:

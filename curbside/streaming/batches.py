@@ -9,6 +9,8 @@ from curbside.sources.schemas import SCHEMAS
 from curbside.sources.tables import Table, Warehouse
 
 FILES_PER_BATCH = 1000
+# For so many batches a reader can go on with files that the stream has since merged into others.
+KEEP_VERSIONS = 100
 
 
 def read_arrivals(
@@ -40,6 +42,11 @@ def start_batches(
     )
 
 
+def stream_table(warehouse: Warehouse, name: str) -> Table:
+    """A table that a running stream appends to, clearing away the files that it supersedes."""
+    return warehouse.table(name, keep_versions=KEEP_VERSIONS)
+
+
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether a batch is in a table. Spark replays the last batch after a stop."""
     applied = table.progress()

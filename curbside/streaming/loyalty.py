@@ -1,17 +1,19 @@
 """Each member's sales and visited locations, kept current as orders and corrections arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.functions.keys import id_bucket
-from curbside.models.incremental import ORDER_KEY, OrderUpdate, order_table
-from curbside.sources.changes import accumulate
+from curbside.models.incremental import ORDER_KEY, OrderUpdate
+from curbside.operators.joins import BatchKeys
+from curbside.scratch import materialize, materialize_sized
+from curbside.sources.keyed import KeyedTable, sorted_by
 from curbside.sources.tables import Warehouse
-from curbside.streaming.batches import has_batch, start_batches
+from curbside.streaming.batches import has_batch, start_batches, stream_table
 
 LOYALTY_TABLE = "live_loyalty_metrics"
 ORDERS_TABLE = "live_loyalty_metrics_orders"
+_MEMBER = ["customer_id"]
 _VERSION = ("loaded_at", "order_total", "customer_id", "location_id")
 _VISIT_TOTALS = ("orders", "priced_orders", "sales")
 
@@ -25,27 +27,32 @@ def start_loyalty_metrics(
     its totals per location for this, so even the busiest member's orders are never read again.
     The members are fixed for the life of the tables.
     """
-    loyalty = warehouse.table(LOYALTY_TABLE, partition_by=id_bucket("customer_id"))
-    versions = order_table(warehouse, ORDERS_TABLE)
-    members = customer_loyalty.select("customer_id").distinct()
+    loyalty = KeyedTable(stream_table(warehouse, LOYALTY_TABLE), _MEMBER)
+    versions = KeyedTable(stream_table(warehouse, ORDERS_TABLE), ORDER_KEY)
+    members = materialize_sized(sorted_by(customer_loyalty.select(*_MEMBER), _MEMBER))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # The versions are stored last, so a replayed batch finds the same ones to be replaced.
-        if has_batch(versions, batch_id):
+        if has_batch(versions.log, batch_id):
             return
         change = OrderUpdate(versions, batch.select(*ORDER_KEY, *_VERSION), _VERSION)
-        if not has_batch(loyalty, batch_id):
-            signed = _signed(change.current(), "+").unionByName(_signed(change.replaced(), "-"))
-            visits = _visits(signed).join(members, "customer_id", "left_semi")
-            accumulate(loyalty, visits, ["customer_id"], _summarize, _stored_visits, batch_id)
+        if not has_batch(loyalty.log, batch_id):
+            signed = _signed(change.current, "+").unionByName(_signed(change.replaced, "-"))
+            visits = materialize(_visits(signed))
+            customers = BatchKeys.of(visits, _MEMBER)
+            visits = visits.join(customers.restrict(members), _MEMBER, "left_semi")
+            if loyalty.log.exists():
+                visits = visits.unionByName(_stored_visits(loyalty.lookup(customers)))
+            loyalty.upsert(_summarize(visits), batch_id)
         change.commit(batch_id)
 
     return start_batches(orders, warehouse, LOYALTY_TABLE, update, every)
 
 
 def read_loyalty_metrics(warehouse: Warehouse) -> DataFrame:
-    """The current metrics, without the totals per location behind them."""
-    return warehouse.table(LOYALTY_TABLE).read().drop("visits")
+    """The current metrics, without the members all of whose orders were withdrawn."""
+    loyalty = KeyedTable(warehouse.table(LOYALTY_TABLE), _MEMBER)
+    return loyalty.read().where("order_count > 0").drop("visits")
 
 
 def _signed(orders: DataFrame, sign: str) -> DataFrame:
@@ -68,14 +75,12 @@ def _stored_visits(members: DataFrame) -> DataFrame:
 
 
 def _summarize(partials: DataFrame) -> DataFrame:
-    return (
-        _visits(partials)
-        .where("orders > 0")
-        .groupBy("customer_id")
-        .agg(
-            F.sum("orders").alias("order_count"),
-            F.expr("sum(sales) FILTER (WHERE priced_orders > 0) AS total_sales"),
-            F.sort_array(F.collect_list("location_id")).alias("visited_location_ids_array"),
-            F.collect_list(F.struct("location_id", *_VISIT_TOTALS)).alias("visits"),
-        )
+    def of_visited(value: Column) -> Column:
+        return F.collect_list(F.when(F.col("orders") > 0, value))
+
+    return _visits(partials).groupBy("customer_id").agg(
+        F.sum("orders").alias("order_count"),
+        F.expr("sum(sales) FILTER (WHERE priced_orders > 0) AS total_sales"),
+        F.sort_array(of_visited(F.col("location_id"))).alias("visited_location_ids_array"),
+        of_visited(F.struct("location_id", *_VISIT_TOTALS)).alias("visits"),
     )

@@ -9,8 +9,9 @@ from curbside.concurrency import run_together
 from curbside.quality.check import ForeignKeyCheck, RowCheck
 from curbside.quality.generic import is_positive_amount, not_null, relationships
 from curbside.quality.suite import with_failed_checks
+from curbside.scratch import materialize
 from curbside.sources.tables import Warehouse
-from curbside.streaming.batches import has_batch, start_batches
+from curbside.streaming.batches import has_batch, start_batches, stream_table
 
 CLEAN_TABLE = "clean_order_lines"
 QUARANTINE_TABLE = "quarantined_order_lines"
@@ -32,10 +33,11 @@ def start_line_checks(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each line to the clean table, or with its `failed_checks` to the quarantine."""
-    clean, quarantine = warehouse.table(CLEAN_TABLE), warehouse.table(QUARANTINE_TABLE)
+    clean, quarantine = (stream_table(warehouse, name) for name in (CLEAN_TABLE, QUARANTINE_TABLE))
+    checks = [check.for_batches() for check in checks]
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        checked = with_failed_checks(batch, checks)
+        checked = with_failed_checks(materialize(batch), checks)
         routes = {
             clean: checked.where("size(failed_checks) = 0").drop("failed_checks"),
             quarantine: checked.where("size(failed_checks) > 0"),

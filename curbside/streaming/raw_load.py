@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbside.functions.dates import date_of
 from curbside.sources.tables import Warehouse
-from curbside.streaming.batches import has_batch, start_batches
+from curbside.streaming.batches import has_batch, start_batches, stream_table
 
 
 def start_raw_load(
     arrivals: DataFrame, warehouse: Warehouse, table_name: str, every: str | None = None
 ) -> StreamingQuery:
     """Append every arriving row, unchanged and exactly once, to the named table."""
-    raw = warehouse.table(table_name)
+    raw = stream_table(warehouse, table_name)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if not has_batch(raw, batch_id):

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.functions.columns import aliased
-from curbside.functions.keys import id_bucket
 from curbside.models.features import WINDOWS, spending_columns, with_day
+from curbside.operators.joins import BatchKeys
 from curbside.scratch import materialize
-from curbside.sources.changes import accumulate
+from curbside.sources.keyed import KeyedTable
 from curbside.sources.tables import Warehouse
-from curbside.streaming.batches import has_batch, start_batches
+from curbside.streaming.batches import has_batch, start_batches, stream_table
 
 FEATURES_TABLE = "live_customer_features"
 SEEN_TABLE = "live_customer_features_seen"
@@ -25,29 +25,30 @@ def start_customer_features(
     A row carries the daily totals of its longest window, so a late transaction is folded in
     without reading any other. A table of seen ids makes copies count once across batches.
     """
-    features = warehouse.table(FEATURES_TABLE, partition_by=id_bucket("customer_id"))
-    seen = warehouse.table(SEEN_TABLE, partition_by=id_bucket("transaction_id"))
+    features = KeyedTable(stream_table(warehouse, FEATURES_TABLE), ["customer_id"])
+    seen = KeyedTable(stream_table(warehouse, SEEN_TABLE), ["transaction_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # The ids are stored last, so a replayed batch finds the same transactions to be new.
-        if has_batch(seen, batch_id):
+        if has_batch(seen.log, batch_id):
             return
         usable = batch.select("transaction_id", "customer_id", "tx_datetime", "tx_amount").dropna(
             subset=["customer_id", "tx_datetime"]
         )
-        known = seen.read(seen.partitions_of(usable), if_missing="transaction_id bigint")
-        new = materialize(usable.distinct().join(known, "transaction_id", "left_anti"))
-        if not has_batch(features, batch_id):
+        new = materialize(usable.distinct())
+        if seen.log.exists():
+            new = new.join(seen.lookup(BatchKeys.of(new, seen.key)), seen.key, "left_anti")
+        if not has_batch(features.log, batch_id):
             days = _daily_totals(_per_transaction(new))
-            accumulate(features, days, ["customer_id"], _summarize, _recent_days, batch_id)
-        seen.append(new.select("transaction_id"), batch_id)
+            features.accumulate(days, _summarize, _recent_days, batch_id)
+        seen.upsert(new.select(*seen.key), batch_id)
 
     return start_batches(transactions, warehouse, FEATURES_TABLE, update, every)
 
 
 def read_customer_features(warehouse: Warehouse) -> DataFrame:
     """The current features, without the daily totals behind them."""
-    return warehouse.table(FEATURES_TABLE).read().drop("recent_days")
+    return KeyedTable(warehouse.table(FEATURES_TABLE), ["customer_id"]).read().drop("recent_days")
 
 
 def _per_transaction(transactions: DataFrame) -> DataFrame:

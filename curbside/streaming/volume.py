@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbside.functions.text import join_values
 from curbside.functions.times import periods_between, time_trunc
-from curbside.sources.changes import accumulate
+from curbside.sources.keyed import KeyedTable
 from curbside.sources.tables import Warehouse
-from curbside.streaming.batches import has_batch, start_batches
+from curbside.streaming.batches import has_batch, start_batches, stream_table
 
 METRICS_TABLE = "hourly_order_metrics"
 _KEY = ["bucket_start", "dimension_value"]
@@ -18,15 +18,20 @@ def start_volume_metrics(
     orders: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per hour of sale and currency. A late row is counted into its own hour."""
-    metrics = warehouse.table(METRICS_TABLE, partition_by=F.year("bucket_start"))
+    metrics = KeyedTable(stream_table(warehouse, METRICS_TABLE), _KEY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if not has_batch(metrics, batch_id):
-            accumulate(metrics, _summarize(_per_row(batch)), _KEY, _summarize, progress=batch_id)
+        if not has_batch(metrics.log, batch_id):
+            metrics.accumulate(_summarize(_per_row(batch)), _summarize, progress=batch_id)
 
     return start_batches(orders, warehouse, METRICS_TABLE, update, every)
 
 
+def read_volume_metrics(warehouse: Warehouse) -> DataFrame:
+    """The current metrics of every hour and currency."""
+    return KeyedTable(warehouse.table(METRICS_TABLE), _KEY).read()
+
+
 def _per_row(orders: DataFrame) -> DataFrame:
     return orders.where("order_ts IS NOT NULL").select(
         time_trunc("hour", "order_ts").alias("bucket_start"),

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from curbside.operators import skew
 from curbside.operators.frames import literal_rows
 from curbside.session import build_session
+from curbside.sources.catalog import source_path
 from curbside.sources.schemas import SCHEMAS
 from curbside.sources.tables import Warehouse
 
@@ -29,13 +30,20 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def all_samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def sample_dir(all_samples) -> str:
+    return str(all_samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(all_samples) -> str:
+    return str(all_samples / "sf0.001")
 
 
 @pytest.fixture
@@ -65,6 +73,18 @@ def source(spark) -> Callable[..., DataFrame]:
     return build
 
 
+@pytest.fixture
+def sources(source, tmp_path) -> Callable[..., str]:
+    """Like `source`, but write the rows as that table of a folder, and return the folder."""
+
+    def write(name: str, columns: str, *rows: tuple) -> str:
+        folder = str(tmp_path / "sources")
+        source(name, columns, *rows).write.parquet(source_path(folder, name), mode="overwrite")
+        return folder
+
+    return write
+
+
 @pytest.fixture
 def tiny_slices(monkeypatch) -> None:
     """Let a key count as hot although it has only a few rows."""

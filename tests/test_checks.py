@@ -268,3 +268,23 @@ def test_failed_checks_are_listed_once_each_in_order(table, frame):
     found = suite.with_failed_checks(table, checks).select("id", "failed_checks")
     both = ["not_null", "relationships"]
     assert_same_rows(found, [(1, []), (2, []), (3, both[1:]), (4, both), (5, both[:1])])
+
+
+@pytest.mark.parametrize(
+    "declare",
+    [
+        generic.not_null,
+        generic.unique,
+        generic.is_positive_amount,
+        lambda column: generic.accepted_range(column, min_value=0),
+        lambda column: generic.expression_is_true("> 0", column),
+        lambda column: generic.not_accepted_values(column, [-7]),
+        lambda column: values.expect_column_values_to_be_in_set(column, [1]),
+        lambda column: strings.expect_column_value_lengths_to_equal(column, 1),
+        lambda column: aggregates.expect_column_mean_to_be_between(column, min_value=0),
+        lambda column: multi_column.expect_column_pair_values_to_be_equal(column, "b"),
+    ],
+)
+def test_a_column_argument_is_a_name_and_never_sql(frame, declare):
+    rows = frame("a int, b int, `a-b` int", (2, 1, None), (2, 1, -7), (2, 1, -7))
+    assert not declare("a-b").violations(rows).isEmpty()

@@ -106,6 +106,9 @@ def test_regexp_instr_counts_code_points(check):
         (text.regexp_instr(message, "E[0-9]|x", position=4), 14),
         (text.regexp_instr(message, "E[0-9]", occurrence=3), 0),
         (text.regexp_instr("string(NULL)", "E"), None),
+        (text.regexp_instr(F.lit("xaab"), r"(a)\1"), 2),
+        (text.regexp_instr(F.lit("xaabb"), r"(?<letter>\w)\k<letter>", occurrence=2), 4),
+        (text.regexp_instr(F.lit("ab cd"), r"\b", occurrence=3), 4),
     )
     with pytest.raises(ValueError, match="flags"):
         text.regexp_instr(message, "E", flags="x")

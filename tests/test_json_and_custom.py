@@ -1,9 +1,15 @@
 """JSON Schema checks and inference, and checks decided by the caller's code or model."""
 
+import json
+from pathlib import Path
+
 import pytest
 
+from curbside.cli import build_parser
+from curbside.functions.json_text import decode
+from curbside.plans.run_log.contents import infer_json_schema, prompt_text_validation
 from curbside.quality.custom import code_check, keyword_model, prompt_check
-from curbside.quality.json_inference import infer_json_paths, schema_document
+from curbside.quality.json_inference import infer_json_nodes, infer_json_paths, schema_document
 from curbside.quality.json_schema import json_schema
 from tests.comparison import assert_same_rows
 
@@ -51,9 +57,10 @@ def test_unusable_schemas_and_columns_are_rejected(frame):
 
 def test_paths_are_inferred_at_any_depth(frame):
     texts = ['{"a": 1, "b": [{"c": 3.0}, {"c": 1e2, "C": null}]}', '{"a": "x", "b": []}', "", None]
-    paths = infer_json_paths(frame("doc string", *texts, '{"a": true}'), "doc")
+    docs = frame("doc string", *texts, '{"a": true}')
+    paths = infer_json_paths(docs, "doc")
     assert_same_rows(
-        paths.drop("parent"),
+        paths,
         [
             ("$", "object", 3, None),
             ("$.a", "integer", 1, True),
@@ -65,16 +72,62 @@ def test_paths_are_inferred_at_any_depth(frame):
             ("$.b[].C", "null", 1, False),
         ],
     )
-    document = schema_document(paths)
+    lines = schema_document(infer_json_nodes(docs, "doc")).collect()
+    document = json.loads("".join(line for (line,) in lines))
     assert document["required"] == ["a"]
     assert reasons(frame, document, [*texts[:2], '{"a": []}']) == {'{"a": []}': "schema"}
 
 
 def test_malformed_texts_are_counted_and_give_no_document(frame):
-    paths = infer_json_paths(frame("doc string", *MALFORMED, "[]"), "doc")
+    docs = frame("doc string", *MALFORMED, "[]")
+    paths = infer_json_paths(docs, "doc")
     expected = [("$", "invalid", len(MALFORMED) - 1, None), ("$", "array", 1, None)]
-    assert_same_rows(paths.drop("parent"), expected)
-    assert schema_document(paths) is None
+    assert_same_rows(paths, expected)
+    assert schema_document(infer_json_nodes(docs, "doc")) is None
+
+
+def test_what_sparks_parser_rejects_is_still_judged_by_the_schema(frame):
+    deep = "[" * 20_000 + "]" * 20_000
+    values = ['"x", "n": 1', f'1, "deep": {deep}', "9" * 5000, "1e400", "3." + "0" * 50]
+    fitting = [f'{{"n": {value}}}' for value in values]
+    values = ['1, "n": "x"', deep, "3.0000000000000000001", f"3.{'0' * 50}1", "1e-400", "-" + "9" * 5000]
+    breaking = [f'{{"n": {value}}}' for value in values]
+    schema = {"properties": {"n": {"type": "integer", "minimum": 0}}}
+    found = reasons(frame, schema, [*fitting, *breaking, deep[:-1]])
+    assert found == dict.fromkeys(breaking, "schema") | {deep[:-1]: "invalid_json"}
+
+
+@pytest.mark.parametrize("text", [*MALFORMED, "{1: 2}", '{"a" 1}', '{"a": 1,}', "[1 2]", "[}"])
+def test_a_fault_is_found_at_any_depth(text):
+    with pytest.raises(ValueError):
+        decode('{"a":' * 20_000 + text + "}" * 20_000)
+
+
+def test_a_value_is_read_at_any_depth():
+    inner = ' { "a" : [ ] , "b" : [ true , { } , "]" ] , "a" : null } '
+    value = decode("[" * 20_000 + inner + "]" * 20_000)
+    for _ in range(20_000):
+        (value,) = value
+    assert value == json.loads(inner)
+
+
+def test_deep_nesting_long_integers_and_lone_surrogates_are_counted(frame):
+    docs = frame("doc string", "[" * 3000 + "]" * 3000, "9" * 4301, r'{"\ud83d": 1, "a.b": 1}')
+    paths = infer_json_paths(docs, "doc")
+    assert paths.where("json_type = 'array'").count() == 3000
+    assert_same_rows(
+        paths.where("json_type != 'array'").select("path", "json_type"),
+        [("$", "integer"), ("$", "object"), (r"$.\ud83d", "integer"), ("$.a.b", "integer")],
+    )
+
+
+def test_every_one_of_many_keys_is_in_the_paths_and_the_document(spark, warehouse, tmp_path):
+    responses = spark.range(150_000).selectExpr("to_json(map('k' || id, 1)) AS adapter_response")
+    responses.write.parquet(str(tmp_path / "run_results.parquet"))
+    assert infer_json_schema(spark, str(tmp_path), warehouse.folder).count() == 150_001
+    (folder,) = warehouse.table("adapter_response_schema").folders()
+    document = json.loads("".join(map(Path.read_text, sorted(Path(folder).glob("part-*")))))
+    assert document["properties"] == {f"k{n}": {"type": ["integer"]} for n in range(150_000)}
 
 
 @pytest.mark.parametrize(("answer", "failures"), [(True, 0), (False, 1), (0, 0), (3, 3)])
@@ -94,7 +147,29 @@ def test_a_model_sees_each_whole_text_once(frame):
     long_text = "fine " * 5000 + "then an ERROR"
     messages = frame("message string", "OK", "OK", None, long_text, "error", "error")
     check = prompt_check("message", "There is no error.", keyword_model(["error"]), batch_size=1)
-    assert_same_rows(check.violations(messages), [(long_text, 1, "false"), ("error", 2, "false")])
+    expected = [(long_text, 1, "false", "rejected"), ("error", 2, "false", "rejected")]
+    assert_same_rows(check.violations(messages), expected)
     echo = prompt_check("message", "Is polite.", lambda prompts: prompts, context="These are logs.")
     reply = echo.violations(messages.limit(1)).first().reply
     assert reply.startswith("These are logs.") and "Is polite." in reply and reply.endswith("OK")
+
+
+def test_a_reply_that_is_no_verdict_is_reported(frame):
+    replies = frame("message string", "True.", " **false**, since", "No.", "not false", "")
+    parrot = prompt_check("message", "", lambda prompts: [p.rpartition("\n")[2] for p in prompts])
+    assert dict(parrot.violations(replies).select("reply", "reason").collect()) == {
+        " **false**, since": "rejected",
+        **dict.fromkeys(["No.", "not false", ""], "unreadable"),
+    }
+
+
+NO_TIMEOUTS = keyword_model(["timeout"])
+
+
+def test_another_expectation_needs_a_model_which_can_be_named(spark, sources):
+    folder = sources("run_results", "message", ("Timeout",), ("error",))
+    with pytest.raises(ValueError, match="give a model"):
+        prompt_text_validation(spark, folder, "The text is written in French.")
+    command = ["prompt_text_validation", folder, "--model", f"{__name__}:NO_TIMEOUTS"]
+    model = build_parser().parse_args(command).model
+    assert_same_rows(prompt_text_validation(spark, folder, "In time.", model).select("text"), [("Timeout",)])

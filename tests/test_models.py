@@ -1,18 +1,22 @@
 """Fraud features and scores, model builds and incrementally kept tables."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from curbside.models import build, features, fraud
 from curbside.models.incremental import DailyLocationSales, merge_monthly_loads, order_table
+from curbside.operators import skew
 from curbside.plans.payments.fraud import fraud_model_scores
 from curbside.plans.registry import all_jobs, sql_definition
-from curbside.sources.catalog import read_source
-from tests.comparison import assert_same_rows, connect
+from curbside.plans.warehouse.loads import refresh_daily_location_sales
+from curbside.sources.catalog import read_source, source_path
+from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.interruptions import stop_before_writing
 
 RUN_TIME = datetime(2022, 8, 1)
@@ -150,7 +154,7 @@ def test_a_refresh_moves_corrections_and_survives_a_stop(source, warehouse):
     daily = DailyLocationSales(warehouse)
     daily.refresh(orders, places, until=march(5))
     first_day = [folder for folder in daily.sales.folders() if folder.endswith("2022-03-01")]
-    with stop_before_writing(daily.orders.path):
+    with stop_before_writing(daily.orders.log.path):
         daily.refresh(orders, places)
     daily.refresh(orders, places)
     daily.refresh(orders, places, until=march(5))
@@ -159,3 +163,34 @@ def test_a_refresh_moves_corrections_and_survives_a_stop(source, warehouse):
         [(date(2022, 3, day), 1, Decimal(total)) for day, total in [(1, 10), (3, 0), (4, 25)]],
     )
     assert first_day[0] in daily.sales.folders()
+
+
+def test_a_refresh_on_early_data_loses_no_later_row(spark, sample_dir, warehouse, tmp_path):
+    early = {"order_header": "loaded_at < '2022-06-15'", "pos_location": "true"}
+    for name, condition in early.items():
+        rows = read_source(spark, sample_dir, name).where(condition)
+        rows.write.parquet(source_path(str(tmp_path), name))
+    refresh_daily_location_sales(spark, str(tmp_path), warehouse.folder)
+    caught_up = refresh_daily_location_sales(spark, sample_dir, warehouse.folder)
+    assert_matches_sql(caught_up, sql_definition(refresh_daily_location_sales), sample_dir)
+
+
+@pytest.mark.parametrize(
+    "add_features", [features.with_spending, lambda rows: features.with_terminal_labels(rows, rows)]
+)
+def test_a_third_of_the_payments_on_one_key_and_day_stay_spread(spark, monkeypatch, add_features):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    payments = session.range(0, 60_000, 1, 16).selectExpr(
+        "if(id % 3 = 0, 0, id % 5000) AS customer_id",
+        "customer_id AS terminal_id",
+        "timestampadd(second, id * if(id % 3 = 0, 1, 50), TIMESTAMP_NTZ '2022-03-01') AS tx_datetime",
+        "double(id % 7) AS tx_amount",
+        "int(id % 2) AS tx_fraud",
+    )
+    split = add_features(payments).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in split if row.customer_id == 0).values()) < 20_000 / 3
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 10**9)
+    assert Counter(row[:-1] for row in split) == Counter(map(tuple, add_features(payments).collect()))

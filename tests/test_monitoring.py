@@ -1,5 +1,6 @@
 """Metrics, anomaly verdicts, baselines, schema drift and root causes."""
 
+import math
 import random
 import statistics
 from dataclasses import replace
@@ -270,3 +271,27 @@ def test_root_causes_follow_long_chains_and_survive_cycles(source):
             ("elsewhere", None, None),
         ],
     )
+
+
+@pytest.mark.parametrize("in_task", [100, 0])
+def test_both_ways_of_clipping_agree_on_infinity_and_nan(frame, monkeypatch, in_task):
+    monkeypatch.setattr(baselines, "MAX_VALUES_IN_TASK", in_task)
+    inf, nan = math.inf, math.nan
+    series = [[1, 2, inf], [1, nan], [-inf, inf], [inf, inf], [nan, nan], [nan], [0.1] * 3]
+    points = frame("name int, x double", *((n, x) for n, xs in enumerate(series) for x in xs))
+    spreads = [(inf, nan), (nan, nan), (nan, nan), (inf, 0.0), (nan, 0.0), (nan, None), (0.1, 0.0)]
+    assert_same_rows(
+        baselines.clipped_baselines(points, ["name"], "x"),
+        [(name, 0, len(series[name]), 0, *spread) for name, spread in enumerate(spreads)],
+    )
+
+
+def test_constant_columns_score_zero_however_many_rows_a_day_has(spark, warehouse):
+    rows = spark.range(3000).selectExpr(
+        "timestampadd(day, -1 - int(sqrt(id) / 4), TIMESTAMP_NTZ '2022-08-01') AS at",
+        "0.1D AS rate",
+        "0.1BD AS fee",
+    )
+    run = MonitorRun(EVENTS, warehouse, NOW)
+    scored = run.all_columns_anomalies(rows, ["average", "standard_deviation", "variance"])
+    assert scored.count() == 6 * 14 and scored.where("anomaly_score != 0").isEmpty()

@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -39,11 +40,12 @@ def test_reconciliations_from_the_config_table(spark, sample_dir, query):
             a = sums("source", source, groups, measure, dated_by)
             b = sums("target", target, their_groups, theirs, dated_by and (their_date or dated_by))
             for group in a.keys() | b.keys():
-                difference = abs(a.get(group, 0) - b.get(group, 0))
-                if difference * 1000 > round((threshold or 0) * 1000) * abs(b.get(group, 0)):
+                totals = a.get(group, 0), b.get(group, 0)
+                difference = abs(totals[0] - totals[1])
+                if difference * 1000 > round((threshold or 0) * 1000) * abs(totals[1]):
                     key = "; ".join("NULL" if value is None else str(value) for value in group[0])
-                    expected.append((test_id, key, measure.lower(), difference))
-    found = reconcile_from_configs(spark, sample_dir).drop("source_value", "target_value")
+                    expected.append((test_id, key, measure.lower(), *map(Decimal, (*totals, difference))))
+    found = reconcile_from_configs(spark, sample_dir)
     assert expected
     assert_same_rows(found, expected)
 

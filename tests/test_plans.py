@@ -9,11 +9,13 @@ from curbside.models import marts
 from curbside.operators import joins
 from curbside.operators.dedupe import latest_per_key
 from curbside.operators.skew import find_hot_keys
+from curbside.plans.reconciliation.source_to_target import reconcile_row_counts
 from curbside.plans.run_log.contents import json_schema_check
 from curbside.plans.sales import derived_columns
 from curbside.plans.validation import rows
-from curbside.quality.generic import is_positive_amount, not_null
-from curbside.quality.suite import check_results
+from curbside.quality.check import ForeignKeyCheck
+from curbside.quality.generic import is_positive_amount, not_null, relationships
+from curbside.quality.suite import check_results, sample_failures
 from curbside.sources.catalog import read_source
 
 
@@ -88,8 +90,34 @@ def test_loyalty_mart_aggregates_before_it_joins(spark, tiny_dir, plan_of):
         derived_columns.url_parts,
         rows.value_expectations,
         rows.string_expectations,
-        json_schema_check,
     ],
 )
 def test_row_by_row_jobs_neither_shuffle_nor_call_python(spark, tiny_dir, plan_of, job):
     assert not re.search("Exchange|Python|Pandas", plan_of(job(spark, tiny_dir)))
+
+
+def test_json_goes_to_python_only_if_spark_cannot_parse_it(spark, tiny_dir, plan_of):
+    plan = plan_of(json_schema_check(spark, tiny_dir))
+    assert "Exchange" not in plan and plan.count("Python") == 1
+    assert re.search(r"ArrowEvalPython \[\w+\(CASE WHEN isnull\(", plan)
+
+
+def test_the_dates_of_a_count_reach_the_scans(spark, tiny_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    scans = re.findall("PushedFilters: (.*), ReadSchema: (.*)", plan_of(reconcile_row_counts(session, tiny_dir)))
+    assert sorted("2022-06-01" in filters for filters, _ in scans) == [False, False, True, True]
+    assert all(columns == "struct<>" for filters, columns in scans if filters == "[]")
+
+
+def test_the_key_range_of_a_batch_reaches_the_scan(spark, tiny_dir, plan_of):
+    batch = joins.BatchKeys.of(spark.range(70, 80).toDF("order_id"), ["order_id"])
+    plan = plan_of(batch.restrict(read_source(spark, tiny_dir, "order_header")))
+    assert "GreaterThanOrEqual(order_id,70), LessThanOrEqual(order_id,79)" in plan
+
+
+def test_sampling_finds_the_orphans_of_a_foreign_key_once(spark, monkeypatch):
+    searches, search = [], ForeignKeyCheck._orphans
+    monkeypatch.setattr(ForeignKeyCheck, "_orphans", lambda *on: searches.append(on) or search(*on))
+    samples = sample_failures(spark.range(10), [relationships("id", spark.range(8), "id")])
+    assert samples.count() == 2 and len(searches) == 1

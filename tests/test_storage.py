@@ -1,5 +1,6 @@
 """Stored tables, changes to them, CSV loads and exports."""
 
+from csv import DictReader
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,11 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from curbside.concurrency import run_together
+from curbside.operators.joins import BatchKeys
 from curbside.scratch import new_folder, shared_folder
-from curbside.sources import changes, files
+from curbside.sources import changes, files, tables
 from curbside.sources.catalog import relations_by_pattern, relations_by_prefix
 from curbside.sources.export import dump_table
 from curbside.sources.formats import CSV, FileFormat
+from curbside.sources.keyed import KeyedTable
 from curbside.sources.raw_zone import load_csv, load_raw_zone
 from tests.comparison import assert_same_rows
 
@@ -77,6 +81,43 @@ def test_upsert_rewrites_only_the_touched_partitions(frame, warehouse):
     assert len(before & set(table.folders())) == 1
 
 
+def test_small_changes_write_only_themselves_and_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
+    keyed = KeyedTable(warehouse.table("state"), ["id"])
+    keyed.upsert(spark.range(100_000).selectExpr("id", "0 AS batch"))
+    (base,) = keyed.log.folders()
+    for batch in range(1, 9):
+        keyed.upsert(spark.range(batch, batch + 10, 1, 1).withColumn("batch", F.lit(batch)), batch)
+    assert base in keyed.log.folders() and len(keyed.log.folders()) <= 4
+    assert spark.read.parquet(f"{keyed.log.path}/0*").count() < 100_000 + 3 * 80
+    assert (keyed.read().count(), keyed.log.progress()) == (100_000, 8)
+    wanted = BatchKeys.of(spark.range(0, 12, 3), ["id"])
+    assert_same_rows(keyed.lookup(wanted), [(0, 0), (3, 3), (6, 6), (9, 8)])
+    assert_same_rows(keyed.where(F.expr("batch = 2")), [(2, 2)])
+
+
+def test_a_table_expires_only_what_it_wrote_itself(spark, warehouse):
+    warehouse.table("numbers").replace(spark.range(1))
+    table = warehouse.table("numbers", keep_versions=2)
+    for size in range(2, 7):
+        table.replace(spark.range(size))
+    kept = sorted(int(folder.name[:8]) for folder in Path(table.path).glob("0*"))
+    assert kept == [1, 5, 6] and table.read().count() == 6
+
+
+def test_overlapping_appends_lose_nothing_to_a_merge(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    run_together(spark, lambda n: warehouse.table("log").append(spark.range(n, n + 1)), range(20))
+    assert_same_rows(warehouse.table("log").read(), [(n,) for n in range(20)])
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 8, 1000])
+def test_the_last_version_is_found_without_a_listing(spark, tmp_path, count):
+    for number in range(1, count + 1):
+        (tmp_path / f"{number}.json").touch()
+    assert files.count_numbered(spark, str(tmp_path), "{}.json") == count
+
+
 def test_delete_and_insert_also_drops_null_keys(frame, warehouse):
     table = warehouse.table("keyed")
     table.replace(frame("key string", "stays", "goes", None))
@@ -130,11 +171,12 @@ def test_a_malformed_record_aborts_the_load(warehouse, tmp_path, malformed):
 
 def test_health_metrics_become_variant_values(source, warehouse, tmp_path):
     column = "menu_item_health_metrics_obj"
-    CSV.writer(source("menu", f"menu_id {column}", (1, '{"kcal": 5}'), (2, "{"))).save(
-        str(tmp_path / "menu")
-    )
+    deep = '{"kcal": 7, "x": ' + "[" * 1100 + "]" * 1100 + "}"
+    rows = enumerate(['{"kcal": 5}', "{", '{"kcal": 1, "kcal": 6}', deep])
+    CSV.writer(source("menu", f"menu_id {column}", *rows)).save(str(tmp_path / "menu"))
     menu = load_csv(warehouse, str(tmp_path / "menu"), "menu")
-    assert_same_rows(menu.select(F.variant_get(column, "$.kcal", "int")), [(5,), (None,)])
+    calories = menu.select("menu_id", F.variant_get(column, "$.kcal", "int"))
+    assert_same_rows(calories, enumerate([5, None, 6, 7]))
 
 
 def test_export_deduplicates_before_it_filters_and_replaces(frame, tmp_path):
@@ -147,11 +189,14 @@ def test_export_deduplicates_before_it_filters_and_replaces(frame, tmp_path):
         ("inside", inside, 0),
         ("at the end", until, 0),
     )
-    dump_table(log, str(tmp_path), "at", until, since=datetime(2000, 1, 1))
-    export = dump_table(log, str(tmp_path), "at", until, latest_per=["node"], deprecated=["OLD"])
-    assert_same_rows(export.read(), [("inside", inside), ("at the end", until)])
-    (folder,) = export.folders()
-    assert next(Path(folder).glob("*.csv")).read_text().startswith("node,at\n")
+    folder = tmp_path / "export"
+    dump_table(log, str(folder), "at", until, since=datetime(2000, 1, 1))
+    export = dump_table(log, str(folder), "at", until, latest_per=["node"], deprecated=["OLD"])
+    assert_same_rows(export, [("inside", inside), ("at the end", until)])
+    texts = [part.read_text().splitlines() for part in folder.rglob("*.csv")]
+    assert sorted(row["node"] for lines in texts for row in DictReader(lines)) == ["at the end", "inside"]
+    with pytest.raises(FileExistsError, match="other than an export"):
+        dump_table(log, str(tmp_path), "at", until)
 
 
 def test_tables_are_found_by_pattern(spark):
