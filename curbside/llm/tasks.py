@@ -1,12 +1,8 @@
 """Running NumPy steps inside Spark tasks, on pieces of bounded size."""
 
-import io
 import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbside.llm.arrays import run_offsets
-from curbside.scratch import new_folder
-from curbside.sources.files import publish_bytes
+from curbside.workers import ship_library
 
 # Steps make arrays many times the size of their text, and run fastest if those fit the CPU cache.
 SLICE_BYTES = 1 << 20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
-_PACKAGE = Path(__file__).parent.parent
-_shipped_to = weakref.WeakSet()
 
 Columns = Mapping[str, object]
 
@@ -33,16 +26,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Let executors import this library, and keep Arrow batches small unless their size is set."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    if spark.sparkContext in _shipped_to or not _PACKAGE.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as files:
-        for source in _PACKAGE.rglob("*.py"):
-            files.write(source, source.relative_to(_PACKAGE.parent))
-    path = f"{new_folder(spark)}.zip"
-    publish_bytes(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _shipped_to.add(spark.sparkContext)
+    ship_library(spark)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -114,6 +98,18 @@ def map_batches(
     return df.mapInArrow(evaluate, schema)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables, each closed as soon as it holds `size` bytes."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(batch.nbytes for batch in held) >= size:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def map_groups(
     df: DataFrame,
     keys: Sequence[str],

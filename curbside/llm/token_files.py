@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from curbside.llm import vbyte
 from curbside.llm.arrays import binary_column, coverage, offsets_of, row_sums, run_offsets
 from curbside.llm.storage import create_file, open_file
-from curbside.llm.tasks import Columns, map_batches, text_bytes, with_computed
+from curbside.llm.tasks import Columns, gathered, map_batches, text_bytes, with_computed
 from curbside.llm.texts import Texts
 from curbside.llm.token_ids import (
     ID_TYPE,
@@ -192,7 +192,7 @@ def _coded(tokens: DataFrame, ranked_ids: np.ndarray) -> DataFrame:
 def _write_parts(batches: Iterator[pa.RecordBatch], uri: str, part_bytes: int) -> Iterator[Columns]:
     """Names and contents depend only on the partition, so a retried task writes the same files."""
     partition = TaskContext.get().partitionId()
-    for number, rows in enumerate(_gathered(batches, part_bytes)):
+    for number, rows in enumerate(gathered(batches, part_bytes)):
         name = f"part-{partition:08d}-{number:06d}.tok"
         control, data = rows["control"].to_pylist(), rows["data"].to_pylist()
         ids, n_tokens = rows["doc_id"], rows["n_tokens"].to_numpy()
@@ -204,17 +204,6 @@ def _write_parts(batches: Iterator[pa.RecordBatch], uri: str, part_bytes: int) -
         yield {"part": [name], "n_documents": [len(rows)], "n_tokens": [n_tokens.sum()]}
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(batch.nbytes for batch in held) >= size:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _read_part(file: pa.NativeFile, start: int, ranked_ids: np.ndarray) -> Iterator[Columns]:
     if file.read(len(MAGIC)) != MAGIC:
         raise ValueError("not a token file")
