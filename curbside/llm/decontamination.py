@@ -9,17 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import coverage, expand, list_column, offsets_by_row
-from curbside.llm.tasks import Columns, computed, text_bytes, unused_name
+from curbside.llm.tasks import Columns, text_bytes, unused_name, with_computed
 from curbside.llm.texts import ALPHANUMERIC, Texts, Words
 from curbside.llm.wu_manber import WuManber
+from curbside.operators.frames import stack
+from curbside.operators.joins import join_summary
 from curbside.scratch import materialize_sized
 
-# The benchmark text that is collected, compiled and broadcast for one pass over the documents.
-PASS_BYTES = 4 << 20
-_RESULTS = ("n_words", "hit_words", "item_ids")
+# The benchmark text that is collected, compiled and broadcast for one scan of the documents.
+# Compiled, it takes about twenty times as much memory in each Python worker.
+PASS_BYTES = 8 << 20
+_SCHEMA = "n_words long, hit_words array<int>, item_ids array<string>"
+_HITS = ("hit_words", "item_ids")
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, pass_bytes: int = PASS_BYTES
+) -> DataFrame:
     """Search documents for the windows of benchmark items, which have an `item_id` and a `text`.
 
     A window is so many consecutive words of an item, or all of a shorter item. Words are runs of
@@ -27,32 +33,52 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     numbers, from 0, of the words inside any occurrence), `item_ids` (as strings, distinct and
     sorted) and `contaminated`.
 
-    Documents are not shuffled. The benchmark is measured first, and one larger than `PASS_BYTES`
-    is dealt by item into several passes, with the same result.
+    The benchmark is measured first. Up to `pass_bytes` of it are searched for in one scan, without
+    a shuffle. Each further share takes another scan, of which only the hits are kept and joined in.
 
     Every row is searched alone, whatever its id or length. A null text has no words, and an item
     without words matches nothing. An item without an id hits words but is not listed.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
-    n_passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / PASS_BYTES)
-    schema = "n_words long, hit_words array<int>, item_ids array<string>"
-    found = F.col(name := unused_name())
-    for number in range(n_passes):
+    n_passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / pass_bytes)
+
+    def searched(rows: DataFrame, number: int) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number)
-        matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(share.toArrow(), window))
-        search = computed(docs, lambda texts, shared=matcher: shared.value.search(texts), schema)
-        results = {result: found[result] for result in _RESULTS}
-        if number:
-            results |= {so: F.array_sort(F.array_union(so, found[so])) for so in _RESULTS[1:]}
-        docs = docs.withColumn(name, search(text_bytes())).withColumns(results).drop(name)
-        docs = materialize_sized(docs) if number + 1 < n_passes else docs
-    return docs.withColumn("contaminated", F.size("hit_words") > 0)
+        matcher = rows.sparkSession.sparkContext.broadcast(_Matcher(share.toArrow(), window))
+        return with_computed(rows, text_bytes(), lambda texts: matcher.value.search(texts), _SCHEMA)
+
+    found = searched(docs, 0)
+    if n_passes > 1:
+        texts = docs.select("text")
+        found = _with_hits_of(found, [searched(texts, number) for number in range(1, n_passes)])
+    return found.withColumn("contaminated", F.size("hit_words") > 0)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, pass_bytes: int = PASS_BYTES
+) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` finds nothing."""
-    searched = find_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, window)
-    return searched.where(~F.col("contaminated")).select("row.*")
+    rows = docs.select("text", F.struct("*").alias("row"))
+    searched = find_contamination(rows, benchmark, window, pass_bytes)
+    return searched.where("NOT contaminated").select("row.*")
+
+
+def _with_hits_of(found: DataFrame, other_passes: list[DataFrame]) -> DataFrame:
+    """Merge in what other passes have found in the same texts, which their digests identify."""
+    digest, more = unused_name(), unused_name()
+    with_digest = {digest: F.sha2(text_bytes(), 256)}
+    hits = stack(
+        one.where("size(hit_words) > 0").withColumns(with_digest).select(digest, *_HITS).distinct()
+        for one in other_passes
+    )
+    lists = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in _HITS))
+    by_text = materialize_sized(hits.groupBy(digest).agg(lists.alias(more)))
+    merged = {
+        name: F.array_sort(F.array_union(name, F.coalesce(F.col(more)[name], F.array())))
+        for name in _HITS
+    }
+    joined = join_summary(found.withColumns(with_digest), by_text, [digest], "left")
+    return joined.withColumns(merged).drop(digest, more)
 
 
 class _Matcher:

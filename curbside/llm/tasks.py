@@ -55,15 +55,15 @@ def unused_name() -> str:
     return f"working_{uuid.uuid4().hex}"
 
 
-def computed(
-    df: DataFrame, compute: Callable[[pa.Array], Columns], schema: str
-) -> Callable[[Column], Column]:
-    """A function from a binary column to a struct of what `compute` makes of it, row for row.
+def with_computed(
+    df: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str
+) -> DataFrame:
+    """Add what `compute` makes of one binary column, row for row. No other column goes to Python.
 
     `compute` gets slices that hold about `SLICE_BYTES`, or end with a longer row.
     """
     prepare_workers(df.sparkSession)
-    types = arrow_schema(schema)
+    types, name = arrow_schema(schema), unused_name()
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -72,16 +72,9 @@ def computed(
                 yield from as_table(compute(batch[start:end]), types).to_struct_array().chunks
 
     # Marked so that a later filter on its result does not make Spark evaluate it a second time.
-    return F.arrow_udf(evaluate, StructType.fromDDL(schema)).asNondeterministic()
-
-
-def with_computed(
-    df: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str
-) -> DataFrame:
-    """Add the fields that are `computed` from one column. No other column goes to Python."""
-    name = unused_name()
-    fields = {field: F.col(name)[field] for field in StructType.fromDDL(schema).names}
-    return df.withColumn(name, computed(df, compute, schema)(source)).withColumns(fields).drop(name)
+    computed = F.arrow_udf(evaluate, StructType.fromDDL(schema)).asNondeterministic()
+    fields = {field: F.col(name)[field] for field in types.names}
+    return df.withColumn(name, computed(source)).withColumns(fields).drop(name)
 
 
 def map_batches(

@@ -7,7 +7,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbside.llm import decontamination
 from curbside.llm.decontamination import drop_contaminated, find_contamination
 from curbside.llm.wu_manber import WuManber
 from tests.comparison import assert_same_rows
@@ -18,13 +17,12 @@ ITEMS = "item_id long, text string"
 
 
 @pytest.mark.parametrize("pass_bytes", [10**6, 1000])
-def test_hits_match_brute_force_in_one_pass_or_several(documents, monkeypatch, pass_bytes):
-    monkeypatch.setattr(decontamination, "PASS_BYTES", pass_bytes)
+def test_hits_match_brute_force_in_one_pass_or_several(documents, pass_bytes):
     rows, chance = corpus_with_copies() + odd_rows(), random.Random(0)
     items = [(n, text[5:160].replace(" ", " - ")) for n, (_, text) in enumerate(rows[:12])]
     items += [(3, rows[20][1][:90]), (None, rows[30][1][:90]), (100, items[1][1]), items[2]]
     items += [(20, "SPAM, spam!"), (21, "one"), (22, None), (23, "?!"), (24, prose(chance, 30))]
-    found = find_contamination(documents(rows), documents(items, ITEMS))
+    found = find_contamination(documents(rows), documents(items, ITEMS), pass_bytes=pass_bytes)
     expected = brute_force.contamination(rows, items, 10)
     assert_same_rows(found.drop("text"), [(*row, bool(row[2])) for row in expected])
     assert 20 < found.where("contaminated").count() < len(rows) - 20
