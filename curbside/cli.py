@@ -5,7 +5,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from curbside.plans.registry import all_jobs
@@ -21,11 +21,11 @@ _PARSERS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
     """Run one job and show or save its result. The exit code is 1 if a row meets `--fail-if`."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("curbside").setLevel(logging.INFO)
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, save, show, fail_if = (options.pop(name) for name in ("job", "save", "show", "fail_if"))
     spark = build_session()
     result = job(spark, **options)
@@ -35,11 +35,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return int(bool(fail_if) and not result.where(fail_if).isEmpty())
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command for each job."""
-    parser = argparse.ArgumentParser(prog="curbside", description="Run one of the chain's jobs.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command for each job, by default for those in `curbside.plans`."""
+    parser = argparse.ArgumentParser(prog="curbside", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)

@@ -5,19 +5,27 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from curbside import plans
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable]:
+    """A module's own public functions that take a Spark session, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
+    }
+
+
 def all_jobs() -> dict[str, Callable]:
-    """Every public function of this package that takes a Spark session, by name."""
+    """The jobs of all modules in this package."""
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == found.name and not name.startswith("_")
-            if is_own and "spark" in inspect.signature(function).parameters:
-                jobs[name] = function
+        jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 

@@ -30,6 +30,11 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(source_path(data_dir, name))
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that has no declared schema, under that of its files."""
+    return spark.read.parquet(source_path(data_dir, name))
+
+
 def staging_view(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Expose a source unchanged as a session view, for models and ad-hoc SQL, and read that."""
     read_source(spark, data_dir, source).createOrReplaceTempView(STAGING_VIEWS[source])

@@ -7,21 +7,17 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from curbside.sources.schemas import SCHEMAS
-
 # Scores are rounded to six decimals, where the two engines may fall on either side of a half.
 ABSOLUTE_TOLERANCE = 1.1e-6
 RELATIVE_TOLERANCE = 1e-9
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with each source table of a folder as a view."""
+    """An in-process database with each table of a folder as a view."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
