@@ -132,10 +132,10 @@ def _written(document, max_depth: int | None = None) -> str:
         else:
             is_list = isinstance(value, list)
             labels = [""] * len(value) if is_list else [f"{json.dumps(key)}:" for key in value]
-            members = list(enumerate(zip(labels, value if is_list else value.values(), strict=True)))
+            members = zip(labels, value if is_list else value.values(), strict=True)
             parts.append("[" if is_list else "{")
             pending.append((_CLOSERS[type(value)], None, None))
-            for position, (label, member) in reversed(members):
+            for position, (label, member) in reversed(list(enumerate(members))):
                 pending.append((f",{label}" if position else label, member, depth + 1))
     return "".join(parts)
 

@@ -145,7 +145,9 @@ def attempt(name: str, materialization: str, build: Callable[[], DataFrame]) ->
     return outcome._replace(execution_time=time.monotonic() - started)
 
 
-def log_outcomes(warehouse: Warehouse, outcomes: Sequence[Outcome], run_time: datetime) -> DataFrame:
+def log_outcomes(
+    warehouse: Warehouse, outcomes: Sequence[Outcome], run_time: datetime
+) -> DataFrame:
     """Append outcomes to the run log, and return them as stored."""
     report = literal_rows(warehouse.spark, outcomes, _OUTCOME_SCHEMA)
     return append_stamped(warehouse, RUN_LOG_TABLE, report, run_time)

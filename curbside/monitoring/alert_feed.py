@@ -28,7 +28,7 @@ _SOURCES = {
             "'source_freshness' AS alert_type",
             "source_table AS subject",
             "age_seconds AS observed",
-            "coalesce('The newest row is ' || bigint(age_seconds) || ' s old.', 'No rows.') AS detail",
+            "coalesce('No new row for ' || bigint(age_seconds) || ' s.', 'No rows.') AS detail",
         ],
     ),
     RUN_LOG_TABLE: (

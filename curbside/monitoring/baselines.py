@@ -25,8 +25,8 @@ def clipped_baselines(
     remain, until a pass removes nothing; `rounds` counts the passes that removed something.
 
     A series of up to `MAX_VALUES_IN_TASK` values takes all its passes in memory, after a single
-    shuffle. A longer one is never gathered: each of its passes is a distributed aggregate. Both give
-    the same result. An infinity or NaN among other values makes the deviation NaN, and then
+    shuffle. A longer one is never gathered: each of its passes is a distributed aggregate. Both
+    give the same result. An infinity or NaN among other values makes the deviation NaN, and then
     nothing is removed.
     """
     values = named(column).cast("double").alias("value")

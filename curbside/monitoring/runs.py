@@ -141,7 +141,8 @@ class MonitorRun:
             if self.monitor.incremental and isinstance(buckets, TimeBuckets):
                 buckets = buckets.skipping(self._settled(buckets, earlier, len(metrics)))
             if self.monitor.zeros_for == "stored":
-                earlier = self._series(metrics).where(named("updated_at") < wall_clock(self.run_time))
+                is_earlier = named("updated_at") < wall_clock(self.run_time)
+                earlier = self._series(metrics).where(is_earlier)
         history.append(measure(df, metrics, self.monitor, buckets, self.run_time, earlier))
 
     def _settled(self, buckets: TimeBuckets, stored: DataFrame, metric_count: int) -> int:

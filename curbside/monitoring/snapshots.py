@@ -46,8 +46,9 @@ def monitor_snapshots(
     history, monitors = history_table(warehouse), {name: Monitor(name) for name in tables}
 
     def store(run_time: datetime) -> None:
+        whole = WholeTable(run_time)
         measured = (
-            measure(table.at(run_time), table.metrics, monitors[name], WholeTable(run_time), run_time)
+            measure(table.at(run_time), table.metrics, monitors[name], whole, run_time)
             for name, table in tables.items()
         )
         history.append(stack(measured))

@@ -121,7 +121,8 @@ def record_freshness(
         )
         for source, rows in tables.items()
     }
-    return append_stamped(warehouse, FRESHNESS_TABLE, stack_labelled(ages, "source_table"), run_time)
+    results = stack_labelled(ages, "source_table")
+    return append_stamped(warehouse, FRESHNESS_TABLE, results, run_time)
 
 
 def failed_row_samples(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.columns import named
 from curbside.functions.json_text import Numeral, decode
+from curbside.operators.frames import literal_rows
 from curbside.operators.joins import join_summary
 from curbside.workers import ship_library
 
@@ -66,7 +67,7 @@ def schema_document(nodes: DataFrame) -> DataFrame | None:
     if not nodes.where(named("json_type") == INVALID).isEmpty():
         return None
     if nodes.isEmpty():
-        return nodes.sparkSession.range(1).select(F.lit(f'{{"$schema":"{_DIALECT}"}}').alias("line"))
+        return literal_rows(nodes.sparkSession, [(f'{{"$schema":"{_DIALECT}"}}',)], "line string")
     typed = nodes.groupBy("parent", "step", "required").agg(
         F.to_json(F.sort_array(F.collect_set("json_type"))).alias("types")
     )
@@ -77,11 +78,12 @@ def schema_document(nodes: DataFrame) -> DataFrame | None:
     opening = f"""CASE WHEN step = '$' THEN '{{"$schema":"{_DIALECT}",'
                        WHEN step = '[]' THEN ',"items":{{'
                        ELSE if(step = first_member, ',"properties":{{', ',') || step || ':{{' END"""
-    # The text of each line, by its place below the parent. Members start with a quote, so sort first.
+    as_required = """if(step = first_required, ',"required":[', ',') || step"""
+    # Each line by its place below the parent. Members start with a quote, and so sort first.
     lines = {
         "step": f"""{opening} || '"type":' || types""",
         "'1'": "if(step = first_member, '}', NULL)",
-        "'2' || step": """if(required, if(step = first_required, ',"required":[', ',') || step, NULL)""",
+        "'2' || step": f"if(required, {as_required}, NULL)",
         "'3'": "if(step = first_required, ']', NULL)",
         f"step || '{_BELOW}~'": "'}'",
     }

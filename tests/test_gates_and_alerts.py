@@ -81,7 +81,8 @@ def test_every_kind_of_result_raises_its_alert_once(spark, sources, warehouse):
     surge = [(ago(13), ago(13), None, "n/a")] * 31
     sources("order_header", "order_ts loaded_at order_total order_tax_amount", *steady, *surge)
     snapshots = [("t", "a", kind, ago(hours)) for kind, hours in [("x", 99), ("y", 50), ("z", 24)]]
-    folder = sources("column_snapshots", "full_table_name column_name data_type detected_at", *snapshots)
+    columns = "full_table_name column_name data_type detected_at"
+    folder = sources("column_snapshots", columns, *snapshots)
 
     feed = own_results_alerts(spark, folder, warehouse.folder, [ago(24), RUN_TIME]).collect()
     assert_same_rows(

@@ -13,7 +13,8 @@ from curbside.plans.warehouse import models
 from curbside.quality.results import RESULTS_TABLE
 from tests.comparison import assert_same_rows
 
-POINT = "id full_table_name metric_name metric_type dimension_value metric_value bucket_end updated_at"
+POINT = """id full_table_name metric_name metric_type dimension_value metric_value bucket_end
+    updated_at"""
 
 
 def days_ago(days: float) -> datetime:
@@ -26,8 +27,9 @@ def lone_outlier_score(size: int) -> float:
 
 
 def series(metric: str, values: list, dimension: str | None = None, ended: int = 0) -> list[tuple]:
+    names = "T", metric, metric, dimension
     return [
-        (f"{metric}{dimension}{age}", "T", metric, metric, dimension, value, days_ago(age), RUN_TIME)
+        (f"{metric}{dimension}{age}", *names, value, days_ago(age), RUN_TIME)
         for age, value in enumerate(reversed(values), start=ended)
     ]
 
@@ -42,9 +44,10 @@ def test_order_lines_need_every_parent_but_the_member(spark, sources):
     sources("order_header", "order_id truck_id location_id customer_id", *headers)
     lines = [(1, 5), (1, 6), (2, 5), (3, 5), (4, 5), (9, 5)]
     mart = models.orders_mart(spark, sources("order_detail", "order_id menu_item_id", *lines))
+    without_member = [(2, "Ann", None, None), (2, "Anne", None, None)]
     assert_same_rows(
         mart.select("order_id", "franchisee_first_name", "customer_id", "first_name"),
-        [(1, "Ann", 3, "Bo"), (1, "Anne", 3, "Bo"), (2, "Ann", None, None), (2, "Anne", None, None)],
+        [(1, "Ann", 3, "Bo"), (1, "Anne", 3, "Bo"), *without_member],
     )
 
 
@@ -52,8 +55,10 @@ def test_locations_need_a_truck_in_their_city(spark, sources):
     sources("truck", "truck_id primary_city", (1, "Oslo"), (2, "Oslo"), (3, None))
     places = [(1, "Quay", "Oslo"), (2, "Park", "Oslo"), (3, "Hill", "oslo"), (4, "Lost", None)]
     sources("pos_location", "location_id location city", *places)
-    orders = [(1.0, 11, 10, " 1.00005 "), (1.0, None, 5, "1,20"), (1.5, 99, 99, "9"), (3.0, 9, 9, "9")]
-    folder = sources("order_header", "location_id order_total order_amount order_tax_amount", *orders)
+    orders = [(1.0, 11, 10, " 1.00005 "), (1.0, None, 5, "1,20")]
+    elsewhere = [(1.5, 99, 99, "9"), (3.0, 9, 9, "9")]
+    columns = "location_id order_total order_amount order_tax_amount"
+    folder = sources("order_header", columns, *orders, *elsewhere)
     label = "Oslo (Trucks: 2)"
     assert_same_rows(
         models.sales_metrics_by_location(spark, folder),
@@ -68,7 +73,8 @@ def test_model_runs_are_numbered_backwards_and_placed_in_their_day(spark, source
     node = {"materialization": "view"}
     folder = sources(
         "run_results",
-        "model_execution_id resource_type unique_id invocation_id generated_at materialization node",
+        "model_execution_id resource_type unique_id invocation_id generated_at materialization"
+        " node",
         ("a", "model", "x", "early", "2022-07-01 01:00:00", None, node),
         ("b", "model", "x", "late", "2022-07-01 09:00:00", "table", node),
         ("c", "model", "y", "next", "2022-07-02 01:00:00", None, node),
@@ -110,8 +116,9 @@ def test_only_the_listed_types_meet_a_need(spark, sources):
     types = {"a": "BIGINT", "b": "numeric", "c": "string(20)", "d": "string", "e": None}
     listed = [("t", column, kind, RUN_TIME) for column, kind in types.items()]
     dropped = ("t", "f", "int", days_ago(1))
-    sources("column_snapshots", "full_table_name column_name data_type detected_at", *listed, dropped)
-    needs = [*(("t", name, "min") for name in "abef"), *(("t", name, "min_length") for name in "cd")]
+    columns = "full_table_name column_name data_type detected_at"
+    sources("column_snapshots", columns, *listed, dropped)
+    needs = [("t", name, "min") for name in "abef"] + [("t", name, "min_length") for name in "cd"]
     columns = "full_table_name column_name metric_name"
     folder = sources("metric_history", columns, *needs, ("unlisted", "a", "min"))
     assert_same_rows(
@@ -126,7 +133,8 @@ def test_only_the_listed_types_meet_a_need(spark, sources):
 
 def test_pooled_scores_train_on_old_values_of_any_dimension(spark, sources):
     old, new = series("min", [1, 2], "north", ended=20), series("min", [6], "south")
-    scores = history.metrics_anomaly_score(spark, sources("metric_history", POINT, *old, *new, *new))
+    folder = sources("metric_history", POINT, *old, *new, *new)
+    scores = history.metrics_anomaly_score(spark, folder)
     expected = (6.0, 3, 3.0, math.sqrt(7), 3 / math.sqrt(7), False)
     assert_same_rows(scores.select(scores.columns[-6:]), [expected])
 
@@ -152,7 +160,10 @@ def test_a_leg_belongs_to_the_day_that_it_ends_on(spark, sources):
     miles = 3961 * math.pi / 2
     assert_same_rows(
         reports.truck_travel_distance(spark, folder),
-        [(1, date(2022, 7, 30), 2, 0, 0.0, 0.0), (1, date(2022, 7, 31), 1, 1, miles, miles * 1.60934)],
+        [
+            (1, date(2022, 7, 30), 2, 0, 0.0, 0.0),
+            (1, date(2022, 7, 31), 1, 1, miles, miles * 1.60934),
+        ],
     )
 
 
@@ -181,7 +192,8 @@ def test_fiscal_periods_have_four_five_and_four_weeks(spark, sources):
 
 def test_hourly_sales_are_local_and_show_idle_hours(spark, sources):
     orders = [(datetime(2022, 7, 31, 6, 59), 4), (datetime(2022, 7, 31, 6), None), (days_ago(9), 1)]
-    hours = reports.recent_hourly_sales(spark, sources("order_header", "order_ts order_total", *orders))
+    folder = sources("order_header", "order_ts order_total", *orders)
+    hours = reports.recent_hourly_sales(spark, folder)
     assert hours.count() == 8 * 24
     assert_same_rows(hours.where("order_count > 0"), [(datetime(2022, 7, 30, 23), 2, Decimal(4))])
 
@@ -195,7 +207,8 @@ def test_an_order_is_large_for_its_own_truck(spark, sources):
 
 def test_a_partial_drop_on_a_busy_weekday_is_flagged(spark, sources):
     usual = {age: 20 if days_ago(age).weekday() == 4 else 5 for age in range(1, 99)}
-    times = [(days_ago(age),) for age, count in (usual | {3: 12, 5: 50}).items() for _ in range(count)]
+    counts = usual | {3: 12, 5: 50}
+    times = [(days_ago(age),) for age, count in counts.items() for _ in range(count)]
     folder = sources("customer_transactions", "tx_datetime", *times)
     assert_same_rows(
         payments.weekday_payment_drops(spark, folder).where("is_anomalous"),
@@ -256,7 +269,8 @@ def test_groups_that_break_a_condition_or_a_distinct_count(spark, sources):
     lines = [(1, 1, 5, 1), (1, 3, 5, 1), (2, None, None, 1), (None, 1, None, 0)]
     lines += [(3, number, number, 1) for number in range(1, 8)]
     sources("order_detail", "order_id line_number menu_item_id quantity", *lines)
-    orders = [(1, days_ago(1.5), 7.0), (1, days_ago(0.5), 7.0), (None, None, 7.0), (None, None, 8.0)]
+    orders = [(1, days_ago(1.5), 7.0), (1, days_ago(0.5), 7.0)]
+    orders += [(None, None, 7.0), (None, None, 8.0)]
     folder = sources("order_header", "shift_id order_ts location_id", *orders)
     assert_same_rows(
         grouped_expression_checks(spark, folder),

@@ -90,7 +90,8 @@ def test_what_sparks_parser_rejects_is_still_judged_by_the_schema(frame):
     deep = "[" * 20_000 + "]" * 20_000
     values = ['"x", "n": 1', f'1, "deep": {deep}', "9" * 5000, "1e400", "3." + "0" * 50]
     fitting = [f'{{"n": {value}}}' for value in values]
-    values = ['1, "n": "x"', deep, "3.0000000000000000001", f"3.{'0' * 50}1", "1e-400", "-" + "9" * 5000]
+    fractions = ["3.0000000000000000001", f"3.{'0' * 50}1", "1e-400"]
+    values = ['1, "n": "x"', deep, *fractions, "-" + "9" * 5000]
     breaking = [f'{{"n": {value}}}' for value in values]
     schema = {"properties": {"n": {"type": "integer", "minimum": 0}}}
     found = reasons(frame, schema, [*fitting, *breaking, deep[:-1]])
@@ -172,4 +173,5 @@ def test_another_expectation_needs_a_model_which_can_be_named(spark, sources):
         prompt_text_validation(spark, folder, "The text is written in French.")
     command = ["prompt_text_validation", folder, "--model", f"{__name__}:NO_TIMEOUTS"]
     model = build_parser().parse_args(command).model
-    assert_same_rows(prompt_text_validation(spark, folder, "In time.", model).select("text"), [("Timeout",)])
+    rejected = prompt_text_validation(spark, folder, "In time.", model)
+    assert_same_rows(rejected.select("text"), [("Timeout",)])

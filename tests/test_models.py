@@ -186,11 +186,13 @@ def test_a_third_of_the_payments_on_one_key_and_day_stay_spread(spark, monkeypat
     payments = session.range(0, 60_000, 1, 16).selectExpr(
         "if(id % 3 = 0, 0, id % 5000) AS customer_id",
         "customer_id AS terminal_id",
-        "timestampadd(second, id * if(id % 3 = 0, 1, 50), TIMESTAMP_NTZ '2022-03-01') AS tx_datetime",
+        "timestampadd(second, id * if(id % 3 = 0, 1, 50), TIMESTAMP_NTZ '2022-03-01')"
+        " AS tx_datetime",
         "double(id % 7) AS tx_amount",
         "int(id % 2) AS tx_fraud",
     )
     split = add_features(payments).withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in split if row.customer_id == 0).values()) < 20_000 / 3
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 10**9)
-    assert Counter(row[:-1] for row in split) == Counter(map(tuple, add_features(payments).collect()))
+    unsplit = add_features(payments).collect()
+    assert Counter(row[:-1] for row in split) == Counter(map(tuple, unsplit))

@@ -44,7 +44,8 @@ def test_reconciliations_from_the_config_table(spark, sample_dir, query):
                 difference = abs(totals[0] - totals[1])
                 if difference * 1000 > round((threshold or 0) * 1000) * abs(totals[1]):
                     key = "; ".join("NULL" if value is None else str(value) for value in group[0])
-                    expected.append((test_id, key, measure.lower(), *map(Decimal, (*totals, difference))))
+                    figures = map(Decimal, (*totals, difference))
+                    expected.append((test_id, key, measure.lower(), *figures))
     found = reconcile_from_configs(spark, sample_dir)
     assert expected
     assert_same_rows(found, expected)

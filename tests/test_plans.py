@@ -2,9 +2,11 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from curbside.functions import json_text
 from curbside.models import marts
 from curbside.operators import joins
 from curbside.operators.dedupe import latest_per_key
@@ -96,16 +98,29 @@ def test_row_by_row_jobs_neither_shuffle_nor_call_python(spark, tiny_dir, plan_o
     assert not re.search("Exchange|Python|Pandas", plan_of(job(spark, tiny_dir)))
 
 
-def test_json_goes_to_python_only_if_spark_cannot_parse_it(spark, tiny_dir, plan_of):
+def test_json_is_checked_in_one_pass(spark, tiny_dir, plan_of):
     plan = plan_of(json_schema_check(spark, tiny_dir))
     assert "Exchange" not in plan and plan.count("Python") == 1
-    assert re.search(r"ArrowEvalPython \[\w+\(CASE WHEN isnull\(", plan)
+
+
+def test_json_goes_to_python_only_if_spark_cannot_parse_it(spark, frame, monkeypatch):
+    n_sent = spark.sparkContext.accumulator(0)
+
+    def count(texts: pa.Array) -> pa.Array:
+        n_sent.add(len(texts) - texts.null_count)
+        return texts
+
+    monkeypatch.setattr(json_text, "_rewrite_each", count)
+    texts = frame("text string", '{"a": 1}', "[]", None, '{"a": 1, "a": 2}', "{")
+    texts.select(json_text.parse_whole_json("text")).collect()
+    assert n_sent.value == 2
 
 
 def test_the_dates_of_a_count_reach_the_scans(spark, tiny_dir, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    scans = re.findall("PushedFilters: (.*), ReadSchema: (.*)", plan_of(reconcile_row_counts(session, tiny_dir)))
+    plan = plan_of(reconcile_row_counts(session, tiny_dir))
+    scans = re.findall("PushedFilters: (.*), ReadSchema: (.*)", plan)
     assert sorted("2022-06-01" in filters for filters, _ in scans) == [False, False, True, True]
     assert all(columns == "struct<>" for filters, columns in scans if filters == "[]")
 

@@ -194,7 +194,8 @@ def test_export_deduplicates_before_it_filters_and_replaces(frame, tmp_path):
     export = dump_table(log, str(folder), "at", until, latest_per=["node"], deprecated=["OLD"])
     assert_same_rows(export, [("inside", inside), ("at the end", until)])
     texts = [part.read_text().splitlines() for part in folder.rglob("*.csv")]
-    assert sorted(row["node"] for lines in texts for row in DictReader(lines)) == ["at the end", "inside"]
+    nodes = [row["node"] for lines in texts for row in DictReader(lines)]
+    assert sorted(nodes) == ["at the end", "inside"]
     with pytest.raises(FileExistsError, match="other than an export"):
         dump_table(log, str(tmp_path), "at", until)
 
