@@ -41,6 +41,7 @@ def encode_documents(
 
     Every row is encoded alone, whatever its id or length, and nothing is shuffled. A null text
     counts as empty and has no ids. Bytes that are not UTF-8 are read as U+FFFD.
+    An empty table gives no rows. Other columns pass through, unless a result has their name.
     """
     ranks = broadcast_vocabulary(docs.sparkSession, ranks_path or tokenizer_file(DEFAULT_RANKS))
 

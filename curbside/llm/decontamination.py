@@ -38,6 +38,7 @@ def find_contamination(
 
     Every row is searched alone, whatever its id or length. A null text has no words, and an item
     without words matches nothing. An item without an id hits words but is not listed.
+    An empty table gives no rows. Other columns pass through, unless a result has their name.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     n_passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / pass_bytes)

@@ -19,11 +19,12 @@ _COMMON_PARTS = {
     "{license}": "licen[cs]e",
     "{v}": "(version |ver |v ?)?",
     "{later}": "or (at your option )?(any )?(later|newer|higher)( version)?",
-    "{under}": "(licen[cs]ed|released|distributed|available|published) under( the)?( terms of the)?",
+    "{under}": "(licen[cs]ed|released|distributed|available|published) under"
+    "( the)?( terms of the)?",
 }
 _KEYWORD = re.compile(r"<(\w+)>")
-_SCHEMA = """n_words long, detections array<struct<
-    label: string, signature: string, priority: int, start: long, end: long, suppressed: boolean>>"""
+_SCHEMA = """n_words long, detections array<struct<label: string, signature: string,
+    priority: int, start: long, end: long, suppressed: boolean>>"""
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
 
     Every row is scanned alone and whole, and nothing is shuffled. A null or empty text has no
     words, and like any text without a match has empty lists and a confidence of 0.
+    An empty table gives no rows. Other columns pass through, unless a result has their name.
     """
     scanner = _Scanner(default_rules() if rules is None else rules)
     standing = F.expr("filter(detections, found -> NOT found.suppressed)")

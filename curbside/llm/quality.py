@@ -76,6 +76,7 @@ def assess_quality(
 
     Every row is judged alone and whole, and nothing is shuffled. Lines without words get no label.
     A null or blank text has all counts and its share at 0, and is not kept.
+    An empty table gives no rows. Other columns pass through, unless a result has their name.
     """
 
     def measure(texts: pa.Array) -> Columns:

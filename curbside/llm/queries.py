@@ -1,6 +1,7 @@
-"""Each operator applied to a folder's whole `documents` table, as a report with a row for each.
+"""A job for each operator, which reports on the whole of a folder's `documents` table.
 
-Where an operator gives texts or ids, the report has their digest.
+Where an operator gives texts or ids, the report has their digest. Where SQL can state a report,
+it lies beside this module under the job's name.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,20 +15,16 @@ from curbside.llm.quality import assess_quality, train_line_model
 from curbside.llm.substring_dedup import remove_repeated_passages
 from curbside.llm.suffix_dedup import remove_repeated_bytes
 from curbside.llm.tasks import spread
+from curbside.llm.token_counts import count_tokens, token_totals
 from curbside.llm.token_files import read_token_files, tokenize_documents, write_token_files
 from curbside.llm.toxicity import score_toxicity, train_toxicity_model
 from curbside.scratch import new_folder
-from curbside.sources.catalog import source_path
+from curbside.sources.catalog import read_table
 
 # The rules for three plain phrases, whose matches are reported even where a longer one covers them.
 BASE_SIGNATURES = ("under the <mit> license", "<apache> license version 2", "<cc> by <nc>")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables: `documents`, `labels` or `benchmark`."""
-    return spark.read.parquet(source_path(data_dir, name))
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
@@ -77,6 +74,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flat_file_totals(spark: SparkSession, path: str, end_id: int, dtype: str = "<u2") -> DataFrame:
+    """Count the documents and tokens in each flat token file under a path."""
+    return token_totals(count_tokens(spark, path, end_id, dtype))
+
+
 def token_file_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

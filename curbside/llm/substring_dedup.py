@@ -19,8 +19,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     remaining words, joined by one space). Words are what lies between ASCII white space. All
     occurrences go, the first too, also if they are in one document or overlap.
 
-    Every row gives one row, and ids play no part: a repeated row is a copy like any other. A null
-    text has no words, and a text of fewer than `min_words` words keeps them all.
+    Every row gives one row, however long, and ids play no part: a repeated row is a copy like any
+    other. A null text has no words, and a text of fewer than `min_words` words keeps them all.
+    An empty table gives no rows. Other columns pass through, unless a result has their name.
     """
     rewritten = _FMIndexRemoval(min_words).apply(docs)
     return rewritten.withColumn("kept", rewritten["kept"].cast("string"))

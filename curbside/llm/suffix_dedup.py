@@ -1,8 +1,11 @@
 """Removing byte strings that an earlier document already has, by a depth-limited suffix sort."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from curbside.functions.columns import named
 from curbside.llm.arrays import (
     binary_column,
     coverage,
@@ -29,12 +32,33 @@ def remove_repeated_bytes(
     document to hold a passage keeps it. A cut may fall inside a character; `whole_characters`
     drops what is left of such a character from `kept`, which is then valid UTF-8.
 
-    Every row gives one row. A null text counts as empty, and a text shorter than `min_bytes`
+    Every row gives one row, however long. A null text counts as empty, and one under `min_bytes`
     stays whole. Rows with the same id take nothing from each other, and a null id comes last.
+    An empty table gives no rows. Other columns pass through, unless a result has their name.
     """
     return _SuffixSortRemoval(min_bytes, whole_characters).apply(docs)
 
 
+def cut_repeated_text(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
+    """The same rows and columns, with what `remove_repeated_bytes` keeps of each `text`.
+
+    An `n_chars` column is brought up to date. A row with nothing to cut is unchanged.
+    """
+    others = F.struct(*map(named, docs.drop("text").columns)).alias("row")
+    cut = remove_repeated_bytes(docs.select("doc_id", "text", others), min_bytes, True)
+    kept = F.col("kept").cast("string")
+    shortened = {"text": kept, "n_chars": F.length(kept)}
+
+    def column(field: StructField) -> Column:
+        given = F.col("text") if field.name == "text" else F.col("row")[field.name]
+        if field.name not in shortened:
+            return given
+        changed = shortened[field.name].cast(field.dataType)
+        return F.when(F.col("n_removed") > 0, changed).otherwise(given)
+
+    return cut.select(*(column(field).alias(field.name) for field in docs.schema))
+
+
 def sort_suffixes(texts: Texts, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Order suffixes by their first `depth` bytes; also give the offsets of the equal groups.
 

@@ -59,6 +59,7 @@ def tokenize_documents(
     No special tokens are added. `word_by_word` is several times faster, and gives the same ids
     if the tokenizer always begins a new piece where white space begins. Every row is encoded
     alone and whole; a null text counts as empty.
+    An empty table gives no rows. Other columns pass through, unless a result has their name.
     """
     path = tokenizer_path or tokenizer_file(DEFAULT_TOKENIZER)
     definition = broadcast_vocabulary(docs.sparkSession, path)
@@ -77,8 +78,9 @@ def write_token_files(
     Returns the manifest. Ranks come from counts over all rows, with ties in id order. Documents
     are coded before they are sorted, so the one shuffle is no larger than the output.
 
-    Every row is written. Null ids count as empty; rows without a `doc_id` come last, and those
-    with the same one in the order of a hash of their ids. An empty table gives no parts.
+    Every row is written whole, and other columns are ignored. Null ids count as empty; rows
+    without a `doc_id` come last, and those with the same one in the order of a hash of their ids.
+    An empty table gives no parts.
     """
     spark = encoded.sparkSession
     if files.list_names(spark, folder):

@@ -73,6 +73,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_score: float = 0.5
     Each comes with its byte span, its own score and its text. A sentence ends at `.`, `!`, `?` or
     a line break. Only the text is read: every row is scored alone and whole, and nothing is
     shuffled. A null text, or one without words, scores 0.
+    An empty table gives no rows. Other columns pass through, unless a result has their name.
     """
 
     def score(column: pa.Array) -> Columns:
@@ -149,6 +150,7 @@ def _occurrences(examples: Examples, features: np.ndarray) -> tuple[np.ndarray,
     for first, found in _slices(examples):
         columns = numbers.take(found.word_features())
         kinds, words = np.nonzero(columns >= 0)
-        parts.append((first + found.rows, n_sentences + found.of_word[words], columns[kinds, words]))
+        sentences = n_sentences + found.of_word[words]
+        parts.append((first + found.rows, sentences, columns[kinds, words]))
         n_sentences += len(found.rows)
     return tuple(np.concatenate(part) for part in zip(*parts, strict=True))

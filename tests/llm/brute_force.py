@@ -1,9 +1,33 @@
-"""What the operators compute, straight from the definitions."""
+"""What the operators compute, straight from the definitions or by the tokenizer libraries."""
 
+import base64
 import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, groupby
+from pathlib import Path
+
+import tiktoken
+from tokenizers import Tokenizer
+
+from curbside.llm.bpe import DEFAULT_RANKS, SPLIT_PATTERN
+from curbside.llm.token_files import DEFAULT_TOKENIZER
+from curbside.llm.token_ids import tokenizer_file
+
+
+def read_ranks(name: str = DEFAULT_RANKS) -> dict[bytes, int]:
+    lines = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+def library_encoding(name: str = DEFAULT_RANKS) -> tiktoken.Encoding:
+    ranks = read_ranks(name)
+    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def library_ids(rows: list[tuple], name: str = DEFAULT_TOKENIZER) -> list[tuple]:
+    encode = Tokenizer.from_file(tokenizer_file(name)).encode
+    return [(doc_id, encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
 
 
 def lowered(text: str | None) -> str:
@@ -40,7 +64,7 @@ def spans(flags: list[bool]) -> list[tuple[int, int]]:
 def without_repeated_bytes(rows: list[tuple], width: int) -> list[tuple]:
     """Each row's id, removed spans and kept bytes."""
     texts = [(float("inf") if id_ is None else id_, (text or "").encode()) for id_, text in rows]
-    first = {seen: id_ for id_, text in sorted(texts, reverse=True) for seen in windows(text, width)}
+    first = {seen: id_ for id_, text in sorted(texts)[::-1] for seen in windows(text, width)}
     result = []
     for (doc_id, _), (id_, text) in zip(rows, texts, strict=True):
         flags = covered(text, width, lambda window, id_=id_: first[window] < id_)

@@ -3,6 +3,8 @@
 import random
 
 SCHEMA = "doc_id long, text string"
+# Names that the operators use for working columns, and one that needs quoting.
+CLASHING_NAMES = [*"block others row node n_rows share identity text_hash group".split(), "a.b c"]
 _SYLLABLES = "an er in on the ti es re ou é ñ ß 字".split()
 
 

@@ -1,6 +1,5 @@
 """The BPE transducer against the tiktoken library, and streaming UTF-8 decoding."""
 
-import base64
 from pathlib import Path
 
 import numpy as np
@@ -11,24 +10,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from curbside.llm import token_ids, transducer
-from curbside.llm.bpe import DEFAULT_RANKS, SPLIT_PATTERN, Codec, decode_documents, encode_documents
+from curbside.llm.bpe import DEFAULT_RANKS, Codec, decode_documents, encode_documents
 from curbside.llm.texts import Texts
 from curbside.llm.token_ids import ID_TYPE, tokenizer_file
 from curbside.llm.transducer import MergeTransducer, Utf8Stream
 from tests.comparison import assert_same_rows
+from tests.llm.brute_force import library_encoding, read_ranks
 from tests.llm.corpora import corpus_with_copies, odd_rows
 
-TRICKY_TEXT = st.text(st.sampled_from("aAs'tl 1\n\t\r.!é\x1c\x85\xa0 　字👍") | st.characters(codec="utf-8"))
-
-
-def read_ranks(name: str = DEFAULT_RANKS) -> dict[bytes, int]:
-    lines = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())
-    return {base64.b64decode(token): int(rank) for token, rank in lines}
-
-
-def library_encoding(name: str = DEFAULT_RANKS) -> tiktoken.Encoding:
-    ranks = read_ranks(name)
-    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+TRICKY_CHARACTERS = st.sampled_from("aAs'tl 1\n\t\r.!é\x1c\x85\xa0\u2003\u2028\u3000字👍")
+TRICKY_TEXT = st.text(TRICKY_CHARACTERS | st.characters(codec="utf-8"))
 
 
 def own_ids(codec: Codec, texts: list[str]) -> list[list[int]]:
@@ -44,7 +35,10 @@ def encoders(request) -> tuple[Codec, tiktoken.Encoding]:
 def test_documents_encode_like_the_library_and_decode_again(documents):
     rows, encode = corpus_with_copies() + odd_rows(), library_encoding().encode_ordinary
     decoded = decode_documents(encode_documents(documents(rows))).collect()
-    actual = [(r.doc_id, np.frombuffer(r.ids, ID_TYPE).tolist(), r.n_tokens, r.decoded) for r in decoded]
+    actual = [
+        (row.doc_id, np.frombuffer(row.ids, ID_TYPE).tolist(), row.n_tokens, row.decoded)
+        for row in decoded
+    ]
     texts = [(doc_id, text or "") for doc_id, text in rows]
     assert_same_rows(actual, [(id_, encode(text), len(encode(text)), text) for id_, text in texts])
 

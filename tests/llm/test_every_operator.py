@@ -13,7 +13,7 @@ from curbside.llm.suffix_dedup import remove_repeated_bytes
 from curbside.llm.token_files import tokenize_documents
 from curbside.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import corpus_with_copies
+from tests.llm.corpora import CLASHING_NAMES, corpus_with_copies
 
 OPERATORS = {
     "licenses": scan_licenses,
@@ -30,7 +30,6 @@ OPERATORS = {
     "repeated bytes": remove_repeated_bytes,
     "repeated passages": remove_repeated_passages,
 }
-WORKING_NAMES = ["block", "others", "row", "node", "count", "text_hash", "group", "a.b c"]
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -43,12 +42,12 @@ def test_empty_table_gives_no_rows_and_a_null_row_one(documents, name):
 def test_results_replace_their_namesakes_and_other_columns_pass(documents, name):
     docs = documents(corpus_with_copies(size=20))
     plain = OPERATORS[name](docs)
-    extra = {column: F.array(F.lit(column)) for column in plain.columns[2:] + WORKING_NAMES}
+    extra = {column: F.array(F.lit(column)) for column in plain.columns[2:] + CLASHING_NAMES}
     result = OPERATORS[name](docs.withColumns(extra))
-    assert sorted(result.columns) == sorted(plain.columns + WORKING_NAMES)
+    assert sorted(result.columns) == sorted(plain.columns + CLASHING_NAMES)
     rows = result.collect()
     assert_same_rows([[row[column] for column in plain.columns] for row in rows], plain.collect())
-    assert all(row[column] == [column] for row in rows for column in WORKING_NAMES)
+    assert all(row[column] == [column] for row in rows for column in CLASHING_NAMES)
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -44,7 +44,9 @@ def test_notices_get_their_labels(documents):
 
 def test_prefilter_loses_no_match(documents):
     rules = default_rules()
-    ungated = [Rule(rule.label, rule.priority, re.sub("[<>]", "", rule.signature)) for rule in rules]
+    ungated = [
+        Rule(rule.label, rule.priority, re.sub("[<>]", "", rule.signature)) for rule in rules
+    ]
     docs = documents(list(enumerate([*NOTICES, *(rule.expression for rule in rules)])))
     fields = ["doc_id", "detections.label", "detections.start", "detections.end", "licenses"]
     expected = scan_licenses(docs, ungated).select(fields).collect()

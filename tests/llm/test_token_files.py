@@ -7,7 +7,6 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer
 
 from curbside.llm import vbyte
 from curbside.llm.token_counts import count_tokens, token_totals
@@ -19,16 +18,12 @@ from curbside.llm.token_files import (
 )
 from curbside.llm.token_ids import ID_TYPE, tokenizer_file
 from tests.comparison import assert_same_rows
+from tests.llm.brute_force import library_ids
 from tests.llm.corpora import corpus_with_copies, odd_rows
 
 END = 9
 
 
-def library_ids(rows: list[tuple], name: str = DEFAULT_TOKENIZER) -> list[tuple]:
-    encode = Tokenizer.from_file(tokenizer_file(name)).encode
-    return [(doc_id, encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
-
-
 def unpacked(rows) -> list[tuple]:
     return [(row.doc_id, np.frombuffer(row.ids, ID_TYPE).tolist()) for row in rows]
 
@@ -100,7 +95,9 @@ def documents_in(ids: list[int]) -> list[tuple]:
     return found + [(start, len(ids) - start, False)] * (start < len(ids))
 
 
-@pytest.mark.parametrize(("dtype", "block_tokens"), [("<u2", 1), ("<u2", 7), (">u4", 64), ("<u4", 10**6)])
+@pytest.mark.parametrize(
+    ("dtype", "block_tokens"), [("<u2", 1), ("<u2", 7), (">u4", 64), ("<u4", 10**6)]
+)
 def test_counts_do_not_depend_on_the_blocks(spark, tmp_path, dtype, block_tokens):
     contents = {
         "mixed.bin": np.random.default_rng(0).integers(0, 30, 500).tolist(),
