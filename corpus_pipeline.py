@@ -1,65 +1,78 @@
 """From raw documents to training tokens, in five stages. This file belongs to `curbside.llm`.
 
+    python corpus_pipeline.py run <data_dir> --save <folder>
+
 Each stage takes the session, what the stage before it kept, and the folder of the corpus tables.
-All but the last return the columns that they were given.
+All but the last return exactly the columns that they were given, whatever their names. Texts are
+processed whole, nulls in other columns pass through, and an empty table gives an empty table.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.cli import main
 from curbside.llm.bpe import encode_documents
 from curbside.llm.decontamination import drop_contaminated
 from curbside.llm.jaccard import JaccardJoin
 from curbside.llm.quality import drop_low_quality, train_line_model
-from curbside.llm.queries import read_table
-from curbside.llm.suffix_dedup import remove_repeated_bytes
+from curbside.llm.suffix_dedup import cut_repeated_text
 from curbside.llm.tasks import spread
 from curbside.scratch import materialize_sized
+from curbside.sources.catalog import read_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive or mostly boilerplate."""
+    """Drop texts that are null, empty, too short, repetitive or mostly boilerplate.
+
+    Each row is judged alone, so repeated rows all stay or all go.
+    """
     model = train_line_model(docs, read_table(spark, sf_dir, "labels"))
     return drop_low_quality(spread(docs), model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of copies and near copies."""
+    """Keep one row, that with the least id, of each group of copies and near copies.
+
+    A null id is the last. Rows whose text is null or blank belong to no group, and all stay.
+    """
     return JaccardJoin(docs, shingle_words=5, threshold=0.8).deduplicated()
 
 
-def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what a document with a smaller id already has, and bring `n_chars` up to date.
 
-    Every row stays, even if nothing is left of its text. One with nothing to cut is unchanged.
+    Every row stays, even if nothing is left of its text. A null text stays null, rows with the
+    same id take nothing from each other, and a null id is the last.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    kept = F.col("kept").cast("string")
-    shortened = F.col("row").withField("text", kept)
-    if "n_chars" in docs.columns:
-        n_chars = F.length(kept).cast(docs.schema["n_chars"].dataType)
-        shortened = shortened.withField("n_chars", n_chars)
-    result = F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("row"))
-    cut = remove_repeated_bytes(rows, min_bytes=50, whole_characters=True)
-    return cut.select(result.alias("row")).select("row.*")
+    return cut_repeated_text(docs, min_bytes=50)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    Each row is searched alone, and one whose text is null or empty stays.
+    """
     return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's BPE `ids` and `n_tokens`, and whether it `round_trips` through decoding."""
-    round_trips = F.col("decoded") == F.coalesce("text", F.lit(""))
-    encoded = encode_documents(spread(docs), round_trip=True)
-    return encoded.withColumn("round_trips", round_trips).drop("decoded")
+    """Add each text's BPE `ids` and `n_tokens`, and whether it `round_trips` through decoding.
+
+    These replace input columns of the same names. A null or empty text has no ids.
+    """
+    given = docs.drop("ids", "n_tokens", "round_trips")
+    rows = spread(given).select("text", F.struct("*").alias("row"))
+    return encode_documents(rows, round_trip=True).selectExpr(
+        "row.*", "ids", "n_tokens", "decoded = coalesce(text, '') AS round_trips"
+    )
 
 
 STAGES = [
     ("quality_rules", filter_by_quality),
     ("ngram_jaccard_join", drop_near_duplicates),
-    ("suffix_array_dedup", cut_repeated_text),
+    ("suffix_array_dedup", cut_repeats),
     ("benchmark_decontamination", decontaminate),
     ("byte_level_bpe", tokenize),
 ]
@@ -71,3 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_sized(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))
