@@ -14,8 +14,9 @@ from curbside.functions.columns import named
 from curbside.functions.keys import generate_surrogate_key
 from curbside.functions.times import wall_clock
 from curbside.operators.frames import literal_rows, stack
-from curbside.operators.joins import as_lookup, join_summary
+from curbside.operators.joins import as_lookup, join_lookup, join_summary
 from curbside.operators.windows import SplitWindow
+from curbside.scratch import materialize
 from curbside.sources.tables import Table
 
 TABLE = "full_table_name"
@@ -67,8 +68,8 @@ def snapshot_rows(snapshots: DataFrame, which: str = "latest") -> DataFrame:
     """The rows of each table's 'earliest' or 'latest' snapshot, as they stand."""
     choose = {"earliest": F.min, "latest": F.max}[which]
     keyed = snapshots.withColumn("_table", F.upper(TABLE))
-    chosen = as_lookup(keyed.groupBy("_table").agg(choose("detected_at").alias("detected_at")))
-    return join_summary(keyed, chosen, ["_table", "detected_at"], "left_semi").drop("_table")
+    chosen = materialize(keyed.groupBy("_table").agg(choose("detected_at").alias("detected_at")))
+    return join_lookup(keyed, chosen, ["_table", "detected_at"], "left_semi").drop("_table")
 
 
 def table_columns(snapshots: DataFrame, which: str = "latest") -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.frames import stack
+from curbside.operators.joins import salted_join
+from curbside.operators.skew import find_hot_keys
 from curbside.scratch import materialize
 
 FAILED_STATUSES = ("error", "runtime error")
@@ -35,13 +37,13 @@ def root_causes(runs: DataFrame) -> DataFrame:
         "model_execution_id AS cause_execution_id",
         "unique_id AS cause_unique_id",
     )
-    pair = ["model_execution_id", "cause_execution_id"]
-    levels = []
+    parent, pair = ["invocation_id", "parent"], ["model_execution_id", "cause_execution_id"]
+    with_many_children, levels = find_hot_keys(edges, parent), []
     for hops in count(1):
         parents = frontier.selectExpr(
             "invocation_id", "unique_id AS parent", "cause_execution_id", "cause_unique_id"
         )
-        reached = edges.join(parents, ["invocation_id", "parent"]).drop("parent")
+        reached = salted_join(edges, parents, parent, hot_left=with_many_children).drop("parent")
         if levels:
             reached = reached.join(stack(levels).select(*pair), pair, "left_anti")
         frontier = materialize(reached.distinct().withColumn("hops", F.lit(hops)))

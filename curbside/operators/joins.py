@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
 from curbside.functions.columns import all_of, as_value, named, quoted
-from curbside.operators.skew import HotKeys, shuffle_partitions
+from curbside.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
 from curbside.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -62,13 +62,29 @@ def join_summary(
     return joined.drop(*other_names.values())
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_summary` for a materialized frame: broadcast if it measures small, or else salted."""
+    if _is_small(lookup):
+        return join_summary(rows, F.broadcast(lookup), keys, how)
+    if (hot := find_hot_keys(rows, keys)) is None:
+        return join_summary(rows, lookup, keys, how)
+    dealt = _salted(rows, dealt_out=hot.is_hot, copied=F.lit(False))
+    copied = _salted(lookup, dealt_out=F.lit(False), copied=hot.is_hot)
+    return join_summary(dealt, copied, [*keys, _SALT], how).drop(_SALT)
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Measure a materialized frame without arrays or maps, and broadcast it only if it is small.
 
     Spark does not know the size of a checkpoint, and would shuffle the other side to find out.
     """
-    size = keys.selectExpr(f"sum({_row_bytes(keys.schema)})").first()[0]
-    return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
+    return F.broadcast(keys) if _is_small(keys) else keys
+
+
+def _is_small(df: DataFrame) -> bool:
+    return (df.selectExpr(f"sum({_row_bytes(df.schema)})").first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def _row_bytes(schema: StructType, parent: str = "") -> str:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import ColumnLike, as_column
-from curbside.operators.joins import as_lookup, join_summary
+from curbside.operators.joins import join_lookup
 from curbside.operators.windows import SplitWindow
+from curbside.scratch import materialize
 
 
 def percentile_cont(
@@ -52,7 +53,7 @@ def with_percentile(
     """Add to every row the exact quantile of its partition."""
     found = percentile_cont(df, column, {name: quantile}, partition_by).drop("value_count")
     if partition_by:
-        return join_summary(df, as_lookup(found), partition_by)
+        return join_lookup(df, materialize(found), partition_by)
     return df.withColumn(name, found.scalar())
 
 

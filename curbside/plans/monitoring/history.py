@@ -13,7 +13,7 @@ from curbside.monitoring.baselines import clipped_baselines
 from curbside.monitoring.metrics import SERIES
 from curbside.monitoring.runs import record_anomaly_results
 from curbside.monitoring.settings import AnomalyRule
-from curbside.operators.joins import as_lookup, join_summary
+from curbside.operators.joins import join_lookup
 from curbside.plans.defaults import RUN_TIME
 from curbside.scratch import materialize
 from curbside.sources.catalog import read_source
@@ -56,8 +56,8 @@ def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     rule = AnomalyRule(spike_percent=20, drop_percent=20, fail_on_zero=True)
     scores = scoring.anomaly_scores(_history(spark, data_dir), rule, "metric_type = 'row_count'")
     scores, monitor = materialize(scores), ["full_table_name", "metric_properties"]
-    ends = as_lookup(scores.groupBy(*monitor).agg(F.max("bucket_end").alias("monitor_end")))
-    return scoring.flag_anomalies(join_summary(scores, ends, monitor), rule, "monitor_end").select(
+    ends = materialize(scores.groupBy(*monitor).agg(F.max("bucket_end").alias("monitor_end")))
+    return scoring.flag_anomalies(join_lookup(scores, ends, monitor), rule, "monitor_end").select(
         "id",
         "full_table_name",
         "dimension_value",

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.arithmetic import or_zero
 from curbside.functions.columns import ColumnLike, aliased, as_column, is_not_false, named
-from curbside.operators.joins import BatchKeys, as_lookup, broadcast_if_small, join_summary
+from curbside.operators.joins import BatchKeys, join_lookup, join_summary
 from curbside.operators.quantiles import percentile_cont
 from curbside.scratch import materialize, materialize_sized
 from curbside.sources.keyed import sorted_by
@@ -180,8 +180,8 @@ class ForeignKeyCheck(Check):
     def violations(self, df: DataFrame) -> DataFrame:
         """Orphaned keys are normally few enough to broadcast, so that no row is shuffled."""
         bound = self.bound_to(df) if self.known_orphans is None else self
-        orphans = broadcast_if_small(bound.known_orphans.select("_key"))
-        return self._keyed(df).join(orphans, "_key", "left_semi").drop("_key")
+        orphans = bound.known_orphans.select("_key")
+        return join_lookup(self._keyed(df), orphans, ["_key"], "left_semi").drop("_key")
 
     def with_verdict(self, batch: DataFrame, name: str) -> DataFrame:
         """Add a column that is true for the offending rows of a batch, and null for the others.
@@ -190,8 +190,8 @@ class ForeignKeyCheck(Check):
         """
         keys = materialize(self._key_counts(batch).select("_key"))
         known = BatchKeys.of(keys, ["_key"]).restrict(self._parents())
-        orphans = as_lookup(keys.join(known, "_key", "left_anti").withColumn(name, F.lit(True)))
-        return self._keyed(batch).join(orphans, "_key", "left").drop("_key")
+        orphans = materialize(keys.join(known, "_key", "left_anti").withColumn(name, F.lit(True)))
+        return join_lookup(self._keyed(batch), orphans, ["_key"], "left").drop("_key")
 
     def _orphans(self, df: DataFrame) -> DataFrame:
         return self._key_counts(df).join(self._parents(), "_key", "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.fiscal import FiscalYears
 from curbside.functions.relative import Clock
-from curbside.operators import frames, reshape, series, summaries
+from curbside.operators import frames, joins, reshape, series, summaries
 from curbside.operators.calendars import with_fiscal_periods
 from curbside.operators.dedupe import deduplicate, latest_per_key
 from curbside.operators.joins import join_summary, salted_join
@@ -36,6 +36,19 @@ def test_salted_join_gives_the_plain_result(spark, tiny_slices, how):
         salted_join(left, right, ["key"], "left", hot_right=hot_right)
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, tiny_slices, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(0, 900, 1, 8).selectExpr(f"if(id % 3 = 1, {hot_key}, id) AS key")
+    joined = joins.join_lookup(rows, rows.groupBy("key").count(), ["key"])
+    in_tasks = joined.groupBy(F.expr("count AS size"), F.spark_partition_id()).count().collect()
+    assert sum(count for _, _, count in in_tasks) == 900
+    assert max(count for size, _, count in in_tasks if size == 300) < 200
+
+
 def test_deduplicate_keeps_rows_with_nulls(frame):
     rows = frame("key int, version int, note string", (1, 1, "a"), (1, 2, None), (None, None, "b"))
     assert_same_rows(latest_per_key(rows, ["key"], ["version"]), [(1, 2, None), (None, None, "b")])
