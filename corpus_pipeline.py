@@ -26,9 +26,10 @@ from curbside.sources.catalog import read_table
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, empty, too short, repetitive or mostly boilerplate.
 
-    Each row is judged alone, so repeated rows all stay or all go.
+    The line model learns from the folder's labels and the documents that they describe. Each row
+    is then judged alone, so repeated rows all stay or all go.
     """
-    model = train_line_model(docs, read_table(spark, sf_dir, "labels"))
+    model = train_line_model(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return drop_low_quality(spread(docs), model)
 
 
