@@ -1,50 +1,71 @@
 """Connected components of a graph that is too large for one machine."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.joins import join_summary
+from curbside.llm.groups import join_groups
+from curbside.llm.tasks import Columns, gathered, map_batches
 from curbside.scratch import materialize_sized
 
+# The links that a task contracts at a time.
+SHARD_BYTES = 16 << 20
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between `node` and `other`, give each linked `node` its component's least.
 
-    That is `other` in the result; the least node itself has no row. This alternates the small-star
-    and large-star steps of Kiveris et al. (2014), which never add links and need a number of
-    passes that is logarithmic in practice. Both use a minimum per node, which is aggregated before
-    the shuffle, and a join that Spark can split, so no task gathers a node's neighbours.
+    That is `other` in the result; the least node itself has no row. In each pass, tasks contract
+    what their own links connect, and the small-star and large-star steps of Kiveris et al. (2014)
+    carry that across tasks. No step adds links, the passes are logarithmic in number in practice,
+    and no task gathers the neighbours of a node.
     """
-    links = materialize_sized(_pointing_down(links))
-    while not _is_stars(links):
-        links = materialize_sized(_large_star(_small_star(links)))
-    return links
+    while True:
+        links = materialize_sized(_contracted(links))
+        junctions = materialize_sized(_junctions(links))
+        if junctions.isEmpty():
+            return links
+        links = _large_star(_small_star(links, junctions), junctions)
 
 
-def _pointing_down(links: DataFrame) -> DataFrame:
-    ordered = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    return ordered.where("node <> other").distinct()
+def _contracted(links: DataFrame) -> DataFrame:
+    pointing_down = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    return map_batches(
+        pointing_down.distinct(),
+        lambda batches: map(_stars, gathered(batches, SHARD_BYTES)),
+        "node long, other long",
+    )
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("least"))
+def _stars(links: pa.Table) -> Columns:
+    """Link each node to the least that it reaches in a shard, by hooking and pointer jumping."""
+    nodes, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
+    least = np.arange(len(nodes))
+    while (is_open := least[ends[0]] != least[ends[1]]).any():
+        ends = least[ends[:, is_open]]
+        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(least, least[least]):
+            least = least[least]
+    has_smaller = nodes[least] < nodes
+    return {"node": nodes[has_smaller], "other": nodes[least[has_smaller]]}
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node's smaller neighbours to the least of them instead."""
-    joined = join_summary(links, _least_neighbours(links), ["node"])
-    return joined.selectExpr("if(other = least, node, other) AS node", "least AS other")
+def _junctions(links: DataFrame) -> DataFrame:
+    """The nodes with a smaller neighbour and a further one. A graph of stars has none."""
+    ends = links.selectExpr("stack(2, node, other, other, NULL) AS (node, smaller)")
+    nodes = ends.groupBy("node").agg(F.min("smaller").alias("least"), F.count("*").alias("n_rows"))
+    return nodes.where("least IS NOT NULL AND n_rows > 1")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to its least neighbour instead."""
-    shortcuts = _least_neighbours(links).withColumnRenamed("node", "other")
-    joined = join_summary(links, shortcuts, ["other"], "left")
-    return joined.selectExpr("node", "coalesce(least, other) AS other").distinct()
+def _small_star(links: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Link each junction's smaller neighbours to the least of them instead."""
+    return join_groups(links, junctions, "node", "left").selectExpr(
+        "if(other > least, other, node) AS node", "coalesce(least, other) AS other"
+    )
 
 
-def _is_stars(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no further neighbour."""
-    ends = links.selectExpr("posexplode(array(other, node)) AS (points_down, id)")
-    degrees = ends.groupBy("id").agg(F.max("points_down").alias("points_down"), F.count("*").alias("n"))
-    return degrees.where("points_down = 1 AND n > 1").isEmpty()
+def _large_star(links: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Link each junction's larger neighbours to its least neighbour instead."""
+    joined = join_groups(links, junctions.withColumnRenamed("node", "other"), "other", "left")
+    return joined.selectExpr("node", "coalesce(least, other) AS other")

@@ -26,22 +26,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.arrays import (
-    begins_run,
-    expand,
-    list_column,
-    mix,
-    offsets_by_row,
-    offsets_of,
-    row_sums,
-    run_offsets,
-)
-from curbside.llm.blocks import Block, Blocks, read_census
+from curbside.llm.arrays import run_offsets
 from curbside.llm.components import connected_components
+from curbside.llm.groups import join_groups
 from curbside.llm.set_tiles import link_tile
+from curbside.llm.shingles import shingle_sets, text_hash
 from curbside.llm.tasks import Columns, map_groups
-from curbside.llm.texts import NON_SPACE, Texts
-from curbside.operators.joins import as_lookup, join_summary
+from curbside.operators.frames import stack
+from curbside.operators.joins import as_lookup
 from curbside.scratch import materialize_sized
 
 # Shuffling one subset costs about as much as passing over this many list entries inside a task.
@@ -50,20 +42,18 @@ SUBSET_COST = 64
 SLICE_SHINGLES = 1 << 18
 _SET_WEIGHT = 256
 _SHARD_BYTES = 4 << 20
-_BYTES_PER_WORD = 6
-_ROWS = """row long, doc_id long, text_hash long, n_shingles long, fingerprint binary,
-    shingles array<long>, n_prefix int, scan_cost double"""
 
 
 class JaccardJoin:
     """Links documents whose sets of `shingle_words`-word shingles are `threshold` similar or more.
 
     Words are what lies between ASCII white space, with A to Z lower-cased, and shingles are told
-    apart by 64-bit hashes. `boundary` fixes the least size of a large set; any gives the same links.
+    apart by 64-bit hashes. `boundary` fixes the least size of a large set, and changes no link.
 
     A text with too few words is one shingle. One without words, or null, has none and is linked
-    with nothing. Every row takes part, also with a null or repeated id. A similarity exactly at
-    the threshold links.
+    with nothing. Every row takes part whole, also with a null or repeated id, and an empty table
+    gives no rows. A similarity exactly at the threshold links. Other columns, whatever their
+    names, are only read by `deduplicated`, which passes them through.
     """
 
     def __init__(
@@ -77,12 +67,8 @@ class JaccardJoin:
             raise ValueError("need a threshold above 0.5 and up to 1, and at least one word")
         self._docs = docs
         self._threshold = Fraction(threshold).limit_denominator(10**6)
-        self._rows = materialize_sized(_described(docs, shingle_words, self._threshold))
-        # Rows with equal sets are one node, named after the first of them.
-        linkable = self._rows.where("fingerprint IS NOT NULL")
-        first_rows = linkable.groupBy("fingerprint").agg(F.min("row").alias("node"))
-        self._nodes = as_lookup(first_rows)
-        self._sets = linkable.withColumnRenamed("row", "node").join(self._nodes, "node", "left_semi")
+        self._rows = materialize_sized(shingle_sets(docs, shingle_words, self._threshold))
+        self._sets = materialize_sized(_distinct_sets(self._rows))
         self.boundary = cheapest_boundary(self._costs()) if boundary is None else boundary
 
     def groups(self) -> DataFrame:
@@ -90,22 +76,28 @@ class JaccardJoin:
 
         A component is the rows that links connect, and its id their least `doc_id`.
         """
-        return self._grouped.select("doc_id", "n_shingles", "component_id", "component_size")
+        return self._rows_with(self._grouped_sets).selectExpr(
+            "doc_id",
+            "n_shingles",
+            "coalesce(first.doc_id, doc_id) AS component_id",
+            "coalesce(component_size, 1) AS component_size",
+        )
 
     def deduplicated(self) -> DataFrame:
         """One input row of each component, that with the least id. A null id is the last."""
-        identity = ["doc_id", "text_hash"]
-        is_first = F.equal_null(_preference(), F.col("first")).alias("is_first")
-        grouped = self._grouped.where("component_size > 1").select(*identity, is_first)
-        verdicts = as_lookup(grouped.groupBy(*identity, "is_first").count())
-        rows = self._docs.select(
-            F.col("doc_id").cast("long"), _text_hash(), F.struct("*").alias("row")
+        verdicts = as_lookup(
+            self._rows_with(self._grouped_sets)
+            .where("component_size > 1")
+            .groupBy(_identity(), (_identity() == F.col("first")).alias("is_first"))
+            .agg(F.count("*").alias("n_rows"))
+            .where("NOT is_first OR n_rows > 1")
         )
+        rows = self._docs.select("doc_id", text_hash(), F.struct("*").alias("row"))
+        judged = join_groups(rows.select(_identity(), "row"), verdicts, "identity", "left")
         # An id and a text do not tell exact repeats apart, so one of those is picked by itself.
-        others = join_summary(rows, verdicts.where("NOT is_first OR count > 1"), identity, "anti")
-        repeats = join_summary(rows, verdicts.where("is_first AND count > 1"), identity, "semi")
-        one_each = repeats.groupBy(*identity).agg(F.min_by("row", F.to_json("row")).alias("row"))
-        return others.unionByName(one_each).select("row.*")
+        repeats = judged.where("is_first").groupBy("identity")
+        one_each = repeats.agg(F.min_by("row", F.to_json("row")).alias("row"))
+        return stack([judged.where("is_first IS NULL"), one_each]).select("row.*")
 
     def pairs(self) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets (`set_id`, `other_set_id`), and each row's `set_id`.
@@ -113,14 +105,12 @@ class JaccardJoin:
         A row that can have no link has a null set. Unlike `groups`, this takes time in proportion
         to the number of links.
         """
-        members = self._members.withColumns({"component": F.col("node"), "is_core": F.lit(False)})
-        links = self._links(_tiles(members), spanning=False)
-        return (
-            links.selectExpr(
-                "least(node, other) AS set_id", "greatest(node, other) AS other_set_id"
-            ).distinct(),
-            self._rows_with_nodes().selectExpr("doc_id", "node AS set_id"),
+        tiles = _tiles(self._members.withColumn("component", F.col("node")))
+        links = self._links(tiles, spanning=False).selectExpr(
+            "least(node, other) AS set_id", "greatest(node, other) AS other_set_id"
         )
+        members = self._rows_with(self._sets.select("fingerprint", "node", "n_rows"))
+        return links.distinct(), members.selectExpr("doc_id", "node AS set_id")
 
     def _costs(self) -> dict[int, tuple[float, float]]:
         """By size class, a power of two: the subsets of its sets, and their list entries."""
@@ -129,36 +119,50 @@ class JaccardJoin:
         return {size: (subsets, entries) for size, subsets, entries in costs.collect()}
 
     def _signatures(self) -> DataFrame:
-        """A list is worth scanning only if it holds a large set; a subset always `counts`."""
+        """Each set's signatures, with the `room` for overlap if one is the first that it shares.
+
+        A list is worth scanning only if it holds a large set; a subset always `counts`.
+        """
         is_large = F.col("n_shingles") >= self.boundary
         matches_large = F.col("n_shingles") >= math.ceil(self._threshold * self.boundary)
-        listed = self._sets.where(matches_large).select(
-            "node",
-            is_large.alias("counts"),
-            F.expr("explode(slice(shingles, 1, n_prefix)) AS signature"),
+        sets = self._sets.withColumn("n_shared", F.size("shingles").cast("long"))
+        own = ["node", "n_shingles", "n_shared"]
+        listed = (
+            sets.where(matches_large)
+            .selectExpr(*own, "posexplode(slice(shingles, 1, n_prefix)) AS (n_before, signature)")
+            .withColumns({"counts": is_large, "room": F.expr("n_shared - n_before")})
         )
         subsets = (
-            self._sets.where(~is_large)
-            .selectExpr("node", "slice(shingles, 1, n_prefix + 1) AS prefix")
-            .selectExpr("node", "prefix", "posexplode(prefix) AS (n_before, second)")
-            .selectExpr("node", "second", "explode(slice(prefix, 1, n_before)) AS first")
-            .selectExpr("node", "true AS counts", "xxhash64(first, second) AS signature")
+            sets.where(~is_large)
+            .selectExpr(*own, "slice(shingles, 1, n_prefix + 1) AS prefix")
+            .selectExpr(*own, "prefix", "posexplode(prefix) AS (n_before, second)")
+            .selectExpr(*own, "n_before", "second", "explode(slice(prefix, 1, n_before)) AS first")
+            .withColumn("signature", F.xxhash64("first", "second"))
+            .withColumns({"counts": F.lit(True), "room": F.expr("n_shared - n_before + 1")})
         )
-        return listed.unionByName(subsets)
+        return stack([listed, subsets]).select("node", "n_shingles", "signature", "room", "counts")
 
     @cached_property
     def _members(self) -> DataFrame:
-        """The sets of each `leader`'s neighbourhood, with the signatures that lead them there."""
+        """The sets of each `leader`'s neighbourhood, with the signatures that lead them there.
+
+        A signature leads nowhere if it leaves no room to match even the smallest set that has it.
+        """
         signatures = self._signatures()
-        is_shared = (F.count("*") > 1) & F.bool_or("counts")
-        leaders = signatures.groupBy("signature").agg(
-            F.when(is_shared, F.min("node")).alias("leader")
+        lists = signatures.groupBy("signature").agg(
+            F.when(F.bool_or("counts"), F.min("node")).alias("leader"),
+            F.min("n_shingles").alias("smallest"),
+            F.count("*").alias("n_rows"),
+        )
+        shared = materialize_sized(lists.where("n_rows > 1 AND leader IS NOT NULL"))
+        part, whole = self._threshold.as_integer_ratio()
+        return materialize_sized(
+            join_groups(signatures, shared, "signature")
+            .where(f"{whole} * room >= {part} * (n_shingles + smallest - room)")
+            .groupBy("leader", "node", "n_shingles")
+            .agg(F.collect_list("signature").alias("signatures"))
+            .withColumn("weight", F.col("n_shingles") + F.size("signatures") + _SET_WEIGHT)
         )
-        led = join_summary(signatures, leaders.where("leader IS NOT NULL"), ["signature"])
-        members = led.groupBy("leader", "node").agg(F.collect_list("signature").alias("signatures"))
-        weight = F.col("n_shingles") + F.size("signatures") + _SET_WEIGHT
-        sized = members.join(self._sets.select("node", "n_shingles"), "node")
-        return materialize_sized(sized.withColumn("weight", weight))
 
     def _links(self, tiles: DataFrame, spanning: bool = True) -> DataFrame:
         threshold, keys = self._threshold, ["leader", "tile"]
@@ -173,48 +177,45 @@ class JaccardJoin:
         return map_groups(filled, keys, link, "node long, other long", _SHARD_BYTES)
 
     def _components(self) -> DataFrame:
-        """Each linked node but the least of its component, with that least as `component`.
+        """Each linked `node` but the least of its component, with that least as `other`.
 
         The first pass is linear: it compares within slices only, and so settles all but the
         crowded neighbourhoods. It slices those twice, which connects a group of near copies
         across slices. The second pass completes them, but need not compare the sets of a
         neighbourhood's largest component with each other.
         """
-        slicing = as_lookup(self._members.groupBy("leader").agg(_n_slices().alias("n_slices")))
-        members = join_summary(self._members, slicing, ["leader"])
-        slices = F.array(_slice("n_slices"), _slice("n_slices", salt=1) + F.col("n_slices"))
-        tile = F.explode(F.slice(slices, 1, F.least(F.col("n_slices"), F.lit(2)).cast("int")))
+        slicing = self._members.groupBy("leader").agg(
+            _n_slices(F.sum("weight")).alias("n_slices"), F.count("*").alias("n_rows")
+        )
+        crowded = materialize_sized(slicing.where("n_slices > 1"))
+        members = join_groups(self._members, crowded, "leader", "left")
+        twice = F.array(_slice("n_slices"), _slice("n_slices", salt=1) + F.col("n_slices"))
+        tile = F.explode(F.when(F.isnull("n_slices"), F.lit([0])).otherwise(twice))
         roles = {"component": F.col("node"), "probes": F.lit(True), "is_listed": F.lit(True)}
         stars = connected_components(self._links(members.withColumns({"tile": tile, **roles})))
-        if not slicing.where("n_slices > 1").isEmpty():
-            crowded = members.where("n_slices > 1").join(stars, "node", "left")
-            crowded = crowded.withColumn("component", F.coalesce("other", "node"))
-            sizes = crowded.groupBy("leader", "component").count()
-            largest = F.max_by("component", F.struct("count", "component")).alias("core")
-            cored = join_summary(crowded, as_lookup(sizes.groupBy("leader").agg(largest)), ["leader"])
-            tiles = _tiles(cored.withColumn("is_core", F.expr("component = core")))
-            stars = connected_components(stars.unionByName(self._links(tiles)))
-        return stars.withColumnRenamed("other", "component")
-
-    def _rows_with_nodes(self) -> DataFrame:
-        return join_summary(self._rows, self._nodes, ["fingerprint"], "left")
+        if crowded.isEmpty():
+            return stars
+        tiles = _tiles(_with_component(members.where("n_slices > 1"), stars))
+        return connected_components(stars.unionByName(self._links(tiles)))
 
     @cached_property
-    def _grouped(self) -> DataFrame:
-        rows = self._rows_with_nodes().withColumn("node", F.coalesce("node", "row"))
-        rows = join_summary(rows, as_lookup(self._components()), ["node"], "left").select(
-            "doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component")
-        )
-        totals = rows.groupBy("component").agg(
-            F.min(_preference()).alias("first"), F.count("*").alias("component_size")
-        )
-        shared = as_lookup(totals.where("component_size > 1"))
-        return join_summary(rows, shared, ["component"], "left").withColumns(
-            {
-                "component_id": F.coalesce("first.doc_id", "doc_id"),
-                "component_size": F.coalesce("component_size", F.lit(1)),
-            }
+    def _grouped_sets(self) -> DataFrame:
+        """The sets in components of several rows, with the component's size and `first` row."""
+        sets = self._sets.select("node", "fingerprint", "first", "n_rows")
+        sets = _with_component(sets, self._components())
+        totals = sets.groupBy("component").agg(
+            F.min("first").alias("first"),
+            F.sum("n_rows").alias("component_size"),
+            F.count("*").alias("n_rows"),
         )
+        several = materialize_sized(totals.where("component_size > 1"))
+        return materialize_sized(join_groups(sets.drop("first"), several, "component"))
+
+    def _rows_with(self, sets: DataFrame) -> DataFrame:
+        """Every row, with the columns of its set if that is listed."""
+        rows = self._rows.select("doc_id", "text_hash", "n_shingles", "fingerprint")
+        joined = join_groups(rows.where("fingerprint IS NOT NULL"), sets, "fingerprint", "left")
+        return stack([joined, rows.where("fingerprint IS NULL")])
 
 
 def cheapest_boundary(costs: Mapping[int, tuple[float, float]]) -> int:
@@ -229,17 +230,31 @@ def cheapest_boundary(costs: Mapping[int, tuple[float, float]]) -> int:
     return min([*sorted(costs), 2 * max(costs, default=1)], key=total)
 
 
-def _text_hash() -> Column:
-    return F.xxhash64("text").alias("text_hash")
+def _identity() -> Column:
+    """A row's id and text as one value, which is the least for the row that is to stay."""
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(F.isnull("doc_id").alias("has_no_id"), doc_id, "text_hash").alias("identity")
+
+
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """Rows with equal sets are one `node`, named after the first of them."""
+    alike = ("n_shingles", "shingles", "n_prefix", "scan_cost")
+    equal = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint")
+    return equal.agg(
+        F.min("row").alias("node"),
+        F.min(_identity()).alias("first"),
+        F.count("*").alias("n_rows"),
+        *(F.first(name).alias(name) for name in alike),
+    )
 
 
-def _preference() -> Column:
-    return F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
+def _with_component(nodes: DataFrame, stars: DataFrame) -> DataFrame:
+    joined = nodes.join(stars, "node", "left")
+    return joined.withColumn("component", F.coalesce("other", "node")).drop("other")
 
 
-def _n_slices(counted: Column | None = None) -> Column:
-    weight = F.col("weight") if counted is None else F.col("weight") * counted.cast("int")
-    return F.ceil(F.sum(weight) / SLICE_SHINGLES)
+def _n_slices(weight: Column) -> Column:
+    return F.ceil(weight / SLICE_SHINGLES)
 
 
 def _slice(count: str, salt: int = 0) -> Column:
@@ -247,15 +262,24 @@ def _slice(count: str, salt: int = 0) -> Column:
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Deal members to pairs of slices, so that any two meet unless both are in the core."""
-    is_core = F.col("is_core")
-    counts = members.groupBy("leader").agg(
-        _n_slices(~is_core).alias("n_outer"), _n_slices(is_core).alias("n_core")
+    """Deal members to pairs of slices, so that any two meet unless both are in the core.
+
+    The core of a neighbourhood is its heaviest `component`.
+    """
+    components = members.groupBy("leader", "component").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("n_rows")
     )
+    slicing = components.groupBy("leader").agg(
+        F.max_by("component", "weight").alias("core"),
+        _n_slices(F.max("weight")).alias("n_core"),
+        _n_slices(F.sum("weight") - F.max("weight")).alias("n_outer"),
+        F.sum("n_rows").alias("n_rows"),
+    )
+    is_core = F.expr("component = core")
     own = F.when(is_core, F.col("n_outer") + _slice("n_core")).otherwise(_slice("n_outer"))
-    partners = F.expr("explode(sequence(0, n_outer + if(is_core, 0, n_core) - 1))")
+    partners = F.expr("explode(sequence(0, n_outer + if(component = core, 0, n_core) - 1))")
     return (
-        join_summary(members, as_lookup(counts.where("n_outer > 0")), ["leader"])
+        join_groups(members, materialize_sized(slicing.where("n_outer > 0")), "leader")
         .withColumn("own", own)
         .withColumn("partner", partners)
         .selectExpr(
@@ -269,58 +293,3 @@ def _tiles(members: DataFrame) -> DataFrame:
             "own >= partner AS is_listed",
         )
     )
-
-
-def _described(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Each row's set size and, if the set can match any other, its shingles from the rarest on.
-
-    Shingles that occur in no other row only count, and are left out. For most rows too few are
-    then left for a match, and those take no further part.
-    """
-    blocks = Blocks(docs.select("doc_id", "text", _text_hash()))
-
-    def keys(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        _, shingles = _shingle_sets(block, shingle_words)
-        return shingles, np.zeros(len(shingles), np.int32)
-
-    def describe(block: Block, answers: pa.Table) -> Columns:
-        rows, shingles = _shingle_sets(block, shingle_words)
-        counts, _ = read_census(shingles, answers)
-        offsets = offsets_by_row(rows, len(block.rows))
-        sizes, n_shared = np.diff(offsets), row_sums(counts > 1, offsets)
-        least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
-        can_match = (sizes > 0) & (n_shared >= least_overlap)
-        n_prefix = (n_shared - least_overlap + 1) * can_match
-        kept = np.flatnonzero(can_match[rows] & (counts > 1))
-        kept = kept[np.lexsort((shingles[kept], counts[kept], rows[kept]))]
-        kept_offsets = offsets_of(n_shared * can_match)
-        prefix_counts = counts[kept[expand(kept_offsets[:-1], n_prefix)]]
-        sums = np.column_stack([row_sums(mix(shingles, n).view("i8"), offsets) for n in (0, 1)])
-        return {
-            "row": (block.number << 32) + np.arange(len(sizes)),
-            "doc_id": block.rows["doc_id"],
-            "text_hash": block.rows["others"].combine_chunks().field("text_hash"),
-            "n_shingles": sizes,
-            "fingerprint": pa.array([pair.tobytes() for pair in sums], mask=~can_match),
-            "shingles": list_column(kept_offsets, shingles[kept].view(np.int64)),
-            "n_prefix": n_prefix,
-            "scan_cost": row_sums(prefix_counts, offsets_of(n_prefix)).astype(float),
-        }
-
-    return blocks.map_with(blocks.census(keys, _BYTES_PER_WORD), describe, _ROWS)
-
-
-def _shingle_sets(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of a block's texts, as row numbers in order and hashes."""
-    words = Texts.of(block.rows["text"], lower=True).words(NON_SPACE)
-    firsts, shingles = words.windows(shingle_words)
-    short = np.flatnonzero((words.counts > 0) & (words.counts < shingle_words))
-    lengths = words.counts[short]
-    parts = mix(words.hashes[expand(words.offsets[short], lengths)], expand(0, lengths))
-    wholes = row_sums(parts.view(np.int64), offsets_of(lengths)).view(np.uint64)
-    rows, shingles = np.append(words.rows[firsts], short), np.append(shingles, wholes)
-    by_hash = np.argsort(shingles)
-    narrow_rows = rows[by_hash].astype(np.min_scalar_type(len(block.rows)))
-    order = by_hash[np.argsort(narrow_rows, kind="stable")]
-    distinct = order[begins_run(rows[order], shingles[order])]
-    return rows[distinct], shingles[distinct]

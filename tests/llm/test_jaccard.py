@@ -1,13 +1,17 @@
 """The size-aware Jaccard join and the connected components behind it."""
 
 import random
+from collections.abc import Callable
+from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
-from curbside.llm import jaccard
+from curbside.llm import components, groups, jaccard
 from curbside.llm.components import connected_components
 from curbside.llm.jaccard import JaccardJoin, cheapest_boundary
 from curbside.operators import joins
+from curbside.operators.frames import literal_rows
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import corpus_with_copies, edited, odd_rows, prose
@@ -17,34 +21,48 @@ def numbered(first: int, last: int) -> str:
     return " ".join(f"w{number}" for number in range(first, last + 1))
 
 
-@pytest.mark.parametrize("boundary", [None, 1, 110, 10**6])
+@pytest.fixture
+def tile_sizes(monkeypatch) -> Callable[[], list[int]]:
+    """Tells how many sets were in each tile that has been compared."""
+    monkeypatch.setattr(jaccard, "map_groups", shuffles := Mock(wraps=jaccard.map_groups))
+    return lambda: [
+        tile["count"]
+        for call in shuffles.call_args_list
+        for tile in call.args[0].groupBy("leader", "tile").count().collect()
+    ]
+
+
+@pytest.mark.parametrize("boundary", [1, 110, 10**6])
 def test_groups_match_brute_force_at_any_boundary(documents, small_blocks, boundary):
     rows = corpus_with_copies() + odd_rows()
-    groups = JaccardJoin(documents(rows), 4, 0.85, boundary).groups()
-    assert_same_rows(groups, brute_force.jaccard_groups(rows, 4, 0.85))
+    found = JaccardJoin(documents(rows), 4, 0.85, boundary).groups()
+    assert_same_rows(found, brute_force.jaccard_groups(rows, 4, 0.85))
 
 
-def test_crowded_neighbourhoods_lose_no_link(documents, small_blocks, monkeypatch):
+def test_crowded_neighbourhoods_and_hot_groups_lose_no_link(documents, small_blocks, monkeypatch):
     monkeypatch.setattr(jaccard, "SLICE_SHINGLES", 1000)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(groups, "TASK_ROWS", 3)
     rows = corpus_with_copies(2, 250)
-    assert_same_rows(JaccardJoin(documents(rows)).groups(), brute_force.jaccard_groups(rows, 5, 0.8))
+    found = JaccardJoin(documents(rows)).groups()
+    assert_same_rows(found, brute_force.jaccard_groups(rows, 5, 0.8))
 
 
-def test_work_on_a_group_of_near_copies_is_linear(documents, monkeypatch):
+def test_work_on_a_group_of_near_copies_is_linear(documents, monkeypatch, tile_sizes):
     monkeypatch.setattr(jaccard, "SLICE_SHINGLES", 10_000)
-    compared, map_groups = [], jaccard.map_groups
-    monkeypatch.setattr(
-        jaccard, "map_groups", lambda rows, *rest: compared.append(rows) or map_groups(rows, *rest)
-    )
     chance = random.Random(3)
     original = prose(chance, 200)
     docs = documents([(n, edited(chance, original, 1)) for n in range(1000)])
     assert JaccardJoin(docs, boundary=1).groups().where("component_id = 0").count() == 1000
-    tiles = [size for rows in compared for *_, size in rows.groupBy("leader", "tile").count().collect()]
+    tiles = tile_sizes()
     assert max(tiles) < 100 and sum(size**2 for size in tiles) < 1000**2 / 4
 
 
+def test_texts_that_share_too_little_of_a_template_are_never_compared(documents, tile_sizes):
+    texts = (f"{numbered(1, 85)} {numbered(100 * n, 100 * n + 14)}" for n in range(1, 300))
+    found = JaccardJoin(documents(list(enumerate(texts))), shingle_words=1).groups()
+    assert found.where("component_size > 1").isEmpty() and tile_sizes() == []
+
+
 def test_pairs_are_all_links_between_different_sets(documents, monkeypatch):
     monkeypatch.setattr(jaccard, "SLICE_SHINGLES", 3000)
     rows = corpus_with_copies(4)
@@ -61,12 +79,14 @@ def test_pairs_are_all_links_between_different_sets(documents, monkeypatch):
 
 
 def test_threshold_is_inclusive_and_links_chain(documents):
-    texts = [numbered(1, 20), numbered(1, 17), numbered(4, 20), numbered(101, 120), numbered(101, 116)]
-    groups = JaccardJoin(documents(list(enumerate(texts))), 1, 0.85).groups()
-    assert [row.component_id for row in groups.orderBy("doc_id").collect()] == [0, 0, 0, 3, 4]
+    texts = [numbered(*span) for span in [(1, 20), (1, 17), (4, 20), (101, 120), (101, 116)]]
+    found = JaccardJoin(documents(list(enumerate(texts))), 1, 0.85).groups()
+    assert [row.component_id for row in found.orderBy("doc_id").collect()] == [0, 0, 0, 3, 4]
 
 
-def test_exactly_one_row_of_each_group_stays(documents):
+def test_exactly_one_row_of_each_group_stays(documents, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(groups, "TASK_ROWS", 1)
     first, second, third = numbered(1, 50), numbered(51, 99), numbered(100, 150)
     rows = [
         (2, first, "copy with a larger id"),
@@ -94,9 +114,14 @@ def test_low_threshold_is_refused(documents):
         JaccardJoin(documents([]), threshold=0.5)
 
 
-def test_components_of_long_paths_and_a_hub(frame):
+@pytest.mark.parametrize("shard_links", [1000, 30])
+def test_components_of_long_paths_and_a_hub(spark, monkeypatch, shard_links):
+    monkeypatch.setattr(components, "SHARD_BYTES", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", shard_links)
     nodes = random.Random(5).sample(range(200), 200)
-    links = [*zip(nodes[:99], nodes[1:100], strict=True), *((nodes[-1], n) for n in nodes[120:])]
-    groups = brute_force.components(200, links)
-    expected = [(node, min(group)) for node, group in enumerate(groups) if node != min(group)]
-    assert_same_rows(connected_components(frame("node long, other long", *links)), expected)
+    links = [*pairwise(nodes[:100]), *((nodes[-1], node) for node in nodes[120:])]
+    parts = brute_force.components(200, links)
+    expected = [(node, min(part)) for node, part in enumerate(parts) if node != min(part)]
+    found = connected_components(literal_rows(session, links, "node long, other long"))
+    assert_same_rows(found, expected)
