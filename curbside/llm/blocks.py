@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.functions.columns import named
-from curbside.llm.arrays import mix, offsets_of, rows_of, run_offsets
+from curbside.llm.arrays import mix, rows_of, run_offsets
 from curbside.llm.tasks import Columns, arrow_schema, as_table, prepare_workers
+from curbside.operators.joins import as_lookup
 from curbside.operators.skew import shuffle_partitions
+from curbside.scratch import materialize
 
 BLOCK_BYTES = 3 << 20
 BUCKET_KEYS = 1 << 20
-# A small corpus gets smaller blocks, down to this share of the usual size, to keep all cores busy.
-_SMALLEST_SHARE = 1 / 8
+# Both are scaled within these limits: down for a small corpus, to keep all cores busy, and up for
+# a large one, so that a block still has about `_KEYS_PER_ROW` keys for each bucket.
+_MIN_SCALE, _MAX_SCALE = 1 / 8, 16
+_KEYS_PER_ROW = 16
 _BLOCKS_PER_TASK = 16
 _ROW_BYTES = 64
 
@@ -53,26 +57,34 @@ class Blocks:
     """Documents grouped by a hash of their id and text. Passes in one query share one shuffle.
 
     A block has the columns `doc_id`, `text` (as bytes) and `others`, a struct of all the input
-    columns but the text. Rows that are equal in both id and text stay in one block.
+    columns but the text.
     """
 
     def __init__(self, docs: DataFrame):
         prepare_workers(docs.sparkSession)
-        text = F.col("text").cast("string").cast("binary")
-        size = F.sum(F.coalesce(F.length(text), F.lit(0)) + _ROW_BYTES)
-        self._n_bytes = docs.agg(size).first()[0] or 1
-        self._cores = docs.sparkSession.sparkContext.defaultParallelism
-        n_blocks = self._pieces(self._n_bytes / BLOCK_BYTES)
-        others = [named(name) for name in docs.drop("text").columns]
-        self.frame = docs.select(
-            F.pmod(F.xxhash64("doc_id", text), F.lit(n_blocks)).cast("int").alias("block"),
+        rows = docs.select(
             F.col("doc_id").cast("long").alias("doc_id"),
-            text.alias("text"),
-            F.struct(*others).alias("others"),
-        ).repartition(max(shuffle_partitions(docs), n_blocks // _BLOCKS_PER_TASK), "block")
-
-    def _pieces(self, full_pieces: float) -> int:
-        return math.ceil(max(full_pieces, min(full_pieces / _SMALLEST_SHARE, 4 * self._cores)))
+            F.col("text").cast("string").cast("binary").alias("text"),
+            F.struct(*map(named, docs.drop("text").columns)).alias("others"),
+        ).withColumn("block", F.xxhash64("doc_id", "text"))
+        size = F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES
+        alike = rows.groupBy("block").agg(
+            F.sum(size).alias("size"), (F.sum(size) - F.max(size) > BLOCK_BYTES).alias("overfills")
+        )
+        n_bytes, overfills = alike.agg(F.sum("size"), F.bool_or("overfills")).first()
+        if overfills:
+            rows = _scattered(rows, as_lookup(alike.where("overfills").select("block")))
+        self._n_bytes, self._cores = n_bytes or 1, docs.sparkSession.sparkContext.defaultParallelism
+        self.count = self._pieces(self._n_bytes / BLOCK_BYTES)
+        n_tasks = max(shuffle_partitions(docs), self.count // _BLOCKS_PER_TASK)
+        numbered = rows.withColumn("block", F.pmod("block", F.lit(self.count)).cast("int"))
+        self.frame = numbered.repartition(n_tasks, "block")
+
+    def _pieces(self, unscaled: float) -> int:
+        for_cores = unscaled / (4 * self._cores)
+        for_rows = math.sqrt(self._n_bytes * _KEYS_PER_ROW / (BLOCK_BYTES * BUCKET_KEYS))
+        scale = min(for_cores, max(for_rows, 1), _MAX_SCALE)
+        return math.ceil(unscaled / max(scale, _MIN_SCALE))
 
     def map_with(
         self,
@@ -124,6 +136,16 @@ def read_census(keys: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.nda
     return counts[index], homes[index]
 
 
+def _scattered(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Deal out the many repeats of one row, which no hash of their content can tell apart.
+
+    They are numbered and stored, so that a retried task finds them in the same blocks.
+    """
+    repeats = rows.join(crowded, "block", "left_semi")
+    numbered = repeats.withColumn("block", F.xxhash64(F.monotonically_increasing_id()))
+    return rows.join(crowded, "block", "left_anti").unionByName(materialize(numbered))
+
+
 def _questions(sender: int, keys: np.ndarray, places: np.ndarray, n_buckets: int) -> Columns:
     keys = mix(keys)
     order = np.argsort(keys)
