@@ -7,6 +7,7 @@ common, and the same model then points to the offending sentences. Weights are n
 no amount of polite text dilutes an insult.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,9 @@ _SENTENCE_ENDS = byte_class(b".!?\n")
 _UNTRAINED_BIAS = -9.0
 # A feature is learnt if it is in this many toxic examples, and so many times likelier in them.
 _MIN_TOXIC_EXAMPLES, _MIN_LIFT = 2, 3
+# From this log likelihood ratio on, a feature's bias towards toxic examples is no accident.
+_SURE_EVIDENCE = 8
+_SHINGLE_WORDS = 5
 _SLICE_EXAMPLES = 500
 _SCHEMA = """score double,
     toxic_sentences array<struct<start: long, end: long, score: double, sentence: string>>"""
@@ -45,10 +49,12 @@ def train_toxicity_model(
     """Learn from up to `per_class` documents with `toxic` 1 in `labels`, and as many with 0.
 
     `penalty` is the cost of a unit of weight, in log likelihood, and keeps most weights at zero.
-    Without toxic examples the model has no weights, and finds nothing toxic.
+    A well-attested word is exempt, or it would get no weight if it only came with other insults.
+    Near copies count once. Without toxic examples the model has no weights, and finds nothing.
     """
-    examples = labelled_sample(docs, labels, "toxic", per_class)
-    features = _promising_features(examples)
+    examples = _without_near_copies(labelled_sample(docs, labels, "toxic", per_class))
+    features, evidence = _promising_features(examples)
+    costs = np.where(evidence < _SURE_EVIDENCE, penalty, 0)
     documents, sentences, columns = _occurrences(examples, features)
     is_toxic = examples.labels
 
@@ -58,7 +64,7 @@ def train_toxicity_model(
         hazards = np.logaddexp(0, logits)
         totals = np.clip(np.bincount(documents, hazards, len(is_toxic)), 1e-12, 50)
         slopes = np.where(is_toxic, -1 / np.expm1(totals), 1)[documents] * -np.expm1(-hazards)
-        by_weight = np.bincount(columns, slopes[sentences], len(weights)) + penalty
+        by_weight = np.bincount(columns, slopes[sentences], len(weights)) + costs
         return np.append(slopes.sum() + bias - _UNTRAINED_BIAS, by_weight)
 
     start = np.append(_UNTRAINED_BIAS, np.zeros(len(features)))
@@ -124,12 +130,27 @@ class _Sentences:
         return list_column(offsets_by_row(rows, len(original)), fields)
 
 
-def _slices(examples: Examples):
+def _slices(examples: Examples) -> Iterator[tuple[int, _Sentences]]:
     for first in range(0, len(examples.labels) + 1, _SLICE_EXAMPLES):
         yield first, _Sentences(examples.texts[first : first + _SLICE_EXAMPLES])
 
 
-def _promising_features(examples: Examples) -> np.ndarray:
+def _without_near_copies(examples: Examples) -> Examples:
+    """Leave out each example that has most of its shingles from earlier ones with its label."""
+    parts = []
+    for first, found in _slices(examples):
+        starts, shingles = found.words.windows(_SHINGLE_WORDS)
+        rows = first + found.words.rows[starts]
+        parts.append((rows.astype(np.int32), mix(shingles, examples.labels[rows])))
+    rows, shingles = (np.concatenate(part) for part in zip(*parts, strict=True))
+    _, first_places, kinds = np.unique(shingles, return_index=True, return_inverse=True)
+    votes = np.where(rows[first_places][kinds] == rows, 1.0, -1.0)
+    is_fresh = np.bincount(rows, votes, len(examples.labels)) >= 0
+    return Examples(examples.texts.filter(is_fresh), examples.labels[is_fresh])
+
+
+def _promising_features(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
+    """The features worth a weight, and the evidence that each does not fall by chance."""
     counts = np.zeros((2, 1 << FEATURE_BITS), np.int32)
     for first, found in _slices(examples):
         keys = np.sort((found.words.rows << FEATURE_BITS | found.word_features()).ravel())
@@ -139,7 +160,10 @@ def _promising_features(examples: Examples) -> np.ndarray:
     frequent = np.flatnonzero(counts[1, 1:] >= _MIN_TOXIC_EXAMPLES) + 1
     in_clean, in_toxic = counts[:, frequent].astype(np.int64)
     n_toxic, n_clean = examples.labels.sum(), (~examples.labels).sum()
-    return frequent[in_toxic * (n_clean + 1) >= _MIN_LIFT * (in_clean + 1) * n_toxic]
+    features = frequent[in_toxic * (n_clean + 1) >= _MIN_LIFT * (in_clean + 1) * n_toxic]
+    observed = counts[:, features]
+    expected = np.outer([n_clean, n_toxic], observed.sum(axis=0)) / len(examples.labels)
+    return features, (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
 
 
 def _occurrences(examples: Examples, features: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -64,3 +64,17 @@ def test_too_few_labels_find_nothing_toxic(documents, rows, labels):
     docs = documents(rows[:20])
     untrained = train_toxicity_model(docs, documents(labels, LABELS))
     assert score_toxicity(docs, untrained).where("score >= 0.7").isEmpty()
+
+
+def test_copies_of_a_toxic_text_do_not_taint_its_other_words(documents, rows):
+    copies = [(1000 + n, f"{rows[0][1]} Greetings from Zanzibar number {n}.") for n in range(60)]
+    labels = [(doc_id, int(doc_id % 4 == 0 or doc_id >= 1000)) for doc_id, _ in rows + copies]
+    model = train_toxicity_model(documents(rows + copies), documents(labels, LABELS))
+    assert score_toxicity(documents([(1, "Greetings from Zanzibar")]), model).first().score < 0.1
+
+
+def test_an_insult_that_never_comes_alone_is_learnt_too(documents, rows):
+    rows = [(n, f"{text} Wibblefrump!" if n % 16 == 0 else text) for n, text in rows]
+    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows]
+    model = train_toxicity_model(documents(rows), documents(labels, LABELS))
+    assert score_toxicity(documents([(1, "You wibblefrump")]), model).first().score >= 0.7
