@@ -16,7 +16,7 @@ compared inside tasks. A neighbourhood too large for a task is cut into slices a
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from functools import cached_property
 from itertools import pairwise
@@ -167,14 +167,15 @@ class JaccardJoin:
     def _links(self, tiles: DataFrame, spanning: bool = True) -> DataFrame:
         threshold, keys = self._threshold, ["leader", "tile"]
 
-        def link(shard: pa.Table) -> Columns:
+        def link(shard: pa.Table) -> Iterator[Columns]:
             shard = shard.combine_chunks()
             bounds = pairwise(run_offsets(*(shard[key].to_numpy() for key in keys)))
             found = [link_tile(shard[start:end], threshold, spanning) for start, end in bounds]
-            return dict(zip(("node", "other"), np.concatenate(found, axis=1), strict=True))
+            yield dict(zip(("node", "other"), np.concatenate(found, axis=1), strict=True))
 
         filled = tiles.join(self._sets.select("node", "shingles"), "node")
-        return map_groups(filled, keys, link, "node long, other long", _SHARD_BYTES)
+        size = F.expr("8L * (size(shingles) + size(signatures))")
+        return map_groups(filled, keys, link, "node long, other long", size, _SHARD_BYTES)
 
     def _components(self) -> DataFrame:
         """Each linked `node` but the least of its component, with that least as `other`.

@@ -9,14 +9,16 @@ and neighbouring windows mostly share one. The steps, with a shuffle between eac
 3. Let the operator's own method find the repeated windows of each shard, on the real text.
 4. Send those spans back to their blocks, which rewrite their documents.
 
-The more often an anchor occurs, the fewer neighbours share its group. One that would overfill a
-group alone is hot: its windows are first compared within their block, and one of each kind then
-goes on to a group chosen by the whole window. No group grows with the number of copies.
+No group grows with the number of copies. The windows of a frequent anchor are dealt into shares
+that are searched apart. Each share then passes on one window of each kind, as the delegate of its
+first document, and step 3 is repeated on the delegates until all of a kind have met.
 """
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +44,11 @@ from curbside.llm.blocks import Block, Blocks, read_census
 from curbside.llm.tasks import Columns, map_groups
 from curbside.llm.texts import Texts
 
-# About the most windows that meet in one group.
-GROUP_WINDOWS = 1 << 19
-_SEGMENTS = "group long, block int, doc_id long, starts array<int>, content binary"
-_SPANS = "block int, start int, end int"
+# About the most occurrences of one anchor, and delegates of one kind, that meet in a group.
+GROUP_COPIES, GROUP_DELEGATES = 256, 4096
+# A row is a segment still to be searched or, with a negative group, a span to remove. It stands
+# at each of its places: a block's number times 2**32, plus a position in that block.
+_ROWS = "group long, places array<long>, n_shares long, doc_id long, content binary, length int"
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -75,7 +78,7 @@ class RepeatRemoval(ABC):
             raise ValueError("a window holds at least one unit")
         self.window, self.anchor = window, (window + 1) // 2
         self.anchors_per_window = window - self.anchor + 1
-        self.group_windows = GROUP_WINDOWS
+        self.group_copies, self.group_delegates = GROUP_COPIES, GROUP_DELEGATES
 
     @abstractmethod
     def units(self, texts: Texts) -> Units:
@@ -92,14 +95,11 @@ class RepeatRemoval(ABC):
     def apply(self, docs: DataFrame) -> DataFrame:
         """The documents with `removed` (spans), `n_removed` and the subclass's columns."""
         blocks = Blocks(docs)
-        census = blocks.census(self._anchors, bytes_per_key=self.anchors_per_window / 2)
-        segments = blocks.map_with(census, self._segments, _SEGMENTS)
-        spans = map_groups(segments, ["group"], self._search_shard, _SPANS, self.shard_bytes)
         added = StructType.fromDDL(
             f"removed array<struct<start: long, end: long>>, n_removed long, {self.result_schema}"
         )
-        carried = blocks.frame.select("others", "text").schema
-        rewritten = blocks.map_with(spans, self._rewrite_block, StructType([*carried, *added]))
+        schema = StructType([*blocks.frame.select("others", "text").schema, *added])
+        rewritten = blocks.map_with(self._spans_to_remove(blocks), self._rewrite_block, schema)
         kept = [
             (F.col("text").cast("string") if name.lower() == "text" else F.col("others")[name])
             .alias(name)
@@ -107,11 +107,24 @@ class RepeatRemoval(ABC):
         ]
         return rewritten.select(*kept, *added.names)
 
-    def _runs(self, units: Units, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _spans_to_remove(self, blocks: Blocks) -> DataFrame:
+        n_relays = math.ceil(math.log(blocks.count, self.group_delegates))
+        census = blocks.census(self._anchors, bytes_per_key=self.anchors_per_window / 2)
+        segments = partial(self._segments, most_shares=self.group_delegates**n_relays)
+        rows = blocks.map_with(census, segments, _ROWS)
+        size = F.expr("coalesce(length(content), 0) + 8L * size(places)")
+        for _ in range(1 + n_relays):
+            rows = map_groups(rows, ["group"], self._search_shard, _ROWS, size, self.shard_bytes)
+        return rows.selectExpr("explode(places) AS place", "length").selectExpr(
+            "int(place >> 32) AS block", f"int(place & {0xFFFFFFFF}) AS start", "length"
+        )
+
+    def _runs(self, units: Units) -> tuple[np.ndarray, ...]:
         """The anchor, first window and end of each run of windows that share one anchor.
 
         A run also ends where its anchor comes again, so two equal windows are never in one run.
         """
+        hashes = units.hashes(self.anchor)
         anchors = window_minima(hashes, self.anchors_per_window)
         is_whole = coverage(units.starts, units.ends - self.window + 1, len(anchors))
         has_new_anchor = anchors == hashes[self.anchors_per_window - 1 :]
@@ -120,72 +133,82 @@ class RepeatRemoval(ABC):
         return anchors[edges[runs]], edges[runs], edges[runs + 1]
 
     def _anchors(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        units = self.units(Texts.of(block.rows["text"]))
-        return self._runs(units, units.hashes(self.anchor))[:2]
+        anchors, firsts, _ = self._runs(self.units(Texts.of(block.rows["text"])))
+        return anchors, firsts // self.segment_units
 
-    def _segments(self, block: Block, answers: pa.Table) -> Columns:
+    def _segments(self, block: Block, answers: pa.Table, most_shares: int) -> Columns:
+        """Adjacent runs with the same group are one segment, so shares come in powers of two."""
         units = self.units(Texts.of(block.rows["text"]))
-        hashes = units.hashes(self.anchor)
-        anchors, firsts, ends = self._runs(units, hashes)
+        anchors, firsts, ends = self._runs(units)
         counts, homes = read_census(anchors, answers)
         repeated = counts > 1
         firsts, ends, counts, homes = (part[repeated] for part in (firsts, ends, counts, homes))
-        ids = block.rows["doc_id"].fill_null(_LAST_ID).to_numpy()
-
-        def doc_ids(positions: np.ndarray) -> np.ndarray:
-            return ids[np.searchsorted(units.starts, positions, "right") - 1]
-
-        room = self.group_windows // counts
-        is_hot = room < self.anchors_per_window
-        coarseness = np.log2(np.clip(room, 1, self.segment_units)).astype(int)
-        own_group = block.number << 32 | 0xFFFFFFFF
-        groups = np.where(is_hot, own_group, homes >> coarseness << coarseness)
+        doublings = np.ceil(np.log2(counts / self.group_copies)).astype(np.int64)
+        n_shares = np.minimum(1 << doublings.clip(0), most_shares)
+        places = block.number << 32 | firsts
+        stretches = places // self.segment_units
+        groups = _groups(homes, stretches, n_shares)
         windows_skipped = firsts - offsets_of(ends - firsts)[:-1]
-        joined = run_offsets(groups, windows_skipped, firsts // self.segment_units)
-        starts, stops = firsts[joined[:-1]], ends[joined[1:] - 1] + self.window - 1
+        joined = run_offsets(groups, windows_skipped, stretches)
+        first, last = joined[:-1], joined[1:] - 1
+        rows = np.searchsorted(units.starts, firsts[first], "right") - 1
+        return {
+            "group": groups[first],
+            "places": list_column(np.arange(len(joined)), places[first]),
+            "n_shares": n_shares[first],
+            "doc_id": block.rows["doc_id"].fill_null(_LAST_ID).take(rows),
+            "content": units.content(firsts[first], ends[last] + self.window - 1),
+        }
 
-        hot = expand(firsts[is_hot], (ends - firsts)[is_hot])
-        kinds, places, by_kind = self._one_of_each_kind(hot, hashes, doc_ids(hot))
-        delegates = places[by_kind[:-1]]
-        all_starts = np.append(starts, delegates)
+    def _search_shard(self, shard: pa.Table) -> Iterator[Columns]:
+        n_spans = np.searchsorted(shard["group"].to_numpy(), 0)
+        spans, segments = shard[:n_spans], shard[n_spans:]
+        if len(spans):
+            yield {name: spans[name] for name in ("group", "places", "length")}
+        if len(segments):
+            yield self._spans(segments)
+        if (is_shared := segments["n_shares"].to_numpy() > 1).any():
+            yield self._delegates(segments.filter(is_shared))
+
+    def _spans(self, segments: pa.Table) -> Columns:
+        texts = Texts.of(segments["content"])
+        rows, starts, ends = self.search(texts, segments["doc_id"].to_numpy())
+        places, offsets = _places_within(segments, rows, starts)
         return {
-            "group": np.append(groups[joined[:-1]], (kinds | 1 << 63).view(np.int64)),
-            "block": np.full(len(all_starts), block.number),
-            "doc_id": doc_ids(all_starts),
-            "starts": list_column(
-                np.append(np.arange(len(starts)), len(starts) + by_kind), np.append(starts, places)
-            ),
-            "content": units.content(all_starts, np.append(stops, delegates + self.window)),
+            "group": ~np.minimum.reduceat(places, offsets[:-1]),
+            "places": list_column(offsets, places),
+            "length": ends - starts,
         }
 
-    def _one_of_each_kind(
-        self, windows: np.ndarray, hashes: np.ndarray, doc_ids: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """The hash of each distinct window, and its places in the first document that has it."""
-        kinds = hashes[windows + self.window - self.anchor]
-        kinds = mix(kinds) + hashes[windows]
-        order = np.argsort(kinds, kind="stable")
-        by_kind, doc_ids = run_offsets(kinds[order]), doc_ids[order]
-        order = order[doc_ids == doc_ids[by_kind[:-1]][rows_of(by_kind)]]
-        by_kind = run_offsets(kinds[order])
-        return kinds[order[by_kind[:-1]]], windows[order], by_kind
-
-    def _search_shard(self, shard: pa.Table) -> Columns:
-        """Delegates, whose groups are negative, are searched apart from the windows they copy."""
-        n_delegates = np.searchsorted(shard["group"].to_numpy(), 0)
-        found = []
-        for part in filter(len, (shard[:n_delegates], shard[n_delegates:])):
-            rows, starts, ends = self.search(Texts.of(part["content"]), part["doc_id"].to_numpy())
-            places, offsets = flat_lists(part["starts"].take(rows))
-            spans = rows_of(offsets)
-            blocks = part["block"].to_numpy()[rows[spans]]
-            found.append([blocks, places + starts[spans], places + ends[spans]])
-        return dict(zip(("block", "start", "end"), np.concatenate(found, axis=1), strict=True))
+    def _delegates(self, segments: pa.Table) -> Columns:
+        """Each distinct window, told by a 64-bit hash, with its places in its first document."""
+        units = self.units(Texts.of(segments["content"]))
+        n_windows = units.ends - units.starts - self.window + 1
+        windows, rows = expand(units.starts, n_windows), rows_of(offsets_of(n_windows))
+        distinct = pa.array(units.hashes(self.window)[windows]).dictionary_encode()
+        hashes, kinds = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+        doc_ids, first_ids = segments["doc_id"].to_numpy()[rows], np.full(len(hashes), _LAST_ID)
+        np.minimum.at(first_ids, kinds, doc_ids)
+
+        chosen = np.flatnonzero(doc_ids == first_ids[kinds])
+        chosen = chosen[np.argsort(kinds[chosen])]
+        windows, rows, by_kind = windows[chosen], rows[chosen], run_offsets(kinds[chosen])
+        places, offsets = _places_within(segments, rows, windows - units.starts[rows])
+        first = by_kind[:-1]
+        n_shares = -(-segments["n_shares"].to_numpy()[rows[first]] // self.group_delegates)
+        return {
+            "group": _groups(hashes, np.minimum.reduceat(places, offsets[first]), n_shares),
+            "places": list_column(offsets[by_kind], places),
+            "n_shares": n_shares,
+            "doc_id": first_ids,
+            "content": units.content(windows[first], windows[first] + self.window),
+        }
 
     def _rewrite_block(self, block: Block, spans: pa.Table) -> Columns:
         texts = Texts.of(block.rows["text"])
         units = self.units(texts)
-        starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
+        starts = spans["start"].to_numpy()
+        ends = starts + spans["length"].to_numpy()
         # With the row in the high bits, spans that touch across two documents stay apart.
         row_bits = (np.searchsorted(units.starts, starts, "right") - 1) << 32
         starts, ends = merge_spans(row_bits | starts, row_bits | ends)
@@ -198,3 +221,15 @@ class RepeatRemoval(ABC):
             "n_removed": np.bincount(rows, ends - starts, len(texts)).astype(np.int64),
             **self.rewrite(texts, starts, ends),
         }
+
+
+def _groups(keys: np.ndarray, draws: np.ndarray, n_shares: np.ndarray) -> np.ndarray:
+    """The number, never negative, of that one of each key's shares which its draw picks."""
+    shares = (mix(draws.view(np.uint64)) >> 1).view(np.int64) % n_shares
+    return (mix(keys.view(np.uint64), n_shares + shares) >> 1).view(np.int64)
+
+
+def _places_within(segments: pa.Table, rows: np.ndarray, starts: np.ndarray) -> tuple:
+    """The flat places, and their offsets, of one position in each of the given segments."""
+    places, offsets = flat_lists(segments["places"].take(rows))
+    return places + starts[rows_of(offsets)], offsets

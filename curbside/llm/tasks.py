@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from curbside.llm.arrays import run_offsets
+from curbside.llm.arrays import begins_run, offsets_of, run_offsets
 from curbside.workers import ship_library
 
 # Steps make arrays many times the size of their text, and run fastest if those fit the CPU cache.
@@ -46,8 +46,9 @@ def arrow_schema(schema: str | StructType) -> pa.Schema:
 
 
 def as_table(columns: Columns, schema: pa.Schema) -> pa.Table:
-    """Lists, NumPy arrays or Arrow columns by name, as a table of the given types."""
-    return pa.Table.from_pydict({name: columns[name] for name in schema.names}, schema)
+    """Lists, NumPy arrays or Arrow columns by name, as a table. A column left out is null."""
+    nulls = pa.nulls(len(next(iter(columns.values()))))
+    return pa.Table.from_pydict({name: columns.get(name, nulls) for name in schema.names}, schema)
 
 
 def unused_name() -> str:
@@ -106,29 +107,35 @@ def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]
 def map_groups(
     df: DataFrame,
     keys: Sequence[str],
-    compute: Callable[[pa.Table], Columns],
+    compute: Callable[[pa.Table], Iterator[Columns]],
     schema: str,
+    row_bytes: Column,
     shard_bytes: int,
 ) -> DataFrame:
     """Shuffle rows by integer keys, and apply `compute` to shards of whole groups in key order.
 
     A shard holds about `shard_bytes`, or ends with a larger group. Unlike `applyInArrow`, this
-    does not pay for a call and an Arrow stream for each of many small groups.
+    does not pay for a call and an Arrow stream for each of many small groups. The cuts depend on
+    the sizes of the groups alone, so a retried task gets the same shards.
     """
-    grouped = df.repartition(*keys).sortWithinPartitions(*keys)
-    return map_batches(grouped, lambda rows: map(compute, _shards(rows, keys, shard_bytes)), schema)
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard in _shards(batches, keys, shard_bytes):
+            yield from compute(shard)
+
+    in_order = df.repartition(*keys).sortWithinPartitions(*keys)
+    return map_batches(in_order.withColumn("row_bytes", row_bytes), evaluate, schema)
 
 
 def _shards(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str], shard_bytes: int
 ) -> Iterator[pa.Table]:
-    unfinished = []
+    unfinished, bytes_before = [], 0
     for batch in batches:
         rows = pa.concat_tables([*unfinished, pa.table(batch)])
+        positions = bytes_before + offsets_of(rows["row_bytes"].to_numpy())
         group_starts = run_offsets(*(rows[key].to_numpy() for key in keys))[:-1]
-        shard_rows = max(1, shard_bytes * len(rows) // max(rows.nbytes, 1))
-        cuts = [*group_starts[run_offsets(group_starts // shard_rows)[:-1]], len(rows)]
-        shards = [rows[start:end] for start, end in pairwise(cuts)]
-        yield from shards[:-1]
-        unfinished = shards[-1:]
+        cuts = group_starts[begins_run(positions[group_starts] // shard_bytes)]
+        yield from (rows[start:end] for start, end in pairwise(cuts))
+        unfinished, bytes_before = [rows[cuts[-1] :]], positions[cuts[-1]]
     yield from unfinished

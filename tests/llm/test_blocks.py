@@ -10,6 +10,7 @@ from curbside.llm.blocks import Blocks, read_census
 from curbside.llm.groups import join_groups
 from curbside.llm.substring_dedup import remove_repeated_passages
 from curbside.llm.suffix_dedup import remove_repeated_bytes
+from curbside.llm.tasks import map_groups
 from curbside.llm.texts import NON_SPACE, Texts
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
@@ -48,6 +49,23 @@ def test_repeats_of_one_row_are_dealt_over_the_blocks(documents, small_blocks):
         assert_same_rows(kept, [(doc_id, rest) for doc_id, _, rest in expected(rows, 35)])
 
 
+def test_shards_hold_whole_groups_and_do_not_depend_on_the_order_of_arrival(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    rows = session.range(300).selectExpr("id", "id % 40 AS key", "repeat('x', int(id)) AS load")
+
+    def shards(arriving) -> list:
+        def listed(shard):
+            yield {"ids": [sorted(shard["id"].to_pylist())]}
+
+        found = map_groups(arriving, ["key"], listed, "ids array<long>", F.length("load"), 2000)
+        return sorted(row.ids for row in found.collect())
+
+    expected = shards(rows)
+    assert len(expected) > 10 and sum(len({id_ % 40 for id_ in ids}) for ids in expected) == 40
+    assert shards(session.createDataFrame(rows.orderBy(F.desc("id")).toArrow())) == expected
+
+
 def test_a_hot_group_is_joined_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(groups, "TASK_ROWS", 100)
     session = spark.newSession()

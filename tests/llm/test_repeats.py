@@ -1,5 +1,7 @@
 """Removing repeated bytes by suffix sorting, and repeated passages by an FM-index."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curbside.llm import repeats
+from curbside.llm import blocks, repeats
 from curbside.llm.arrays import coverage, offsets_of
 from curbside.llm.fm_index import TERMINATOR, FMIndex
 from curbside.llm.substring_dedup import remove_repeated_passages
@@ -39,23 +41,25 @@ def test_removal_matches_brute_force(documents, small_blocks, unit, window):
 
 
 @pytest.mark.parametrize(("unit", "window"), [("bytes", 50), ("words", 35)])
-@pytest.mark.parametrize("group_windows", [1, 300])
-def test_hot_anchors_change_nothing(documents, small_blocks, monkeypatch, unit, window, group_windows):
-    monkeypatch.setattr(repeats, "GROUP_WINDOWS", group_windows)
+@pytest.mark.parametrize(("copies", "delegates"), [(1, 2), (10, 4096)])
+def test_shares_change_nothing(
+    documents, small_blocks, monkeypatch, unit, window, copies, delegates
+):
+    monkeypatch.setattr(repeats, "GROUP_COPIES", copies)
+    monkeypatch.setattr(repeats, "GROUP_DELEGATES", delegates)
     assert_matches_brute_force(documents, corpus_with_copies(1) + odd_rows(), unit, window)
 
 
-def test_no_group_grows_with_the_copies_of_a_passage(documents, small_blocks, monkeypatch):
-    monkeypatch.setattr(repeats, "GROUP_WINDOWS", 2000)
-    shuffled, map_groups = [], repeats.map_groups
-    monkeypatch.setattr(
-        repeats, "map_groups", lambda rows, *rest: shuffled.append(rows) or map_groups(rows, *rest)
-    )
+def test_no_group_grows_with_the_copies_of_a_passage(documents, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 25_000)
+    monkeypatch.setattr(repeats, "GROUP_COPIES", 30)
+    monkeypatch.setattr(repeats, "GROUP_DELEGATES", 30)
+    monkeypatch.setattr(repeats, "map_groups", shuffles := Mock(wraps=repeats.map_groups))
     passage = "the same notice stands at the foot of every single page of this site"
     cut = remove_repeated_bytes(documents([(n, f"{n} {passage} {n}") for n in range(6000)]))
     assert cut.where("n_removed = 0").count() == 1
-    sizes = [size for _, size in shuffled[0].groupBy("group").agg(F.sum(F.length("content"))).collect()]
-    assert max(sizes) < sum(sizes) / 20
+    for (rows, *_), _ in shuffles.call_args_list:
+        assert rows.groupBy("group").count().agg(F.max("count")).first()[0] < 6000 / 30
 
 
 @pytest.mark.parametrize("unit", METHODS)
