@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -160,14 +161,15 @@ def test_well_formed_responses_yield_a_schema_document(spark, source, warehouse,
     runs = source("run_results", "adapter_response", ('{"code": "OK"}',))
     runs.write.parquet(str(tmp_path / "run_results.parquet"))
     contents.infer_json_schema(spark, str(tmp_path), warehouse.folder)
-    document = json.loads(warehouse.table("json_schemas").read().first()["schema"])
+    (folder,) = warehouse.table("adapter_response_schema").folders()
+    document = json.loads("".join(map(Path.read_text, sorted(Path(folder).glob("*.txt")))))
     assert document["properties"] == {"code": {"type": ["string"]}}
 
 
 def test_problem_messages_are_rejected(spark, sample_dir, query):
     problems = "|".join(contents.PROBLEM_WORDS)
     expected = query(
-        "SELECT message, count(*), 'false' FROM run_results"
+        "SELECT message, count(*), 'false', 'rejected' FROM run_results"
         f" WHERE regexp_matches(message, '{problems}', 'i') GROUP BY 1"
     )
     assert_same_rows(contents.prompt_text_validation(spark, sample_dir), expected)
