@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, VariantType
 
 from curbside.concurrency import run_together
-from curbside.functions.columns import quoted
+from curbside.functions.columns import any_of, named, quoted
 from curbside.functions.json_text import parse_whole_json
 from curbside.operators.frames import literal_rows, stack_labelled
 from curbside.sources.catalog import POINT_OF_SALE
@@ -41,21 +41,22 @@ def load_raw_zone(
 def account_for(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, non-null values, distinct values and total length of text.
 
-    Every value becomes a (column, text) pair, so one scan of each table and one shuffle of the
-    distinct pairs serve all columns. Variant values have no equality and are only counted.
+    Every value becomes a row and keeps its type, so one scan of each table and one shuffle of the
+    distinct values serve all columns. Variant values have no equality and are only counted.
     """
     cells = stack_labelled(
         {name: df.select(_cells(df.schema.fields)) for name, df in tables.items()}, "table_name"
     )
+    is_filled = any_of(F.isnotnull(named(kind)) for kind in cells.columns[2:])
     counted = (
-        cells.groupBy("table_name", "position", "value")
+        cells.groupBy(*map(named, cells.columns))
         .agg(F.count("*").alias("copies"))
         .groupBy("table_name", "position")
         .agg(
             F.sum("copies").alias("total"),
-            F.expr("sum(copies) FILTER (WHERE value IS NOT NULL) AS filled"),
-            F.count("value").alias("different"),
-            F.expr("sum(copies * length(value)) AS length"),
+            F.sum(F.when(is_filled, named("copies"))).alias("filled"),
+            F.count_if(is_filled).alias("different"),
+            F.expr("sum(copies * length(string)) AS length"),
         )
     )
     columns = literal_rows(
@@ -78,10 +79,17 @@ def account_for(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _cells(columns: Sequence[StructField]) -> Column:
-    texts = (
-        f"nvl2({quoted(column.name)}, '', NULL)"
+    """A row for each column: its `position`, and its value in the field named after its type."""
+    values = [
+        {"string": f"nvl2({quoted(column.name)}, '', NULL)"}
         if isinstance(column.dataType, VariantType)
-        else f"string({quoted(column.name)})"
+        else {column.dataType.simpleString(): quoted(column.name)}
         for column in columns
+    ]
+    kinds = sorted({"string"}.union(*values))
+    rows = (
+        ", ".join([str(position), *(value.get(kind, "NULL") for kind in kinds)])
+        for position, value in enumerate(values)
     )
-    return F.expr(f"posexplode(array({', '.join(texts)})) AS (position, value)")
+    names = ", ".join(map(quoted, kinds))
+    return F.expr(f"stack({len(values)}, {', '.join(rows)}) AS (position, {names})")
