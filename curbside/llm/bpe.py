@@ -27,6 +27,7 @@ from curbside.llm.transducer import MergeTransducer, Utf8Stream
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The pieces that merges stay within, as published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+MEMO_BITS = 21
 _DECODED_SCHEMA = "decoded string"
 _DECODE_CHUNK_IDS = 1 << 14
 
@@ -91,7 +92,7 @@ class Codec:
             pieces = split(word.decode(errors="replace"))
             return b"".join([encode(piece.encode()) for piece in pieces])
 
-        return WordMemo(lambda words: list(map(encode_word, words)))
+        return WordMemo(lambda words: list(map(encode_word, words)), MEMO_BITS)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids of all texts, and the offsets of the texts in them."""

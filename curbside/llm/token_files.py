@@ -47,6 +47,7 @@ MAGIC = b"RANKVB01"
 INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"), ("data_bytes", "<u4")])
 # Ids lie below this, which bounds the rank table that is collected and broadcast at 16 MB.
 MAX_IDS = 1 << 22
+MEMO_BITS = 22
 _DECODE_TOKENS = 1 << 18
 _PARTS = "part string, n_documents long, n_tokens long"
 
@@ -140,7 +141,7 @@ def _encoder(definition: bytes, word_by_word: bool) -> Callable[[Texts], tuple]:
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
     if word_by_word:
-        return WordMemo(encode).encode
+        return WordMemo(encode, MEMO_BITS).encode
     return lambda texts: flat_ids(encode(texts.slices(texts.starts, texts.ends)))
 
 

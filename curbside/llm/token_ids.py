@@ -20,8 +20,7 @@ from curbside.llm.texts import NON_SPACE, Texts
 ID_TYPE = np.dtype("<u4")
 IDS_SCHEMA = "ids binary, n_tokens long"
 MAX_VOCABULARY_BYTES = 64 << 20
-MEMO_BITS = 22
-_MEMO_ID_BYTES = 64 << 20
+_ID_BYTES_PER_SLOT = 16
 
 
 def tokenizer_file(name: str) -> str:
@@ -57,11 +56,12 @@ class WordMemo:
     A word here includes the white space before it. This suits any tokenizer that begins a new
     piece where white space begins. The memo is an open-addressing table of 63-bit hashes, so a
     batch is looked up without a Python loop. When full it is emptied, which only costs time.
+    Each of its `2**bits` slots takes up to 32 bytes.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]):
+    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]], bits: int):
         self._encode_words = encode_words
-        self._size = 1 << MEMO_BITS
+        self._size = 1 << bits
         self._empty()
 
     def _empty(self) -> None:
@@ -83,7 +83,7 @@ class WordMemo:
         return ids, offsets_of(lengths)[first_words]
 
     def _look_up(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple:
-        if self._n_words > 0.6 * self._size or len(self._ids) > _MEMO_ID_BYTES:
+        if self._n_words > 0.6 * self._size or len(self._ids) > _ID_BYTES_PER_SLOT * self._size:
             self._empty()
         slots = self._claim_slots(texts.hashes(starts, ends) | 1)
         unknown = np.flatnonzero(self._starts[slots] == 0)

@@ -10,8 +10,8 @@ far too large, so each transition is built when the input first needs it.
 
 from collections.abc import Mapping
 
-# At this many transitions the machine forgets them and starts afresh, which bounds its memory.
-MAX_TRANSITIONS = 500_000
+# At this many transitions the machine forgets them and starts afresh, so it stays within 80 MB.
+MAX_TRANSITIONS = 250_000
 _NO_MERGE = 1 << 32
 
 

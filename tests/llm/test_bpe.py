@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbside.llm import token_ids, transducer
+from curbside.llm import bpe, transducer
 from curbside.llm.bpe import DEFAULT_RANKS, Codec, decode_documents, encode_documents
 from curbside.llm.texts import Texts
 from curbside.llm.token_ids import ID_TYPE, tokenizer_file
@@ -52,7 +52,7 @@ def test_any_text_encodes_like_the_library(encoders, texts):
 
 def test_full_caches_only_cost_time(monkeypatch):
     monkeypatch.setattr(transducer, "MAX_TRANSITIONS", 50)
-    monkeypatch.setattr(token_ids, "MEMO_BITS", 7)
+    monkeypatch.setattr(bpe, "MEMO_BITS", 7)
     texts = [text for _, text in corpus_with_copies(size=30)]
     codec = Codec(Path(tokenizer_file(DEFAULT_RANKS)).read_bytes())
     assert own_ids(codec, texts) == library_encoding().encode_ordinary_batch(texts)
