Hold fewer and narrower values per task in load_raw_zone

Symptom: load_raw_zone spills on large deliveries while it counts the distinct values of the loaded tables.
Evidence: One hash aggregate took all 82 columns under a key with the table name and a field for every type; on 0.05 GB a task already held 151 MB before the shuffle and 118 MB after it.
Fix: Count each table's values type by type, keyed by column position and value alone, and add the table name afterwards. Each column is still read once.
Effect: at 1 GB of input CPU 832 -> 663 s, shuffle 0.70 -> 0.56 GB, spill 0.38 -> 0.00 GB, read 3.62 -> 3.63 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 738 -> 604 MB; at 6 GB of input CPU 3336 -> 2527 s, shuffle 2.86 -> 2.86 GB, spill 4.35 -> 2.01 GB, read 21.71 -> 21.76 GB, longest task 56 -> 19 s, peak JVM execution memory of a task 1190 -> 772 MB; with hot keys, at 1 GB of input CPU 717 -> 580 s, shuffle 0.69 -> 0.55 GB, spill 0.38 -> 0.00 GB, read 3.64 -> 3.65 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 738 -> 604 MB.

@@ -1,15 +1,16 @@
 """Loading delivered CSV folders into typed raw tables, and accounting for what arrived."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, VariantType
+from pyspark.sql.types import StringType, VariantType
 
 from curbside.concurrency import run_together
 from curbside.functions.columns import any_of, named, quoted
 from curbside.functions.json_text import parse_whole_json
-from curbside.operators.frames import literal_rows, stack_labelled
+from curbside.operators.frames import literal_rows, stack, stack_labelled
 from curbside.sources.catalog import POINT_OF_SALE
 from curbside.sources.formats import CSV, FileFormat
 from curbside.sources.schemas import JSON_COLUMNS, SCHEMAS
@@ -41,26 +42,21 @@ def load_raw_zone(
 def account_for(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, non-null values, distinct values and total length of text.
 
-    Every value becomes a row and keeps its type, so one scan of each table and one shuffle of the
-    distinct values serve all columns. Variant values have no equality and are only counted.
+    All four come from the distinct values and their numbers of copies, so each column is read
+    once. Variant values have no equality and are only counted.
     """
-    cells = stack_labelled(
-        {name: df.select(_cells(df.schema.fields)) for name, df in tables.items()}, "table_name"
-    )
-    is_filled = any_of(F.isnotnull(named(kind)) for kind in cells.columns[2:])
-    counted = (
-        cells.groupBy(*map(named, cells.columns))
-        .agg(F.count("*").alias("copies"))
-        .groupBy("table_name", "position")
-        .agg(
-            F.sum("copies").alias("total"),
-            F.sum(F.when(is_filled, named("copies"))).alias("filled"),
-            F.count_if(is_filled).alias("different"),
-            F.expr("sum(copies * length(string)) AS length"),
-        )
+    values = stack_labelled({name: _value_counts(df) for name, df in tables.items()}, "table_name")
+    kinds = values.drop("table_name", "position", "copies").columns
+    is_filled = any_of(F.isnotnull(named(kind)) for kind in kinds)
+    length = F.length("string") if "string" in kinds else F.lit(0)
+    counted = values.groupBy("table_name", "position").agg(
+        F.sum("copies").alias("total"),
+        F.sum(F.when(is_filled, named("copies"))).alias("filled"),
+        F.count_if(is_filled).alias("different"),
+        F.sum(named("copies") * length).alias("length"),
     )
     columns = literal_rows(
-        cells.sparkSession,
+        values.sparkSession,
         [
             (name, position, column.name.lower(), column.dataType.typeName())
             for name, df in tables.items()
@@ -78,18 +74,27 @@ def account_for(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _cells(columns: Sequence[StructField]) -> Column:
-    """A row for each column: its `position`, and its value in the field named after its type."""
-    values = [
-        {"string": f"nvl2({quoted(column.name)}, '', NULL)"}
-        if isinstance(column.dataType, VariantType)
-        else {column.dataType.simpleString(): quoted(column.name)}
-        for column in columns
-    ]
-    kinds = sorted({"string"}.union(*values))
-    rows = (
-        ", ".join([str(position), *(value.get(kind, "NULL") for kind in kinds)])
-        for position, value in enumerate(values)
+def _value_counts(table: DataFrame) -> DataFrame:
+    """The distinct cells of a table, each with its number of `copies`.
+
+    Each type is counted apart, from a scan of its own columns. A task then holds the values of
+    one type only, under a key that has no empty fields for the other types.
+    """
+    by_kind = defaultdict(dict)
+    for position, column in enumerate(table.schema):
+        if isinstance(column.dataType, VariantType):
+            by_kind["string"][position] = f"nvl2({quoted(column.name)}, '', NULL)"
+        else:
+            by_kind[column.dataType.simpleString()][position] = quoted(column.name)
+    return stack(
+        table.select(_cells(values, kind))
+        .groupBy("position", named(kind))
+        .agg(F.count("*").alias("copies"))
+        for kind, values in by_kind.items()
     )
-    names = ", ".join(map(quoted, kinds))
-    return F.expr(f"stack({len(values)}, {', '.join(rows)}) AS (position, {names})")
+
+
+def _cells(values: Mapping[int, str], kind: str) -> Column:
+    """A row for each column: its `position`, and its value in the field named after its type."""
+    rows = ", ".join(f"{position}, {value}" for position, value in values.items())
+    return F.expr(f"stack({len(values)}, {rows}) AS (position, {quoted(kind)})")

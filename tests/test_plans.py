@@ -19,6 +19,7 @@ from curbside.quality.check import ForeignKeyCheck
 from curbside.quality.generic import is_positive_amount, not_null, relationships
 from curbside.quality.suite import check_results, sample_failures
 from curbside.sources.catalog import read_source
+from curbside.sources.raw_zone import account_for
 
 
 @pytest.fixture
@@ -78,6 +79,14 @@ def test_row_checks_of_a_table_share_one_pruned_scan(spark, tiny_dir, plan_of):
     assert [re.sub(r"#\w+", "", scan) for scan in scans] == ["quantity,price"]
 
 
+def test_loaded_values_are_counted_under_narrow_keys(spark, tiny_dir, plan_of):
+    orders = read_source(spark, tiny_dir, "order_header")
+    plan = re.sub(r"#\w+", "", plan_of(account_for({"orders": orders})))
+    assert {len(keys.split(", ")) for keys in re.findall(r"Aggregate\(keys=\[(.*?)\]", plan)} == {2}
+    scanned = ",".join(re.findall(r"FileScan parquet \[(.*?)\]", plan))
+    assert sorted(scanned.split(",")) == sorted(orders.columns)
+
+
 def test_loyalty_mart_aggregates_before_it_joins(spark, tiny_dir, plan_of):
     sources = (read_source(spark, tiny_dir, name) for name in ("customer_loyalty", "order_header"))
     plan = plan_of(marts.customer_loyalty_metrics(*sources))

@@ -16,7 +16,7 @@ from curbside.sources.catalog import relations_by_pattern, relations_by_prefix
 from curbside.sources.export import dump_table
 from curbside.sources.formats import CSV, FileFormat
 from curbside.sources.keyed import KeyedTable
-from curbside.sources.raw_zone import load_csv, load_raw_zone
+from curbside.sources.raw_zone import account_for, load_csv, load_raw_zone
 from tests.comparison import assert_same_rows
 
 AWKWARD_TEXTS = [None, "", " ", " a ", '"', '""', "a\\", "\\N", "a,b", "a\r\nb", "\n", "#x", "😀"]
@@ -157,6 +157,36 @@ def test_every_text_survives_a_csv_load(source, warehouse, tmp_path):
     assert_same_rows(report.where("column_name = 'first_name'"), [expected])
 
 
+def test_nulls_repeats_and_empty_tables_are_accounted_for(frame):
+    lines = frame(
+        "id bigint, note string, size double, other_id bigint, blank string, price decimal(38,4)",
+        (1, "ab", 0.0, 1, None, 1),
+        (1, "ab", -0.0, 1, None, 1),
+        (2, "", "NaN", 1, None, None),
+        (None, None, "NaN", None, None, 2),
+    ).withColumn("details", F.expr("try_parse_json(string(id))"))
+    assert_same_rows(
+        account_for({"lines": lines, "empty": lines.select("id", "note").limit(0)}),
+        [
+            ("lines", "id", 4, 3, 2, None),
+            ("lines", "note", 4, 3, 2, 4),
+            ("lines", "size", 4, 4, 2, None),
+            ("lines", "other_id", 4, 3, 1, None),
+            ("lines", "blank", 4, 0, 0, 0),
+            ("lines", "price", 4, 3, 2, None),
+            ("lines", "details", 4, 3, None, None),
+            ("empty", "id", 0, 0, 0, None),
+            ("empty", "note", 0, 0, 0, 0),
+        ],
+    )
+
+
+def test_tables_without_any_text_are_accounted_for(frame):
+    report = account_for({"keys": frame("Id bigint", 1, 1, None)})
+    assert_same_rows(report, [("keys", "id", 3, 2, 1, None)])
+    assert dict(report.dtypes)["text_length"] == "bigint"
+
+
 @pytest.mark.parametrize("malformed", ["x,a,b,c,d,e,f", "2,too,few"])
 def test_a_malformed_record_aborts_the_load(warehouse, tmp_path, malformed):
     delivery = tmp_path / "franchise"
