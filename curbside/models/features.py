Shuffle daily totals only for busy keys in fraud_feature_table

Symptom: fraud_feature_table wrote and read 132 MB of shuffle for 14 MB of transactions.
Evidence: The daily totals of cardholders and of terminals, each over half as many rows as the transactions, were shuffled three times, to group, to sum over days and to join back: 52 MB in all. Helper columns widened the other shuffles.
Fix: Sum the earlier days of ordinary cardholders and terminals in the shuffle that their rows need anyway. Keys that would fill an eighth of a partition keep the daily totals, split window and salted join. No broadcast hint is added.
Effect: at 1 GB of input CPU 402 -> 371 s, shuffle 1.39 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 126 -> 152 MB; at 6 GB of input CPU 1340 -> 1014 s, shuffle 8.48 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.36 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 496 -> 350 s, shuffle 1.32 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 126 -> 153 MB.

@@ -2,34 +2,40 @@
 
 Windows are whole calendar days plus the current day so far. The whole days come from daily
 totals, of which even the busiest cardholder or terminal has one per day, so no window ever holds
-all the transactions of a key. `windows` maps the suffix of a feature to its number of days.
+all the transactions of a busy key. Other keys can have as many totals as transactions, so where
+their rows are shuffled anyway, the days are summed from those rows and no totals are moved.
+`windows` maps the suffix of a feature to its number of days.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbside.functions.arithmetic import or_zero
 from curbside.functions.columns import aliased, as_flag, named
 from curbside.functions.times import wall_clock
-from curbside.operators.frames import repeat_rows
+from curbside.operators.frames import repeat_rows, stack
 from curbside.operators.joins import salted_join
-from curbside.operators.skew import find_hot_keys
+from curbside.operators.skew import HotKeys, find_each_hot_keys, find_hot_keys, shuffle_partitions
 from curbside.operators.windows import SplitWindow
 from curbside.scratch import materialize
 
 WINDOWS: Mapping[int, int] = {1: 1, 7: 7, 30: 30}
 # Fraud is reported late, so a transaction may only see labels from before this many days.
 LABEL_DELAY_DAYS = 7
+# A key is busy if its transactions would fill this share of a shuffle partition.
+_BUSY_FILL = 1 / 8
+_DAY = "unix_date(date(tx_datetime))"
 _CUSTOMER_DAY = ["customer_id", "day"]
+_TERMINAL_DAY = ["terminal_id", "day"]
 _PAYMENT_TOTALS = {"payments": "1", "positive": "if(tx_amount > 0, 1, 0)", "amount": "tx_amount"}
 
 
 def with_day(transactions: DataFrame) -> DataFrame:
     """Add the calendar `day` of each transaction, counted from 1970."""
-    return transactions.withColumn("day", F.expr("unix_date(date(tx_datetime))"))
+    return transactions.withColumn("day", F.expr(_DAY))
 
 
 def time_flags() -> dict[str, Column]:
@@ -73,10 +79,13 @@ def with_spending(transactions: DataFrame, windows: Mapping[int, int] = WINDOWS)
     Earlier days count only payments above 0, while the current day counts all, ties included.
     """
     is_placed = F.expr("customer_id IS NOT NULL AND tx_datetime IS NOT NULL")
-    payments = _as_payments(transactions.where(is_placed))
+    placed = transactions.where(is_placed)
+    is_busy = _is_among(find_hot_keys(placed, ["customer_id"], fill=_BUSY_FILL))
+    payments = _as_payments(placed)
     in_day = SplitWindow.fit(payments, _CUSTOMER_DAY, ["tx_datetime"])
-    featured = _with_spending(in_day.gathered(payments), in_day, windows, transactions.columns)
-    return featured.unionByName(transactions.where(~is_placed), allowMissingColumns=True)
+    busy = _with_spending(in_day.gathered(payments.where(is_busy)), in_day, windows, placed.columns)
+    others = _with_spending_in_place(placed.where(~is_busy), windows)
+    return stack([busy, others, transactions.where(~is_placed)])
 
 
 def customer_features(
@@ -112,13 +121,36 @@ def _with_spending(
         F.sum("positive").alias("count"), F.sum("amount").alias("sum")
     )
     earlier = _trailing_sums(daily, "customer_id", ["count", "sum"], windows, skip_days=0)
+    today = in_day.with_columns(payments, so_far)
+    joined = salted_join(today, earlier, _CUSTOMER_DAY, hot_left=in_day.hot)
+    return joined.select(*carried, *_spending_features(windows))
+
+
+def _with_spending_in_place(transactions: DataFrame, windows: Mapping[int, int]) -> DataFrame:
+    """The same features from one shuffle, which brings all the rows of a cardholder together."""
+    # A task sorts its rows twice, by day and then by time, so it gets half as many as usual.
+    rows = with_day(transactions.repartition(2 * shuffle_partitions(transactions), "customer_id"))
+    whole_day = Window.partitionBy(*_CUSTOMER_DAY).orderBy("day")
+    so_far = Window.partitionBy(*_CUSTOMER_DAY).orderBy("tx_datetime")
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    # One row carries each day's amount, so that sums are rounded as those of daily totals are.
+    day_amount = F.when(F.row_number().over(whole_day) == 1, F.sum("tx_amount").over(whole_day))
+    today = {"count_today": F.count("*").over(so_far), "sum_today": F.sum("tx_amount").over(so_far)}
+    totals = {"count": F.sum(F.expr(_PAYMENT_TOTALS["positive"])), "sum": F.sum("_day_amount")}
+    return (
+        rows.withColumn("_day_amount", day_amount)
+        .withColumns(today)
+        .withColumns(_over_earlier_days(totals, by_day, windows, skip_days=0))
+        .select(*transactions.columns, *_spending_features(windows))
+    )
+
+
+def _spending_features(windows: Mapping[int, int]) -> list[Column]:
     features = {}
     for suffix in windows:
         count, total = F.expr(f"count_{suffix} + count_today"), F.expr(f"sum_{suffix} + sum_today")
         features |= spending_columns(suffix, count, total)
-    today = in_day.with_columns(payments, so_far)
-    joined = salted_join(today, earlier, _CUSTOMER_DAY, hot_left=in_day.hot)
-    return joined.select(*carried, *aliased(features))
+    return aliased(features)
 
 
 def delayed_labels(
@@ -148,12 +180,49 @@ def with_terminal_labels(
     transactions: DataFrame,
     windows: Mapping[int, int] = WINDOWS,
     delay_days: int = LABEL_DELAY_DAYS,
+    same_rows: bool = False,
 ) -> DataFrame:
-    """Add the `delayed_labels` of each row's terminal and day, splitting the busiest of those."""
+    """Add the `delayed_labels` of each row's terminal and day, splitting the busiest of those.
+
+    Set `same_rows` if `rows` are exactly the `transactions`, with columns added. The daily totals
+    are then only shuffled for busy terminals.
+    """
+    if same_rows:
+        return _with_labels_in_place(rows, transactions, windows, delay_days)
     known = delayed_labels(transactions, "terminal_id", windows, delay_days)
-    terminal_day = ["terminal_id", "day"]
-    busiest = find_hot_keys(with_day(transactions), terminal_day)
-    return salted_join(with_day(rows), known, terminal_day, "left", hot_left=busiest)
+    busiest = find_hot_keys(with_day(transactions), _TERMINAL_DAY)
+    return salted_join(with_day(rows), known, _TERMINAL_DAY, "left", hot_left=busiest)
+
+
+def _with_labels_in_place(
+    rows: DataFrame, transactions: DataFrame, windows: Mapping[int, int], delay_days: int
+) -> DataFrame:
+    """A busy terminal's rows are spread by day, and find their labels in the join.
+
+    Those of any other enter the join without a day. That keeps them together, so that a window
+    in the same shuffle counts their labels.
+    """
+
+    def with_own_labels(left: DataFrame, keys: list[str]) -> DataFrame:
+        by_day = Window.partitionBy(*keys).orderBy(F.expr(_DAY))
+        totals = {"_own_labelled": F.count("tx_fraud"), "_own_frauds": F.sum("tx_fraud")}
+        own = _over_earlier_days(totals, by_day, windows, delay_days)
+        labelled_at = F.when(F.isnotnull("tx_fraud"), named("tx_datetime"))
+        own["_own_first_label_at"] = F.min(labelled_at).over(by_day.rangeBetween(0, 0))
+        # Shuffling first keeps the window's derived inputs out of the shuffle.
+        return left.repartition(*keys).withColumns(own)
+
+    busy, busiest = find_each_hot_keys(
+        with_day(transactions), [["terminal_id"], _TERMINAL_DAY], fill=_BUSY_FILL
+    )
+    is_busy = _is_among(busy)
+    known = delayed_labels(transactions.where(is_busy), "terminal_id", windows, delay_days)
+    keyed = rows.withColumn("day", F.when(is_busy, F.expr(_DAY)))
+    joined = salted_join(keyed, known, _TERMINAL_DAY, "left", busiest, on_left=with_own_labels)
+    is_placed = F.expr("terminal_id IS NOT NULL AND tx_datetime IS NOT NULL")
+    names = known.drop(*_TERMINAL_DAY).columns
+    labels = {name: F.when(is_placed, F.coalesce(name, f"_own_{name}")) for name in names}
+    return with_day(joined).withColumns(labels).drop(*(f"_own_{name}" for name in names))
 
 
 def with_terminal_features(
@@ -161,11 +230,12 @@ def with_terminal_features(
     transactions: DataFrame,
     windows: Mapping[int, int] = WINDOWS,
     delay_days: int = LABEL_DELAY_DAYS,
+    same_rows: bool = False,
 ) -> DataFrame:
     """Add the terminal's delayed volume and fraud rate to rows; null for a row without terminal.
 
     The volume is unknown on the table's very first day. The rate is 0 until the terminal has a
-    labelled transaction on the current day.
+    labelled transaction on the current day. `same_rows` is as in `with_terminal_labels`.
     """
     has_past = named("day") > with_day(transactions).agg(F.min("day")).scalar()
     features = {}
@@ -176,7 +246,7 @@ def with_terminal_features(
                      THEN frauds_{suffix} / labelled_{suffix}
                      WHEN terminal_id IS NOT NULL THEN 0D END"""
         )
-    joined = with_terminal_labels(rows, transactions, windows, delay_days)
+    joined = with_terminal_labels(rows, transactions, windows, delay_days, same_rows)
     return joined.select(*rows.columns, *aliased(features))
 
 
@@ -202,7 +272,7 @@ def distinct_transactions(customer_transactions: DataFrame) -> DataFrame:
 def fraud_feature_table(customer_transactions: DataFrame) -> DataFrame:
     """One labelled row per transaction with its time, cardholder and terminal features."""
     transactions = distinct_transactions(customer_transactions)
-    return with_terminal_features(with_spending(transactions), transactions).select(
+    return with_terminal_features(with_spending(transactions), transactions, same_rows=True).select(
         "transaction_id",
         F.expr("tx_datetime AS event_timestamp"),
         "tx_amount",
@@ -213,16 +283,27 @@ def fraud_feature_table(customer_transactions: DataFrame) -> DataFrame:
     )
 
 
+def _is_among(keys: HotKeys | None) -> Column:
+    return keys.is_hot if keys else F.lit(False)
+
+
 def _trailing_sums(
     daily: DataFrame, entity: str, totals: list[str], windows: Mapping[int, int], skip_days: int
 ) -> DataFrame:
     """Replace each daily total by its sums over the windows ending `skip_days` before yesterday."""
     by_day = Window.partitionBy(entity).orderBy("day")
-    sums = {
-        f"{total}_{suffix}": or_zero(
-            F.sum(total).over(by_day.rangeBetween(-skip_days - days, -skip_days - 1))
+    sums = _over_earlier_days({total: F.sum(total) for total in totals}, by_day, windows, skip_days)
+    return daily.withColumns(sums).drop(*totals)
+
+
+def _over_earlier_days(
+    totals: Mapping[str, Column], by_day: WindowSpec, windows: Mapping[int, int], skip_days: int
+) -> dict[str, Column]:
+    """Each aggregate over each of the windows ending `skip_days` before yesterday; 0 if empty."""
+    return {
+        f"{name}_{suffix}": or_zero(
+            total.over(by_day.rangeBetween(-skip_days - days, -skip_days - 1))
         )
         for suffix, days in windows.items()
-        for total in totals
+        for name, total in totals.items()
     }
-    return daily.withColumns(sums).drop(*totals)

@@ -1,6 +1,6 @@
 """Joins that stay parallel when one key, or null, holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,20 +22,24 @@ def salted_join(
     how: str = "inner",
     hot_left: HotKeys | None = None,
     hot_right: HotKeys | None = None,
+    on_left: Callable[[DataFrame, list[str]], DataFrame] = lambda rows, _: rows,
 ) -> DataFrame:
     """An equi-join that deals out the rows of hot keys, and copies their partners to each task.
 
     Spark's own skew handling goes by compressed size, and so overlooks a key whose many rows
     are alike. Keys that are not hot are joined as usual.
+
+    `on_left` is a last step on the left rows. It is told the columns that they are shuffled by,
+    salt included, so that a window over those shares the shuffle of the join.
     """
     if how not in (("inner",) if hot_right else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a copied side")
     if hot_left is None and hot_right is None:
-        return left.join(right, list(keys), how)
+        return on_left(left, list(keys)).join(right, list(keys), how)
     in_left = hot_left.is_hot if hot_left else F.lit(False)
     in_right = hot_right.is_hot & ~in_left if hot_right else F.lit(False)
     left, right = _salted(left, in_left, in_right), _salted(right, in_right, in_left)
-    return left.join(right, [*keys, _SALT], how).drop(_SALT)
+    return on_left(left, [*keys, _SALT]).join(right, [*keys, _SALT], how).drop(_SALT)
 
 
 def _salted(df: DataFrame, dealt_out: Column, copied: Column) -> DataFrame:

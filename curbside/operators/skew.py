@@ -57,23 +57,26 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def find_hot_keys(
-    df: DataFrame, keys: Sequence[str], sort_key: Column | None = None
+    df: DataFrame, keys: Sequence[str], sort_key: Column | None = None, fill: float = 1.0
 ) -> HotKeys | None:
     """Find the hot keys, if any, from a count and a sample whose size does not grow with `df`.
 
     That is two scans of the key columns. Pass rows from before any join or aggregation, so that
-    the scans repeat no shuffle.
+    the scans repeat no shuffle. `fill` is the share of a shuffle partition that makes a key hot.
     """
-    return find_each_hot_keys(df, [keys], sort_key)[0]
+    return find_each_hot_keys(df, [keys], sort_key, fill)[0]
 
 
 def find_each_hot_keys(
-    df: DataFrame, groupings: Sequence[Sequence[str]], sort_key: Column | None = None
+    df: DataFrame,
+    groupings: Sequence[Sequence[str]],
+    sort_key: Column | None = None,
+    fill: float = 1.0,
 ) -> list[HotKeys | None]:
     """The same for several groupings of one frame, from the same two scans."""
     total = df.count()
-    wanted = shuffle_partitions(df) * _SLICES_PER_PARTITION
-    slices = min(wanted, MAX_SLICES, total // MIN_SLICE_ROWS)
+    wanted = min(shuffle_partitions(df) * _SLICES_PER_PARTITION, total // MIN_SLICE_ROWS)
+    slices = min(round(wanted / fill), MAX_SLICES, total)
     if slices < _SLICES_PER_PARTITION:
         return [None] * len(groupings)
     stride = min(_POINTS_PER_SLICE, total // slices)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curbside.models import build, features, fraud
 from curbside.models.incremental import DailyLocationSales, merge_monthly_loads, order_table
 from curbside.operators import skew
-from curbside.plans.payments.fraud import fraud_model_scores
+from curbside.plans.payments.fraud import fraud_feature_table, fraud_model_scores
 from curbside.plans.registry import all_jobs, sql_definition
 from curbside.plans.warehouse.loads import refresh_daily_location_sales
 from curbside.sources.catalog import read_source, source_path
@@ -59,6 +59,39 @@ def test_terminal_risk_waits_a_week_and_for_a_label_today(source):
     assert_same_rows(found, on_first_day + later)
 
 
+def awkward_payments(busy_key: int | None) -> list[tuple]:
+    """Payments made up for the tests: ties, copies, refunds, nulls and a third on one key."""
+    payments = [
+        (
+            n,
+            busy_key if n % 3 == 0 else n % 101 or None,
+            busy_key if n % 9 < 3 else n % 103 or None,
+            march(20 if n % 2 else n % 31 + 1, n % 5) if n % 37 else None,
+            n % 17 * 1.01 - 3.03 if n % 7 else None,
+            [0, 0, 1, None][n % 11 % 4],
+        )
+        for n in range(1500)
+    ]
+    return payments + payments[::10]
+
+
+@pytest.mark.parametrize("busy_key", [1, None])
+def test_fraud_features_hold_on_awkward_payments(spark, sources, tiny_slices, busy_key):
+    folder = sources("customer_transactions", PAYMENT, *awkward_payments(busy_key))
+    table = fraud_feature_table(spark, folder)
+    assert_matches_sql(table, sql_definition(fraud_feature_table), folder)
+
+
+@pytest.mark.parametrize("busy_key", [1, None])
+def test_labels_counted_in_place_equal_the_joined_ones(spark, sources, tiny_slices, busy_key):
+    folder = sources("customer_transactions", PAYMENT, *awkward_payments(busy_key))
+    rows = read_source(spark, folder, "customer_transactions")
+    joined = features.with_terminal_labels(rows, rows, {2: 2, 9: 9}, 3)
+    in_place = features.with_terminal_labels(rows, rows, {2: 2, 9: 9}, 3, same_rows=True)
+    assert in_place.dtypes == joined.dtypes
+    assert_same_rows(in_place, joined.collect())
+
+
 def test_model_inputs_use_no_recent_label_and_nothing_later(source):
     def inputs_of_the_ninth(recent_label: int, later_amount: float) -> list[float]:
         payments = source(
@@ -176,7 +209,12 @@ def test_a_refresh_on_early_data_loses_no_later_row(spark, sample_dir, warehouse
 
 
 @pytest.mark.parametrize(
-    "add_features", [features.with_spending, lambda rows: features.with_terminal_labels(rows, rows)]
+    "add_features",
+    [
+        features.with_spending,
+        lambda rows: features.with_terminal_labels(rows, rows),
+        lambda rows: features.with_terminal_labels(rows, rows, same_rows=True),
+    ],
 )
 def test_a_third_of_the_payments_on_one_key_and_day_stay_spread(spark, monkeypatch, add_features):
     session = spark.newSession()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.functions import json_text
-from curbside.models import marts
+from curbside.models import features, marts
 from curbside.operators import joins
 from curbside.operators.dedupe import latest_per_key
 from curbside.operators.skew import find_hot_keys
@@ -93,6 +93,31 @@ def test_loyalty_mart_aggregates_before_it_joins(spark, tiny_dir, plan_of):
     assert "Aggregate" not in plan[: plan.index("Join")]
 
 
+def shuffled_rows(plan) -> int:
+    """How many rows the exchanges of a non-adaptive plan wrote when it ran."""
+    own = plan.metrics().get("shuffleRecordsWritten")
+    below = sum(shuffled_rows(plan.children().apply(at)) for at in range(plan.children().size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+@pytest.mark.parametrize("key", ["id % 499", "if(id % 5 = 0, 0, id % 499)"])
+def test_fraud_features_shuffle_daily_totals_only_for_busy_keys(spark, key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    payments = session.range(0, 20_000, 1, 4).selectExpr(
+        "id AS transaction_id",
+        f"{key} AS customer_id",
+        f"{key} AS terminal_id",
+        "timestampadd(minute, id * 10, TIMESTAMP_NTZ '2022-03-01') AS tx_datetime",
+        "double(id % 7) AS tx_amount",
+        "int(id % 2) AS tx_fraud",
+    )
+    table = features.fraud_feature_table(payments)
+    assert len(table.collect()) == 20_000
+    assert 2 <= shuffled_rows(table._jdf.queryExecution().executedPlan()) / 20_000 < 2.5
+
+
 @pytest.mark.parametrize(
     "job",
     [
